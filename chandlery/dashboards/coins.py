@@ -3,13 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chandlery.functions.times import in_utc
 from chandlery.operators.picking import latest_per_key, top_per_key
 from chandlery.sources.coins import read_listings
+from chandlery.sources.history import EVERYTHING, Scope
 
 
-def top_coins(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
-    """Each provider's daily top coins by market-cap rank, unranked coins last."""
+def top_coins(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, top: int = 100) -> DataFrame:
+    """Each provider's daily top coins by market-cap rank, unranked coins last.
+
+    Coins belong to no market, so of the scope only `as_of` applies.
+    """
+    listings = read_listings(spark, data_dir)
+    if scope.as_of:
+        listings = listings.where(F.col("snapshot_date") <= in_utc(scope.as_of).date())
     provider_day = ("provider", "snapshot_date")
-    coins = latest_per_key(read_listings(spark, data_dir), ("coin_id", *provider_day), ("ingested_at", "snapshot_id"))
+    coins = latest_per_key(listings, ("coin_id", *provider_day), ("ingested_at", "snapshot_id"))
     ranked = top_per_key(coins, provider_day, [F.asc_nulls_last("market_cap_rank"), "coin_id"], top)
     return ranked.select(*provider_day, "place", "coin_id", "symbol", "coin_name", "market_cap_rank")

@@ -1,44 +1,53 @@
-"""Tables of the latest prices and signals, from the records of the candle topic."""
+"""Tables of the latest prices and signals: from a lake's live tables, or else from the landed records."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chandlery.functions.candles import MARKET
-from chandlery.functions.times import timestamp_of
+from chandlery.functions.times import timestamp_literal
+from chandlery.models.candles import to_live
 from chandlery.models.signals import advancing_candles, closed_minutes, detect_signals, is_unexpired
-from chandlery.operators.picking import latest_per_key, top_rows
+from chandlery.operators.picking import latest_per_key, newest_time, top_rows
 from chandlery.session import materialize
+from chandlery.sources.history import EVERYTHING, Scope
+from chandlery.sources.lake import Lake
 from chandlery.sources.landing import read_landed
-from chandlery.sources.records import newest_record_time, valid_updates
+from chandlery.sources.records import valid_updates
 
 LIVE_PRICE_ROWS = 20
 SIGNAL_FEED_ROWS = 100
 
 
-def latest_prices(live_candles: DataFrame) -> DataFrame:
-    """The current minute candle of the most recently updated markets. A late update of an older candle never shows."""
-    current = latest_per_key(live_candles.where(F.col("timeframe") == "1m"), MARKET, ["open_time", "record_id"])
+def dash_live_prices(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+    """The current minute candle of the 20 most recently updated markets. A late update of an older one never shows."""
+    if scope.lake_dir:
+        updates = Lake(spark, scope.lake_dir).live_klines.read()
+    else:
+        updates = to_live(valid_updates(read_landed(spark, data_dir, "kline_records")))
+    minutes = _in_scope(updates, "updated_at", scope).where(F.col("timeframe") == "1m")
     return (
-        current.orderBy(F.desc("updated_at"), *MARKET)
+        latest_per_key(minutes, MARKET, ["open_time", "record_id"])
+        .orderBy(F.desc("updated_at"), *MARKET)
         .limit(LIVE_PRICE_ROWS)
         .select(*MARKET, "open_time", "close_price", "high_price", "low_price", "volume", "updated_at")
     )
 
 
-def newest_signals(signals: DataFrame) -> DataFrame:
-    """The newest signals, numbered by `place`."""
-    newest = top_rows(signals, [F.desc("detected_at"), *MARKET, "open_time", "signal_type"], SIGNAL_FEED_ROWS)
+def dash_signal_feed(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+    """The 100 newest signals that hadn't expired when the feed's last record was published."""
+    if scope.lake_dir:
+        lake = Lake(spark, scope.lake_dir)
+        now = scope.as_of or newest_time(lake.live_klines.last_partition(), "updated_at")
+        signals = lake.signals.read()
+    else:
+        records = read_landed(spark, data_dir, "kline_records")
+        now = scope.as_of or newest_time(records, "published_at")
+        signals = detect_signals(advancing_candles(materialize(closed_minutes(valid_updates(records)))))
+    current = _in_scope(signals, "detected_at", scope).where(is_unexpired(now))
+    newest = top_rows(current, [F.desc("detected_at"), *MARKET, "open_time", "signal_type"], SIGNAL_FEED_ROWS)
     return newest.select(*MARKET, "open_time", "signal_type", "place", "detected_at", "signal_value", "description")
 
 
-def dash_live_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current candle of the 20 most recently updated markets."""
-    updates = valid_updates(read_landed(spark, data_dir, "kline_records"))
-    return latest_prices(updates.withColumns({"open_time": timestamp_of("open_time"), "updated_at": F.col("published_at")}))
-
-
-def dash_signal_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 newest signals that haven't expired by the time of the topic's last record."""
-    records = read_landed(spark, data_dir, "kline_records")
-    signals = detect_signals(materialize(advancing_candles(closed_minutes(valid_updates(records)))))
-    return newest_signals(signals.where(is_unexpired(newest_record_time(records))))
+def _in_scope(rows: DataFrame, time: str, scope: Scope) -> DataFrame:
+    rows = rows.where(scope.covers())
+    return rows.where(F.col(time) <= timestamp_literal(scope.as_of)) if scope.as_of else rows

@@ -1,49 +1,13 @@
-"""Strict JSON and Base64. Text that doesn't conform gives null, so no message can fail a job."""
+"""Standard Base64. Text that doesn't conform gives null, so no message can fail a job."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chandlery.functions import ColumnOrName, as_column
 
-_INTEGER_TEXT = r"\A[+-]?\d+\z"
-_NUMBER_TEXT = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 _BASE64_TEXT = r"\A[A-Za-z0-9+/]*+={0,2}\z"
 
 
-def parse_document(text: ColumnOrName) -> Column:
-    """`text` as a variant if it is exactly one JSON value.
-
-    Spark stops reading after the first value and would accept anything behind it. So the text is read as the
-    first element of a list whose second element, a hash of the text, is only reached if nothing lies between.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), as_column(text), F.lit(","), seal.cast("string"), F.lit("]")))
-
-    def unseal(parsed: Column) -> Column:
-        return F.when(F.try_variant_get(parsed, "$[1]", "bigint") == seal, F.variant_get(parsed, "$[0]", "variant"))
-
-    return F.transform(F.array(sealed), unseal)[0]
-
-
-def typed_value(document: Column, path: str, sql_type: str, quoted_numbers: bool = False) -> Column:
-    """The value at `path` if JSON gave it the kind that `sql_type` asks for; nothing is coerced.
-
-    `sql_type` is string, boolean, int, bigint or double. Integers must fit and doubles must be finite. With
-    `quoted_numbers`, a number may also be written inside a string.
-    """
-    kind = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
-    if sql_type in ("string", "boolean"):
-        return F.when(kind == sql_type.upper(), F.try_variant_get(document, path, sql_type))
-
-    is_double = sql_type == "double"
-    fits = F.substring_index(kind, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE") if is_double else kind == "BIGINT"
-    if quoted_numbers:
-        spelled = F.try_variant_get(document, path, "string").rlike(_NUMBER_TEXT if is_double else _INTEGER_TEXT)
-        fits = fits | ((kind == "STRING") & spelled)
-    value = F.try_variant_get(document, path, sql_type)
-    return F.when(fits & (F.abs(value) < float("inf")) if is_double else fits, value)
-
-
 def to_base64(raw: ColumnOrName) -> Column:
     """Padded standard Base64, on one line, of bytes or of a text's UTF-8 form."""
     return F.replace(F.base64(as_column(raw).cast("binary")), F.lit("\r\n"), F.lit(""))

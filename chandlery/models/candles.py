@@ -1,10 +1,10 @@
-"""Candle tables: silver, the staging view, the fact table and daily bars."""
+"""Candle tables: silver, the live table, the fact table and daily bars."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.functions.candles import CANDLE_COLUMNS, candle_range, is_bullish, price_change_pct
-from chandlery.functions.times import DAY, date_of
+from chandlery.functions.times import DAY, date_of, timestamp_of
 from chandlery.operators.bars import roll_up
 from chandlery.sources.history import type_bronze
 
@@ -24,6 +24,12 @@ def to_silver(bronze: DataFrame, origin: str) -> DataFrame:
     return type_bronze(bronze).withColumn("origin", F.lit(origin))
 
 
+def to_live(updates: DataFrame) -> DataFrame:
+    """Decoded records as rows of the live table."""
+    typed = updates.withColumns({name: timestamp_of(name) for name in ("open_time", "close_time")})
+    return typed.withColumnRenamed("published_at", "updated_at")
+
+
 def candle_facts(candles: DataFrame) -> DataFrame:
     """Each candle with its change, range and direction. Broken candles stay; the quality checks report them."""
     return candles.select(

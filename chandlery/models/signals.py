@@ -30,8 +30,8 @@ def detect_signals(candles: DataFrame) -> DataFrame:
     judged = in_time.with_trailing(
         candles,
         HISTORY_LENGTH,
-        {"mean_volume": F.avg("volume"), "volume_spread": F.stddev_pop("volume"), "mean_range": F.avg("candle_range")},
-    )
+        {"volume_sum": F.sum("volume"), "volume_spread": F.stddev_pop("volume"), "range_sum": F.sum("candle_range")},
+    ).withColumns({f"mean_{name}": F.try_divide(f"{name}_sum", "trailing_rows") for name in ("volume", "range")})
     volume_score = zscore("volume", "mean_volume", "volume_spread")
     range_ratio = F.when(F.col("mean_range") > 0, F.col("candle_range") / F.col("mean_range"))
     candidates = F.array(

@@ -1,4 +1,8 @@
-"""Reading a column of JSON text against a declared list of fields."""
+"""Reading a column of JSON text against a declared list of fields.
+
+Nothing is coerced: a value counts only if JSON gave it the kind that its field asks for. Text that doesn't conform
+gets a `problem` instead of raising an error, so no message can fail a job.
+"""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -6,11 +10,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions.encodings import parse_document, typed_value
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NOT_JSON = "not one complete JSON value"
+_UNUSABLE = " is missing, null or mistyped"
+_INTEGER_TEXT = r"\A[+-]?\d+\z"
+_NUMBER_TEXT = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 class JsonField(NamedTuple):
-    """One field of a message: the column it becomes, where it lies in the JSON, and its type."""
+    """One field of a message: the column it becomes, its dotted path in the JSON, and its type.
+
+    The type is string, boolean, int, bigint or double. Integers must fit their type and doubles must be finite.
+    """
 
     column: str
     path: str
@@ -18,17 +29,87 @@ class JsonField(NamedTuple):
     required: bool = True
 
 
+_SEAL = JsonField("_seal", "_seal", "bigint")
+
+
 def decode_json(rows: DataFrame, text: str, fields: Sequence[JsonField], quoted_numbers: bool = False) -> DataFrame:
-    """Add a column per field, `is_json`, and `problem`: what is wrong with the text, null if nothing is."""
-    document = F.col("_document")
-    values = [typed_value(document, f"$.{f.path}", f.sql_type, quoted_numbers).alias(f.column) for f in fields]
-    parsed = _computed_once(rows, parse_document(text).alias("_document"))
-    decoded = _computed_once(parsed, document.isNotNull().alias("is_json"), *values).drop("_document")
-    faulty = F.concat_ws(", ", *[F.when(F.isnull(f.column), f.path) for f in fields if f.required])
-    problem = F.when(~F.col("is_json"), "not one complete JSON value").when(
-        faulty != "", F.concat(F.lit("missing, null or mistyped: "), faulty)
-    )
-    return decoded.withColumn("problem", problem)
+    """Add a column per field, `is_json`, and `problem`: what is wrong with the text, null if nothing is.
+
+    With `quoted_numbers`, a number may also be written inside a string. Unknown fields are ignored.
+    """
+    tree = _schema_tree([*fields, _SEAL], quoted_numbers)
+    # JSON names may differ by case alone, which Spark can't select by, so leaves take their column's name.
+    parsed = _parse_sealed(text, _struct_type(tree)).cast(f"array<{_struct_type(tree, column_names=True)}>")
+    values = [_typed_value(field, quoted_numbers).alias(field.column) for field in fields]
+    opened = _computed_once(rows, parsed.alias("_parsed")).withColumn("_body", F.get("_parsed", 0))
+    decoded = _computed_once(opened, *values)
+
+    # The parser can recover from bad syntax inside a declared field. Where one is unusable, the text is read again.
+    is_sealed = F.get("_parsed", 1)[_SEAL.column].try_cast("bigint").eqNullSafe(F.xxhash64(text))
+    is_flawless = F.least(is_sealed, *map(_is_usable, fields))
+    is_json = F.get(_parse_sealed(text, "string"), 1) == _seal_text(text)
+    faulty = F.coalesce(*[F.when(~_is_usable(field), field.path) for field in fields if field.required])
+    problem = F.when(is_flawless, None).when(is_json, F.concat(faulty, F.lit(_UNUSABLE))).otherwise(_NOT_JSON)
+    judged = _computed_once(decoded, problem.alias("problem")).drop("_parsed", "_body")
+    return judged.withColumn("is_json", ~F.col("problem").eqNullSafe(_NOT_JSON))
+
+
+def _parse_sealed(text: str, element_type: str) -> Column:
+    """Parse a list of the text and a seal, an object that holds the text's hash.
+
+    Spark stops after the first JSON value and would accept anything behind it. The seal only comes second in the
+    list if the text is exactly one value.
+    """
+    sealed = F.concat(F.lit("["), text, F.lit(","), _seal_text(text), F.lit("]"))
+    return F.from_json(sealed, f"array<{element_type}>", _STRICT)
+
+
+def _seal_text(text: str) -> Column:
+    return F.concat(F.lit(f'{{"{_SEAL.path}":'), F.xxhash64(text).cast("string"), F.lit("}"))
+
+
+def _schema_tree(fields: Sequence[JsonField], quoted_numbers: bool) -> dict:
+    """Nest the fields by their paths. A leaf is a field's column and the type it is parsed as."""
+    tree: dict = {}
+    for field in fields:
+        *parents, leaf = field.path.split(".")
+        branch = tree
+        for parent in parents:
+            branch = branch.setdefault(parent, {})
+        branch[leaf] = (field.column, _parsed_type(field, quoted_numbers))
+    return tree
+
+
+def _parsed_type(field: JsonField, quoted_numbers: bool) -> str:
+    """Spark would turn any value into a string, so strings are parsed as variants, which remember their kind."""
+    if field.sql_type == "string":
+        return "variant"
+    return "string" if quoted_numbers and field.sql_type != "boolean" else field.sql_type
+
+
+def _struct_type(tree: dict, column_names: bool = False) -> str:
+    members = [
+        f"`{name}`: {_struct_type(node, column_names)}"
+        if isinstance(node, dict)
+        else f"`{node[0] if column_names else name}`: {node[1]}"
+        for name, node in tree.items()
+    ]
+    return f"struct<{', '.join(members)}>"
+
+
+def _typed_value(field: JsonField, quoted_numbers: bool) -> Column:
+    value = F.col(".".join(["_body", *field.path.split(".")[:-1], field.column]))
+    if field.sql_type == "string":
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    if _parsed_type(field, quoted_numbers) == "string":
+        spelling = _NUMBER_TEXT if field.sql_type == "double" else _INTEGER_TEXT
+        return F.when(value.rlike(spelling), value.try_cast(field.sql_type))
+    return value
+
+
+def _is_usable(field: JsonField) -> Column:
+    is_present = F.isnotnull(field.column)
+    return is_present & (F.abs(field.column) < float("inf")) if field.sql_type == "double" else is_present
 
 
 def _computed_once(rows: DataFrame, *columns: Column) -> DataFrame:

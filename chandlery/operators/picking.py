@@ -5,11 +5,13 @@ only its own best rows, however many copies a key has.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chandlery.functions import ColumnOrName
+from chandlery.functions.times import EPOCH
 
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
@@ -31,3 +33,8 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """Keep the first `count` rows of the whole frame, numbered from 1 in a column `place`."""
     return rows.orderBy(*order).limit(count).withColumn("place", F.row_number().over(Window.orderBy(*order)))
+
+
+def newest_time(rows: DataFrame, column: str) -> datetime:
+    """The greatest value of a timestamp column; the epoch if there are no rows."""
+    return rows.agg(F.max(column)).first()[0] or EPOCH

@@ -45,34 +45,37 @@ class SlicedWindow:
 
     def with_position(self, rows: DataFrame, name: str) -> DataFrame:
         """Add `name`: the number of earlier rows of the key."""
-        parts = self._earlier_parts(rows, F.sum, F.lit(1))
-        return parts.select(*rows.columns, (F.zeroifnull("_inside") + F.zeroifnull("_before")).alias(name))
+        return self._with_running(rows, F.sum, F.lit(1), name).fillna({name: 0})
 
     def with_earlier_min(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Add `name`: the least `value` among the earlier rows of the key, null for the first row."""
-        parts = self._earlier_parts(rows, F.min, F.col(value))
-        return parts.select(*rows.columns, F.least("_inside", "_before").alias(name))
+        return self._with_running(rows, F.min, F.col(value), name)
 
     def with_trailing(self, rows: DataFrame, depth: int, aggregates: Mapping[str, Column]) -> DataFrame:
         """Add `aggregates` of the up to `depth` rows before each row, and their number `trailing_rows`."""
         trailing = Window.partitionBy(*self.key, SLICE).orderBy("_position").rowsBetween(-depth, -1)
         return (
             overlapping_slices(self.with_position(rows, "_position"), "_position", depth)
+            .repartition(*self.key, SLICE)
             .withColumns({name: aggregate.over(trailing) for name, aggregate in aggregates.items()})
             .where(~F.col("is_lead_in"))
             .select(*rows.columns, *aggregates, F.least("_position", F.lit(depth)).alias("trailing_rows"))
         )
 
-    def _earlier_parts(self, rows: DataFrame, aggregate: Callable[[Column], Column], value: Column) -> DataFrame:
-        """Aggregate `value` over the earlier rows `_inside` a row's slice, and over all slices `_before` it."""
+    def _with_running(self, rows: DataFrame, aggregate: Callable[[str], Column], value: Column, name: str) -> DataFrame:
+        """Start each slice with an extra row that holds the total of all slices before it, and run on from there."""
         earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
         earlier_slices = earlier.partitionBy(*self.key).orderBy(SLICE)
-        earlier_rows = earlier.partitionBy(SLICE, *self.key).orderBy(*self.order)
-        sliced = rows.withColumn(SLICE, self.coarse)
-        before = (
+        earlier_rows = earlier.partitionBy(SLICE, *self.key).orderBy(F.asc_nulls_first("_is_row"), *self.order)
+        sliced = rows.withColumns({SLICE: self.coarse, "_value": value, "_is_row": F.lit(True)})
+        openings = (
             sliced.groupBy(SLICE, *self.key)
-            .agg(aggregate(value).alias("_total"))
-            .select(SLICE, *self.key, aggregate(F.col("_total")).over(earlier_slices).alias("_before"))
+            .agg(aggregate("_value").alias("_value"))
+            .withColumn("_value", aggregate("_value").over(earlier_slices))
+        )
+        return (
+            sliced.unionByName(openings, allowMissingColumns=True)
+            .withColumn(name, aggregate("_value").over(earlier_rows))
+            .where("_is_row")
+            .select(*rows.columns, name)
         )
-        inside = sliced.withColumn("_inside", aggregate(value).over(earlier_rows))
-        return inside.join(before, [SLICE, *self.key])

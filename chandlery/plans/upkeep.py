@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from chandlery.functions.candles import MARKET
 from chandlery.models.signals import is_unexpired
+from chandlery.operators.picking import newest_time
 from chandlery.session import materialize
 from chandlery.sources.lake import Lake
 from chandlery.sources.landing import read_landed
-from chandlery.sources.records import newest_record_time
 from chandlery.sources.tables import StreamTable
 from chandlery.streaming.consumer import consume_landed
 
@@ -44,7 +44,7 @@ def signal_retention(spark: SparkSession, data_dir: str, lake_dir: str | None =
     lake = Lake(spark, lake_dir)
     if lake.signals.is_empty():
         consume_landed(lake, data_dir, ["signals"])
-    expired = expire_signals(lake, newest_record_time(read_landed(spark, data_dir, "kline_records")))
+    expired = expire_signals(lake, newest_time(read_landed(spark, data_dir, "kline_records"), "published_at"))
     kept = lake.signals.read().groupBy(*_SIGNAL_KIND).agg(
         F.count("*").alias("kept_count"),
         F.min("detected_at").alias("oldest_kept"),

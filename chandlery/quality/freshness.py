@@ -88,7 +88,6 @@ def data_health(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -
             (count * 100 / expected).alias("completeness_pct"),
             freshness_status(history.now_ms, last).alias("freshness_status"),
         )
-        .orderBy(*SERIES)
     )
 
 
@@ -130,7 +129,9 @@ def distinct_trade_counts(spark: SparkSession, data_dir: str, scope: Scope = EVE
     """
 
     def estimate(*columns: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), _SKETCH_BITS))
+        sketch = F.hll_sketch_agg(F.xxhash64(*columns), _SKETCH_BITS)
+        # A sketch that was never merged estimates from the order of its updates too; a union goes by content alone.
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
     return (
         read_landed(spark, data_dir, "bronze_trades")

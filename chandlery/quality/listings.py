@@ -35,20 +35,20 @@ def dq_relationships(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHI
     return checked.select(*MARKET, F.explode(F.array_compact(problems)).alias("problem"), "candle_count")
 
 
-def symbol_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def symbol_resolution(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The market that each typed symbol of the landed pages stands for, and the rule that found it."""
     typed = read_pages(spark, data_dir).groupBy("exchange", "raw_symbol").agg(F.count("*").alias("page_count"))
-    resolved = resolve_symbols(typed, read_landed(spark, data_dir, "markets"))
+    resolved = resolve_symbols(typed, read_landed(spark, data_dir, "markets")).where(scope.covers())
     return resolved.select("exchange", "raw_symbol", "symbol", "matched_by", "page_count")
 
 
-def failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_fetches(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The landed fetches that a backfill won't load because a page failed, with their first error."""
-    fetches = list_fetches(read_pages(spark, data_dir), read_landed(spark, data_dir, "markets"))
+    fetches = list_fetches(read_pages(spark, data_dir), read_landed(spark, data_dir, "markets")).where(scope.covers())
     return fetches.where(F.col("failed_pages") > 0).select(*FETCH, "symbol", "page_count", "failed_pages", "error_text")
 
 
-def symbol_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def symbol_rule_audit(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """For each listed market, whether the stream's suffix rule arrives at its symbol.
 
     Where it doesn't, streamed and backfilled candles of one market end up in two series.
@@ -60,6 +60,7 @@ def symbol_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(stream_symbol == socket_symbol, "unsplit")
         .otherwise("different")
     )
-    return read_landed(spark, data_dir, "markets").select(
+    markets = read_landed(spark, data_dir, "markets").where(scope.covers())
+    return markets.select(
         *MARKET, socket_symbol.alias("socket_symbol"), stream_symbol.alias("stream_symbol"), verdict.alias("verdict")
     )

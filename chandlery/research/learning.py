@@ -21,6 +21,7 @@ REGIME_COUNT = 4
 REGIME_FEATURES = ("log_return", "realized_vol_7d", "realized_vol_30d")
 FORECAST_FEATURES = ("realized_vol_7d", "realized_vol_30d")
 HELD_OUT = 21 * DAY
+PERSISTENCE_WEIGHT = 0.25
 
 # Clustering is done when one more step would move no more than this share of the rows.
 _SETTLED_SHARE = 0.005
@@ -34,10 +35,11 @@ def regime_clusters(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHIN
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
-    """Forecast each market's volatility of the coming week on each of the last 21 days, beside what it turned out to be.
+    """Each market's forecast volatility for the coming week, on each of the last 21 days, beside the actual one.
 
-    The model is a linear one on the weekly and monthly volatility, pooled over all markets. It is fitted only on
-    weeks that had ended before those 21 days, so the result is an honest test.
+    A linear model on the weekly and monthly volatility is fitted, for all markets together, on the weeks that had
+    ended before those 21 days. A few extreme weeks flatten such a fit, so the forecast is a mix of it and the guess
+    that the coming week will be like the last.
     """
     history = open_history(spark, data_dir, scope)
     week_later = F.first("realized_vol_7d").over(by_day().rangeBetween(WEEK, WEEK))
@@ -47,9 +49,9 @@ def volatility_forecast(spark: SparkSession, data_dir: str, scope: Scope = EVERY
         .dropna(subset=FORECAST_FEATURES)
     )
     cut = history.now_ms - history.now_ms % DAY - HELD_OUT
-    forecast = least_squares(days.where(F.col("open_ms") + WEEK <= cut), FORECAST_FEATURES, "actual_vol")
-    if forecast is None:
-        forecast = F.col("realized_vol_30d")
+    fitted = least_squares(days.where(F.col("open_ms") + WEEK <= cut), FORECAST_FEATURES, "actual_vol")
+    last_week = F.col("realized_vol_7d")
+    forecast = last_week if fitted is None else fitted + PERSISTENCE_WEIGHT * (last_week - fitted)
     return days.where(F.col("open_ms") > cut).select(
         *MARKET,
         date_of("open_ms").alias("trade_date"),
@@ -90,13 +92,13 @@ def cluster_rows(rows: DataFrame, features: Sequence[str], count: int, number_by
     """
     rows = materialize(rows)
     scales = rows.agg(*[F.struct(F.avg(feature), deviation(feature)) for feature in features]).first()
+    if not any(spread for _, spread in scales):
+        return rows.withColumns({"cluster_no": F.lit(0), "centre_distance": F.lit(0.0)})
+
     standardised = [
         (F.col(feature) - mean) / spread if spread else F.lit(0.0) for feature, (mean, spread) in zip(features, scales)
     ]
     points = rows.withColumn("point", F.array(*standardised))
-    if scales[0][0] is None:
-        return rows.withColumns({"cluster_no": F.lit(0), "centre_distance": F.lit(0.0)})
-
     model = KMeans(k=count, seed=1, maxIter=50, tol=0.01).fit(points.select(array_to_vector("point").alias("features")))
     seeds, centres = _settle(points, [centre.tolist() for centre in model.clusterCenters()], count)
     position = features.index(number_by)

@@ -49,7 +49,7 @@ def symbol_movers(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING)
 
 
 def active_symbols(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
-    """Each market's volume and move over the last 1, 4 and 24 hours, in one pass; the greatest turnover first."""
+    """Each market's volume and move over the last 1, 4 and 24 hours, in one pass."""
     history = open_history(spark, data_dir, scope)
 
     def within(hours: int, column: str) -> Column:
@@ -75,7 +75,6 @@ def active_symbols(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING
             total(24, "quote_volume").alias("qvol_24h"),
             move(24).alias("move_pct_24h"),
         )
-        .orderBy(F.desc("qvol_24h"), *MARKET)
     )
 
 
@@ -110,9 +109,8 @@ def breakout_setups(minutes: DataFrame) -> DataFrame:
 
 
 def breakout_candidates(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
-    """How near each market closes to its 30-day high or low, and whether volume is rising; nearest the high first."""
-    minutes = open_history(spark, data_dir, scope).minutes(*OHLCV, last=MONTH)
-    return breakout_setups(minutes).orderBy(F.asc_nulls_last("pct_from_high"), *MARKET)
+    """How near each market closes to its 30-day high or low, and whether volume is rising."""
+    return breakout_setups(open_history(spark, data_dir, scope).minutes(*OHLCV, last=MONTH))
 
 
 def rebased_performance(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:

@@ -35,10 +35,9 @@ def nine_way_regime() -> Column:
 
 
 def realized_volatility_scan(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
-    """Each market's latest 7-day and 30-day volatility, however old; the most volatile week first."""
+    """Each market's latest 7-day and 30-day volatility, however old."""
     latest = latest_volatility(daily_volatility(open_history(spark, data_dir, scope).minutes(*RANGE_AND_CLOSE)))
-    figures = latest.select(*MARKET, timestamp_of("last_day_ms").alias("as_of_date"), *volatility_figures())
-    return figures.orderBy(F.desc_nulls_last("vol_7d_pct"), *MARKET)
+    return latest.select(*MARKET, timestamp_of("last_day_ms").alias("as_of_date"), *volatility_figures())
 
 
 def volatility_timeline(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
@@ -48,19 +47,15 @@ def volatility_timeline(spark: SparkSession, data_dir: str, scope: Scope = EVERY
 
 
 def regime_summary(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
-    """Each market that traded in the last 30 days in one of nine regimes; the most volatile first."""
+    """Each market that traded in the last 30 days in one of nine regimes."""
     history = open_history(spark, data_dir, scope)
     latest = latest_volatility(daily_volatility(history.minutes(*RANGE_AND_CLOSE)), history.now_ms - MONTH)
-    return (
-        latest.where("is_trading")
-        .select(
-            *MARKET,
-            _vol_30d_pct(),
-            F.col("trend_pct").alias("trend_30d_pct"),
-            F.col("avg_true_range").alias("atr"),
-            nine_way_regime().alias("regime"),
-        )
-        .orderBy(F.desc_nulls_last("vol_30d_pct"), *MARKET)
+    return latest.where("is_trading").select(
+        *MARKET,
+        _vol_30d_pct(),
+        F.col("trend_pct").alias("trend_30d_pct"),
+        F.col("avg_true_range").alias("atr"),
+        nine_way_regime().alias("regime"),
     )
 
 

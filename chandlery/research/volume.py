@@ -10,6 +10,7 @@ from chandlery.models.volume import scored_hours
 from chandlery.operators.bars import overall_bar, roll_up
 from chandlery.operators.joins import join_salted
 from chandlery.research import MONTH, WEEK
+from chandlery.session import materialize
 from chandlery.sources.history import EVERYTHING, Scope, open_history
 
 # The two divergences, each as a multiple of the usual move and a volume z-score.
@@ -30,9 +31,8 @@ def last_hour_scores(minutes: DataFrame) -> DataFrame:
 
 
 def unusual_volume(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
-    """Each market's latest hourly volume against its last 30 days; the highest score first."""
-    minutes = open_history(spark, data_dir, scope).minutes("volume", "quote_volume", last=MONTH)
-    return last_hour_scores(minutes).orderBy(F.desc_nulls_last("volume_zscore"), *MARKET)
+    """Each market's latest hourly volume against its last 30 days."""
+    return last_hour_scores(open_history(spark, data_dir, scope).minutes("volume", "quote_volume", last=MONTH))
 
 
 def price_volume_divergence(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
@@ -43,19 +43,15 @@ def price_volume_divergence(spark: SparkSession, data_dir: str, scope: Scope = E
     divergence = F.when((move < SMALL_MOVE * usual_move) & (score > HEAVY_VOLUME), "high_vol_low_move").when(
         (move > LARGE_MOVE * usual_move) & (score < THIN_VOLUME), "high_move_low_vol"
     )
-    return (
-        hours.select(
-            *MARKET,
-            timestamp_of("open_ms").alias("hour_start"),
-            move_pct().alias("price_move_pct"),
-            "volume",
-            score.alias("vol_zscore"),
-            usual_move.alias("avg_move_pct"),
-            divergence.alias("divergence_type"),
-        )
-        .where(F.isnotnull("divergence_type"))
-        .orderBy(F.abs("vol_zscore").desc(), *MARKET, "hour_start")
-    )
+    return hours.select(
+        *MARKET,
+        timestamp_of("open_ms").alias("hour_start"),
+        move_pct().alias("price_move_pct"),
+        "volume",
+        score.alias("vol_zscore"),
+        usual_move.alias("avg_move_pct"),
+        divergence.alias("divergence_type"),
+    ).where(F.isnotnull("divergence_type"))
 
 
 def hourly_quote_volume(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
@@ -80,7 +76,7 @@ def intraday_volume_profile(spark: SparkSession, data_dir: str, scope: Scope = E
 
 def volume_share(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each market's share of its exchange's turnover over the last 30 days. Quote currencies aren't converted."""
-    markets = overall_bar(open_history(spark, data_dir, scope).minutes("quote_volume", last=MONTH))
+    markets = materialize(overall_bar(open_history(spark, data_dir, scope).minutes("quote_volume", last=MONTH)))
     exchanges = markets.groupBy("exchange").agg(F.sum("quote_volume").alias("exchange_total"))
     return join_salted(markets, exchanges, ["exchange"], "symbol").select(
         *MARKET,

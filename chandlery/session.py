@@ -10,18 +10,25 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A JSON object that repeats a field is still a message: its last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of each column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# On one machine, small files should still spread over the cores, and listing folders needs no job of its own.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.driver.defaultJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages",
+}
+
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session set up for the library. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("chandlery").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a session set up for the library: on `cores` of this machine, or else wherever spark-submit says."""
+    local = {**LOCAL_SETTINGS, "spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": cores} if cores else {}
+    return SparkSession.builder.appName("chandlery").config(map={**SETTINGS, **local, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,12 +1,10 @@
 """Records of the candle topic: one flat JSON object per candle update, keyed by its series."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.functions.candles import SERIES
-from chandlery.functions.times import EPOCH, is_calendar_time
+from chandlery.functions.times import is_calendar_time
 from chandlery.operators.decoding import JsonField, decode_json
 
 RECORD_FIELDS = (
@@ -50,11 +48,6 @@ def valid_updates(records: DataFrame) -> DataFrame:
     return decode_records(records).where(F.isnull("problem"))
 
 
-def newest_record_time(records: DataFrame) -> datetime:
-    """When the last record, valid or not, was published."""
-    return records.agg(F.max("published_at")).first()[0] or EPOCH
-
-
 def updates_to_bronze(updates: DataFrame) -> DataFrame:
     """Give decoded records the columns of bronze. Streamed rows have no source file."""
     return updates.withColumnsRenamed({"published_at": "ingested_at", "quote_volume": "quote_asset_volume"}).withColumn(

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chandlery.functions.candles import CANDLE_COLUMNS, MARKET, SERIES
-from chandlery.functions.times import timestamp_of
-from chandlery.models.candles import to_silver
+from chandlery.models.candles import to_live, to_silver
 from chandlery.models.signals import HISTORY_LENGTH, advancing_candles, closed_minutes, detect_signals
-from chandlery.operators.picking import top_per_key
+from chandlery.operators.picking import latest_per_key, top_per_key
 from chandlery.sources.lake import Lake
 from chandlery.sources.landing import stream_landed
 from chandlery.sources.letters import DECODE_ERROR, FLUSH_FAILED, to_letters
@@ -40,9 +39,8 @@ class Flush:
 
     def live(self) -> None:
         """Each candle's last update of the batch, open or closed."""
-        last = top_per_key(self._updates, ("open_time", *SERIES), [F.desc("record_id")], 1)
-        typed = last.withColumns({name: timestamp_of(name) for name in ("open_time", "close_time")})
-        self._store(self._lake.live_klines, typed.withColumnRenamed("published_at", "updated_at"))
+        last = latest_per_key(self._updates, ("open_time", *SERIES), ["record_id"])
+        self._store(self._lake.live_klines, to_live(last))
 
     def candles(self) -> None:
         """Closed candles. A replay takes what bronze has for stored, so bronze is written last."""

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from chandlery.functions.candles import MARKET
 from chandlery.functions.times import epoch_micros, parse_iso, timestamp_literal, timestamp_of
 from chandlery.models.spreads import minute_spreads
-from chandlery.operators.picking import latest_per_key
+from chandlery.operators.picking import latest_per_key, newest_time
 from chandlery.sources.lake import Lake
 from chandlery.sources.landing import stream_landed
-from chandlery.sources.records import newest_record_time, valid_updates
+from chandlery.sources.records import valid_updates
 from chandlery.streaming.runtime import Batch, start_stream
 
 DIVERGENCE_PCT = 0.5
@@ -50,7 +50,7 @@ def start_silence_monitor(records: DataFrame, lake: Lake, every: str | None = No
     def check(batch: Batch) -> None:
         signs = valid_updates(batch.rows).select(*MARKET, "published_at", F.lit(False).alias("was_alerted"))
         pauses = batch.cached(_pauses(batch.after_carried("last_signs", signs)))
-        now = timestamp_literal(newest_record_time(pauses.withColumnRenamed("silent_from", "published_at")))
+        now = timestamp_literal(newest_time(pauses, "silent_from"))
         lag = (epoch_micros(F.coalesce("resumed_at", now)) - epoch_micros("silent_from")) / 1e6
         judged = pauses.withColumns({"lag_seconds": lag, "is_active": lag > SILENCE_SECONDS})
         ongoing = judged.where(F.isnull("resumed_at")).select(*MARKET, "silent_from", "is_active")
