@@ -45,6 +45,7 @@ _OPTIONS = {
     "lookback": ("--lookback-days", {"type": int, "default": LOOKBACK_DAYS, "help": "days of candles to read"}),
     "strict": ("--strict", {"action": "store_true", "help": "let a failed test stop the models after it"}),
     "every": ("--every", {"help": "keep running, with a batch this often, such as '10 seconds'"}),
+    "batch_size": ("--batch-size", {"type": int, "help": "the most landed files, or Kafka records, in a batch"}),
     "kafka": ("--kafka", {"help": "bootstrap servers of the candle topic; by default it is a folder of the lake"}),
     "records": ("--data", {"help": "take records from this landing folder instead of the topic"}),
     "url": ("--url", {"required": True, "help": "JDBC URL of the serving database"}),
@@ -119,26 +120,30 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream socket messages to the candle topic."""
-    lake, messages = Lake(spark, args.lake), stream_landed(spark, args.data, "ws_messages")
+    lake, messages = Lake(spark, args.lake), stream_landed(spark, args.data, "ws_messages", args.batch_size)
     publisher.start_publisher(messages, lake, _topic(lake, args), args.every).awaitTermination()
 
 
 def _on_records(start: Callable, summary: str) -> tuple[Command, tuple[str, ...]]:
     def command(spark: SparkSession, args: argparse.Namespace) -> None:
         lake = Lake(spark, args.lake)
-        records = stream_landed(spark, args.data, "kline_records") if args.data else _topic(lake, args).subscribe(spark)
+        if args.data:
+            records = stream_landed(spark, args.data, "kline_records", args.batch_size)
+        else:
+            records = _topic(lake, args).subscribe(spark)
         start(records, lake, every=args.every).awaitTermination()
 
     command.__doc__ = summary
-    return command, ("lake", "records", "kafka", "every")
+    return command, ("lake", "records", "kafka", "every", "batch_size")
 
 
 def _on_landed(start: Callable, name: str, summary: str) -> tuple[Command, tuple[str, ...]]:
     def command(spark: SparkSession, args: argparse.Namespace) -> None:
-        start(stream_landed(spark, args.data, name), Lake(spark, args.lake), every=args.every).awaitTermination()
+        rows = stream_landed(spark, args.data, name, args.batch_size)
+        start(rows, Lake(spark, args.lake), every=args.every).awaitTermination()
 
     command.__doc__ = summary
-    return command, ("data", "lake", "every")
+    return command, ("data", "lake", "every", "batch_size")
 
 
 def _scope(args: argparse.Namespace) -> Scope:
@@ -146,7 +151,8 @@ def _scope(args: argparse.Namespace) -> Scope:
 
 
 def _topic(lake: Lake, args: argparse.Namespace) -> Topic:
-    return KafkaTopic(args.kafka) if args.kafka else publisher.lake_topic(lake)
+    options = {"maxOffsetsPerTrigger": args.batch_size} if args.batch_size else {}
+    return KafkaTopic(args.kafka, options=options) if args.kafka else publisher.lake_topic(lake)
 
 
 _COMMANDS = {
@@ -172,12 +178,12 @@ _COMMANDS = {
     "compact": (_compact, ("lake",)),
     "quality": (_quality, _SCOPE),
     "report": (_report, ("report", *_SCOPE, "rows", "output")),
-    "publish": (_publish, ("data", "lake", "kafka", "every")),
+    "publish": (_publish, ("data", "lake", "kafka", "every", "batch_size")),
     "consume": _on_records(consumer.start_consumer, "Stream candle records into the live, stored and signal tables."),
     "watch-divergence": _on_records(monitors.start_divergence_monitor, "Flag exchanges that close apart."),
     "watch-silence": _on_records(monitors.start_silence_monitor, "Alert on markets that fall silent."),
     "watch-letters": _on_landed(monitors.start_letter_monitor, "dead_letters", "Count dead letters per hour."),
-    "trades": _on_landed(trades.start_trade_stream, "bronze_trades", "Stream trades into storage, candles and signals."),
+    "trades": _on_landed(trades.start_trade_stream, "bronze_trades", "Stream trades to storage, candles and signals."),
 }
 
 

@@ -21,7 +21,7 @@ def daily_klines(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING)
     days = daily_bars(open_history(spark, data_dir, scope).minutes(*MEASURES))
     named = days.select(*MARKET, date_of("open_ms").alias("trade_date"), *MEASURES).withColumnsRenamed(DAILY_NAMES)
     named.createOrReplaceTempView(DAILY_VIEW)
-    return spark.table(DAILY_VIEW)
+    return named
 
 
 def dash_price_volume(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:

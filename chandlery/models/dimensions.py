@@ -7,7 +7,7 @@ from chandlery.operators.picking import first_per_key, latest_per_key
 
 
 def coin_dimension(listings: DataFrame) -> DataFrame:
-    """Each coin as its newest snapshot lists it. The snapshot's date decides, so reloading an old day changes nothing."""
+    """Each coin as its newest snapshot lists it. Its date decides, so reloading an old day changes nothing."""
     newest = latest_per_key(listings, ["coin_id"], ("snapshot_date", "ingested_at", "provider", "snapshot_id"))
     return newest.select(
         "coin_id", "symbol", "coin_name", "market_cap_rank", "category", F.col("snapshot_date").alias("updated_at")

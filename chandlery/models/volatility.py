@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chandlery.functions.candles import MARKET, true_range

@@ -16,6 +16,8 @@ from chandlery.session import materialize
 
 BLOCK_SIZE = 1_000
 
+_TILE = ["group", "row_block", "column_block"]
+
 # The tile code travels with the task, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(tile_links)
 
@@ -26,13 +28,13 @@ def correlation_matrix(series: DataFrame, block_size: int = BLOCK_SIZE) -> DataF
     Series are scaled to unit length first, which leaves one dot product per cell. A constant series gives null.
     """
     blocks = _with_blocks(_to_unit_length(series), block_size)
-    tile = ["group", "row_block", "column_block"]
-    rows = blocks.select("group", "block", "other_block", "name", "values", "length").toDF(*tile, "name_a", "a", "length")
-    columns = blocks.select("group", "other_block", "block", "name", "values").toDF(*tile, "name_b", "b")
-    cells = _spread_tiles(rows, tile).join(_spread_tiles(columns, tile), tile)
-    return cells.select(
-        "group", "name_a", "name_b", "length", _total(F.zip_with("a", "b", lambda a, b: a * b)).alias("correlation")
-    ).withColumn("correlation", F.col("correlation") / F.greatest(F.abs("correlation"), F.lit(1.0)))
+    rows = blocks.select("group", "block", "other_block", "name", "values").toDF(*_TILE, "name_a", "a")
+    columns = blocks.select("group", "other_block", "block", "name", "values", "length")
+    cells = _spread_tiles(rows).join(_spread_tiles(columns.toDF(*_TILE, "name_b", "b", "length")), _TILE)
+    # Rounding can take the product of unit vectors a little beyond 1.
+    return cells.withColumn("product", _total(F.zip_with("a", "b", lambda a, b: a * b))).select(
+        "group", "name_a", "name_b", "length", F.expr("product / greatest(abs(product), 1) AS correlation")
+    )
 
 
 def correlated_groups(series: DataFrame, threshold: float, min_overlap: int, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -45,10 +47,9 @@ def correlated_groups(series: DataFrame, threshold: float, min_overlap: int, blo
     tiled = _with_blocks(series, block_size).withColumns(
         {"row_block": F.least("block", "other_block"), "column_block": F.greatest("block", "other_block")}
     )
-    tile = ["group", "row_block", "column_block"]
     local = materialize(
-        _spread_tiles(tiled.select(*tile, "block", "name", "values"), tile)
-        .groupBy(*tile)
+        _spread_tiles(tiled.select(*_TILE, "block", "name", "values"))
+        .groupBy(*_TILE)
         .applyInPandas(
             tile_links.linker(threshold, min_overlap), "group string, name string, anchor string, link_count bigint"
         )
@@ -92,6 +93,6 @@ def _with_blocks(series: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _spread_tiles(rows: DataFrame, tile: list[str]) -> DataFrame:
+def _spread_tiles(rows: DataFrame) -> DataFrame:
     """Tiles are few bytes but much work, so the number of tasks is fixed rather than left to their size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *tile)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_TILE)

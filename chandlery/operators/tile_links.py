@@ -1,4 +1,4 @@
-"""The matrix arithmetic for one tile of `correlated_groups`. It runs inside tasks and imports nothing of the package."""
+"""The matrix arithmetic for one tile of `correlated_groups`. It runs in tasks, so it imports nothing of the package."""
 
 from collections.abc import Callable
 

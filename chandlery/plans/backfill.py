@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 # Runs come every six hours and each takes a whole day, so a missed run leaves no gap.
 LAST_DAY = Selection(timeframe="1m", days=1)
 
+_CANDLE = [*SERIES, "open_time"]
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -71,18 +73,21 @@ def incremental_update(spark: SparkSession, data_dir: str, lake_dir: str | None
     The outcome is 'inserted', 'replaced' or 'kept'. A stored candle is kept if it was ingested after the run began.
     """
     lake = Lake(spark, lake_dir)
-    _, delivery = side_by_side(spark, lambda: seed_silver(lake, data_dir), lambda: read_delivery(spark, data_dir, LAST_DAY))
-    outcomes = materialize(_foresee_outcomes(lake, delivery.candles))
+    _, delivery = side_by_side(
+        spark, lambda: seed_silver(lake, data_dir), lambda: read_delivery(spark, data_dir, LAST_DAY)
+    )
+    outcomes = materialize(_foresee_outcomes(lake, to_silver(delivery.candles, "backfill")))
     store_delivery(lake, delivery)
     return (
         lake.silver_klines.read()
-        .join(outcomes, [*SERIES, "open_ms"], "left")
-        .select(*SERIES, "open_time", *OHLCV, "quote_volume", "ingested_at", F.ifnull("outcome", F.lit("kept")).alias("outcome"))
+        .join(outcomes, _CANDLE, "left")
+        .fillna({"outcome": "kept"})
+        .select(*_CANDLE, *OHLCV, "quote_volume", "ingested_at", "outcome")
     )
 
 
 def _foresee_outcomes(lake: Lake, candles: DataFrame) -> DataFrame:
-    fetched = to_silver(candles, "backfill").groupBy(*SERIES, "open_time", "open_ms").agg(F.max("ingested_at").alias("run_at"))
-    stored = lake.silver_klines.read_matching(fetched.select(*SERIES, "open_time"))
+    fetched = candles.groupBy(*_CANDLE).agg(F.max("ingested_at").alias("run_at"))
+    stored = lake.silver_klines.read_partitions_of(candles)
     outcome = F.when(F.isnull("ingested_at"), "inserted").when(F.col("run_at") >= F.col("ingested_at"), "replaced")
-    return fetched.join(stored, [*SERIES, "open_ms"], "left").select(*SERIES, "open_ms", outcome.alias("outcome"))
+    return fetched.join(stored, _CANDLE, "left").select(*_CANDLE, outcome.alias("outcome"))

@@ -15,7 +15,7 @@ log = logging.getLogger(__name__)
 
 
 def load_coins(lake: Lake, data_dir: str) -> int:
-    """Upsert valid listings into bronze, whole, and into silver; keep the invalid ones aside and return their number."""
+    """Upsert valid listings into bronze, whole, and into silver; keep invalid ones aside and return their number."""
     listings = materialize(decode_listings(read_landed(lake.spark, data_dir, "coin_snapshots")))
     valid, invalid = listings.where(F.isnull("problem")), listings.where(F.isnotnull("problem"))
     *_, rejected = side_by_side(

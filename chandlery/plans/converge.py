@@ -15,7 +15,8 @@ def source_agreement(bronze: DataFrame) -> DataFrame:
     values = F.struct(*OHLCV)
     backfilled = F.max_by(values, F.when(F.isnotnull("source_file"), F.col("ingested_at")))
     streamed = F.max_by(values, "record_id")
-    return bronze.groupBy(F.col("open_time").alias("open_ms"), *SERIES).agg((backfilled == streamed).alias("sources_agree"))
+    candles = bronze.groupBy(F.col("open_time").alias("open_ms"), *SERIES)
+    return candles.agg((backfilled == streamed).alias("sources_agree"))
 
 
 def batch_stream_converge(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -33,21 +33,22 @@ def build_gold(lake: Lake, strict: bool = False) -> dict[str, str]:
     """
     staged = create_staging_view(lake)
     statuses = {STAGING_VIEW: _test(STAGING_VIEW, staged, strict)}
-    models = {
-        "fact_candles": candle_facts(staged),
-        "mart_volatility": volatility_mart(staged.where(F.col("timeframe") == "1m")),
+    # The fact table is silver row by row, so it keeps silver's arrangement and needs no shuffle.
+    writes = {
+        "fact_candles": lambda: lake.fact_candles.replace(candle_facts(staged), shuffle=False),
+        "mart_volatility": lambda: lake.mart_volatility.replace(volatility_mart(staged.where("timeframe = '1m'"))),
     }
     if statuses[STAGING_VIEW] == FAILED:
-        statuses |= dict.fromkeys(models, SKIPPED)
-        models = {}
-    models["dim_coin"] = coin_dimension(lake.silver_coins.read())
+        statuses |= dict.fromkeys(writes, SKIPPED)
+        writes = {}
+    writes["dim_coin"] = lambda: lake.dim_coin.replace(coin_dimension(lake.silver_coins.read()))
 
     def build(model: str) -> str:
-        table = lake.tables[model]
-        log.info("%s: %d rows written", model, table.replace(models[model]))
-        return _test(model, table.read(), strict)
+        row_count = writes[model]()
+        log.info("%s: %d rows written", model, row_count)
+        return _test(model, lake.tables[model].read(), strict)
 
-    return statuses | dict(zip(models, side_by_side(lake.spark, *[partial(build, model) for model in models])))
+    return statuses | dict(zip(writes, side_by_side(lake.spark, *[partial(build, model) for model in writes])))
 
 
 def gold_build(spark: SparkSession, data_dir: str, lake_dir: str | None = None, strict: bool = False) -> DataFrame:
@@ -56,7 +57,7 @@ def gold_build(spark: SparkSession, data_dir: str, lake_dir: str | None = None,
     side_by_side(spark, lambda: seed_silver(lake, data_dir), lambda: load_coins(lake, data_dir))
     build_gold(lake, strict)
     figures = (
-        _figures(STAGING_VIEW, spark.table(STAGING_VIEW), "partition_date", "volume"),
+        _figures(STAGING_VIEW, lake.silver_klines.read(), "partition_date", "volume"),
         _figures("fact_candles", lake.fact_candles.read(), "partition_date", "candle_range"),
         _figures("mart_volatility", lake.mart_volatility.read(), "window_start", "realized_vol_7d"),
         _figures("dim_coin", lake.dim_coin.read(), "updated_at", "market_cap_rank"),

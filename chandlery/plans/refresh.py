@@ -42,7 +42,9 @@ def scheduled_refresh(
         lambda: retry.run("coin load", lambda: load_coins(lake, data_dir)),
     )
     retry.run("gold build", lambda: build_gold(lake))
-    return market_standing(lake).select(*MARKET, "candle_count", "last_open_time", "last_close", *_VOLATILITY, "coin_count")
+    return market_standing(lake).select(
+        *MARKET, "candle_count", "last_open_time", "last_close", *_VOLATILITY, "coin_count"
+    )
 
 
 def initial_load(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -64,7 +66,9 @@ def initial_load(spark: SparkSession, data_dir: str, lake_dir: str | None = None
         F.count("*").alias("regime_days"), F.max_by("regime", "trade_date").alias("regime")
     )
     standing = market_standing(lake).join(regimes, list(MARKET), "left").fillna({"regime_days": 0})
-    return standing.select(*MARKET, "candle_count", "day_count", "realized_vol_30d", "regime_days", "regime", "coin_count")
+    return standing.select(
+        *MARKET, "candle_count", "day_count", "realized_vol_30d", "regime_days", "regime", "coin_count"
+    )
 
 
 def market_standing(lake: Lake) -> DataFrame:

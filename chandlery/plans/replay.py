@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chandlery.functions.candles import MEASURES, SERIES
 from chandlery.functions.encodings import text_from_base64
-from chandlery.functions.times import parse_iso, timestamp_of
+from chandlery.functions.times import DAY, floor_to, parse_iso, timestamp_of
 from chandlery.models.candles import to_silver
 from chandlery.session import materialize
 from chandlery.sources.history import read_bronze
@@ -57,8 +57,9 @@ def _last_letters(recoverable: DataFrame) -> DataFrame:
 
 
 def _with_outcome(candles: DataFrame, stored: DataFrame) -> DataFrame:
-    """Look the candles up in bronze. Only the keys of the time that the letters span are read from it."""
-    first, last = candles.agg(F.min("open_time"), F.max("open_time")).first()
-    known = stored.where(F.col("open_time").between(F.lit(first), F.lit(last))).select(*_CANDLE).distinct()
+    """Look the candles up in bronze. Letters come in spells, so only the keys of their days are compared."""
+    days = sorted(day for (day,) in candles.select(floor_to("open_time", DAY)).distinct().collect()) or [0]
+    in_span = F.col("open_time").between(days[0], days[-1] + DAY)
+    known = stored.where(in_span & floor_to("open_time", DAY).isin(days)).select(*_CANDLE).distinct()
     found = candles.join(known.withColumn("outcome", F.lit("already_stored")), _CANDLE, "left")
     return found.fillna({"outcome": "restored"})

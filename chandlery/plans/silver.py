@@ -28,13 +28,15 @@ def seed_silver(lake: Lake, data_dir: str) -> None:
 
 def candles_for(lake: Lake, data_dir: str, as_of: datetime | None = None) -> CandleHistory:
     """The candles that a job on `lake` builds on: its silver table, or the landed bronze log while that is empty."""
-    return open_history(lake.spark, data_dir, Scope(as_of, lake_dir=None if lake.silver_klines.is_empty() else lake.root))
+    lake_dir = None if lake.silver_klines.is_empty() else lake.root
+    return open_history(lake.spark, data_dir, Scope(as_of, lake_dir=lake_dir))
 
 
 def create_staging_view(lake: Lake) -> DataFrame:
-    """Offer silver, one version per candle, to Spark SQL as `stg_klines`, and return that view."""
-    lake.silver_klines.read().drop("origin", "record_id").createOrReplaceTempView(STAGING_VIEW)
-    return lake.spark.table(STAGING_VIEW)
+    """Offer silver, one version per candle, to Spark SQL as `stg_klines`, and return its rows."""
+    staged = lake.silver_klines.read().drop("origin", "record_id")
+    staged.createOrReplaceTempView(STAGING_VIEW)
+    return staged
 
 
 def silver_rebuild(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -30,7 +30,9 @@ def compact_lake(lake: Lake) -> None:
 def expire_signals(lake: Lake, now: datetime) -> DataFrame:
     """Rewrite the signal table without what has expired at `now`; return the `expired_count` per market and type."""
     signals = lake.signals.read()
-    expired = materialize(signals.where(~is_unexpired(now)).groupBy(*_SIGNAL_KIND).agg(F.count("*").alias("expired_count")))
+    expired = materialize(
+        signals.where(~is_unexpired(now)).groupBy(*_SIGNAL_KIND).agg(F.count("*").alias("expired_count"))
+    )
     if not expired.isEmpty():
         lake.signals.replace(signals.where(is_unexpired(now)))
     return expired

@@ -25,7 +25,8 @@ def signal_outcomes(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHIN
     probes = detect_signals(candles).select(
         *MARKET, "signal_type", "close_price", (F.col("open_ms") + HORIZON).alias("open_ms")
     )
-    followed = join_as_of(probes, candles.select(*MARKET, "open_ms", "close_price"), MARKET, "open_ms", HORIZON, "later")
+    closes = candles.select(*MARKET, "open_ms", "close_price")
+    followed = join_as_of(probes, closes, MARKET, "open_ms", HORIZON, "later")
     start, end = F.col("close_price"), F.col("later.close_price")
     move = F.when((start > 0) & (end > 0), pct_change(start, end))
     return followed.groupBy(*MARKET, "signal_type").agg(
@@ -38,4 +39,5 @@ def signal_outcomes(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHIN
 
 
 def _candles(history: CandleHistory) -> DataFrame:
-    return history.minutes(*OHLCV).select(*MARKET, "open_ms", "close_price", "volume", candle_range().alias("candle_range"))
+    minutes = history.minutes(*OHLCV)
+    return minutes.select(*MARKET, "open_ms", "close_price", "volume", candle_range().alias("candle_range"))

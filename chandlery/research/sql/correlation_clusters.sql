@@ -14,7 +14,8 @@ links AS (
 reached AS (
     SELECT exchange, symbol, symbol AS member FROM rebased_performance
     UNION
-    SELECT r.exchange, r.symbol, l.other FROM reached AS r JOIN links AS l ON l.exchange = r.exchange AND l.symbol = r.member
+    SELECT r.exchange, r.symbol, l.other
+    FROM reached AS r JOIN links AS l ON l.exchange = r.exchange AND l.symbol = r.member
 )
 SELECT exchange, symbol, min(member) AS cluster_symbol, count(*) AS cluster_size,
        (SELECT count(*) FROM links AS l WHERE l.exchange = r.exchange AND l.symbol = r.symbol) AS link_count

@@ -10,6 +10,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch of a stream generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -21,14 +24,18 @@ LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.driver.defaultJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    ),
 }
 
 
 def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session set up for the library: on `cores` of this machine, or else wherever spark-submit says."""
-    local = {**LOCAL_SETTINGS, "spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": cores} if cores else {}
-    return SparkSession.builder.appName("chandlery").config(map={**SETTINGS, **local, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName("chandlery").config(map=SETTINGS)
+    if cores:
+        builder.master(f"local[{cores}]").config(map={**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": cores})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

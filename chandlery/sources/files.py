@@ -1,4 +1,6 @@
-"""Looking at paths on any file system that Spark can reach."""
+"""Paths and small files on any file system that Spark can reach."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -30,3 +32,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder at `path` unless it is there."""
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, which must not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(bytearray(text.encode()))

@@ -24,7 +24,8 @@ SCHEMAS = {
     "bronze_trades": """
         ingested_at timestamp_ntz, exchange string, symbol string, trade_id string, price double, quantity double,
         trade_time bigint, is_buyer_maker int""",
-    "coin_snapshots": "snapshot_id bigint, provider string, snapshot_date date, ingested_at timestamp_ntz, payload string",
+    "coin_snapshots": """
+        snapshot_id bigint, provider string, snapshot_date date, ingested_at timestamp_ntz, payload string""",
     "markets": """
         exchange string, symbol string, native_id string, base_asset string, quote_asset string, is_active boolean""",
     "exchanges": "exchange_id string, exchange_name string, country string, updated_at timestamp_ntz",

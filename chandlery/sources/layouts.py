@@ -114,7 +114,8 @@ MART_VOLUME_PROFILE = Layout(
 )
 DIM_COIN = Layout(
     "gold/dim_coin",
-    "coin_id string, symbol string, coin_name string, market_cap_rank int, category string, updated_at date, edition string",
+    """coin_id string, symbol string, coin_name string, market_cap_rank int, category string, updated_at date,
+    edition string""",
     _WHOLE,
     key=("coin_id",),
 )

@@ -1,6 +1,6 @@
 """Dead letters: input that couldn't be processed, kept byte for byte with the reason."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.functions import ColumnOrName, as_column
@@ -20,8 +20,8 @@ def to_letters(
     rows: DataFrame,
     *,
     letter_id: ColumnOrName,
-    reason: Column,
-    error: Column,
+    reason: ColumnOrName,
+    error: ColumnOrName,
     raw: ColumnOrName,
     time: str,
     topic: str = KLINE_TOPIC,
@@ -29,8 +29,8 @@ def to_letters(
     """Turn rows into letters. Id and time are the input's own, so a repeated batch makes the same letters."""
     return rows.select(
         as_column(letter_id).alias("letter_id"),
-        reason.alias("reason"),
-        error.alias("error_text"),
+        as_column(reason).alias("reason"),
+        as_column(error).alias("error_text"),
         to_base64(F.coalesce(raw, F.lit(""))).alias("raw_b64"),
         F.lit(topic).alias("topic"),
         format_iso(time).alias("ts_utc"),

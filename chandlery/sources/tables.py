@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from chandlery.operators.picking import latest_per_key
 from chandlery.session import materialize
-from chandlery.sources.files import count_matches, exists, make_folder, matching_names
+from chandlery.sources.files import count_matches, exists, matching_names, read_text, write_text
 
 _BASE_LOAD = "base"
 
@@ -47,8 +47,12 @@ class Table:
         self._folder_columns = dict(layout.partitions)
 
     def create(self) -> None:
-        """Create the table, empty, unless it is there."""
-        make_folder(self.spark, self.path)
+        """Create the table, empty, with a note of its schema. If it is there, check that the schema still holds."""
+        note, declared = f"{self.path}/_schema.json", self._schema.json()
+        if not exists(self.spark, note):
+            write_text(self.spark, note, declared)
+        elif read_text(self.spark, note) != declared:
+            raise ValueError(f"{self.path} was created with other columns than are declared now")
 
     def is_empty(self) -> bool:
         """Whether no rows have been stored."""
@@ -65,27 +69,37 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions that `rows` fall into and leave the others. Returns the number of rows written."""
-        return self._write(rows)["row_count"]
+        return self._write(self._in_ranges(self._conform(rows)))["row_count"]
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, shuffle: bool = True) -> int:
         """Make `rows` the whole table, and return their number.
 
         The earlier table stays readable until the new rows are computed and stored. Only if it had partitions that
-        the new one lacks does a second, plain overwrite follow.
+        the new one lacks does a second, plain overwrite follow. Rows that come straight from a table with the same
+        or finer partitions need no `shuffle`.
         """
-        written = self._write(rows)
+        rows = self._conform(rows)
+        written = self._write(self._in_ranges(rows) if shuffle else rows)
         if count_matches(self.spark, self.path + "/*=*" * len(self._folder_columns)) > len(written["folders"]):
-            is_new = _folder_name(self._folder_columns).isin(written["folders"])
-            self._write(materialize(self._scan().where(is_new)), overwrite="static")
+            staged = materialize(self._scan().where(_folder_name(self._folder_columns).isin(written["folders"])))
+            self._save(staged, self.path, list(self._folder_columns), overwrite="static")
         return written["row_count"]
 
     def upsert(self, rows: DataFrame) -> None:
-        """Merge `rows` in by key, rewriting only their partitions. A new row wins unless its version is older."""
-        merged = self._conform(rows).withColumn("_is_new", F.lit(True))
+        """Merge `rows` in by key, rewriting only their partitions. A new row wins unless its version is older.
+
+        The stored rows are shuffled once: the sort that lays out the files also brings a key's two rows together.
+        """
+        new = self._conform(rows)
+        if self.layout.version:
+            new = self._latest(new, self.layout.version)
+        both = new.withColumn("_is_new", F.lit(True))
         if not self.is_empty():
             stored = self._rewritable(self._scan(self._partitions_of(rows)))
-            merged = merged.unionByName(stored.withColumn("_is_new", F.lit(False)))
-        self._write(self._latest(merged, (*self.layout.version, "_is_new")))
+            both = both.unionByName(stored.withColumn("_is_new", F.lit(False)))
+        file_order = list(dict.fromkeys([*self._folder_columns, *self.layout.key]))
+        merged = latest_per_key(self._in_ranges(both), file_order, [*self.layout.version, "_is_new"])
+        self._save(merged.drop("_is_new"), self.path, list(self._folder_columns))
 
     @cached_property
     def _schema(self) -> StructType:
@@ -123,14 +137,16 @@ class Table:
             ]
         )
 
-    def _write(self, rows: DataFrame, overwrite: str = "dynamic") -> dict:
-        """Write in ranges of partition and key: a large partition is split, and a file holds few markets."""
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Ranges of partition and key split a large partition over many tasks, and give each file few markets."""
+        return rows.repartitionByRange(*self.layout.partitions, *self.layout.key)
+
+    def _write(self, rows: DataFrame) -> dict:
+        """Replace the folders that `rows` fall into, and return those `folders` and the `row_count`."""
         written = Observation()
-        ranged = self._conform(rows).repartitionByRange(*self.layout.partitions, *self.layout.key)
-        observed = ranged.observe(
-            written, F.count("*").alias("row_count"), F.collect_set(_folder_name(self._folder_columns)).alias("folders")
-        )
-        self._save(observed, self.path, list(self._folder_columns), overwrite)
+        folders = F.collect_set(_folder_name(self._folder_columns))
+        observed = rows.observe(written, F.count("*").alias("row_count"), folders.alias("folders"))
+        self._save(observed, self.path, list(self._folder_columns))
         return written.get
 
     def _save(self, rows: DataFrame, path: str, folders: list[str], overwrite: str = "dynamic") -> None:
@@ -160,15 +176,14 @@ class StreamTable(Table):
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The winning version of each row. Only partitions that hold stream batches pay for picking it."""
-        stored = super().read(where)
-        streamed = self._streamed_partitions(stored) if self.layout.version else []
-        if streamed:
-            is_streamed = _folder_name(self.layout.partitions).isin(streamed)
-            stored = stored.where(~is_streamed).unionByName(self._resolve(stored.where(is_streamed)))
-        return stored.drop("load_id")
+        return self._winners(super().read(where))
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The winning rows of the partitions that `rows` fall into. Other partitions aren't even listed."""
+        return self._winners(self._scan(self._partitions_of(rows)))
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The winning rows that equal a row of `wanted` in all its columns. Other partitions aren't even listed."""
+        """The winning rows that equal a row of `wanted` in all its columns."""
         stored = self._scan(self._partitions_of(wanted))
         return self._resolve(stored.join(wanted.distinct(), wanted.columns, "left_semi")).drop("load_id")
 
@@ -184,6 +199,13 @@ class StreamTable(Table):
             self._save(staged, f"{self.path}/{partition}", ["load_id"], overwrite="static")
         return len(streamed)
 
+    def _winners(self, stored: DataFrame) -> DataFrame:
+        streamed = self._streamed_partitions(stored) if self.layout.version else []
+        if streamed:
+            is_streamed = _folder_name(self.layout.partitions).isin(streamed)
+            stored = stored.where(~is_streamed).unionByName(self._resolve(stored.where(is_streamed)))
+        return stored.drop("load_id")
+
     def _streamed_partitions(self, stored: DataFrame) -> list[str]:
         return self._partition_names(stored.where(F.col("load_id") != _BASE_LOAD))
 

@@ -94,7 +94,10 @@ def start_consumer(
     every: str | None = None,
     retry: Retry = THREE_TRIES,
 ) -> StreamingQuery:
-    """Consume records into `outputs`. Each choice of outputs has its own progress; give an output to one stream only."""
+    """Consume records into `outputs`.
+
+    Each choice of outputs has its own progress and state; give an output to one stream only.
+    """
     if not set(outputs) <= set(OUTPUTS):
         raise ValueError(f"outputs must be among {OUTPUTS}")
     name = "-".join(["consumer", *sorted(outputs)])

@@ -18,7 +18,7 @@ def run_live_feed(lake: Lake, data_dir: str) -> None:
 
 
 def series_totals(lake: Lake) -> DataFrame:
-    """Per live series: its rows in the live, bronze and silver tables and its last price, to reconcile after a restart."""
+    """Per live series: its live, bronze and silver rows and its last price, to reconcile after a restart."""
     live = lake.live_klines.read().groupBy(*SERIES).agg(
         F.count("*").alias("live_rows"),
         F.count_if(F.col("is_closed") == 0).alias("open_rows"),

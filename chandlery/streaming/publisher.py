@@ -32,7 +32,7 @@ def start_publisher(messages: DataFrame, lake: Lake, topic: Topic, every: str |
 
     def keep_letters(batch: Batch, rejected: DataFrame) -> None:
         letters = to_letters(
-            rejected, letter_id="message_id", reason=F.col("reason"), error=F.col("problem"), raw="body", time="received_at"
+            rejected, letter_id="message_id", reason="reason", error="problem", raw="body", time="received_at"
         )
         try:
             batch.store(lake.dead_letters, letters)

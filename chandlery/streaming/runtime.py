@@ -77,25 +77,28 @@ def start_stream(
     apply to this stream alone.
     """
     folder = lake.stream_folder(name)
+    # A stateful stream turns adaptive execution off for its own plan; the jobs on its output can have it back.
+    adaptive = {"spark.sql.adaptive.enabled": source.sparkSession.conf.get("spark.sql.adaptive.enabled")}
 
     def run_batch(rows: DataFrame, number: int) -> None:
         # Spark keeps this id with the progress, so batches of a stream that starts afresh don't replace earlier ones.
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         batch = Batch(rows, number, stream_id[:8], folder)
         try:
-            handle(batch)
+            with _session_settings(rows.sparkSession, adaptive):
+                handle(batch)
         finally:
             batch.release()
 
     writer = source.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/progress")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    # A stream copies the session's settings as it starts, so they can be put back right after.
     with _session_settings(source.sparkSession, settings or {}):
         return writer.foreachBatch(run_batch).start()
 
 
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they can be put back right after."""
     before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)

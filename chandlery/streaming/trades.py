@@ -71,8 +71,7 @@ def _store_candles(batch: Batch, lake: Lake, deliveries: DataFrame) -> None:
     """Merge the batch into the minutes that can still get trades, and write a new version of each one it touches."""
     trades = deliveries.where(is_sound())
     pieces = candle_pieces(trades.where(_is_on_time()), "ingested_ms")
-    latest = [F.max(name).alias(name) for name in ("ingested_ms", "is_new")]
-    minutes = batch.cached(merge_pieces(batch.after_carried("open_minutes", pieces), *latest))
+    minutes = batch.cached(merge_pieces(batch.after_carried("open_minutes", pieces), *_latest_arrival()))
     clocks = minutes.groupBy(*MARKET).agg(F.max("ingested_ms").alias("clock_ms"))
     still_open = join_salted(minutes, clocks, MARKET, "open_ms").where(F.col("open_ms") >= _oldest_open_minute())
     batch.store(lake.trade_candles, finish_candles(minutes.where("is_new")))
@@ -94,12 +93,15 @@ def _store_bursts(batch: Batch, lake: Lake, deliveries: DataFrame) -> None:
     Carried on are the counts of the open minutes and of the hour before them, and the market's very first minute.
     """
     new = deliveries.where(is_sound() & _is_on_time()).select(
-        *MARKET, floor_to("trade_time", MINUTE).alias("open_ms"), F.lit(1).cast("bigint").alias("trade_count"), "ingested_ms"
+        *MARKET,
+        floor_to("trade_time", MINUTE).alias("open_ms"),
+        F.lit(1).cast("bigint").alias("trade_count"),
+        "ingested_ms",
     )
     minutes = batch.cached(
         batch.after_carried("minute_counts", new)
         .groupBy(*MARKET, "open_ms")
-        .agg(F.sum("trade_count").alias("trade_count"), *[F.max(name).alias(name) for name in ("ingested_ms", "is_new")])
+        .agg(F.sum("trade_count").alias("trade_count"), *_latest_arrival())
     )
     markets = minutes.groupBy(*MARKET).agg(
         F.min("open_ms").alias("first_ms"),
@@ -108,11 +110,9 @@ def _store_bursts(batch: Batch, lake: Lake, deliveries: DataFrame) -> None:
     )
     minutes = join_salted(minutes, markets, MARKET, "open_ms")
     may_have_changed = (F.col("open_ms") >= F.col("touched_ms")) & (F.col("trade_count") >= BURST_MIN_TRADES)
-    judged = judge_activity(minutes).where(may_have_changed)
+    judged = judge_activity(minutes).where(may_have_changed).withColumnRenamed("is_burst", "is_active")
     is_needed = (F.col("open_ms") >= _oldest_open_minute() - HOUR) | (F.col("open_ms") == F.col("first_ms"))
-    batch.store(
-        lake.activity_bursts, judged.withColumns({"minute_start": timestamp_of("open_ms"), "is_active": F.col("is_burst")})
-    )
+    batch.store(lake.activity_bursts, judged.withColumn("minute_start", timestamp_of("open_ms")))
     batch.carry("minute_counts", minutes.where(is_needed).select(*new.columns))
 
 
@@ -141,7 +141,9 @@ def start_trade_stream(
 def stream_trade_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store each landed trade once, send unsound ones to dead letters, and return the stored trades."""
     trades = _stream_landed(spark, data_dir, lake_dir, "trades").silver_trades.read()
-    return trades.select(*MARKET, "trade_id", "trade_time", "trade_date", "price", "quantity", "is_buyer_maker", "ingested_at")
+    return trades.select(
+        *MARKET, "trade_id", "trade_time", "trade_date", "price", "quantity", "is_buyer_maker", "ingested_at"
+    )
 
 
 def stream_trade_candles(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -166,6 +168,11 @@ def _stream_landed(spark: SparkSession, data_dir: str, lake_dir: str | None, out
     return lake
 
 
+def _latest_arrival() -> list[Column]:
+    """Aggregates that tell when a minute last got a trade, and whether that was in this batch."""
+    return [F.max("ingested_ms").alias("ingested_ms"), F.max("is_new").alias("is_new")]
+
+
 def _is_on_time() -> Column:
     return F.col("trade_time") >= F.col("ingested_ms") - ALLOWED_LATENESS
 

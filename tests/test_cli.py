@@ -20,7 +20,8 @@ def test_backfill_fails_the_run_but_loads_the_other_symbols(landing, lake):
     command = ["backfill", "--data", landing.add("ohlcv_pages", pages), "--lake", lake.root]
     assert main(command) == 1
     assert values(lake.silver_klines.read(), "symbol") == ["AAA/USDT"]
-    assert main([*command, "--exchange", "north", "--symbols", "AAA/USDT, CCC", "--timeframe", "1m", "--days", "2"]) == 0
+    narrowed = ["--exchange", "north", "--symbols", "AAA/USDT, CCC", "--timeframe", "1m", "--days", "2"]
+    assert main(command + narrowed) == 0
 
 
 def test_consume_then_build_then_label(landing, lake):

@@ -17,7 +17,7 @@ NOT_JSON, INVALID, SKIPPED = "json_decode_error", "schema_validation_error", "sk
 def message(event="kline", without=None, **changes) -> str:
     prices = {"o": "20.5", "h": "21", "l": "19.25", "c": "20.75", "v": "3.5", "q": "71.1"}
     lookalikes = {"L": 77, "V": "1.0", "Q": "2.0"}
-    update = {"s": "aaausdt", "i": "1m", "t": 60_000, "T": 119_999, "n": 12, "x": True, **prices, **lookalikes, **changes}
+    update = {"s": "aaausdt", "i": "1m", "t": 60_000, "T": 119_999, "n": 12, "x": True} | prices | lookalikes | changes
     update.pop(without, None)
     return json.dumps({"stream": "aaausdt@kline_1m", "data": {"e": event, "E": 120_005, "k": update}})
 
@@ -122,7 +122,8 @@ def test_a_record_reads_back_exactly(spark):
 
 def test_a_rank_counts_only_as_an_integer(spark):
     ranks = {"7": 7, "null": None, '"7"': None, "7.5": None, "true": None}
-    cases = {text: (f'{{"id": "a", "symbol": "øa", "name": " A\\u00e9 ", "market_cap_rank": {text}}}', 0) for text in ranks}
+    listing = '{"id": "a", "symbol": "øa", "name": " A\\u00e9 ", "market_cap_rank": RANK}'
+    cases = {text: (listing.replace("RANK", text), rank) for text, rank in ranks.items()}
     listings = by_case(spark, cases, "payload", decode_listings)
     assert {text: row["market_cap_rank"] for text, row in listings.items()} == ranks
     assert {(row["problem"], row["symbol"], row["coin_name"]) for row in listings.values()} == {(None, "ØA", " Aé ")}
@@ -130,7 +131,8 @@ def test_a_rank_counts_only_as_an_integer(spark):
 
 def test_records_keep_their_order_and_content_through_kafka_columns(spark):
     sent = spark.createDataFrame(
-        [(number, "north:AAA/USDT:1m", payload(number)) for number in (2, 0, 1)], "record_id long, record_key string, payload string"
+        [(number, "north:AAA/USDT:1m", payload(number)) for number in (2, 0, 1)],
+        "record_id long, record_key string, payload string",
     )
     delivered = to_kafka(sent).select(
         F.col("key").cast("binary"),

@@ -7,7 +7,13 @@ from chandlery.plans import backfill, coins, converge, gold, refresh, regimes, r
 from chandlery.reports import REPORTS
 from tests.support import assert_as_defined
 
-ESTIMATED = {"ingest_lag_quantiles", "distinct_trade_counts", "return_quantiles", "regime_clusters", "volatility_forecast"}
+ESTIMATED = {
+    "distinct_trade_counts",
+    "ingest_lag_quantiles",
+    "regime_clusters",
+    "return_quantiles",
+    "volatility_forecast",
+}
 
 JOBS = (
     backfill.historical_backfill,

@@ -56,7 +56,8 @@ def test_lag_quantiles_lie_at_their_ranks(spark, many_candles):
     exact = {row["exchange"]: row["lags"] for row in sql_rows(many_candles, statement)}
     for row in ingest_lag_quantiles(spark, many_candles).collect():
         lags = exact.pop(row.exchange)
-        assert (row.candle_count, row.late_count, row.max_lag_s) == (len(lags), sum(lag > 300 for lag in lags), lags[-1])
+        assert (row.candle_count, row.max_lag_s) == (len(lags), lags[-1])
+        assert row.late_count == sum(lag > 300 for lag in lags)
         for percent in (50, 95, 99):
             assert_quantile(row[f"p{percent}_lag_s"], lags, percent / 100, slack=0.005)
     assert not exact

@@ -71,7 +71,8 @@ def test_iso_text_reads_back(spark):
 
 def test_base64_is_one_line_and_reads_back(spark):
     texts = ["", "a", "星环 ünï" * 500]
-    assert apply(spark, encodings.to_base64, "string", texts) == {t: base64.b64encode(t.encode()).decode() for t in texts}
+    expected = {text: base64.b64encode(text.encode()).decode() for text in texts}
+    assert apply(spark, encodings.to_base64, "string", texts) == expected
     again = apply(spark, lambda text: encodings.text_from_base64(encodings.to_base64(text)), "string", texts)
     assert list(again.values()) == texts
 

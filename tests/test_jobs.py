@@ -6,7 +6,6 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from chandlery import Lake
 from chandlery.functions.candles import OHLCV, SERIES
@@ -57,13 +56,17 @@ def small_inputs(landing):
     landing.add("bronze_klines", daily_candles([1.0, 2.0, 3.0]))
     landing.add("markets", [market("AAA/USDT")])
     landing.add("coin_snapshots", [snapshot(1), snapshot(2, id="other-aaa")])
-    return landing.add("ohlcv_pages", [page(1, 3 * DAY + 1, {DAY: 7.0, 2 * DAY + 1: 8.0, 3 * DAY: 9.0}, raw_symbol="AAAUSDT")])
+    fetched = {DAY: 7.0, 2 * DAY + 1: 8.0, 3 * DAY: 9.0}
+    return landing.add("ohlcv_pages", [page(1, 3 * DAY + 1, fetched, raw_symbol="AAAUSDT")])
 
 
 def test_backfill_skips_a_failed_fetch_and_unusable_entries(landing, lake):
     complete = page(2, 3, {-5: 1.0, 0: 2.0, 1: None, 3: 4.0})
     complete["candles"] += [None, {**complete["candles"][1], "close_price": 99.0}]
-    half_failed = [page(3, 3, {2: 5.0}, raw_symbol="BBB"), page(4, 3, {}, raw_symbol="BBB", candles=None, error_text="timeout")]
+    half_failed = [
+        page(3, 3, {2: 5.0}, raw_symbol="BBB"),
+        page(4, 3, {}, raw_symbol="BBB", candles=None, error_text="timeout"),
+    ]
     data = landing.add("ohlcv_pages", [complete, page(5, 3, {0: 98.0}), page(1, 2, {-5: 97.0}), *half_failed])
     for _ in range(2):
         assert backfill.load_history(lake, data) == 1
@@ -78,7 +81,8 @@ def test_a_narrow_backfill_leaves_other_candles(landing, lake):
     data = landing.add("ohlcv_pages", [page(n, DAY + 5, {0: 1.0, 5: 2.0}, **fetch) for n, fetch in enumerate(fetches)])
     backfill.load_history(lake, data, Selection(symbols=["BBB/USDT"]))
     backfill.load_history(lake, data, Selection("north", ["AAA/USDT"], "1m", days=1))
-    assert values(lake.silver_klines.read(), "symbol", "close_price") == [("AAA/USDT", 2), ("BBB/USDT", 1), ("BBB/USDT", 2)]
+    stored = values(lake.silver_klines.read(), "symbol", "close_price")
+    assert stored == [("AAA/USDT", 2), ("BBB/USDT", 1), ("BBB/USDT", 2)]
 
 
 def test_update_replaces_only_what_was_stored_before_its_run(spark, landing, lake):
@@ -133,8 +137,12 @@ def test_a_strict_build_skips_the_models_after_a_failed_test(landing, lake):
     silver.rebuild_silver(lake, landing.add("bronze_klines", [candle(0)]))
     assert set(gold.build_gold(lake, strict=True).values()) == {"passed"}
     silver.rebuild_silver(lake, landing.add("bronze_klines", [candle(0, timeframe="1M")]))
-    statuses = gold.build_gold(lake, strict=True)
-    assert statuses == {"stg_klines": "failed", "fact_candles": "skipped", "mart_volatility": "skipped", "dim_coin": "passed"}
+    assert gold.build_gold(lake, strict=True) == {
+        "stg_klines": "failed",
+        "fact_candles": "skipped",
+        "mart_volatility": "skipped",
+        "dim_coin": "passed",
+    }
     assert lake.fact_candles.read().count() == 1
     assert gold.build_gold(lake)["stg_klines"] == "warned"
     assert lake.fact_candles.read().count() == 2
@@ -169,16 +177,18 @@ def test_initial_load_goes_on_without_coins_and_regimes(spark, small_inputs, lak
 def test_regime_runs_can_repeat_and_come_in_any_order(spark, landing, lake):
     data = landing.add("bronze_klines", daily_candles([100.0 + day % 7 for day in range(100)]))
     assert regimes.update_regimes(Lake(spark), open_history(spark, data), lookback_days=10) == (11, 10)
-    assert_as_defined(regimes.regime_mart_upsert(spark, data, lake.root, days_back=(0, 7, 7)), data, "regime_mart_upsert")
+    mart = regimes.regime_mart_upsert(spark, data, lake.root, days_back=(0, 7, 7))
+    assert_as_defined(mart, data, "regime_mart_upsert")
 
 
 def test_regimes_are_synced_through_a_database(spark, landing, tmp_path):
     """The database is embedded in the session's own process."""
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     database = Database(f"jdbc:derby:memory:serving{uuid.uuid4().hex};create=true", connections=3, batch_size=7)
-    rows = daily_candles([100.0 + day % 7 for day in range(100)], symbol="星/USDT") + [candle(90 * DAY, timeframe="1h")]
-    data = landing.add("bronze_klines", rows)
-    database.append(open_history(spark, data).candles().select(*SERIES, "open_ms", *OHLCV, "ingested_at"), "silver_klines")
+    rows = daily_candles([100.0 + day % 7 for day in range(100)], symbol="星/USDT")
+    data = landing.add("bronze_klines", [*rows, candle(90 * DAY, timeframe="1h")])
+    candles = open_history(spark, data).candles()
+    database.append(candles.select(*SERIES, "open_ms", *OHLCV, "ingested_at"), "silver_klines")
     for _ in range(2):
         regimes.sync_regimes(spark, database)
     assert_as_defined(regimes.served_regimes(spark, database).drop("computed_at"), data, "mart_market_regime")
@@ -205,7 +215,7 @@ def test_replay_adds_missing_candles_once_and_keeps_the_other_letters(spark, lan
 def test_expired_signals_leave_storage_and_the_others_stay(spark, landing, lake):
     calm = [record(n, n - 3 * DAY) for n in range(5)]
     wide = [record(5 + n, minute, published=minute, high=10.0 ** (n + 3)) for n, minute in enumerate([-DAY, 0, 1])]
-    data = landing.add("kline_records", [*calm, *wide, {"record_id": 9, "published_at": at(7 * DAY + 1), "payload": None}])
+    data = landing.add("kline_records", [*calm, *wide, {**record(9, 7 * DAY), "payload": None}])
     counts = ("expired_count", "kept_count", "oldest_kept")
     assert values(upkeep.signal_retention(spark, data, lake.root), *counts) == [(2, 1, at(1))]
     assert [folder.name for folder in Path(lake.signals.path).glob("month_key=*")] == ["month_key=202503"]

@@ -123,9 +123,11 @@ def test_tiled_matrix_equals_numpy(spark):
 def test_tiled_clusters_equal_comparing_every_pair(spark):
     chance = np.random.default_rng(4)
     drifting = np.cumsum(chance.normal(scale=0.6, size=(12, 20)), axis=0) + chance.normal(size=20)
-    table = np.vstack([drifting, chance.normal(size=20) + chance.normal(scale=0.3, size=(9, 20)), chance.normal(size=(6, 20))])
+    tight = chance.normal(size=20) + chance.normal(scale=0.3, size=(9, 20))
+    table = np.vstack([drifting, tight, chance.normal(size=(6, 20))])
     table[chance.random(table.shape) < 0.2] = np.nan
-    table = pd.DataFrame(table.T, columns=[f"s{n:02}" for n in chance.permutation(len(table))]).assign(flat=0.3, none=np.nan)
+    table = pd.DataFrame(table.T, columns=[f"s{n:02}" for n in chance.permutation(len(table))])
+    table = table.assign(flat=0.3, none=np.nan)
     correlations = table.corr(min_periods=10)
     links = [(a, b) for a, b in combinations(table, 2) if correlations.loc[a, b] >= 0.8]
     members = components_by_merging(table, links)

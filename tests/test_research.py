@@ -8,7 +8,17 @@ import pytest
 from chandlery import Scope
 from chandlery.models.regimes import recent_regimes
 from chandlery.reports import REPORTS
-from chandlery.research import anomalies, correlation, distributions, exchanges, movers, rates, signals, volatility, volume
+from chandlery.research import (
+    anomalies,
+    correlation,
+    distributions,
+    exchanges,
+    movers,
+    rates,
+    signals,
+    volatility,
+    volume,
+)
 from chandlery.sources.history import open_history
 from tests.support import MINUTES_PER_DAY, assert_as_defined, at, candle, daily_candles, lookup, market, values
 
@@ -29,7 +39,8 @@ def test_a_window_includes_both_ends_and_follows_the_scope(spark, landing):
     rows = [candle(minute, float(close)) for close, minute in enumerate([-0.001, 0, MINUTES_PER_DAY, 2_000], 1)]
     data = landing.add("bronze_klines", [*rows, candle(9, exchange="south"), candle(9, symbol="BBB/USDT")])
     scope = Scope(as_of=at(MINUTES_PER_DAY), exchange="north", symbols=["AAA/USDT"])
-    assert values(movers.top_movers(spark, data, scope), "open_24h", "close_24h", "pct_change_24h") == [(2.0, 3.0, 50.0)]
+    moves = movers.top_movers(spark, data, scope)
+    assert values(moves, "open_24h", "close_24h", "pct_change_24h") == [(2.0, 3.0, 50.0)]
 
 
 def test_volatility_by_hand(spark, landing):
@@ -62,16 +73,23 @@ def test_all_four_daily_regimes(spark, landing):
         "volatile": [*zigzag(0.01, 0.0)[:-1], 150.0],
     }
     rows = [row for name, closes in paths.items() for row in daily_candles(closes, symbol=name)]
-    days = values(recent_regimes(open_history(spark, landing.add("bronze_klines", rows))), "trade_date", "symbol", "regime")
+    history = open_history(spark, landing.add("bronze_klines", rows))
+    days = values(recent_regimes(history), "trade_date", "symbol", "regime")
     assert len(days) == 4 * 30
     assert [(symbol, regime) for _, symbol, regime in days[-4:]] == [(name, name) for name in sorted(paths)]
 
 
 def test_all_breakout_setups(spark, landing):
-    last_days = {"near_high_high_vol": (199.5, 5.0), "near_high": (199.5, 1.0), "near_low": (100.2, 5.0), "mid_range": (150.0, 5.0)}
+    last_days = {
+        "near_high_high_vol": (199.5, 5.0),
+        "near_high": (199.5, 1.0),
+        "near_low": (100.2, 5.0),
+        "mid_range": (150.0, 5.0),
+    }
     rows = []
     for name, (close, amount) in last_days.items():
-        rows += [*daily_candles([100.0, 200.0], symbol=name), candle(2 * MINUTES_PER_DAY, close, symbol=name, volume=amount)]
+        rows += daily_candles([100.0, 200.0], symbol=name)
+        rows.append(candle(2 * MINUTES_PER_DAY, close, symbol=name, volume=amount))
     setups = movers.breakout_candidates(spark, landing.add("bronze_klines", rows))
     assert lookup(setups, "symbol", "setup") == {name: name for name in last_days}
 
@@ -80,7 +98,8 @@ def test_both_divergences(spark, landing):
     hours = [(101.0, 10.0)] * 10 + [(100.0, 30.0), (110.0, 1.0)]
     rows = [candle(60 * hour, close, open_price=100.0, volume=amount) for hour, (close, amount) in enumerate(hours)]
     found = volume.price_volume_divergence(spark, landing.add("bronze_klines", rows))
-    assert lookup(found, "hour_start", "divergence_type") == {at(600): "high_vol_low_move", at(660): "high_move_low_vol"}
+    expected = {at(600): "high_vol_low_move", at(660): "high_move_low_vol"}
+    assert lookup(found, "hour_start", "divergence_type") == expected
 
 
 def test_the_cut_of_the_wick_list_is_deterministic(spark, landing):

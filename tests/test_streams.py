@@ -159,10 +159,12 @@ def test_the_last_record_wins_whatever_its_times(spark, landing, lake):
 
 def test_a_correction_withdraws_a_divergence(spark, landing, lake):
     def signals(*records):
-        return values(monitors.stream_exchange_divergence(spark, landing.add("kline_records", records), lake.root), "high_close")
+        data = landing.add("kline_records", records)
+        return values(monitors.stream_exchange_divergence(spark, data, lake.root), "high_close")
 
     south = {"exchange": "south"}
-    assert signals(record(1, 0), record(2, 0, close=101.0, **south), record(3, 1), record(4, 1, close=102.0, **south)) == [101, 102]
+    apart = [record(1, 0), record(2, 0, close=101.0, **south), record(3, 1), record(4, 1, close=102.0, **south)]
+    assert signals(*apart) == [101, 102]
     assert signals(record(5, 0, close=100.1, **south), record(6, 1, close=0.0, **south), record(7, 1, close=0.0)) == []
 
 

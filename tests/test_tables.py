@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -38,6 +39,14 @@ def test_a_table_without_rows_has_its_declared_columns(table):
     assert table.is_empty() and notes(table) == []
 
 
+def test_creating_a_table_again_checks_its_schema(spark, table, tmp_path):
+    table.create()
+    table.create()
+    changed = replace(LAYOUT, columns="id bigint, version int, note string, tens int")
+    with pytest.raises(ValueError, match="other columns"):
+        Table(spark, str(tmp_path), changed).create()
+
+
 def test_replace_leaves_nothing_of_the_earlier_table(table, things):
     table.replace(things((1, 1, "old"), (2, 1, "old"), (25, 1, "old")))
     assert table.replace(things((1, 0, "new"), (31, 0, "new"))) == 2
