@@ -43,7 +43,11 @@ BRONZE_KLINES = Layout(
     key=(*_CANDLE_KEY, "ingested_at", "record_id"),
 )
 KLINE_ARCHIVE = Layout(
-    "bronze/kline_archive", f"{SCHEMAS['bronze_klines']}, partition_date date", _BY_EPOCH_DATE, key=_CANDLE_KEY
+    "bronze/kline_archive",
+    f"{SCHEMAS['bronze_klines']}, partition_date date",
+    _BY_EPOCH_DATE,
+    key=_CANDLE_KEY,
+    clustered=True,
 )
 BRONZE_COINS = Layout(
     "bronze/coins",
@@ -63,6 +67,7 @@ SILVER_KLINES = Layout(
     key=_CANDLE_KEY,
     version=("ingested_at", "origin", "record_id"),
     stream_version=("record_id",),
+    clustered=True,
 )
 SILVER_COINS = Layout(
     "silver/coins",
@@ -88,6 +93,7 @@ FACT_CANDLES = Layout(
     partition_date date, month_key string""",
     _by_month("partition_date"),
     key=_CANDLE_KEY,
+    clustered=True,
 )
 MART_VOLATILITY = Layout(
     "gold/mart_volatility",

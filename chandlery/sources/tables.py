@@ -25,7 +25,8 @@ class Layout:
 
     `partitions` maps each partition column to the SQL that derives it; its values must be safe in a path and, in a
     table that is upserted, follow from the `key`. Files are sorted by `key`. Among rows with one key the greatest
-    `version` wins; where `stream_version` is given, it first decides among the rows that streams wrote.
+    `version` wins; where `stream_version` is given, it first decides among the rows that streams wrote. In a
+    `clustered` table each file holds a narrow range of keys, which costs a write one more pass to find the ranges.
     """
 
     folder: str
@@ -34,6 +35,7 @@ class Layout:
     key: tuple[str, ...]
     version: tuple[str, ...] = ()
     stream_version: tuple[str, ...] = ()
+    clustered: bool = False
 
 
 class Table:
@@ -69,7 +71,7 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions that `rows` fall into and leave the others. Returns the number of rows written."""
-        return self._write(self._in_ranges(self._conform(rows)))["row_count"]
+        return self._write(self._arranged(self._conform(rows)))["row_count"]
 
     def replace(self, rows: DataFrame, shuffle: bool = True) -> int:
         """Make `rows` the whole table, and return their number.
@@ -79,7 +81,7 @@ class Table:
         or finer partitions need no `shuffle`.
         """
         rows = self._conform(rows)
-        written = self._write(self._in_ranges(rows) if shuffle else rows)
+        written = self._write(self._arranged(rows) if shuffle else rows)
         if count_matches(self.spark, self.path + "/*=*" * len(self._folder_columns)) > len(written["folders"]):
             staged = materialize(self._scan().where(_folder_name(self._folder_columns).isin(written["folders"])))
             self._save(staged, self.path, list(self._folder_columns), overwrite="static")
@@ -137,10 +139,16 @@ class Table:
             ]
         )
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows for writing. Either way, a large partition is split over many tasks and small ones share one."""
+        return self._in_ranges(rows) if self.layout.clustered else self._balanced(rows)
+
     def _in_ranges(self, rows: DataFrame) -> DataFrame:
-        """Ranges of partition and key split a large partition over many tasks, and give each file few markets."""
         return rows.repartitionByRange(*self.layout.partitions, *self.layout.key)
 
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *self.layout.partitions)
+
     def _write(self, rows: DataFrame) -> dict:
         """Replace the folders that `rows` fall into, and return those `folders` and the `row_count`."""
         written = Observation()
@@ -172,7 +180,7 @@ class StreamTable(Table):
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Store the rows of one stream batch."""
         load = self._conform(rows).withColumn("load_id", F.lit(load_id))
-        self._save(load.hint("rebalance", *self.layout.partitions), self.path, list(self._folder_columns))
+        self._save(self._balanced(load), self.path, list(self._folder_columns))
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The winning version of each row. Only partitions that hold stream batches pay for picking it."""

@@ -5,7 +5,8 @@ import pytest
 from chandlery import Lake, Scope
 from chandlery.plans import backfill, coins, converge, gold, refresh, regimes, replay, silver, upkeep, watchlists
 from chandlery.reports import REPORTS
-from tests.support import assert_as_defined
+from tests import odd_inputs
+from tests.support import Landing, assert_as_defined
 
 ESTIMATED = {
     "distinct_trade_counts",
@@ -36,11 +37,19 @@ JOBS = (
     upkeep.signal_retention,
     watchlists.research_watchlists,
 )
+LOADS = (backfill.incremental_update, coins.coin_metadata_refresh, converge.batch_stream_converge)
 
 
+@pytest.fixture(scope="module")
+def odd_dir(spark, tmp_path_factory):
+    return odd_inputs.fill(Landing(tmp_path_factory.mktemp("odd")), seed=1)
+
+
+@pytest.mark.parametrize("inputs", ["data_dir", "odd_dir"])
 @pytest.mark.parametrize("name", sorted(REPORTS.keys() - ESTIMATED))
-def test_report(spark, data_dir, name):
-    assert_as_defined(REPORTS[name].compute(spark, data_dir), data_dir, name)
+def test_report(spark, request, name, inputs):
+    folder = request.getfixturevalue(inputs)
+    assert_as_defined(REPORTS[name].compute(spark, folder), folder, name)
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
@@ -48,6 +57,11 @@ def test_job(spark, data_dir, lake, job):
     assert_as_defined(job(spark, data_dir, lake.root), data_dir, job.__name__)
 
 
+@pytest.mark.parametrize("job", LOADS, ids=lambda job: job.__name__)
+def test_load_of_odd_inputs(spark, odd_dir, lake, job):
+    assert_as_defined(job(spark, odd_dir, lake.root), odd_dir, job.__name__)
+
+
 @pytest.fixture(scope="module")
 def silver_lake(spark, data_dir, tmp_path_factory):
     lake = Lake(spark, str(tmp_path_factory.mktemp("lake")))
