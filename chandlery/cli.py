@@ -33,6 +33,10 @@ def _comma_list(text: str) -> list[str]:
     return [item.strip() for item in text.split(",") if item.strip()]
 
 
+def _moment(text: str) -> datetime:
+    return datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
+
+
 _OPTIONS = {
     "data": ("--data", {"required": True, "help": "the landing folder"}),
     "lake": ("--lake", {"required": True, "help": "the lake's root folder"}),
@@ -41,11 +45,12 @@ _OPTIONS = {
     "symbols": ("--symbols", {"type": _comma_list, "default": (), "help": "only these symbols, comma-separated"}),
     "timeframe": ("--timeframe", {"help": "only this timeframe"}),
     "days": ("--days", {"type": int, "help": "only this many days before the start of each run"}),
-    "as_of": ("--as-of", {"type": datetime.fromisoformat, "help": "the time to take as now, in UTC"}),
+    "as_of": ("--as-of", {"type": _moment, "help": "the time to count back from: ISO-8601 in UTC, or 'now'"}),
     "lookback": ("--lookback-days", {"type": int, "default": LOOKBACK_DAYS, "help": "days of candles to read"}),
     "strict": ("--strict", {"action": "store_true", "help": "let a failed test stop the models after it"}),
     "every": ("--every", {"help": "keep running, with a batch this often, such as '10 seconds'"}),
     "batch_size": ("--batch-size", {"type": int, "help": "the most landed files, or Kafka records, in a batch"}),
+    "copies_within": ("--copies-within", {"help": "forget a trade after this long, such as '1 day'"}),
     "kafka": ("--kafka", {"help": "bootstrap servers of the candle topic; by default it is a folder of the lake"}),
     "records": ("--data", {"help": "take records from this landing folder instead of the topic"}),
     "url": ("--url", {"required": True, "help": "JDBC URL of the serving database"}),
@@ -137,13 +142,16 @@ def _on_records(start: Callable, summary: str) -> tuple[Command, tuple[str, ...]
     return command, ("lake", "records", "kafka", "every", "batch_size")
 
 
-def _on_landed(start: Callable, name: str, summary: str) -> tuple[Command, tuple[str, ...]]:
-    def command(spark: SparkSession, args: argparse.Namespace) -> None:
-        rows = stream_landed(spark, args.data, name, args.batch_size)
-        start(rows, Lake(spark, args.lake), every=args.every).awaitTermination()
+def _watch_letters(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count landed dead letters per hour and reason."""
+    letters = stream_landed(spark, args.data, "dead_letters", args.batch_size)
+    monitors.start_letter_monitor(letters, Lake(spark, args.lake), args.every).awaitTermination()
 
-    command.__doc__ = summary
-    return command, ("data", "lake", "every", "batch_size")
+
+def _trades(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stream trades into storage, minute candles and signals."""
+    lake, feed = Lake(spark, args.lake), stream_landed(spark, args.data, "bronze_trades", args.batch_size)
+    trades.start_trade_stream(feed, lake, every=args.every, copies_within=args.copies_within).awaitTermination()
 
 
 def _scope(args: argparse.Namespace) -> Scope:
@@ -182,8 +190,8 @@ _COMMANDS = {
     "consume": _on_records(consumer.start_consumer, "Stream candle records into the live, stored and signal tables."),
     "watch-divergence": _on_records(monitors.start_divergence_monitor, "Flag exchanges that close apart."),
     "watch-silence": _on_records(monitors.start_silence_monitor, "Alert on markets that fall silent."),
-    "watch-letters": _on_landed(monitors.start_letter_monitor, "dead_letters", "Count dead letters per hour."),
-    "trades": _on_landed(trades.start_trade_stream, "bronze_trades", "Stream trades to storage, candles and signals."),
+    "watch-letters": (_watch_letters, ("data", "lake", "every", "batch_size")),
+    "trades": (_trades, ("data", "lake", "every", "batch_size", "copies_within")),
 }
 
 

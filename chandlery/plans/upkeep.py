@@ -27,6 +27,23 @@ def compact_lake(lake: Lake) -> None:
             log.info("%s: %d partitions compacted", name, table.compact())
 
 
+def silver_compaction(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Merge the consumer's batches into silver's base, and report per date the rows stored before and after.
+
+    A lake without silver candles first gets those of the landed records.
+    """
+    lake = Lake(spark, lake_dir)
+    if lake.silver_klines.is_empty():
+        consume_landed(lake, data_dir, ["candles"])
+
+    def stored_rows(name: str) -> DataFrame:
+        return lake.silver_klines.read_versions().groupBy("partition_date").agg(F.count("*").alias(name))
+
+    before = materialize(stored_rows("rows_before"))
+    lake.silver_klines.compact()
+    return before.join(stored_rows("rows_after"), "partition_date")
+
+
 def expire_signals(lake: Lake, now: datetime) -> DataFrame:
     """Rewrite the signal table without what has expired at `now`; return the `expired_count` per market and type."""
     signals = lake.signals.read()

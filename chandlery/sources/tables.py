@@ -186,6 +186,10 @@ class StreamTable(Table):
         """The winning version of each row. Only partitions that hold stream batches pay for picking it."""
         return self._winners(super().read(where))
 
+    def read_versions(self) -> DataFrame:
+        """All stored rows, superseded ones too, each with its `load_id`."""
+        return self._scan()
+
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The winning rows of the partitions that `rows` fall into. Other partitions aren't even listed."""
         return self._winners(self._scan(self._partitions_of(rows)))

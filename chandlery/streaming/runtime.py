@@ -1,5 +1,6 @@
 """Running a stream batch by batch, with progress and state kept in the lake."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -18,6 +19,8 @@ ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = threading.Lock()
+
 
 class Batch:
     """One micro-batch. Spark repeats a batch that didn't finish, and everything here then gives the same outcome."""
@@ -26,7 +29,7 @@ class Batch:
         self.rows = rows
         self.number = number
         self.load_id = f"{stream_id}-{number:010d}"
-        self._folder = folder
+        self.folder = folder
         self._cached: list[DataFrame] = []
 
     def cached(self, rows: DataFrame) -> DataFrame:
@@ -60,7 +63,7 @@ class Batch:
             rows.unpersist()
 
     def _carried_path(self, name: str, number: int) -> str:
-        return f"{self._folder}/carried/{name}/{number % 2}"
+        return f"{self.folder}/carried/{name}/{number % 2}"
 
 
 def start_stream(
@@ -93,7 +96,7 @@ def start_stream(
     writer = source.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/progress")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A stream copies the session's settings as it starts, so they can be put back right after.
-    with _session_settings(source.sparkSession, settings or {}):
+    with _STARTING, _session_settings(source.sparkSession, settings or {}):
         return writer.foreachBatch(run_batch).start()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chandlery.functions.candles import MARKET
-from chandlery.functions.times import HOUR, MINUTE, epoch_ms_ceiling, floor_to, timestamp_of
+from chandlery.functions.times import HOUR, MINUTE, epoch_micros, epoch_ms_ceiling, floor_to, timestamp_of
 from chandlery.models.signals import HISTORY_LENGTH
 from chandlery.models.trades import (
     ARRIVAL_ORDER,
@@ -53,7 +53,17 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     )
 
 
+def recent_first_deliveries(feed: DataFrame, copies_within: str) -> DataFrame:
+    """Each trade once, with state that stays bounded: a trade is forgotten `copies_within` after its ingestion.
+
+    A copy that comes later counts again, and of copies within one batch any may be the one that is kept.
+    """
+    timed = feed.withColumn("arrival", F.timestamp_micros(epoch_micros("ingested_at")))
+    return timed.withWatermark("arrival", copies_within).dropDuplicatesWithinWatermark(list(TRADE_KEY)).drop("arrival")
+
+
 def _store_trades(batch: Batch, lake: Lake, deliveries: DataFrame) -> None:
+    """Store the sound trades, and the others as dead letters."""
     batch.store(lake.silver_trades, deliveries.where(is_sound()).withColumn("trade_time", timestamp_of("trade_time")))
     letters = to_letters(
         deliveries.where(~is_sound()),
@@ -80,6 +90,7 @@ def _store_candles(batch: Batch, lake: Lake, deliveries: DataFrame) -> None:
 
 
 def _store_large_trades(batch: Batch, lake: Lake, deliveries: DataFrame) -> None:
+    """Judge the batch's trades, and carry each market's last ones on as its history."""
     trades = batch.after_carried("last_trades", deliveries.where(is_sound()))
     large = large_trades(trades).where("is_new")
     history = top_per_key(trades, MARKET, [F.desc(name) for name in ARRIVAL_ORDER], HISTORY_LENGTH)
@@ -120,11 +131,16 @@ OUTPUTS = {"trades": _store_trades, "candles": _store_candles, "large": _store_l
 
 
 def start_trade_stream(
-    feed: DataFrame, lake: Lake, outputs: Collection[str] = tuple(OUTPUTS), every: str | None = None
+    feed: DataFrame,
+    lake: Lake,
+    outputs: Collection[str] = tuple(OUTPUTS),
+    every: str | None = None,
+    copies_within: str | None = None,
 ) -> StreamingQuery:
     """Feed `outputs` from trades that arrive, market by market, in the order of their ingestion.
 
-    Each choice of outputs has its own progress and state; give an output to one stream only.
+    Each choice of outputs has its own progress and state; give an output to one stream only. The stream remembers
+    every trade, unless `copies_within`, such as '1 day', says how soon the feed sends its copies.
     """
     writers = [OUTPUTS[output] for output in outputs]
 
@@ -135,7 +151,8 @@ def start_trade_stream(
         side_by_side(lake.spark, *[partial(writer, batch, lake, deliveries) for writer in writers])
 
     name = "-".join(["trades", *sorted(outputs)])
-    return start_stream(first_deliveries(feed), lake, name, write, every, ROCKSDB_STATE)
+    once = recent_first_deliveries(feed, copies_within) if copies_within else first_deliveries(feed)
+    return start_stream(once, lake, name, write, every, ROCKSDB_STATE)
 
 
 def stream_trade_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,6 @@
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -6,6 +8,24 @@ import pytest
 from chandlery import Lake, build_session
 from tests.support import Landing
 
+_OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run all cases of a test marked `concurrent` at once: on small inputs, a single query leaves most cores idle."""
+    if not pyfuncitem.get_closest_marker("concurrent"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.function
+        arguments = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(5) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is test:
+                    case.stash[_OUTCOME] = pool.submit(test, **arguments | case.callspec.params)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark():

@@ -8,6 +8,8 @@ from chandlery.reports import REPORTS
 from tests import odd_inputs
 from tests.support import Landing, assert_as_defined
 
+pytestmark = pytest.mark.concurrent
+
 ESTIMATED = {
     "distinct_trade_counts",
     "ingest_lag_quantiles",
@@ -15,6 +17,7 @@ ESTIMATED = {
     "return_quantiles",
     "volatility_forecast",
 }
+EXACT_REPORTS = sorted(REPORTS.keys() - ESTIMATED)
 
 JOBS = (
     backfill.historical_backfill,
@@ -35,6 +38,7 @@ JOBS = (
     silver.bronze_archive,
     silver.silver_rebuild,
     upkeep.signal_retention,
+    upkeep.silver_compaction,
     watchlists.research_watchlists,
 )
 LOADS = (backfill.incremental_update, coins.coin_metadata_refresh, converge.batch_stream_converge)
@@ -45,21 +49,24 @@ def odd_dir(spark, tmp_path_factory):
     return odd_inputs.fill(Landing(tmp_path_factory.mktemp("odd")), seed=1)
 
 
-@pytest.mark.parametrize("inputs", ["data_dir", "odd_dir"])
-@pytest.mark.parametrize("name", sorted(REPORTS.keys() - ESTIMATED))
-def test_report(spark, request, name, inputs):
-    folder = request.getfixturevalue(inputs)
-    assert_as_defined(REPORTS[name].compute(spark, folder), folder, name)
+@pytest.mark.parametrize("name", EXACT_REPORTS)
+def test_report(spark, data_dir, name):
+    assert_as_defined(REPORTS[name].compute(spark, data_dir), data_dir, name)
+
+
+@pytest.mark.parametrize("name", EXACT_REPORTS)
+def test_report_of_odd_inputs(spark, odd_dir, name):
+    assert_as_defined(REPORTS[name].compute(spark, odd_dir), odd_dir, name)
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job(spark, data_dir, lake, job):
-    assert_as_defined(job(spark, data_dir, lake.root), data_dir, job.__name__)
+def test_job(spark, data_dir, job):
+    assert_as_defined(job(spark, data_dir), data_dir, job.__name__)
 
 
 @pytest.mark.parametrize("job", LOADS, ids=lambda job: job.__name__)
-def test_load_of_odd_inputs(spark, odd_dir, lake, job):
-    assert_as_defined(job(spark, odd_dir, lake.root), odd_dir, job.__name__)
+def test_load_of_odd_inputs(spark, odd_dir, job):
+    assert_as_defined(job(spark, odd_dir), odd_dir, job.__name__)
 
 
 @pytest.fixture(scope="module")

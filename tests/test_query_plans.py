@@ -16,47 +16,52 @@ from tests.support import daily_candles
 GRAND_TOTALS = {"data_quality_run", "dq_model_tests"}
 
 
-@pytest.fixture
-def plan_of(spark, capsys):
-    """The plan of a frame as it would be for inputs too large to broadcast."""
+@pytest.fixture(autouse=True)
+def as_if_large(spark):
+    """Plan as for inputs too large to broadcast."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 2_000}
     for key, value in settings.items():
         spark.conf.set(key, value)
-
-    def explain(frame):
-        frame.explain()
-        return capsys.readouterr().out
-
-    yield explain
+    yield
     for key in settings:
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def two_days(landing):
+    return landing.add("bronze_klines", daily_candles([1.0, 2.0]))
+
+
+def plan_of(frame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", sorted(REPORTS))
-def test_no_report_forces_a_broadcast_a_product_or_a_single_task(spark, landing, plan_of, name):
-    plan = plan_of(REPORTS[name].compute(spark, landing.add("bronze_klines", daily_candles([1.0, 2.0]))))
+def test_no_report_forces_a_broadcast_a_product_or_a_single_task(spark, two_days, name):
+    plan = plan_of(REPORTS[name].compute(spark, two_days))
     assert not re.search("Broadcast|Cartesian|BatchEvalPython", plan)
     assert name in GRAND_TOTALS or "Exchange SinglePartition" not in plan
 
 
-def test_filters_and_columns_reach_the_scan_and_copies_never_reach_the_shuffle(spark, data_dir, plan_of):
+def test_filters_and_columns_reach_the_scan_and_copies_never_reach_the_shuffle(spark, data_dir):
     plan = plan_of(bull_bear_ratio(spark, data_dir))
     assert "EqualTo(timeframe,1m)" in plan and "GreaterThanOrEqual(open_time," in plan
     assert "volume" not in plan
     assert re.search(r"Exchange hashpartitioning\(open_ms.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_a_top_list_needs_no_full_sort(spark, data_dir, plan_of):
+def test_a_top_list_needs_no_full_sort(spark, data_dir):
     assert "TakeOrderedAndProject" in plan_of(long_wick_scan(spark, data_dir))
 
 
-def test_the_signal_window_runs_on_slices_of_a_market(spark, data_dir, plan_of):
+def test_the_signal_window_runs_on_slices_of_a_market(spark, data_dir):
     below_window = plan_of(signal_history(spark, data_dir)).split("RowFrame, -60, -1")[-1]
     assert "_slice" in re.search(r"Exchange hashpartitioning\(.*", below_window).group()
 
 
-def test_a_report_on_silver_prunes_dates_and_shuffles_only_aggregates(spark, landing, lake, plan_of):
-    rebuild_silver(lake, landing.add("bronze_klines", daily_candles([1.0, 2.0])))
-    plan = plan_of(bull_bear_ratio(spark, landing.path, Scope(lake_dir=lake.root)))
+def test_a_report_on_silver_prunes_dates_and_shuffles_only_aggregates(spark, two_days, lake):
+    rebuild_silver(lake, two_days)
+    plan = plan_of(bull_bear_ratio(spark, two_days, Scope(lake_dir=lake.root)))
     assert re.search(r"PartitionFilters: \[.*partition_date#\d+ >= 2025-01-31", plan)
     assert plan.count("Exchange") == 1 and "Window" not in plan

@@ -168,6 +168,7 @@ def test_signals_need_enough_history_and_a_positive_divisor(spark, landing):
     ]
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", sorted(REPORTS))
 def test_a_report_of_no_input_runs(spark, landing, name):
     fixed_rows = {"data_quality_run": 3, "dq_model_tests": 17}

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from chandlery import Scope
+from chandlery import Lake, Scope
 from chandlery.dashboards.live import dash_live_prices, dash_signal_feed
 from chandlery.plans.replay import dead_letter_replay
 from chandlery.plans.upkeep import compact_lake
@@ -17,7 +17,7 @@ from chandlery.steps import Retry
 from chandlery.streaming import consumer, monitors, publisher, trades
 from chandlery.streaming.live_feed import run_live_feed, series_totals
 from chandlery.streaming.runtime import Batch
-from tests.support import assert_as_defined, at, lookup, record, trade, values
+from tests.support import Landing, assert_as_defined, at, lookup, record, trade, values
 
 ARRIVAL = {
     "ws_messages": ["message_id"],
@@ -50,18 +50,21 @@ def deliveries(data_dir: str, name: str, cuts=(0.45, 0.8)) -> list[list[dict]]:
 
 @pytest.fixture
 def crash(monkeypatch):
-    """Runs a stream that dies after its writes and before its progress is recorded."""
-    release = Batch.release
+    """Runs a stream of a lake so that it dies after its writes and before its progress is recorded."""
+    release, doomed = Batch.release, set()
 
     def release_and_die(batch):
         release(batch)
-        raise OSError("power cut")
+        if batch.folder.startswith(tuple(doomed)):
+            raise OSError("power cut")
 
-    def run(stream):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-            patch.setattr(Batch, "release", release_and_die)
+    def run(lake, stream):
+        doomed.add(lake.root)
+        with pytest.raises(StreamingQueryException, match="power cut"):
             stream()
+        doomed.remove(lake.root)
 
+    monkeypatch.setattr(Batch, "release", release_and_die)
     return run
 
 
@@ -82,11 +85,13 @@ def outage(monkeypatch):
     return begin
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(("name", "stream"), STREAMS, ids=[stream.__name__ for _, stream in STREAMS])
-def test_three_batches_with_restarts_and_a_crash(spark, data_dir, landing, lake, crash, name, stream):
+def test_three_batches_with_restarts_and_a_crash(spark, data_dir, tmp_path, crash, name, stream):
+    landing, lake = Landing(tmp_path / stream.__name__), Lake(spark)
     first, second, third = deliveries(data_dir, name)
     stream(spark, landing.add(name, first), lake.root)
-    crash(lambda: stream(spark, landing.add(name, second), lake.root))
+    crash(lake, lambda: stream(spark, landing.add(name, second), lake.root))
     assert_as_defined(stream(spark, landing.add(name, third), lake.root), data_dir, stream.__name__)
 
 
@@ -106,7 +111,7 @@ def test_every_rejected_message_is_kept_with_an_explanation(spark, data_dir):
 
 def test_a_batch_published_twice_is_consumed_once(spark, data_dir, landing, lake, crash):
     first, second = deliveries(data_dir, "ws_messages", cuts=[0.5])
-    crash(lambda: run_live_feed(lake, landing.add("ws_messages", first)))
+    crash(lake, lambda: run_live_feed(lake, landing.add("ws_messages", first)))
     consumer.start_consumer(publisher.lake_topic(lake).subscribe(spark), lake).awaitTermination()
     run_live_feed(lake, landing.add("ws_messages", second))
     closed = publisher.stream_kline_publish(spark, data_dir).where("is_closed")
@@ -189,3 +194,15 @@ def test_the_trade_stream_sorts_out_copies_unsound_and_late_trades(spark, landin
     assert values(lake.trade_candles.read(), "open_price", "close_price", "trade_count") == [(2, 3, 2), (100, 100, 1)]
     assert values(lake.late_trades.read(), "trade_id") == ["5"]
     assert values(lake.dead_letters.read(), "topic") == ["trades.raw"]
+
+
+def test_a_bounded_trade_stream_forgets_old_trades(spark, landing, lake):
+    def stream(*rows):
+        feed = stream_landed(spark, landing.add("bronze_trades", rows), "bronze_trades")
+        query = trades.start_trade_stream(feed, lake, ["trades"], copies_within="1 hour")
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0].numRowsTotal
+
+    assert stream(trade(1, 0), trade(1, 0), trade(2, 1)) == 2
+    assert stream(trade(1, 0, delay=30), trade(3, -999, delay=1_500)) == 1
+    assert values(lake.silver_trades.read(), "trade_id") == ["1", "2", "3"]
