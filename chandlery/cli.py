@@ -4,7 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +48,7 @@ _OPTIONS = {
     "as_of": ("--as-of", {"type": _moment, "help": "the time to count back from: ISO-8601 in UTC, or 'now'"}),
     "lookback": ("--lookback-days", {"type": int, "default": LOOKBACK_DAYS, "help": "days of candles to read"}),
     "strict": ("--strict", {"action": "store_true", "help": "let a failed test stop the models after it"}),
+    "since": ("--since", {"type": date.fromisoformat, "help": "rebuild gold only from the month of this date on"}),
     "every": ("--every", {"help": "keep running, with a batch this often, such as '10 seconds'"}),
     "batch_size": ("--batch-size", {"type": int, "help": "the most landed files, or Kafka records, in a batch"}),
     "copies_within": ("--copies-within", {"help": "forget a trade after this long, such as '1 day'"}),
@@ -72,6 +73,11 @@ def _plain_job(job: Callable[[SparkSession, str, str], DataFrame]) -> tuple[Comm
     return command, ("data", "lake")
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the last day's candles and the coin listings, then rebuild gold."""
+    refresh.scheduled_refresh(spark, args.data, args.lake, gold_since=args.since)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load landed history pages into bronze and silver."""
     selection = Selection(args.exchange, args.symbols, args.timeframe, args.days)
@@ -81,7 +87,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build and test all gold models from silver."""
-    statuses = gold.build_gold(Lake(spark, args.lake), args.strict)
+    statuses = gold.build_gold(Lake(spark, args.lake), args.strict, args.since)
     log.info("models: %s", statuses)
     if gold.FAILED in statuses.values():
         raise RunFailed("a model failed its tests")
@@ -165,14 +171,14 @@ def _topic(lake: Lake, args: argparse.Namespace) -> Topic:
 
 _COMMANDS = {
     "init": _plain_job(refresh.initial_load),
-    "refresh": _plain_job(refresh.scheduled_refresh),
+    "refresh": (_refresh, ("data", "lake", "since")),
     "backfill": (_backfill, ("data", "lake", "exchange", "symbols", "timeframe", "days")),
     "update": _plain_job(backfill.incremental_update),
     "coins": _plain_job(coins.coin_metadata_refresh),
     "converge": _plain_job(converge.batch_stream_converge),
     "rebuild-silver": _plain_job(silver.silver_rebuild),
     "archive": _plain_job(silver.bronze_archive),
-    "gold": (_gold, ("lake", "strict")),
+    "gold": (_gold, ("lake", "strict", "since")),
     "fact-candles": _plain_job(gold.fact_candles),
     "mart-volatility": _plain_job(gold.mart_volatility),
     "mart-volume-profile": _plain_job(gold.mart_volume_profile),
@@ -219,7 +225,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     command, _ = _COMMANDS[args.command]
     try:
         command(SparkSession.getActiveSession() or build_session(args.cores), args)
-    except (QualityError, RunFailed) as error:
+    except (FileNotFoundError, QualityError, RunFailed) as error:
         log.error("%s", error)
         return 1
     return 0

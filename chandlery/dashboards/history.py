@@ -7,7 +7,7 @@ from chandlery.functions.candles import MARKET, MEASURES, move_pct
 from chandlery.functions.times import date_of
 from chandlery.models.candles import DAILY_NAMES, daily_bars
 from chandlery.models.regimes import recent_regimes
-from chandlery.models.volatility import daily_volatility
+from chandlery.models.volatility import volatility_days
 from chandlery.operators.picking import top_rows
 from chandlery.operators.ranking import median_per_key, number_rows
 from chandlery.sources.history import EVERYTHING, Scope, open_history
@@ -36,7 +36,7 @@ def dash_price_volume(spark: SparkSession, data_dir: str, scope: Scope = EVERYTH
 
 def dash_volatility(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each symbol's daily 7-day and 30-day volatility, averaged over its exchanges."""
-    days = daily_volatility(open_history(spark, data_dir, scope).minutes("close_price"))
+    days = volatility_days(open_history(spark, data_dir, scope), ["close_price"])
     return days.groupBy("symbol", date_of("open_ms").alias("trade_date")).agg(
         F.count("*").alias("exchange_count"),
         F.avg("realized_vol_7d").alias("avg_vol_7d"),
@@ -46,7 +46,8 @@ def dash_volatility(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHIN
 
 def dash_regime_table(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The 50 newest market days with their regime."""
-    days = recent_regimes(open_history(spark, data_dir, scope))
+    history = open_history(spark, data_dir, scope)
+    days = history.gold("mart_market_regime", lambda: recent_regimes(history))
     newest = top_rows(days, [F.desc("trade_date"), "symbol", "exchange"], REGIME_TABLE_ROWS)
     return newest.select(*MARKET, "trade_date", "place", "regime", "realized_vol_7d", "atr_14")
 

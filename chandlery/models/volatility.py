@@ -1,6 +1,7 @@
 """Realised volatility and average true range, per market and day."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -9,8 +10,10 @@ from chandlery.functions.candles import MARKET, true_range
 from chandlery.functions.numbers import log_return, pct_change
 from chandlery.functions.times import DAY, timestamp_of
 from chandlery.models.candles import daily_bars
+from chandlery.sources.history import CandleHistory
 
 RANGE_AND_CLOSE = ("high_price", "low_price", "close_price")
+DAY_BAR = ("open_ms", "last_ms", *RANGE_AND_CLOSE)
 
 # Coins trade on every day of the year.
 TRADING_DAYS = 365
@@ -52,7 +55,7 @@ def daily_volatility(minutes: DataFrame) -> DataFrame:
 
 
 def volatility_mart(minutes: DataFrame) -> DataFrame:
-    """The rows of the volatility mart."""
+    """The rows of the volatility mart. Each keeps its day's bar, for reports and later builds to start from."""
     return daily_volatility(minutes).select(
         *MARKET,
         F.lit("1d").alias("timeframe"),
@@ -61,9 +64,20 @@ def volatility_mart(minutes: DataFrame) -> DataFrame:
         "realized_vol_7d",
         "realized_vol_30d",
         "avg_true_range",
+        *DAY_BAR,
     )
 
 
+def bars_as_candles(mart: DataFrame) -> DataFrame:
+    """The mart's days as one candle each, from which `volatility_mart` gets the same rows as from their minutes."""
+    return mart.select(*MARKET, F.col("last_ms").alias("open_ms"), *RANGE_AND_CLOSE)
+
+
+def volatility_days(history: CandleHistory, measures: Sequence[str] = RANGE_AND_CLOSE) -> DataFrame:
+    """The `daily_volatility` of a history. If it has to be computed, only `measures` are read."""
+    return history.gold("mart_volatility", lambda: daily_volatility(history.minutes(*measures)))
+
+
 def latest_volatility(days: DataFrame, trend_from_ms: int | None = None) -> DataFrame:
     """Reduce `daily_volatility` to each market's latest day, `last_day_ms`.
 

@@ -45,7 +45,7 @@ def decode_json(rows: DataFrame, text: str, fields: Sequence[JsonField], quoted_
     decoded = _computed_once(opened, *values)
 
     # The parser can recover from bad syntax inside a declared field. Where one is unusable, the text is read again.
-    is_sealed = F.get("_parsed", 1)[_SEAL.column].try_cast("bigint").eqNullSafe(F.xxhash64(text))
+    is_sealed = F.get("_parsed", 1)[_SEAL.column].eqNullSafe(F.xxhash64(text))
     is_flawless = F.least(is_sealed, *map(_is_usable, fields))
     is_json = F.get(_parse_sealed(text, "string"), 1) == _seal_text(text)
     faulty = F.coalesce(*[F.when(~_is_usable(field), field.path) for field in fields if field.required])

@@ -1,6 +1,7 @@
 """Building the gold tables: one at a time, or all together with their tests."""
 
 import logging
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chandlery.models.candles import candle_facts
 from chandlery.models.dimensions import coin_dimension, exchange_dimension
-from chandlery.models.volatility import RANGE_AND_CLOSE, volatility_mart
+from chandlery.models.volatility import DAY_BAR, RANGE_AND_CLOSE, bars_as_candles, volatility_mart
 from chandlery.models.volume import volume_profile
 from chandlery.plans.coins import load_coins
 from chandlery.plans.silver import STAGING_VIEW, candles_for, create_staging_view, seed_silver
@@ -25,19 +26,32 @@ log = logging.getLogger(__name__)
 PASSED, WARNED, FAILED, SKIPPED = "passed", "warned", "failed", "skipped"
 
 
-def build_gold(lake: Lake, strict: bool = False) -> dict[str, str]:
+def build_gold(lake: Lake, strict: bool = False, since: date | None = None) -> dict[str, str]:
     """Build and test the models from silver, each after those it reads, and return each model's status.
 
     A model with a failed test is 'warned', and the build goes on. With `strict` it is 'failed', and the models that
     read it are 'skipped': their earlier tables stay.
+
+    If no candle before `since` has changed since the last build, only the months from there on need be read,
+    written and tested; the result is that of a full build.
     """
-    staged = create_staging_view(lake)
+    is_partial = since is not None and not (lake.fact_candles.is_empty() or lake.mart_volatility.is_empty())
+    first_day = since.replace(day=1) if is_partial else date.min
+    is_rebuilt = F.col("month_key") >= f"{first_day.year:04}{first_day.month:02}"
+    staged = create_staging_view(lake).where(F.col("partition_date") >= first_day.isoformat())
+
+    def write_facts() -> int:
+        # The fact table is silver row by row, so it keeps silver's arrangement and needs no shuffle.
+        write = lake.fact_candles.replace_partitions if is_partial else lake.fact_candles.replace
+        return write(candle_facts(staged), shuffle=False)
+
+    def write_volatility() -> int:
+        earlier = bars_as_candles(lake.mart_volatility.read(~is_rebuilt))
+        minutes = staged.where(F.col("timeframe") == "1m").select(*earlier.columns)
+        return lake.mart_volatility.replace(volatility_mart(minutes.union(earlier)))
+
     statuses = {STAGING_VIEW: _test(STAGING_VIEW, staged, strict)}
-    # The fact table is silver row by row, so it keeps silver's arrangement and needs no shuffle.
-    writes = {
-        "fact_candles": lambda: lake.fact_candles.replace(candle_facts(staged), shuffle=False),
-        "mart_volatility": lambda: lake.mart_volatility.replace(volatility_mart(staged.where("timeframe = '1m'"))),
-    }
+    writes = {"fact_candles": write_facts, "mart_volatility": write_volatility}
     if statuses[STAGING_VIEW] == FAILED:
         statuses |= dict.fromkeys(writes, SKIPPED)
         writes = {}
@@ -46,7 +60,7 @@ def build_gold(lake: Lake, strict: bool = False) -> dict[str, str]:
     def build(model: str) -> str:
         row_count = writes[model]()
         log.info("%s: %d rows written", model, row_count)
-        return _test(model, lake.tables[model].read(), strict)
+        return _test(model, lake.tables[model].read(is_rebuilt), strict) if model in MODEL_RULES else PASSED
 
     return statuses | dict(zip(writes, side_by_side(lake.spark, *[partial(build, model) for model in writes])))
 
@@ -74,7 +88,8 @@ def fact_candles(spark: SparkSession, data_dir: str, lake_dir: str | None = None
 def mart_volatility(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Rebuild the daily mart of annualised 7-day and 30-day volatility and 14-day average true range."""
     lake = Lake(spark, lake_dir)
-    return _rebuilt(lake.mart_volatility, volatility_mart(candles_for(lake, data_dir).minutes(*RANGE_AND_CLOSE)))
+    minutes = candles_for(lake, data_dir).minutes(*RANGE_AND_CLOSE)
+    return _rebuilt(lake.mart_volatility, volatility_mart(minutes)).drop(*DAY_BAR)
 
 
 def mart_volume_profile(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -102,7 +117,7 @@ def _rebuilt(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _test(model: str, rows: DataFrame, strict: bool) -> str:
-    failures = check_model(model, rows).where(~F.col("passed")).collect() if model in MODEL_RULES else []
+    failures = check_model(model, rows).where(~F.col("passed")).collect()
     for failure in failures:
         log.warning("%s: %d rows fail %s on %s", model, failure.failed_rows, failure.test_name, failure.column_name)
     if not failures:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,16 @@ _VOLATILITY = ("realized_vol_7d", "realized_vol_30d", "avg_true_range")
 
 
 def scheduled_refresh(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, retry: Retry = THREE_TRIES
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    retry: Retry = THREE_TRIES,
+    gold_since: date | None = None,
 ) -> DataFrame:
     """Load the last day's candles and the coin listings and then, if both succeeded, rebuild gold.
 
-    Each step gets three tries. Returns how every market stands in the rebuilt tables.
+    Each step gets three tries. `gold_since` limits the rebuild to the months from that date on. Returns how every
+    market stands in the rebuilt tables.
     """
     lake = Lake(spark, lake_dir)
 
@@ -41,7 +47,7 @@ def scheduled_refresh(
         lambda: retry.run("candle load", load_candles),
         lambda: retry.run("coin load", lambda: load_coins(lake, data_dir)),
     )
-    retry.run("gold build", lambda: build_gold(lake))
+    retry.run("gold build", lambda: build_gold(lake, since=gold_since))
     return market_standing(lake).select(
         *MARKET, "candle_count", "last_open_time", "last_close", *_VOLATILITY, "coin_count"
     )

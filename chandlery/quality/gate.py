@@ -39,7 +39,7 @@ def gate_checks(history: CandleHistory) -> list[Check]:
 
 def require_no_rows(name: str, offenders: DataFrame) -> None:
     """Raise a `QualityError` that names the check and quotes its first offending rows, if it has any."""
-    found = [str(row.asDict()) for row in offenders.take(ROWS_IN_MESSAGE + 1)]
+    found = [text for (text,) in offenders.select(F.to_json(F.struct("*"))).take(ROWS_IN_MESSAGE + 1)]
     if found:
         more = " and more" if len(found) > ROWS_IN_MESSAGE else ""
         raise QualityError(f"check '{name}' failed on {', '.join(found[:ROWS_IN_MESSAGE])}{more}")

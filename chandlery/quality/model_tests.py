@@ -67,12 +67,14 @@ def check_model(model: str, rows: DataFrame) -> DataFrame:
 
 
 def check_models(history: CandleHistory) -> DataFrame:
-    """Test the models as they follow from the candles."""
+    """Test the models as they are stored or, where they aren't, as they follow from the candles."""
     candles = history.candles()
+    facts = history.gold("fact_candles", lambda: candle_facts(candles))
+    volatility = history.gold("mart_volatility", lambda: volatility_mart(history.minutes(*RANGE_AND_CLOSE)))
     return (
         check_model("stg_klines", candles)
-        .union(check_model("fact_candles", candle_facts(candles)))
-        .union(check_model("mart_volatility", volatility_mart(history.minutes(*RANGE_AND_CLOSE))))
+        .union(check_model("fact_candles", facts))
+        .union(check_model("mart_volatility", volatility))
     )
 
 

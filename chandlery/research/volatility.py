@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chandlery.functions.candles import MARKET
 from chandlery.functions.numbers import pct_change
 from chandlery.functions.times import date_of, timestamp_of
-from chandlery.models.volatility import RANGE_AND_CLOSE, daily_volatility, latest_volatility
+from chandlery.models.volatility import latest_volatility, volatility_days
 from chandlery.research import MONTH
 from chandlery.sources.history import EVERYTHING, Scope, open_history
 
@@ -36,20 +36,20 @@ def nine_way_regime() -> Column:
 
 def realized_volatility_scan(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each market's latest 7-day and 30-day volatility, however old."""
-    latest = latest_volatility(daily_volatility(open_history(spark, data_dir, scope).minutes(*RANGE_AND_CLOSE)))
+    latest = latest_volatility(volatility_days(open_history(spark, data_dir, scope)))
     return latest.select(*MARKET, timestamp_of("last_day_ms").alias("as_of_date"), *volatility_figures())
 
 
 def volatility_timeline(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each market's volatilities and average true range day by day, for the study of a single asset."""
-    days = daily_volatility(open_history(spark, data_dir, scope).minutes(*RANGE_AND_CLOSE))
+    days = volatility_days(open_history(spark, data_dir, scope))
     return days.select(*MARKET, date_of("open_ms").alias("trade_date"), *volatility_figures())
 
 
 def regime_summary(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each market that traded in the last 30 days in one of nine regimes."""
     history = open_history(spark, data_dir, scope)
-    latest = latest_volatility(daily_volatility(history.minutes(*RANGE_AND_CLOSE)), history.now_ms - MONTH)
+    latest = latest_volatility(volatility_days(history), history.now_ms - MONTH)
     return latest.where("is_trading").select(
         *MARKET,
         _vol_30d_pct(),
@@ -62,7 +62,7 @@ def regime_summary(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING
 def risk_return(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each market's 30-day return beside its 30-day volatility."""
     history = open_history(spark, data_dir, scope)
-    latest = latest_volatility(daily_volatility(history.minutes("close_price")), history.now_ms - MONTH)
+    latest = latest_volatility(volatility_days(history, ["close_price"]), history.now_ms - MONTH)
     return latest.where("is_trading").select(*MARKET, _vol_30d_pct(), F.col("trend_pct").alias("return_30d"))
 
 
@@ -72,7 +72,7 @@ def regime_map(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) ->
     The trend is rounded to one decimal before it is compared, so that the label agrees with the figure shown.
     """
     history = open_history(spark, data_dir, scope)
-    days = daily_volatility(history.minutes("close_price"))
+    days = volatility_days(history, ["close_price"])
     is_recent = F.col("last_ms") >= history.now_ms - MONTH
     # Among a day's closes, the latest counts, and then that of the exchange that sorts first.
     day_close = F.struct(-F.col("last_ms"), "exchange", "close_price")
@@ -81,6 +81,7 @@ def regime_map(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) ->
         F.min(F.when(is_recent, F.struct("open_ms", day_close.alias("close")))).alias("first_day"),
         F.min(F.when(is_recent, day_close)).alias("last_close"),
     )
+    # A symbol has one row per exchange here.
     symbol = Window.partitionBy("symbol")
     first_close = F.min("first_day").over(symbol)["close"]["close_price"]
     last_close = F.min("last_close").over(symbol)["close_price"]

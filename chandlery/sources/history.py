@@ -1,6 +1,6 @@
 """The candle history that reports and models read: each candle once, in its newest version."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -25,7 +25,8 @@ class Scope:
 
     `as_of` is the report's "now": later candles are left out and trailing windows count back from it. By default it
     is the time of the newest candle. `exchange` and `symbols` narrow the markets. With `lake_dir`, candles come from
-    that lake's silver table instead of the landed bronze log, which saves picking their newest versions again.
+    that lake's silver table instead of the landed bronze log, which saves picking their newest versions again, and
+    volatility and regimes from its marts as they were last built, unless `as_of` lies in the past.
     """
 
     as_of: datetime | None = None
@@ -78,7 +79,7 @@ class CandleHistory:
         """The scope's time, or else the newest open time. As a literal it lets time filters reach the file scan."""
         if self._scope.as_of is not None:
             return datetime_to_ms(self._scope.as_of)
-        return self._newest_part().agg(F.max("open_ms")).collect()[0][0] or 0
+        return self._newest_ms()
 
     def versions(self, timeframe: str | None = None, last: int | None = None) -> DataFrame:
         """Stored rows as they are, for readers to whom repeats don't matter."""
@@ -98,8 +99,12 @@ class CandleHistory:
         newest = latest_per_key(self.versions("1m", last), ("open_ms", *MARKET), order)
         return newest.select(*MARKET, "open_ms", *measures)
 
-    def _newest_part(self) -> DataFrame:
-        return self._versions
+    def gold(self, table: str, otherwise: Callable[[], DataFrame]) -> DataFrame:
+        """The stored gold `table` where there is one for this history, or else the rows that `otherwise` derives."""
+        return otherwise()
+
+    def _newest_ms(self) -> int:
+        return self._versions.agg(F.max("open_ms")).first()[0] or 0
 
     def _in_window(self, last: int | None) -> Column:
         covered = self._scope.covers("open_ms")
@@ -111,7 +116,7 @@ class SilverHistory(CandleHistory):
 
     def __init__(self, lake: Lake, scope: Scope = EVERYTHING):
         super().__init__(lake.silver_klines.read(), scope)
-        self._table = lake.silver_klines
+        self._lake = lake
 
     def candles(self) -> DataFrame:
         return self.versions()
@@ -119,8 +124,13 @@ class SilverHistory(CandleHistory):
     def minutes(self, *measures: str, last: int | None = None) -> DataFrame:
         return self.versions("1m", last).select(*MARKET, "open_ms", *measures)
 
-    def _newest_part(self) -> DataFrame:
-        return self._table.last_partition()
+    def gold(self, table: str, otherwise: Callable[[], DataFrame]) -> DataFrame:
+        stored = self._lake.tables[table]
+        is_past = self._scope.as_of is not None and self.now_ms < self._newest_ms()
+        return otherwise() if is_past or stored.is_empty() else stored.read(self._scope.covers())
+
+    def _newest_ms(self) -> int:
+        return self._lake.silver_klines.last_partition().agg(F.max("open_ms")).first()[0] or 0
 
     def _in_window(self, last: int | None) -> Column:
         inside = super()._in_window(last)

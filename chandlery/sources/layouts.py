@@ -42,12 +42,9 @@ BRONZE_KLINES = Layout(
     _BY_EPOCH_DATE,
     key=(*_CANDLE_KEY, "ingested_at", "record_id"),
 )
+# The archive keeps every copy of a candle. It isn't clustered, as a range of keys couldn't split those copies.
 KLINE_ARCHIVE = Layout(
-    "bronze/kline_archive",
-    f"{SCHEMAS['bronze_klines']}, partition_date date",
-    _BY_EPOCH_DATE,
-    key=_CANDLE_KEY,
-    clustered=True,
+    "bronze/kline_archive", f"{SCHEMAS['bronze_klines']}, partition_date date", _BY_EPOCH_DATE, key=_CANDLE_KEY
 )
 BRONZE_COINS = Layout(
     "bronze/coins",
@@ -98,7 +95,8 @@ FACT_CANDLES = Layout(
 MART_VOLATILITY = Layout(
     "gold/mart_volatility",
     f"""{_MARKET}, timeframe string, window_start timestamp_ntz, window_end timestamp_ntz, realized_vol_7d double,
-    realized_vol_30d double, avg_true_range double, month_key string""",
+    realized_vol_30d double, avg_true_range double,
+    open_ms bigint, last_ms bigint, high_price double, low_price double, close_price double, month_key string""",
     _by_month("window_start"),
     key=(*MARKET, "window_start"),
 )

@@ -4,6 +4,7 @@ Writes use Spark's dynamic partition overwrite: new files are staged and swapped
 fails leaves the table as it was, and a job may read the partitions that it replaces.
 """
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chandlery.operators.picking import latest_per_key
-from chandlery.session import materialize
+from chandlery.session import scratch_folder
 from chandlery.sources.files import count_matches, exists, matching_names, read_text, write_text
 
+log = logging.getLogger(__name__)
+
 _BASE_LOAD = "base"
 
 
@@ -69,22 +72,23 @@ class Table:
         rows = self._scan()
         return rows if where is None else rows.where(where)
 
-    def replace_partitions(self, rows: DataFrame) -> int:
-        """Replace the partitions that `rows` fall into and leave the others. Returns the number of rows written."""
-        return self._write(self._arranged(self._conform(rows)))["row_count"]
+    def replace_partitions(self, rows: DataFrame, shuffle: bool = True) -> int:
+        """Replace the partitions that `rows` fall into, leave the others, and return the number of rows written.
+
+        Rows that come straight from a table with the same or finer partitions need no `shuffle`.
+        """
+        return self._write(rows, shuffle)["row_count"]
 
     def replace(self, rows: DataFrame, shuffle: bool = True) -> int:
-        """Make `rows` the whole table, and return their number.
+        """Like `replace_partitions`, but make `rows` the whole table.
 
         The earlier table stays readable until the new rows are computed and stored. Only if it had partitions that
-        the new one lacks does a second, plain overwrite follow. Rows that come straight from a table with the same
-        or finer partitions need no `shuffle`.
+        the new one lacks does a second, plain overwrite follow.
         """
-        rows = self._conform(rows)
-        written = self._write(self._arranged(rows) if shuffle else rows)
+        written = self._write(rows, shuffle)
         if count_matches(self.spark, self.path + "/*=*" * len(self._folder_columns)) > len(written["folders"]):
-            staged = materialize(self._scan().where(_folder_name(self._folder_columns).isin(written["folders"])))
-            self._save(staged, self.path, list(self._folder_columns), overwrite="static")
+            is_new = _folder_name(self._folder_columns).isin(written["folders"])
+            self._rewrite(self._scan().where(is_new), self.path, list(self._folder_columns))
         return written["row_count"]
 
     def upsert(self, rows: DataFrame) -> None:
@@ -111,7 +115,7 @@ class Table:
         folders = [self.path] if partitions is None else [f"{self.path}/{partition}" for partition in partitions]
         present = [folder for folder in folders if exists(self.spark, folder)]
         if not present:
-            return no_rows(self.spark, self._columns)
+            return _no_rows(self.spark, self._columns)
         return self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*present)
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
@@ -139,24 +143,31 @@ class Table:
             ]
         )
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows for writing. Either way, a large partition is split over many tasks and small ones share one."""
-        return self._in_ranges(rows) if self.layout.clustered else self._balanced(rows)
-
     def _in_ranges(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionByRange(*self.layout.partitions, *self.layout.key)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", *self.layout.partitions)
 
-    def _write(self, rows: DataFrame) -> dict:
+    def _write(self, rows: DataFrame, shuffle: bool) -> dict:
         """Replace the folders that `rows` fall into, and return those `folders` and the `row_count`."""
+        rows = self._conform(rows)
+        if shuffle:
+            # Either way, a large partition is split over many tasks and small ones share one.
+            rows = self._in_ranges(rows) if self.layout.clustered else self._balanced(rows)
         written = Observation()
         folders = F.collect_set(_folder_name(self._folder_columns))
         observed = rows.observe(written, F.count("*").alias("row_count"), folders.alias("folders"))
         self._save(observed, self.path, list(self._folder_columns))
         return written.get
 
+    def _rewrite(self, rows: DataFrame, path: str, folders: list[str]) -> None:
+        """Make `rows` all that is under `path`. A plain overwrite isn't staged, so a complete copy is stored first."""
+        copy = scratch_folder(self.spark, "rewrite")
+        self._save(rows, copy, folders)
+        log.info("rewriting %s; should that be interrupted, restore it from %s", path, copy)
+        self._save(self.spark.read.schema(rows.schema).parquet(copy), path, folders, overwrite="static")
+
     def _save(self, rows: DataFrame, path: str, folders: list[str], overwrite: str = "dynamic") -> None:
         (
             rows.sortWithinPartitions(*folders, *self.layout.key)
@@ -207,8 +218,8 @@ class StreamTable(Table):
         streamed = self._streamed_partitions(super().read(where))
         for partition in streamed:
             merged = self._resolve(self._scan([partition])).withColumn("load_id", F.lit(_BASE_LOAD))
-            staged = materialize(merged.drop(*self.layout.partitions).repartitionByRange(*self.layout.key))
-            self._save(staged, f"{self.path}/{partition}", ["load_id"], overwrite="static")
+            ranged = merged.drop(*self.layout.partitions).repartitionByRange(*self.layout.key)
+            self._rewrite(ranged, f"{self.path}/{partition}", ["load_id"])
         return len(streamed)
 
     def _winners(self, stored: DataFrame) -> DataFrame:
@@ -231,7 +242,7 @@ class StreamTable(Table):
         return self._latest(stored, self.layout.version) if self.layout.version else stored
 
 
-def no_rows(spark: SparkSession, columns: str) -> DataFrame:
+def _no_rows(spark: SparkSession, columns: str) -> DataFrame:
     """An empty frame with the declared columns, which the optimizer knows to be empty."""
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{columns}>>)) LIMIT 0")
 

@@ -47,7 +47,7 @@ def test_the_gate_stops_at_its_first_failed_check(landing, caplog):
 
 
 def test_a_failure_message_stays_short(spark):
-    with pytest.raises(QualityError, match=r"check 'ids' failed on \{'id': 0\}.*\{'id': 19\} and more$"):
+    with pytest.raises(QualityError, match=r"""check 'ids' failed on \{"id":0\}.*\{"id":19\} and more$"""):
         require_no_rows("ids", spark.range(1_000))
 
 

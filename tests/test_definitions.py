@@ -70,12 +70,13 @@ def test_load_of_odd_inputs(spark, odd_dir, job):
 
 
 @pytest.fixture(scope="module")
-def silver_lake(spark, data_dir, tmp_path_factory):
-    lake = Lake(spark, str(tmp_path_factory.mktemp("lake")))
-    silver.rebuild_silver(lake, data_dir)
+def built_lake(spark, data_dir):
+    lake = Lake(spark)
+    gold.gold_build(spark, data_dir, lake.root)
+    regimes.mart_market_regime(spark, data_dir, lake.root)
     return lake
 
 
-@pytest.mark.parametrize("name", ["daily_market_scan", "dq_candle_rules", "data_health", "dq_duplicate_versions"])
-def test_report_on_silver(spark, data_dir, silver_lake, name):
-    assert_as_defined(REPORTS[name].compute(spark, data_dir, Scope(lake_dir=silver_lake.root)), data_dir, name)
+@pytest.mark.parametrize("name", sorted(set(EXACT_REPORTS) - {"dash_live_prices", "dash_signal_feed"}))
+def test_report_on_a_lake(spark, data_dir, built_lake, name):
+    assert_as_defined(REPORTS[name].compute(spark, data_dir, Scope(lake_dir=built_lake.root)), data_dir, name)

@@ -7,9 +7,11 @@ from pathlib import Path
 
 import pytest
 
-from chandlery import Lake
+from chandlery import Lake, Scope
 from chandlery.functions.candles import OHLCV, SERIES
+from chandlery.models.volatility import DAY_BAR
 from chandlery.plans import backfill, coins, gold, refresh, regimes, replay, silver, upkeep, watchlists
+from chandlery.research.volatility import realized_volatility_scan
 from chandlery.sources.database import Database
 from chandlery.sources.history import open_history
 from chandlery.sources.pages import Selection
@@ -148,6 +150,26 @@ def test_a_strict_build_skips_the_models_after_a_failed_test(landing, lake):
     assert lake.fact_candles.read().count() == 2
 
 
+def test_a_build_of_the_last_months_equals_a_full_one(landing, lake):
+    candles = daily_candles([100.0 + day % 7 for day in range(70)], high_price=120.0)
+    silver.rebuild_silver(lake, landing.add("bronze_klines", [*candles[:50], candle(5, 90.0)]))
+    gold.build_gold(lake, since=date(2025, 4, 20))
+    march = sorted(Path(lake.fact_candles.path, "month_key=202503").iterdir())
+    silver.rebuild_silver(lake, landing.add("bronze_klines", candles[50:]))
+    gold.build_gold(lake, since=date(2025, 4, 20))
+    assert sorted(Path(lake.fact_candles.path, "month_key=202503").iterdir()) == march
+    assert_as_defined(lake.fact_candles.read().drop("month_key"), landing.path, "fact_candles")
+    assert_as_defined(lake.mart_volatility.read().drop("month_key", *DAY_BAR), landing.path, "mart_volatility")
+
+
+def test_a_report_on_a_lake_reads_the_mart_unless_asked_about_the_past(spark, landing, lake):
+    silver.rebuild_silver(lake, landing.add("bronze_klines", [*daily_candles([1.0, 2.0]), candle(DAY + 9, 4.0)]))
+    gold.build_gold(lake)
+    current, past = (realized_volatility_scan(spark, "", Scope(as_of, lake_dir=lake.root)) for as_of in (None, at(DAY)))
+    assert all("mart_volatility" in file for file in current.inputFiles())
+    assert (values(current, "atr_14d"), values(past, "atr_14d")) == ([1.5], [0.5])
+
+
 def test_refresh_retries_a_step_and_can_run_twice(spark, small_inputs, lake, monkeypatch):
     waits = []
     monkeypatch.setattr(refresh, "load_coins", failing(2, then=coins.load_coins))
