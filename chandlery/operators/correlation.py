@@ -14,30 +14,30 @@ from chandlery.operators.components import component_roots
 from chandlery.operators.joins import join_salted
 from chandlery.session import materialize
 
-BLOCK_SIZE = 1_000
-
 _TILE = ["group", "row_block", "column_block"]
 
 # The tile code travels with the task, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(tile_links)
 
 
-def correlation_matrix(series: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def correlation_matrix(series: DataFrame, max_length: int, block_size: int = 250) -> DataFrame:
     """The full matrix of each group of equally long, gapless series: `name_a`, `name_b`, `length`, `correlation`.
 
-    Series are scaled to unit length first, which leaves one dot product per cell. A constant series gives null.
+    Series are scaled to unit length first, which leaves one dot product per cell. It is written out term by term up
+    to `max_length`, as Spark compiles that and only interprets functions over arrays. A constant series gives null.
     """
     blocks = _with_blocks(_to_unit_length(series), block_size)
     rows = blocks.select("group", "block", "other_block", "name", "values").toDF(*_TILE, "name_a", "a")
     columns = blocks.select("group", "other_block", "block", "name", "values", "length")
     cells = _spread_tiles(rows).join(_spread_tiles(columns.toDF(*_TILE, "name_b", "b", "length")), _TILE)
+    first, *others = (F.expr(f"get(a, {index}) * get(b, {index})") for index in range(max_length))
     # Rounding can take the product of unit vectors a little beyond 1.
-    return cells.withColumn("product", _total(F.zip_with("a", "b", lambda a, b: a * b))).select(
+    return cells.withColumn("product", sum(map(F.zeroifnull, others), first)).select(
         "group", "name_a", "name_b", "length", F.expr("product / greatest(abs(product), 1) AS correlation")
     )
 
 
-def correlated_groups(series: DataFrame, threshold: float, min_overlap: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def correlated_groups(series: DataFrame, threshold: float, min_overlap: int, block_size: int = 1_000) -> DataFrame:
     """Cluster series through chains of correlations of at least `threshold`: `root`, `cluster_size`, `link_count`.
 
     Values may be null; two series are compared where both have one, if that is at `min_overlap` places or more.

@@ -27,7 +27,7 @@ def return_correlation(spark: SparkSession, data_dir: str, scope: Scope = EVERYT
     closes = _daily_closes(open_history(spark, data_dir, scope))
     returns = F.transform("steps", lambda step: _return_between(step["previous"], step["day"]))
     series = join_salted(closes, _common_steps(closes), ["exchange"], "symbol")
-    return correlation_matrix(_as_series(series, returns)).toDF(
+    return correlation_matrix(_as_series(series, returns), max_length=MONTH // DAY).toDF(
         "exchange", "symbol_a", "symbol_b", "day_count", "correlation"
     )
 

@@ -13,7 +13,7 @@ from chandlery.functions.candles import MARKET, OHLCV, SERIES
 from chandlery.functions.times import date_of, datetime_to_ms, timestamp_of
 from chandlery.operators.picking import latest_per_key
 from chandlery.sources.lake import Lake
-from chandlery.sources.landing import has_landed, read_landed
+from chandlery.sources.landing import greatest_landed, has_landed, read_landed
 
 # The newest version of a candle is the one ingested last; the values decide among those ingested together.
 _VERSION_ORDER = ("ingested_at", *OHLCV, "close_time", "quote_volume", "trade_count")
@@ -68,7 +68,7 @@ def read_bronze(spark: SparkSession, data_dir: str, lake_dir: str | None = None)
 
 
 class CandleHistory:
-    """Candles from a bronze log. Arguments named `last` keep that many milliseconds up to now, both ends included."""
+    """Candles from a log of their `versions`. An argument `last` keeps that many milliseconds up to now, inclusive."""
 
     def __init__(self, versions: DataFrame, scope: Scope = EVERYTHING):
         self._versions = versions
@@ -111,6 +111,17 @@ class CandleHistory:
         return covered if last is None else covered & (F.col("open_ms") >= self.now_ms - last)
 
 
+class LandedHistory(CandleHistory):
+    """Candles from the landed bronze log, whose newest time is known without reading it."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING):
+        super().__init__(type_bronze(read_landed(spark, data_dir, "bronze_klines")), scope)
+        self._data_dir = data_dir
+
+    def _newest_ms(self) -> int:
+        return greatest_landed(self._versions.sparkSession, self._data_dir, "bronze_klines", "open_time") or 0
+
+
 class SilverHistory(CandleHistory):
     """Candles from a lake's silver table, where versions are settled and a time filter prunes whole dates."""
 
@@ -145,7 +156,7 @@ def open_history(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING)
     """The candles that `scope` names."""
     if scope.lake_dir:
         return SilverHistory(Lake(spark, scope.lake_dir), scope)
-    return open_bronze_history(spark, data_dir, scope)
+    return LandedHistory(spark, data_dir, scope)
 
 
 def open_bronze_history(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> CandleHistory:

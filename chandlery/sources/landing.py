@@ -4,10 +4,17 @@ Each input is a file or a folder of files called `<name>.parquet`, or `<name>.js
 declared, never inferred. Times typed bigint are epoch milliseconds; all times are UTC.
 """
 
+import logging
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chandlery.sources.files import exists
 
+log = logging.getLogger(__name__)
+
 SCHEMAS = {
     "bronze_klines": """
         ingested_at timestamp_ntz, exchange string, symbol string, timeframe string, open_time bigint,
@@ -45,6 +52,21 @@ def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.load(f"{data_dir}/{name}.{file_format}", file_format, SCHEMAS[name])
 
 
+def greatest_landed(spark: SparkSession, data_dir: str, name: str, column: str) -> int | None:
+    """The greatest value of an integer column, from the statistics in the files' footers if they all have them.
+
+    Only Spark's newer Parquet reader answers from footers. It is chosen by a setting, so it gets a session of its own.
+    """
+    footers = spark.newSession()
+    footers.conf.set("spark.sql.sources.useV1SourceList", "json")
+    footers.conf.set("spark.sql.parquet.aggregatePushdown", True)
+    try:
+        return read_landed(footers, data_dir, name).agg(F.max(column)).first()[0]
+    except (Py4JJavaError, PySparkException):
+        log.info("the footers of %s don't give the greatest %s, so the column is read", name, column)
+        return read_landed(spark, data_dir, name).agg(F.max(column)).first()[0]
+
+
 def stream_landed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow the input `name` as its files arrive.
 

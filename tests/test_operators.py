@@ -112,7 +112,7 @@ def test_tiled_matrix_equals_numpy(spark):
     series = {f"s{n:02}": row for n, row in enumerate(np.random.default_rng(1).normal(size=(11, 8)).tolist())}
     rows = [("big", name, row, 12) for name, row in series.items()]
     rows += [("big", "flat", [0.1] * 8, 12), ("short", "x", [1.0], 1), ("none", "y", [], 1)]
-    cells = correlation_matrix(spark.createDataFrame(rows, SERIES_COLUMNS), block_size=3).collect()
+    cells = correlation_matrix(spark.createDataFrame(rows, SERIES_COLUMNS), max_length=10, block_size=3).collect()
     found = {(cell.name_a, cell.name_b): cell.correlation for cell in cells}
     assert len(cells) == len(found) == 12 * 12 + 2
     for a, b in product(series, series):

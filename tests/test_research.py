@@ -3,6 +3,7 @@
 import math
 import statistics
 
+import pyarrow.parquet as pq
 import pytest
 
 from chandlery import Scope
@@ -43,6 +44,14 @@ def test_a_window_includes_both_ends_and_follows_the_scope(spark, landing):
     assert values(moves, "open_24h", "close_24h", "pct_change_24h") == [(2.0, 3.0, 50.0)]
 
 
+@pytest.mark.parametrize("has_statistics", [True, False])
+def test_now_is_the_newest_open_time_of_any_timeframe(spark, landing, tmp_path, has_statistics):
+    landing.add("bronze_klines", [candle(5), candle(9, timeframe="1h"), candle(7)])
+    candles = pq.read_table(f"{landing.path}/bronze_klines.parquet")
+    pq.write_table(candles, tmp_path / "bronze_klines.parquet", row_group_size=1, write_statistics=has_statistics)
+    assert open_history(spark, str(tmp_path)).now_ms == candle(9)["open_time"]
+
+
 def test_volatility_by_hand(spark, landing):
     rows = daily_candles([100.0, 110.0, None, 99.0, 0.0]) + daily_candles([5.0], symbol="NEW/USDT")
     scan = volatility.realized_volatility_scan(spark, landing.add("bronze_klines", rows))
