@@ -23,6 +23,7 @@ LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Streams run in sessions of their own, which share generated code only if they aren't isolated.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.driver.defaultJavaOptions": (
         "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"

@@ -94,15 +94,17 @@ class Table:
     def upsert(self, rows: DataFrame) -> None:
         """Merge `rows` in by key, rewriting only their partitions. A new row wins unless its version is older.
 
-        The stored rows are shuffled once: the sort that lays out the files also brings a key's two rows together.
+        Only a table with a version takes several new rows of one key. The stored rows are shuffled once: the sort
+        that lays out the files also brings a key's old and new row together.
         """
         new = self._conform(rows)
         if self.layout.version:
             new = self._latest(new, self.layout.version)
-        both = new.withColumn("_is_new", F.lit(True))
-        if not self.is_empty():
-            stored = self._rewritable(self._scan(self._partitions_of(rows)))
-            both = both.unionByName(stored.withColumn("_is_new", F.lit(False)))
+        if self.is_empty():
+            self.replace_partitions(new)
+            return
+        stored = self._rewritable(self._scan(self._partitions_of(rows)))
+        both = new.withColumn("_is_new", F.lit(True)).unionByName(stored.withColumn("_is_new", F.lit(False)))
         file_order = list(dict.fromkeys([*self._folder_columns, *self.layout.key]))
         merged = latest_per_key(self._in_ranges(both), file_order, [*self.layout.version, "_is_new"])
         self._save(merged.drop("_is_new"), self.path, list(self._folder_columns))
