@@ -26,7 +26,7 @@ def detect_signals(candles: DataFrame) -> DataFrame:
 
     The candle's columns stay, and `open_time`, `signal_type`, `signal_value`, `threshold` and `description` are added.
     """
-    in_time = SlicedWindow(MARKET, ["open_ms"], coarse=floor_to("open_ms", DAY))
+    in_time = SlicedWindow(MARKET, ["open_ms"], coarse=[floor_to("open_ms", DAY)])
     judged = in_time.with_trailing(
         candles,
         HISTORY_LENGTH,
@@ -74,7 +74,7 @@ def advancing_candles(closed: DataFrame) -> DataFrame:
     That is a candle's first record, provided that no later candle of the market arrived before it.
     """
     firsts = first_per_key(closed, ("open_ms", *MARKET), ["record_id"])
-    backwards = SlicedWindow(MARKET, [F.desc("open_ms")], coarse=-floor_to("open_ms", DAY))
+    backwards = SlicedWindow(MARKET, [F.desc("open_ms")], coarse=[-floor_to("open_ms", DAY)])
     return (
         backwards.with_earlier_min(firsts, "record_id", "overtaken_at")
         .where(F.isnull("overtaken_at") | (F.col("record_id") < F.col("overtaken_at")))

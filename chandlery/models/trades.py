@@ -74,7 +74,9 @@ def finish_candles(merged: DataFrame) -> DataFrame:
 
 def large_trades(trades: DataFrame) -> DataFrame:
     """The trades whose quantity stands out from the market's trades that arrived before: `avg_quantity`, `zscore`."""
-    by_arrival = SlicedWindow(MARKET, ARRIVAL_ORDER, coarse=floor_to("ingested_ms", MINUTE))
+    # A bulk load gives any number of trades the same ingestion time, so slices go on to the minute of the trade.
+    slices = [floor_to("ingested_ms", HOUR), F.struct("ingested_at", floor_to("trade_time", MINUTE))]
+    by_arrival = SlicedWindow(MARKET, ARRIVAL_ORDER, slices)
     judged = by_arrival.with_trailing(
         trades, HISTORY_LENGTH, {"avg_quantity": F.avg("quantity"), "spread": F.stddev_pop("quantity")}
     )

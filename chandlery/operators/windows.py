@@ -15,6 +15,8 @@ from chandlery.functions.times import period_number
 
 SLICE = "_slice"
 
+Aggregate = Callable[[str], Column]
+
 # A slice is this many times as long as the window's reach, so about 3% of the rows are handled twice.
 _REACHES_PER_SLICE = 32
 
@@ -35,13 +37,13 @@ def overlapping_slices(rows: DataFrame, position: str, reach: int) -> DataFrame:
 class SlicedWindow:
     """The rows of each `key` in a total `order`.
 
-    `coarse` is a rougher form of that order, such as the day of a time; it must never decrease along it. Only one
-    total per coarse value passes through a window over the whole key.
+    `coarse` lists rougher forms of that order, roughest first, such as the day of a time; none may decrease along the
+    order. Rows are sliced by the finest of them, and only totals of slices are passed up to the rougher ones.
     """
 
     key: Sequence[str]
     order: Sequence[ColumnOrName]
-    coarse: Column
+    coarse: Sequence[Column]
 
     def with_position(self, rows: DataFrame, name: str) -> DataFrame:
         """Add `name`: the number of earlier rows of the key."""
@@ -62,20 +64,29 @@ class SlicedWindow:
             .select(*rows.columns, *aggregates, F.least("_position", F.lit(depth)).alias("trailing_rows"))
         )
 
-    def _with_running(self, rows: DataFrame, aggregate: Callable[[str], Column], value: Column, name: str) -> DataFrame:
-        """Start each slice with an extra row that holds the total of all slices before it, and run on from there."""
-        earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-        earlier_slices = earlier.partitionBy(*self.key).orderBy(SLICE)
-        earlier_rows = earlier.partitionBy(SLICE, *self.key).orderBy(F.asc_nulls_first("_is_row"), *self.order)
-        sliced = rows.withColumns({SLICE: self.coarse, "_value": value, "_is_row": F.lit(True)})
-        openings = (
-            sliced.groupBy(SLICE, *self.key)
-            .agg(aggregate("_value").alias("_value"))
-            .withColumn("_value", aggregate("_value").over(earlier_slices))
-        )
-        return (
-            sliced.unionByName(openings, allowMissingColumns=True)
-            .withColumn(name, aggregate("_value").over(earlier_rows))
-            .where("_is_row")
-            .select(*rows.columns, name)
-        )
+    def _with_running(self, rows: DataFrame, aggregate: Aggregate, value: Column, name: str) -> DataFrame:
+        levels = {f"_level_{number}": level for number, level in enumerate(self.coarse)}
+        running = _running(rows.withColumns({**levels, "_value": value}), self.key, list(levels), self.order, aggregate)
+        return running.select(*rows.columns, F.col("_value").alias(name))
+
+
+def _running(
+    rows: DataFrame, key: Sequence[str], levels: list[str], order: Sequence[ColumnOrName], aggregate: Aggregate
+) -> DataFrame:
+    """Replace `_value` by its aggregate over the key's earlier rows.
+
+    Each slice gets an extra first row that holds the total of all slices before it, and runs on from there. Those
+    opening totals are themselves a running aggregate, one level up.
+    """
+    earlier = Window.partitionBy(*reversed(levels), *key).rowsBetween(Window.unboundedPreceding, -1)
+    if not levels:
+        return rows.withColumn("_value", aggregate("_value").over(earlier.orderBy(*order)))
+    totals = rows.groupBy(*levels, *key).agg(aggregate("_value").alias("_value"))
+    openings = _running(totals, key, levels[:-1], levels[-1:], aggregate)
+    return (
+        rows.withColumn("_is_row", F.lit(True))
+        .unionByName(openings, allowMissingColumns=True)
+        .withColumn("_value", aggregate("_value").over(earlier.orderBy(F.asc_nulls_first("_is_row"), *order)))
+        .where("_is_row")
+        .drop("_is_row")
+    )

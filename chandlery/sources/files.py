@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -16,10 +16,11 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or ())
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted names, without their folder, of what a glob pattern matches."""
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The name that sorts last among the files and folders that a glob pattern matches."""
     file_system, location = _locate(spark, pattern)
-    return sorted(status.getPath().getName() for status in file_system.globStatus(location) or ())
+    in_order = file_system.globStatus(location)
+    return in_order[-1].getPath().getName() if in_order else None
 
 
 def exists(spark: SparkSession, path: str) -> bool:

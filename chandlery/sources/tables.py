@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from chandlery.operators.picking import latest_per_key
 from chandlery.session import scratch_folder
-from chandlery.sources.files import count_matches, exists, matching_names, read_text, write_text
+from chandlery.sources.files import count_matches, exists, last_match, read_text, write_text
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +65,8 @@ class Table:
 
     def last_partition(self) -> DataFrame:
         """The stored rows of the partition whose name sorts last: the newest, in a table partitioned by time."""
-        return self._scan(matching_names(self.spark, f"{self.path}/*=*")[-1:])
+        last = last_match(self.spark, f"{self.path}/*=*")
+        return self._scan([last] if last else [])
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The table's rows, with its declared columns. `where` may filter on key and partition columns."""

@@ -1,7 +1,7 @@
 """The consumer: from the candle topic to the live, bronze, silver and signal tables."""
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,7 +67,7 @@ class Flush:
 
         If dead letters can't be written either, the batch fails and is repeated after a restart.
         """
-        attempts = [partial(_failure_of, getattr(self, output)) for output in outputs]
+        attempts = [partial(self._failure_of, output) for output in outputs]
         failures = [failure for failure in side_by_side(self._lake.spark, *attempts) if failure]
         if failures:
             log.error("batch %d goes to dead letters: %s", self._batch.number, failures[0])
@@ -75,6 +75,13 @@ class Flush:
             load_id = f"{self._batch.load_id}-unflushed"
             self._retry.run("writing dead letters", lambda: self._lake.dead_letters.append(letters, load_id))
 
+    def _failure_of(self, output: str) -> str | None:
+        try:
+            OUTPUTS[output](self)
+        except WriteFailed as failure:
+            return str(failure)
+        return None
+
     def _store(self, table: StreamTable, rows: DataFrame) -> None:
         step = f"writing {table.layout.folder}"
         try:
@@ -84,13 +91,13 @@ class Flush:
             raise WriteFailed(f"{step} failed: {headline}") from error
 
 
-OUTPUTS = ("live", "candles", "signals", "letters")
+OUTPUTS = {"live": Flush.live, "candles": Flush.candles, "signals": Flush.signals, "letters": Flush.letters}
 
 
 def start_consumer(
     records: DataFrame,
     lake: Lake,
-    outputs: Collection[str] = OUTPUTS,
+    outputs: Collection[str] = tuple(OUTPUTS),
     every: str | None = None,
     retry: Retry = THREE_TRIES,
 ) -> StreamingQuery:
@@ -99,12 +106,12 @@ def start_consumer(
     Each choice of outputs has its own progress and state; give an output to one stream only.
     """
     if not set(outputs) <= set(OUTPUTS):
-        raise ValueError(f"outputs must be among {OUTPUTS}")
+        raise ValueError(f"outputs must be among {list(OUTPUTS)}")
     name = "-".join(["consumer", *sorted(outputs)])
     return start_stream(records, lake, name, lambda batch: Flush(batch, lake, retry).run(outputs), every)
 
 
-def consume_landed(lake: Lake, data_dir: str, outputs: Collection[str] = OUTPUTS) -> Lake:
+def consume_landed(lake: Lake, data_dir: str, outputs: Collection[str] = tuple(OUTPUTS)) -> Lake:
     """Consume the landed records that are new since the last run."""
     start_consumer(stream_landed(lake.spark, data_dir, "kline_records"), lake, outputs).awaitTermination()
     return lake
@@ -134,11 +141,3 @@ def stream_signals(spark: SparkSession, data_dir: str, lake_dir: str | None = No
 
 def _letters(records: DataFrame, reason: str, error: Column, raw: Column) -> DataFrame:
     return to_letters(records, letter_id="record_id", reason=F.lit(reason), error=error, raw=raw, time="published_at")
-
-
-def _failure_of(write: Callable[[], None]) -> str | None:
-    try:
-        write()
-    except WriteFailed as failure:
-        return str(failure)
-    return None

@@ -35,17 +35,20 @@ def frame(spark, points):
     return spark.createDataFrame(points, "key string, time long, value double")
 
 
-def test_trailing_aggregates_equal_one_window_over_the_key(frame):
+@pytest.mark.parametrize("widths", [[50], [400, 10]])
+def test_trailing_aggregates_equal_one_window_over_the_key(frame, widths):
     whole = Window.partitionBy("key").orderBy("time").rowsBetween(-3, -1)
     expected = frame.withColumns({"mean": F.avg("value").over(whole), "trailing_rows": F.count("*").over(whole)})
-    sliced = SlicedWindow(["key"], ["time"], floor_to("time", 50)).with_trailing(frame, 3, {"mean": F.avg("value")})
+    window = SlicedWindow(["key"], ["time"], [floor_to("time", width) for width in widths])
+    sliced = window.with_trailing(frame, 3, {"mean": F.avg("value")})
     assert_same_rows(rows_of(sliced), rows_of(expected))
 
 
 def test_earlier_minimum_equals_one_window_over_the_key(frame):
     drifting = frame.withColumn("value", F.col("value") + F.col("time"))
     whole = Window.partitionBy("key").orderBy(F.desc("time")).rowsBetween(Window.unboundedPreceding, -1)
-    sliced = SlicedWindow(["key"], [F.desc("time")], -floor_to("time", 50)).with_earlier_min(drifting, "value", "least")
+    window = SlicedWindow(["key"], [F.desc("time")], [-floor_to("time", 50)])
+    sliced = window.with_earlier_min(drifting, "value", "least")
     assert_same_rows(rows_of(sliced), rows_of(drifting.withColumn("least", F.min("value").over(whole))))
 
 
