@@ -1,6 +1,10 @@
 """Messages, records and listings. All of them, the corrupted ones too, are made up for these tests."""
 
 import json
+import math
+import random
+import re
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,6 +99,53 @@ def test_message_is_published_skipped_or_rejected(messages, case):
     assert (messages[case]["reason"] if case in messages else SKIPPED) == MESSAGES[case][1]
 
 
+def outcome_in_python(body: str) -> str | None:
+    """What should become of a message, by the standard library's parser."""
+
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def field(value, *path):
+        return reduce(lambda parent, name: parent.get(name) if isinstance(parent, dict) else None, path, value)
+
+    def is_integer(value, bits=64):
+        return type(value) in (int, str) and re.fullmatch(r"[+-]?\d+", str(value)) and abs(int(value)) < 2 ** (bits - 1)
+
+    def is_number(value):
+        spelled = re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", str(value))
+        return type(value) in (int, float, str) and spelled and math.isfinite(float(value))
+
+    try:
+        data = field(json.loads(body, parse_constant=refuse), "data")
+    except ValueError:
+        return NOT_JSON
+    if field(data, "e") != "kline":
+        return SKIPPED
+    checks = [is_integer(field(data, "E")), is_integer(field(data, "k", "n"), bits=32)]
+    checks += [is_integer(field(data, "k", name)) for name in "tT"]
+    checks += [is_number(field(data, "k", name)) for name in "ohlcvq"]
+    checks += [type(field(data, "k", name)) is kind for name, kind in {"s": str, "i": str, "x": bool}.items()]
+    return None if all(checks) else INVALID
+
+
+def test_randomly_damaged_messages_fare_as_they_do_in_python(spark):
+    chance = random.Random(11)
+    scraps = [*'{}[]",:\\ \n0.-e', "", "null", "true", "[]", '{"a":1}', "NaN", "é"]
+
+    def damaged() -> str:
+        body = message(**{chance.choice("sitTnxo"): chance.choice([7, "7", 0.5, True, [{"o": 1}], {"x": []}])})
+        for _ in range(chance.randrange(4)):
+            place = chance.randrange(len(body) + 1)
+            body = body[:place] + chance.choice(scraps) + body[place + chance.choice([0, 1, 1, 5]) :]
+        return body
+
+    cases = {body: (body, outcome_in_python(body)) for body in (damaged() for _ in range(20_000))}
+    decoded = by_case(spark, cases, "body", lambda frame: decode_messages(frame).select("name", "reason"))
+    outcomes = {body: decoded[body]["reason"] if body in decoded else SKIPPED for body in cases}
+    assert set(outcomes.values()) == {None, SKIPPED, INVALID, NOT_JSON}
+    assert [(body, outcomes[body], expected) for body, expected in cases.values() if outcomes[body] != expected] == []
+
+
 def test_message_fields_are_told_apart_by_case(messages):
     expected = {"symbol": "AAA/USDT", "open_time": 60_000, "close_time": 119_999, "ts": 120_005, "low_price": 19.25}
     expected |= {"volume": 3.5, "quote_volume": 71.1, "trade_count": 12, "is_closed": True}
