@@ -214,8 +214,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, in a new session unless one is given, and return the exit status."""
     args = build_parser().parse_args(argv)
     if args.command == "reports":
         print("\n".join(f"{name:26}{report.summary}" for name, report in REPORTS.items()))
@@ -224,7 +224,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("chandlery").setLevel(logging.INFO)
     command, _ = _COMMANDS[args.command]
     try:
-        command(SparkSession.getActiveSession() or build_session(args.cores), args)
+        command(spark or build_session(args.cores), args)
     except (FileNotFoundError, QualityError, RunFailed) as error:
         log.error("%s", error)
         return 1

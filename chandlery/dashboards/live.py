@@ -21,7 +21,7 @@ SIGNAL_FEED_ROWS = 100
 def dash_live_prices(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The current minute candle of the 20 most recently updated markets. A late update of an older one never shows."""
     if scope.lake_dir:
-        updates = Lake(spark, scope.lake_dir).live_klines.read()
+        updates = Lake(spark, scope.lake_dir).live_klines.read_versions()
     else:
         updates = to_live(valid_updates(read_landed(spark, data_dir, "kline_records")))
     minutes = _in_scope(updates, "updated_at", scope).where(F.col("timeframe") == "1m")

@@ -55,9 +55,9 @@ def stale_symbols(history: CandleHistory) -> DataFrame:
 def thin_symbols(history: CandleHistory) -> DataFrame:
     """Symbols with some, but too few, minute candles in the last 24 hours. Those with none are stale."""
     return (
-        history.versions("1m", last=DAY)
+        history.keys("1m", last=DAY)
         .groupBy("symbol")
-        .agg(F.count_distinct("exchange", "open_ms").alias("candles_24h"))
+        .agg(F.count("*").alias("candles_24h"))
         .where(F.col("candles_24h") < MIN_DAILY_CANDLES)
     )
 
@@ -75,10 +75,10 @@ def dq_row_count(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING)
 def data_health(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Size, completeness against 30 days and freshness of every stored candle series."""
     history = open_history(spark, data_dir, scope)
-    count, last = F.count_distinct("open_ms"), F.max("open_ms")
+    count, last = F.count("*"), F.max("open_ms")
     expected = F.when(F.col("timeframe").isin(*MEASURED_TIMEFRAMES), EXPECTED_HISTORY / timeframe_length("timeframe"))
     return (
-        history.versions()
+        history.keys()
         .groupBy(*SERIES)
         .agg(
             count.alias("total_candles"),

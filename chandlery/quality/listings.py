@@ -15,12 +15,7 @@ from chandlery.sources.pages import FETCH, list_fetches, read_pages
 
 def dq_relationships(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Stored markets whose exchange is unknown, that aren't listed, or whose base asset no provider knows."""
-    stored = (
-        open_history(spark, data_dir, scope)
-        .versions()
-        .groupBy(*MARKET)
-        .agg(F.count_distinct("timeframe", "open_ms").alias("candle_count"))
-    )
+    stored = open_history(spark, data_dir, scope).keys().groupBy(*MARKET).agg(F.count("*").alias("candle_count"))
     listings = read_landed(spark, data_dir, "markets").select(*MARKET, F.upper("base_asset").alias("ticker"))
     exchanges = read_landed(spark, data_dir, "exchanges").selectExpr("exchange_id AS exchange", "true AS has_exchange")
     coins = read_listings(spark, data_dir).selectExpr("symbol AS ticker", "true AS has_coin")

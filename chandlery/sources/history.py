@@ -86,6 +86,10 @@ class CandleHistory:
         rows = self._versions.where(self._in_window(last))
         return rows if timeframe is None else rows.where(F.col("timeframe") == timeframe)
 
+    def keys(self, timeframe: str | None = None, last: int | None = None) -> DataFrame:
+        """The series and `open_ms` of each candle, once."""
+        return self.versions(timeframe, last).select(*SERIES, "open_ms").distinct()
+
     def candles(self) -> DataFrame:
         """The newest version of every candle of every timeframe, with all columns."""
         return latest_per_key(self.versions(), ("open_ms", *SERIES), _VERSION_ORDER)
@@ -129,6 +133,9 @@ class SilverHistory(CandleHistory):
         super().__init__(lake.silver_klines.read(), scope)
         self._lake = lake
 
+    def keys(self, timeframe: str | None = None, last: int | None = None) -> DataFrame:
+        return self.versions(timeframe, last).select(*SERIES, "open_ms")
+
     def candles(self) -> DataFrame:
         return self.versions()
 

@@ -41,6 +41,7 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     a busy market spreads over all tasks.
     """
     values = [name for name in feed.columns if name not in TRADE_KEY]
+    # In a stream the current time has one value per batch, so a trade with two of them was seen before.
     return (
         feed.withColumn("batch_time", F.current_timestamp())
         .groupBy(*TRADE_KEY)

@@ -1,40 +1,85 @@
 import json
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 
+from chandlery import Lake
 from chandlery.cli import build_parser, main
 from chandlery.quality.gate import QualityError, require_no_rows
 from chandlery.session import shared_folder
 from tests.support import candle, daily_candles, market, page, record, values
 
 
-def test_every_command_and_report_is_listed(capsys):
+@pytest.fixture
+def run(spark):
+    return partial(main, spark=spark)
+
+
+def test_every_command_and_report_is_listed(run, capsys):
     assert "watch-silence" in build_parser().format_help()
-    assert main(["reports"]) == 0
+    assert run(["reports"]) == 0
     assert "unusual_volume" in capsys.readouterr().out
 
 
-def test_backfill_fails_the_run_but_loads_the_other_symbols(landing, lake):
+@pytest.mark.concurrent
+@pytest.mark.parametrize(
+    "command",
+    [
+        "init --data DATA",
+        "refresh --data DATA --since 2025-03-01",
+        "backfill --data DATA",
+        "update --data DATA",
+        "coins --data DATA",
+        "converge --data DATA",
+        "rebuild-silver --data DATA",
+        "archive --data DATA",
+        "gold --strict",
+        "fact-candles --data DATA",
+        "mart-volatility --data DATA",
+        "mart-volume-profile --data DATA",
+        "dim-coin --data DATA",
+        "dim-exchange --data DATA",
+        "regimes --data DATA --as-of now",
+        "watchlists --data DATA",
+        "replay --data DATA",
+        "expire-signals",
+        "compact",
+        "publish --data DATA --batch-size 1",
+        "consume",
+        "consume --data DATA",
+        "watch-divergence --data DATA",
+        "watch-silence --data DATA",
+        "watch-letters --data DATA",
+        "trades --data DATA",
+    ],
+)
+def test_a_command_on_inputs_without_rows_stores_none(spark, run, landing, command):
+    lake = Lake(spark)
+    assert run([landing.path if word == "DATA" else word for word in command.split()] + ["--lake", lake.root]) == 0
+    assert all(table.is_empty() for table in lake.tables.values())
+
+
+def test_backfill_fails_the_run_but_loads_the_other_symbols(run, landing, lake):
     pages = [page(1, 5, {0: 1.0}), page(2, 5, {}, raw_symbol="BBB", candles=None, error_text="timeout")]
     command = ["backfill", "--data", landing.add("ohlcv_pages", pages), "--lake", lake.root]
-    assert main(command) == 1
+    assert run(command) == 1
     assert values(lake.silver_klines.read(), "symbol") == ["AAA/USDT"]
     narrowed = ["--exchange", "north", "--symbols", "AAA/USDT, CCC", "--timeframe", "1m", "--days", "2"]
-    assert main(command + narrowed) == 0
+    assert run(command + narrowed) == 0
 
 
-def test_consume_then_build_then_label(landing, lake):
+def test_consume_then_build_then_label(run, landing, lake):
     data = landing.add("kline_records", [record(1, 0), record(2, 2_000, open=0.0)])
-    assert main(["consume", "--data", data, "--lake", lake.root]) == 0
-    assert main(["gold", "--lake", lake.root, "--strict"]) == 1
-    assert main(["regimes", "--data", data, "--lake", lake.root, "--lookback-days", "5"]) == 0
+    assert run(["consume", "--data", data, "--lake", lake.root]) == 0
+    assert run(["gold", "--lake", lake.root, "--strict"]) == 1
+    assert run(["regimes", "--data", data, "--lake", lake.root, "--lookback-days", "5"]) == 0
     assert values(lake.mart_market_regime.read(), "regime") == ["ranging"]
 
 
-def test_the_gate_stops_at_its_first_failed_check(landing, caplog):
+def test_the_gate_stops_at_its_first_failed_check(run, landing, caplog):
     gate = ["quality", "--data", landing.add("bronze_klines", map(candle, range(1_000)))]
-    assert main(gate) == 0
+    assert run(gate) == 0
     breaches = {
         ("row_count", "THIN/USDT"): candle(999, symbol="THIN/USDT"),
         ("model_tests", "timeframe"): candle(0, timeframe="8h"),
@@ -42,7 +87,7 @@ def test_the_gate_stops_at_its_first_failed_check(landing, caplog):
     }
     for (check, offender), row in breaches.items():
         landing.add("bronze_klines", [row])
-        assert main(gate) == 1
+        assert run(gate) == 1
         assert f"check '{check}' failed" in caplog.messages[-1] and offender in caplog.messages[-1]
 
 
@@ -51,16 +96,16 @@ def test_a_failure_message_stays_short(spark):
         require_no_rows("ids", spark.range(1_000))
 
 
-def test_a_report_is_printed_in_its_order(landing, capsys):
+def test_a_report_is_printed_in_its_order(run, landing, capsys):
     paths = {"CALM/USDT": [1.0, 1.1], "NEW/USDT": [1.0], "WILD/USDT": [1.0, 9.0]}
     data = landing.add("bronze_klines", [row for name in paths for row in daily_candles(paths[name], symbol=name)])
-    assert main(["report", "realized_volatility_scan", "--data", data]) == 0
+    assert run(["report", "realized_volatility_scan", "--data", data]) == 0
     assert sorted(paths, key=capsys.readouterr().out.index) == ["WILD/USDT", "CALM/USDT", "NEW/USDT"]
 
 
-def test_a_report_reads_json_lines_and_is_stored(spark, tmp_path):
+def test_a_report_reads_json_lines_and_is_stored(spark, run, tmp_path):
     (tmp_path / "markets.json").write_text("\n".join(json.dumps(market(s)) for s in ("A/USDT", "A/EUR", "AB/USD")))
-    assert main(["report", "symbol_rule_audit", "--data", str(tmp_path), "--output", str(tmp_path / "audit")]) == 0
+    assert run(["report", "symbol_rule_audit", "--data", str(tmp_path), "--output", str(tmp_path / "audit")]) == 0
     stored = values(spark.read.parquet(str(tmp_path / "audit")), "stream_symbol", "verdict")
     assert stored == [("A/BUSD", "different"), ("A/USDT", "same"), ("AEUR", "unsplit")]
 
