@@ -35,10 +35,11 @@ def build_gold(lake: Lake, strict: bool = False, since: date | None = None) -> d
     If no candle before `since` has changed since the last build, only the months from there on need be read,
     written and tested; the result is that of a full build.
     """
+    staged, is_rebuilt = create_staging_view(lake), F.lit(True)
     is_partial = since is not None and not (lake.fact_candles.is_empty() or lake.mart_volatility.is_empty())
-    first_day = since.replace(day=1) if is_partial else date.min
-    is_rebuilt = F.col("month_key") >= f"{first_day.year:04}{first_day.month:02}"
-    staged = create_staging_view(lake).where(F.col("partition_date") >= first_day.isoformat())
+    if is_partial:
+        staged = staged.where(F.col("partition_date") >= since.replace(day=1))
+        is_rebuilt = F.col("month_key") >= f"{since:%Y%m}"
 
     def write_facts() -> int:
         # The fact table is silver row by row, so it keeps silver's arrangement and needs no shuffle.

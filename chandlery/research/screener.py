@@ -34,14 +34,13 @@ def screen_markets(history: CandleHistory) -> DataFrame:
         .drop("cell")
     )
     month = bars.where(in_month)
-    freshness = overall_bar(bars).select(*MARKET, freshness_status(history.now_ms, "last_ms").alias("freshness_status"))
+    screen = overall_bar(bars).select(*MARKET, freshness_status(history.now_ms, "last_ms").alias("freshness_status"))
     scans = (
         overall_bar(bars.where(in_day)),
         last_hour_scores(month),
         latest_volatility(daily_volatility(bars), history.now_ms - MONTH),
         breakout_setups(month),
     )
-    screen = freshness
     for scan in scans:
         screen = screen.join(scan, list(MARKET), "left")
     return screen.select(

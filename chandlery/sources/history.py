@@ -160,10 +160,13 @@ class SilverHistory(CandleHistory):
 
 
 def open_history(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> CandleHistory:
-    """The candles that `scope` names."""
-    if scope.lake_dir:
-        return SilverHistory(Lake(spark, scope.lake_dir), scope)
-    return LandedHistory(spark, data_dir, scope)
+    """The candles that `scope` names. A lake without any is an error, or a mistyped path would pass every check."""
+    if not scope.lake_dir:
+        return LandedHistory(spark, data_dir, scope)
+    lake = Lake(spark, scope.lake_dir)
+    if lake.silver_klines.is_empty():
+        raise FileNotFoundError(f"no silver candles in {lake.root}")
+    return SilverHistory(lake, scope)
 
 
 def open_bronze_history(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> CandleHistory:

@@ -91,6 +91,11 @@ def test_the_gate_stops_at_its_first_failed_check(run, landing, caplog):
         assert f"check '{check}' failed" in caplog.messages[-1] and offender in caplog.messages[-1]
 
 
+def test_the_gate_fails_on_a_lake_that_isnt_there(run, landing, lake, caplog):
+    assert run(["quality", "--data", landing.path, "--lake", lake.root]) == 1
+    assert "no silver candles" in caplog.messages[-1]
+
+
 def test_a_failure_message_stays_short(spark):
     with pytest.raises(QualityError, match=r"""check 'ids' failed on \{"id":0\}.*\{"id":19\} and more$"""):
         require_no_rows("ids", spark.range(1_000))
