@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from chandlery import Lake, build_session
+from tests import odd_inputs
 from tests.support import Landing
 
 _OUTCOME = pytest.StashKey[Future]()
@@ -49,6 +50,12 @@ def data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    """A landing folder of hostile rows."""
+    return odd_inputs.fill(Landing(tmp_path_factory.mktemp("odd")), seed=1)
+
+
 @pytest.fixture
 def landing(spark, tmp_path):
     """An empty landing folder for rows that a test builds."""

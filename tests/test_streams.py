@@ -95,6 +95,12 @@ def test_three_batches_with_restarts_and_a_crash(spark, data_dir, tmp_path, cras
     assert_as_defined(stream(spark, landing.add(name, third), lake.root), data_dir, stream.__name__)
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize("stream", [stream for _, stream in STREAMS], ids=lambda stream: stream.__name__)
+def test_odd_rows_in_no_order_within_one_batch(spark, odd_dir, stream):
+    assert_as_defined(stream(spark, odd_dir), odd_dir, stream.__name__)
+
+
 def test_dashboards_read_the_live_tables_before_and_after_compaction(spark, data_dir, lake):
     consumer.consume_landed(lake, data_dir, ["live", "signals"])
     for _ in range(2):
