@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from chandlery.llm.corpus import whole_text
 from chandlery.llm.expressions import running
-from chandlery.llm.shuffles import attach, store
-from chandlery.session import materialize
+from chandlery.llm.shuffles import attach, checkpoint, store
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -50,9 +49,9 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     ranked = leaves.withColumn("branch", F.row_number().over(by_score))
     chosen = ranked if branches is None else ranked.where(F.col("branch") <= branches)
 
-    steps = materialize(chosen.select(*_NODE, "depth", "branch", F.col("node").alias("leaf_id"), "score"))
+    steps = checkpoint(chosen.select(*_NODE, "depth", "branch", F.col("node").alias("leaf_id"), "score"))
     for level, jump in reversed(list(enumerate(jumps[:-1]))):
-        steps = materialize(_with_ancestors(steps, jump, 1 << level))
+        steps = checkpoint(_with_ancestors(steps, jump, 1 << level))
     turns = F.sort_array(F.collect_list(F.struct("depth", F.struct("role", "text").alias("turn"))))["turn"]
     return (
         attach(steps, nodes.select(*_NODE, "role", "text"), _NODE, "leaf_id")
@@ -150,7 +149,7 @@ def _doubling_jumps(parents: DataFrame) -> list[DataFrame]:
             (F.col("depth") + F.coalesce("depth_above", F.lit(0))).alias("depth"),
             (F.col("total") + F.coalesce("total_above", F.lit(0.0))).alias("total"),
         )
-        jumps.append(materialize(doubled))
+        jumps.append(checkpoint(doubled))
         climbing = left
     return jumps
 

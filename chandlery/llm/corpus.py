@@ -5,8 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chandlery.llm.shuffles import among
-from chandlery.session import materialize
+from chandlery.llm.shuffles import among, checkpoint
 
 TEXT_KEY = "text_key"
 
@@ -38,7 +37,7 @@ def text_key() -> Column:
 def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of `docs` that `verdicts` (`doc_id`, `text_key`, `kept`) keep; a repeated row stays once."""
     key = {"doc_id": doc_id(), TEXT_KEY: text_key()}
-    touched = materialize(
+    touched = checkpoint(
         verdicts.groupBy(*key)
         .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("repeats"))
         .where(~F.col("kept") | (F.col("repeats") > 1))

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from chandlery.llm.corpus import TEXT_KEY, doc_id, text_key, whole_text
 from chandlery.llm.perfect_hash import PerfectHash
-from chandlery.llm.shuffles import among, attach
-from chandlery.session import materialize
+from chandlery.llm.shuffles import among, attach, checkpoint
 
 Digest = Callable[[Column], Column]
 
@@ -55,12 +54,13 @@ def find_exact_copies(docs: DataFrame, history: History | None = None, digest: D
     columns are ignored, and no rows give no rows. `digest` must give 32 bytes; its collisions merge nothing.
     """
     texts = docs.select(doc_id(), text_key(), whole_text())
-    prints = materialize(texts.select("doc_id", TEXT_KEY, digest(F.col("text")).alias("digest")))
-    looked_up = materialize(_look_up(prints, history or _index_upper_half(docs, prints)))
+    prints = checkpoint(texts.select("doc_id", TEXT_KEY, digest(F.col("text")).alias("digest")))
+    looked_up = checkpoint(_look_up(prints, history or _index_upper_half(docs, prints)))
 
     is_alone = (F.col("group_size") == 1) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
     shared = looked_up.where(~is_alone)
-    suspects = _texts_of(texts, materialize(attach(prints, shared.select("digest"), ["digest"], "doc_id")), digest)
+    suspected = attach(prints, shared.select("digest", "group_size"), ["digest"], "doc_id", size="group_size")
+    suspects = _texts_of(texts, checkpoint(suspected.select("doc_id")), digest)
     winners = shared.select(F.col("keep_id").alias("doc_id"), "digest", "in_history")
     known = suspects
     if history:
@@ -126,7 +126,7 @@ def _look_up(prints: DataFrame, history: History) -> DataFrame:
 def _texts_of(texts: DataFrame, wanted: DataFrame, digest: Digest) -> DataFrame:
     """The rows of `texts` that have the id of a wanted row, with their digest."""
     with_id = among(texts, wanted, {"doc_id": F.col("doc_id")})
-    return materialize(with_id.withColumn("digest", digest(F.col("text"))))
+    return checkpoint(with_id.withColumn("digest", digest(F.col("text"))))
 
 
 def _with_text(winners: DataFrame, known: DataFrame) -> DataFrame:
@@ -141,7 +141,7 @@ def _group_by_bytes(suspects: DataFrame, winners: DataFrame) -> DataFrame:
     """Compare each text with its digest's winner. One that differs is a `variant`, and is grouped by its own bytes."""
     differs = ~F.col("text").eqNullSafe(F.col("winner_text"))
     group = F.struct("digest", F.when(differs, F.col("text")).alias("variant")).alias("group")
-    checked = materialize(
+    checked = checkpoint(
         attach(suspects, winners, ["digest"], "doc_id")
         .groupBy(group, "doc_id", TEXT_KEY, "winner", (F.col("in_history") & ~differs).alias("in_history"))
         .agg(F.count("*").alias("repeats"))
@@ -149,7 +149,7 @@ def _group_by_bytes(suspects: DataFrame, winners: DataFrame) -> DataFrame:
     groups = checked.groupBy("group").agg(F.max("doc_id").alias("greatest"), F.sum("repeats").alias("group_size"))
     keep_id = F.when(F.col("in_history"), F.col("winner")).otherwise(F.col("greatest"))
     return (
-        attach(checked, groups, ["group"], "doc_id")
+        attach(checked, checkpoint(groups), ["group"], "doc_id", size="group_size")
         .withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
         .select(
             "doc_id",

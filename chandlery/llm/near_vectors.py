@@ -16,10 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.llm.batches import flat, list_array, matrix
-from chandlery.llm.shuffles import attach, store
-from chandlery.llm.tiles import TILE, into_tiles, label_components, least_reachable, tile_sides
-from chandlery.operators.components import component_roots
-from chandlery.session import materialize
+from chandlery.llm.shuffles import attach, checkpoint, store
+from chandlery.llm.tiles import TILE, find_roots, into_tiles, label_classes, least_reachable, tile_sides
 
 _LIST = ["dimension", "pivot"]
 _SCORES_PER_STEP = 1 << 21
@@ -65,16 +63,13 @@ def find_near_vectors(vectors: DataFrame, threshold: float = 0.9, index: PivotIn
         "distinct-vectors",
     )
     described = store(_describe(classes, choose_pivots(classes, threshold, index), index), "permutations")
-    found = materialize(_link_tiles(_tiles(described, index), threshold, index))
+    found = checkpoint(_link_tiles(_tiles(described, index), threshold, index))
 
-    roots = component_roots(found.select(F.col("node").alias("a"), F.col("anchor").alias("b")))
-    per_class = (
-        classes.select("digest", "node", "least_id", "copies")
-        .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(label_components(classes, roots), "node", "left")
-    )
-    joined = attach(usable.select("vec_id", "digest", "row"), per_class, ["digest"], "row")
-    component = F.coalesce("component_id", "least_id", "vec_id")
+    edges = found.where(F.col("node") != F.col("anchor")).select("node", "anchor").toDF("a", "b")
+    counted = classes.drop("vector").join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    per_class = label_classes(counted, find_roots(edges))
+    joined = attach(usable.select("vec_id", "digest", "row"), per_class, ["digest"], "row", size="copies")
+    component = F.coalesce("component_id", "vec_id")
     return joined.unionByName(rows.where(F.col("digest").isNull()).select("vec_id"), allowMissingColumns=True).select(
         "vec_id",
         (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
@@ -151,9 +146,9 @@ def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
     postings = described.select(
         "*", F.size("vector").alias("dimension"), F.explode(F.slice("nearest", 1, index.posted_under)).alias("pivot")
     )
-    lists = postings.groupBy(*_LIST).agg(F.ceil(F.count("*") / index.block_size).alias("blocks"))
-    members = attach(postings, lists, _LIST, "node")
-    return into_tiles(members, F.pmod(F.hash("node"), "blocks"), F.col("blocks") - 1)
+    lists = checkpoint(postings.groupBy(*_LIST).agg(F.count("*").alias("size")))
+    blocks = F.ceil(F.col("size") / index.block_size)
+    return into_tiles(attach(postings, lists, _LIST, "node", size="size"), F.pmod(F.hash("node"), blocks), blocks - 1)
 
 
 def _link_tiles(tiles: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:

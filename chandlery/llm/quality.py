@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from chandlery.llm.batches import flat, hash_words, offsets_of, slices
 from chandlery.llm.corpus import TEXT_KEY, doc_id, text_key, whole_text
 from chandlery.llm.ordinal import SparseRows, fit_cumulative_link, sigmoid
-from chandlery.llm.shuffles import among
-from chandlery.session import materialize
+from chandlery.llm.shuffles import among, checkpoint
 
 FEATURE_BITS = 20
 SAMPLE_ROWS = 20_000
@@ -64,7 +63,7 @@ def fit_quality_model(
         .agg(F.min("grade").alias("grade"))
         .join(docs.select(doc_id()).distinct(), "doc_id", "left_semi")
     )
-    sample = materialize(rated.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
+    sample = checkpoint(rated.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -74,7 +73,7 @@ def fit_quality_model(
 
     texts = among(docs.select(doc_id(), whole_text()), sample, {"doc_id": F.col("doc_id")}).select("*", text_key())
     schema = f"doc_id bigint, {TEXT_KEY} bigint, columns array<int>, values array<float>"
-    described = materialize(texts.mapInArrow(describe, schema).dropDuplicates(["doc_id", TEXT_KEY]))
+    described = checkpoint(texts.mapInArrow(describe, schema).dropDuplicates(["doc_id", TEXT_KEY]))
     examples = described.join(F.broadcast(_within_budget(described, sample, sample_features)), ["doc_id", TEXT_KEY])
     table = examples.orderBy("doc_id").toArrow()
 

@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from chandlery.session import scratch_folder
+from chandlery.session import materialize, scratch_folder
 
+ROWS_PER_TASK = 50_000
 BROADCAST_ROWS = 1_000_000
 HOT_KEYS = 1_024
 ROWS_PER_SALT = 128
@@ -20,6 +21,14 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared folder. If they are few, later tasks each read several of the small files."""
+    written = Observation()
+    stored = materialize(rows.observe(written, F.count("*").alias("rows")))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return stored.coalesce(max(cores, written.get["rows"] // ROWS_PER_TASK))
+
+
 def among(rows: DataFrame, keys: DataFrame, on: Mapping[str, Column], how: str = "left_semi") -> DataFrame:
     """The `rows` with (or, for "left_anti", without) a match in `keys`; null matches null.
 
@@ -32,14 +41,18 @@ def among(rows: DataFrame, keys: DataFrame, on: Mapping[str, Column], how: str =
     return rows.join(side, [value.eqNullSafe(F.col(name)) for name, value in zip(side.columns, on.values())], how)
 
 
-def attach(rows: DataFrame, per_key: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, per_key: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner", size: str | None = None
+) -> DataFrame:
     """Join one row per key to many, salting the most frequent keys in proportion to their rows.
 
     Only those keys' rows of `per_key` are copied, and the list of them is broadcast: it has `HOT_KEYS` rows at most.
-    Any other key holds less than one in `HOT_KEYS` of the rows. `rows` is read twice, so it should be a stored table.
+    Any other key holds less than one in `HOT_KEYS` of the rows. The rows are counted by key first, unless `per_key`
+    has that count as `size`. Whichever side gives the counts is read twice, so it should be a stored table.
     """
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts")
-    frequent = rows.groupBy(*key).count().where(F.col("count") > ROWS_PER_SALT)
+    counts = per_key.select(*key, F.col(size).alias("count")) if size else rows.groupBy(*key).count()
+    frequent = counts.where(F.col("count") > ROWS_PER_SALT)
     hot = F.broadcast(frequent.orderBy(F.desc("count"), *key).limit(HOT_KEYS).select(*key, salts))
     count = F.coalesce("_salts", F.lit(1))
     salted = rows.join(hot, list(key), "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), count))

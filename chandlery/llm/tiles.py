@@ -1,11 +1,15 @@
 """Comparisons within inverted lists of any length, in tiles of bounded size that return spanning edges, not pairs."""
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.llm.shuffles import attach
+from chandlery.llm.batches import offsets_of, weighed_ranges
+from chandlery.llm.shuffles import attach, checkpoint
+from chandlery.operators.components import component_roots
 
 TILE = ["row_block", "column_block"]
 
@@ -28,6 +32,19 @@ def tile_sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows, columns, (rows[:, None] < columns) | (row_block != column_block)
 
 
+def tile_pairs(tiles: pa.Table, list_key: Sequence[str], limit: int = 1 << 14) -> Iterator[np.ndarray]:
+    """The pairs of many tiles, sorted by tile and block, as two rows of indices with about `limit` at a time."""
+    keys = np.stack([tiles[name].to_numpy() for name in (*list_key, *TILE)])
+    is_start = np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))
+    starts, tile = np.flatnonzero(is_start), np.cumsum(is_start) - 1
+    is_row, index = tiles["block"].to_numpy() == keys[-2], np.arange(len(tiles))
+    first = np.where(keys[-2] == keys[-1], index + 1, (starts + np.add.reduceat(is_row, starts, dtype=int))[tile])
+    counts = (np.append(starts[1:], len(tiles))[tile] - first) * is_row
+    for start, end in weighed_ranges(counts, limit):
+        left = np.repeat(index[start:end], counts[start:end])
+        yield np.stack([left, first[left] + np.arange(len(left)) - offsets_of(counts[start:end])[left - start]])
+
+
 def least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of `size` nodes, the least index in its component of the edges from `left` to `right`."""
     least = np.arange(size)
@@ -39,6 +56,39 @@ def least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarra
     return least
 
 
+def find_roots(edges: DataFrame, edges_per_task: int = 1 << 20) -> DataFrame:
+    """The `component_roots` of stored edges (`a`, `b`).
+
+    As a combiner, each task first contracts its own edges to stars, a bounded number at a time. The joins that follow
+    are left with only what reaches across tasks.
+    """
+
+    def stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        nodes, ends = np.unique([side.to_numpy() for side in pa.Table.from_batches(held)], return_inverse=True)
+        return pa.record_batch({"a": nodes, "b": nodes[least_reachable(len(nodes), *ends)]})
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= edges_per_task:
+                yield stars(held)
+                held = []
+        if held:
+            yield stars(held)
+
+    tasks = edges.count() // edges_per_task + 1
+    return component_roots(edges.coalesce(tasks).mapInArrow(contract, "a bigint, b bigint")).coalesce(tasks)
+
+
+def label_classes(classes: DataFrame, roots: DataFrame) -> DataFrame:
+    """`classes` with `component_id`: the least `least_id` of all whose `node` has the same root."""
+    members = checkpoint(classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    components = members.groupBy("root").agg(F.min("least_id").alias("component_id"), F.count("*").alias("members"))
+    labelled = attach(members, checkpoint(components.where("members > 1")), ["root"], "node", "left", size="members")
+    return checkpoint(labelled.withColumn("component_id", F.least("component_id", "least_id")).drop("root", "members"))
+
+
 def label_components(classes: DataFrame, roots: DataFrame) -> DataFrame:
     """For each `node` with a link, `component_id`: the least `least_id` of the `classes` that share its root."""
     members = roots.union(roots.select("root").distinct().select("root", "root"))
