@@ -18,19 +18,18 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.llm.batches import flat, list_array, matrix, offsets_of, slices
 from chandlery.llm.corpus import TEXT_KEY, doc_id, text_key, whole_text
 from chandlery.llm.shingles import shingle_sets, signatures
-from chandlery.llm.shuffles import among, attach, store
-from chandlery.llm.tiles import TILE, into_tiles, label_components, tile_sides
-from chandlery.operators.components import component_roots
-from chandlery.session import materialize
+from chandlery.llm.shuffles import among, attach, checkpoint, store
+from chandlery.llm.tiles import TILE, find_roots, into_tiles, label_classes, tile_pairs
 
 _LIST = ["coordinate", "value"]
 _LISTS_PER_MERGE = 16
+_BLOCKS_PER_BUNDLE = 2
 
 
 @dataclass(frozen=True)
@@ -70,23 +69,20 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     texts = docs.select(doc_id(), text_key(), whole_text())
     rows = store(_sketch(texts, similarity).withColumn("row", F.monotonically_increasing_id()), "signatures")
     worded = rows.where(F.col("n_shingles") > 0)
-    classes = store(
-        worded.groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("least_id")), "shingle-classes"
-    )
-    nodes = worded.withColumnRenamed("row", "node").join(classes.select("node"), "node", "left_semi")
+    first = F.min(F.struct(F.col("row").alias("node"), "doc_id", TEXT_KEY, "n_shingles", "signature")).alias("first")
+    grouped = worded.groupBy("digest").agg(first, F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
+    classes = store(grouped.select("digest", "least_id", "copies", "first.*"), "shingle-classes")
 
-    prefixes = store(_prefixes(nodes, similarity), "prefixes")
-    sets = store(_full_sets(texts, prefixes, similarity), "shingle-sets")
-    roots = component_roots(_links_to_heads(prefixes, sets, similarity))
+    prefixes = store(_prefixes(classes.drop("digest", "least_id", "copies"), similarity), "prefixes")
+    sets = checkpoint(_full_sets(texts, prefixes, similarity))
+    roots = find_roots(checkpoint(_links_to_heads(prefixes, sets, similarity)))
     candidates = _count_collisions(_open_tiles(prefixes, roots, similarity), similarity)
-    remaining = materialize(_confirm(candidates, sets, similarity))
-    if not remaining.isEmpty():
-        roots = component_roots(remaining.union(roots))
+    roots = find_roots(checkpoint(_confirm(candidates, sets, similarity).union(roots)))
 
-    per_class = classes.join(label_components(classes, roots), "node", "left")
+    per_class = label_classes(classes.select("digest", "node", "least_id", "copies"), roots)
     columns = ["doc_id", "n_shingles", TEXT_KEY]
-    joined = attach(worded.select(*columns, "digest", "row"), per_class, ["digest"], "row")
-    component = F.coalesce("component_id", "least_id", "doc_id").alias("component_id")
+    joined = attach(worded.select(*columns, "digest", "row"), per_class, ["digest"], "row", size="copies")
+    component = F.coalesce("component_id", "doc_id").alias("component_id")
     return joined.unionByName(rows.where(F.col("n_shingles") == 0).select(*columns), allowMissingColumns=True).select(
         "doc_id", "n_shingles", component, F.col("doc_id").eqNullSafe(component).alias("kept"), TEXT_KEY
     )
@@ -115,27 +111,23 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes that can have a candidate, each with its `prefix`: the shared ones among its shortest lists, in order.
 
-    A list's `head` is its least node. Lists are gathered under their heads, which keeps every group within the
-    signature's length and tells each node in how many lists it is alone, without a second shuffle of all postings.
+    A list's `head` is its least node. Lists of one are counted under their heads, which tells each node how much of
+    its prefix they take up, without a second shuffle of all postings.
     """
-    is_shared = F.col("size") > 1
-    headed = store(
+    lists = store(
         nodes.select("node", F.posexplode("signature").alias(*_LIST))
         .groupBy(*_LIST)
         .agg(F.count("*").alias("size"), F.min("node").alias("head"))
-        .groupBy("head")
-        .agg(
-            (similarity.prefix_length - F.count_if(~is_shared)).cast("int").alias("room"),
-            F.collect_list(F.when(is_shared, F.struct(*_LIST, "size"))).alias("lists"),
-        )
-        .where((F.col("room") < similarity.prefix_length) | (F.size("lists") > 0)),
-        "list-heads",
+        .groupBy("head", *[F.when(F.col("size") > 1, F.col(name)).alias(name) for name in _LIST])
+        .agg(F.sum("size").alias("size")),
+        "list-sizes",
     )
-    rooms = nodes.join(headed.select(F.col("head").alias("node"), "room"), "node", "left")
-    hopeful = materialize(rooms.fillna({"room": similarity.prefix_length}).where(F.col("room") > 0).drop("digest"))
+    alone = lists.where(F.isnull("value")).select(F.col("head").alias("node"), F.col("size").alias("alone"))
+    room = (similarity.prefix_length - F.zeroifnull("alone")).cast("int")
+    hopeful = checkpoint(nodes.join(alone, "node", "left").where(room > 0).withColumn("room", room).drop("alone"))
     postings = hopeful.select("node", F.posexplode("signature").alias(*_LIST))
     ordered = (
-        attach(postings, headed.select("head", F.inline("lists")), _LIST, "node")
+        attach(postings, lists.where(F.isnotnull("value")), _LIST, "node", size="size")
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("size", *_LIST, "head"))).alias("lists"))
     )
@@ -148,26 +140,25 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = shingle_sets(batch["text"], similarity.shingle_words)
-            yield pa.record_batch({"node": batch["node"], "shingles": list_array(sets, np.int64)})
+            yield batch.drop_columns("text").append_column("shingles", list_array(sets, np.int64))
 
     source = F.struct("doc_id", TEXT_KEY).alias("source")
-    wanted = among(texts, nodes, {name: F.col(name) for name in ("doc_id", TEXT_KEY)}).select(source, "text").distinct()
-    located = wanted.join(nodes.select(source, "node"), "source").select("node", "text")
-    return located.mapInArrow(shingle, "node bigint, shingles array<bigint>")
+    wanted = among(texts, nodes, {name: F.col(name) for name in ("doc_id", TEXT_KEY)}).select(source, "text")
+    located = nodes.select(source, "node", "signature").join(wanted.dropDuplicates(["source"]), "source").drop("source")
+    return located.mapInArrow(shingle, "node bigint, signature array<bigint>, shingles array<bigint>")
 
 
 def _links_to_heads(prefixes: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The confirmed links from each node to the least head of its prefix lists, and to the head of most of them."""
-    proposed = materialize(
-        prefixes.select("node", F.explode("prefix.head").alias("head"))
-        .where(F.col("head") != F.col("node"))
-        .groupBy("node")
-        .agg(F.array(F.min("head"), F.mode("head", deterministic=True)).alias("heads"))
-        .select("node", F.explode(F.array_distinct("heads")).alias("head"))
-    )
-    whole = sets.join(prefixes.select("node", "signature"), "node").select("node", "signature", "shingles")
-    heads = whole.toDF("head", "head_signature", "head_shingles")
-    pairs = attach(proposed, heads, ["head"], "node").join(whole, "node")
+    others = F.array_remove("prefix.head", F.col("node"))
+
+    def with_count(head: Column) -> Column:
+        return F.struct(F.size(F.filter(others, lambda other: other == head)), head.alias("head"))
+
+    usual = F.array_max(F.transform(F.array_distinct(others), with_count))["head"]
+    chosen = F.explode(F.array_distinct(F.array(F.array_min(others), usual))).alias("head")
+    proposed = prefixes.where(F.size(others) > 0).select("node", chosen)
+    pairs = attach(proposed, sets.toDF("head", "head_signature", "head_shingles"), ["head"], "node").join(sets, "node")
     matches = F.size(F.filter(F.zip_with("signature", "head_signature", lambda a, b: a == b), lambda same: same))
     common = F.size(F.array_intersect("shingles", "head_shingles")).cast("bigint")
     both = F.size("shingles").cast("bigint") + F.size("head_shingles")
@@ -178,25 +169,29 @@ def _links_to_heads(prefixes: DataFrame, sets: DataFrame, similarity: Similarity
 def _open_tiles(prefixes: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
     """The tiles of the prefix lists that hold more than one component.
 
-    The members of a list's largest component get the last blocks, which never meet each other.
+    The members of a list's largest component get the last blocks, which never meet each other. Most tiles are tiny,
+    so they are hashed into bundles, and a task works on a `bundle` at a time.
     """
     labelled = prefixes.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node"))
-    postings = materialize(labelled.select("node", "component", "n_shingles", "prefix")).select(
+    postings = checkpoint(labelled.select("node", "component", "n_shingles", "prefix")).select(
         "node", "component", "n_shingles", F.inline("prefix")
     )
     weight = F.greatest(F.lit(1 / similarity.block_size), F.col("n_shingles") / similarity.block_shingles)
-    lists = (
+    lists = checkpoint(
         postings.groupBy(*_LIST, "component")
-        .agg(F.sum(weight).alias("weight"))
+        .agg(F.sum(weight).alias("weight"), F.count("*").alias("size"))
         .groupBy(*_LIST)
         .agg(
             F.max_by("component", "weight").alias("largest"),
             F.ceil(F.max("weight")).alias("inner_blocks"),
             F.ceil(F.sum("weight") - F.max("weight")).alias("outer_blocks"),
+            *[F.sum(name).alias(name) for name in ("weight", "size")],
         )
         .where(F.col("outer_blocks") > 0)
     )
-    members = attach(postings.drop("size", "head"), materialize(lists), _LIST, "node").join(
+    blocks = lists.agg(F.zeroifnull(F.sum(F.col("weight") * F.col("outer_blocks")))).first()[0]
+    bundle = F.pmod(F.xxhash64(*_LIST, *TILE), F.lit(int(blocks) // _BLOCKS_PER_BUNDLE + 1)).alias("bundle")
+    members = attach(postings.drop("size", "head"), lists, _LIST, "node", size="size").join(
         prefixes.select("node", "signature", F.col("prefix.coordinate").alias("order")), "node"
     )
     is_inner = F.col("component") == F.col("largest")
@@ -205,45 +200,45 @@ def _open_tiles(prefixes: DataFrame, roots: DataFrame, similarity: Similarity) -
     last_partner = F.col("outer_blocks") + F.when(is_inner, 0).otherwise(F.col("inner_blocks")) - 1
     earlier = F.slice("order", 1, F.array_position("order", F.col("coordinate")).cast("int") - 1).alias("earlier")
     return into_tiles(members, block, last_partner).select(
-        *_LIST, *TILE, "block", "node", "component", "n_shingles", "signature", earlier
+        bundle, *_LIST, *TILE, "block", "node", "component", "n_shingles", "signature", earlier
     )
 
 
 def _count_collisions(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of each tile that are in a candidate pair, in order of node, with their `partners` as places there.
+    """The members of each tile that are in a candidate pair; one of the two lists the other among its `partners`."""
 
-    A pair is left to the first list that both have in their prefix.
-    """
-    max_misses = similarity.coordinates - similarity.min_matches
-
-    def count(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node")
-        rows, columns, is_pair = tile_sides(tile)
-        component, size = tile["component"].to_numpy(), tile["n_shingles"].to_numpy()
-        is_pair &= component[rows, None] != component[columns]
-        is_pair &= 100 * np.minimum.outer(size[rows], size[columns]) >= similarity.percent * np.maximum.outer(
-            size[rows], size[columns]
-        )
-        left, right = (side[found] for side, found in zip((rows, columns), np.nonzero(is_pair)))
-
-        signature, (coordinates, offsets) = matrix(tile["signature"]), flat(tile["earlier"])
+    def count(bundle: pa.Table) -> pa.Table:
+        bundle = bundle.sort_by([(name, "ascending") for name in (*_LIST, *TILE, "block")])
+        component, size = bundle["component"].to_numpy(), bundle["n_shingles"].to_numpy()
+        signature, (coordinates, offsets) = matrix(bundle["signature"]), flat(bundle["earlier"])
         is_earlier = np.zeros(signature.shape, bool)
-        is_earlier[np.repeat(np.arange(len(tile)), np.diff(offsets)), coordinates] = True
-        misses = np.zeros(len(left), np.int64)
-        for start in range(0, similarity.coordinates, _LISTS_PER_MERGE):
-            merged = slice(start, start + _LISTS_PER_MERGE)
-            collides = signature[left, merged] == signature[right, merged]
-            misses += (~collides).sum(axis=1)
-            stays = (misses <= max_misses) & ~(collides & is_earlier[left, merged]).any(axis=1)
-            left, right, misses = left[stays], right[stays], misses[stays]
-
+        is_earlier[np.repeat(np.arange(len(bundle)), np.diff(offsets)), coordinates] = True
+
+        found = []
+        for pairs in tile_pairs(bundle, _LIST):
+            may_link = 100 * size[pairs].min(axis=0) >= similarity.percent * size[pairs].max(axis=0)
+            may_link &= component[pairs[0]] != component[pairs[1]]
+            found.append(_merge_lists(pairs[:, may_link], signature, is_earlier, similarity.min_matches))
+        left, right = np.hstack(found)
         busy = np.union1d(left, right)
-        starts = offsets_of(np.bincount(left, minlength=len(tile))[busy])
-        partners = pa.ListArray.from_arrays(starts, np.searchsorted(busy, right).astype(np.int32))
-        return tile.select([*_LIST, *TILE, "node", "component"]).take(busy).append_column("partners", partners)
+        starts = offsets_of(np.bincount(left, minlength=len(bundle))[busy])
+        partners = pa.ListArray.from_arrays(starts, bundle["node"].to_numpy()[right])
+        return bundle.select([*_LIST, *TILE, "node", "component"]).take(busy).append_column("partners", partners)
+
+    result = tiles.select(*_LIST, *TILE, "node", "component", F.lit(None).cast("array<bigint>").alias("partners"))
+    return tiles.groupBy("bundle").applyInArrow(count, result.schema)
+
 
-    schema = tiles.select(*_LIST, *TILE, "node", "component", F.lit(None).cast("array<int>").alias("partners")).schema
-    return tiles.groupBy(*_LIST, *TILE).applyInArrow(count, schema)
+def _merge_lists(pairs: np.ndarray, signature: np.ndarray, is_earlier: np.ndarray, min_matches: int) -> np.ndarray:
+    """The pairs that collide in enough lists. One that collides earlier in its prefix is left to that list."""
+    spare = np.full(pairs.shape[1], signature.shape[1] - min_matches)
+    for start in range(0, signature.shape[1], _LISTS_PER_MERGE):
+        (left, right), merged = pairs, slice(start, start + _LISTS_PER_MERGE)
+        collides = signature[left, merged] == signature[right, merged]
+        spare -= np.count_nonzero(~collides, axis=1)
+        stays = (spare >= 0) & ~(collides & is_earlier[left, merged]).any(axis=1)
+        pairs, spare = pairs[:, stays], spare[stays]
+    return pairs
 
 
 def _confirm(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -254,7 +249,8 @@ def _confirm(candidates: DataFrame, sets: DataFrame, similarity: Similarity) ->
         (shingles, offsets), before = flat(tile["shingles"]), tile["component"].to_numpy()
         vocabulary, codes = np.unique(shingles, return_inverse=True)
         members, component = np.split(codes, offsets[1:-1]), before.copy()
-        for one, partners in enumerate(tile["partners"].to_pylist()):
+        nodes, starts = flat(tile["partners"])
+        for one, partners in enumerate(np.split(np.searchsorted(tile["node"].to_numpy(), nodes), starts[1:-1])):
             has = np.zeros(len(vocabulary), bool)
             has[members[one]] = True
             for other in (other for other in partners if component[other] != component[one]):
@@ -264,4 +260,5 @@ def _confirm(candidates: DataFrame, sets: DataFrame, similarity: Similarity) ->
                     component[component == greater] = lesser
         return pa.table({"a": before, "b": component}).filter(before != component)
 
-    return candidates.join(sets, "node").groupBy(*_LIST, *TILE).applyInArrow(confirm, "a bigint, b bigint")
+    members = candidates.join(sets.drop("signature"), "node")
+    return members.groupBy(*_LIST, *TILE).applyInArrow(confirm, "a bigint, b bigint")

@@ -87,10 +87,3 @@ def label_classes(classes: DataFrame, roots: DataFrame) -> DataFrame:
     components = members.groupBy("root").agg(F.min("least_id").alias("component_id"), F.count("*").alias("members"))
     labelled = attach(members, checkpoint(components.where("members > 1")), ["root"], "node", "left", size="members")
     return checkpoint(labelled.withColumn("component_id", F.least("component_id", "least_id")).drop("root", "members"))
-
-
-def label_components(classes: DataFrame, roots: DataFrame) -> DataFrame:
-    """For each `node` with a link, `component_id`: the least `least_id` of the `classes` that share its root."""
-    members = roots.union(roots.select("root").distinct().select("root", "root"))
-    least = members.join(classes, "node").groupBy("root").agg(F.min("least_id").alias("component_id"))
-    return attach(members, least, ["root"], "node").select("node", "component_id")
