@@ -1,7 +1,7 @@
 """Arrow helpers for code that runs inside tasks."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +66,13 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def joined_ids(words: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """For each list of words, the ids of its words in a row. `encode` gets each distinct word once."""
+    coded = words.flatten().dictionary_encode()
+    ids = encode(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(offsets_of(words.value_lengths().to_numpy())), ids.values)
+
+
 class WordCache:
     """Encodes texts word by word, calling `encode` only for words that it hasn't met lately.
 
@@ -73,23 +80,25 @@ class WordCache:
     """
 
     def __init__(
-        self, encode: Callable[[list[str]], Iterable[Sequence[int]]], max_words: int = 400_000, max_ids: int = 4 << 20
+        self, encode: Callable[[list[str]], Iterable[Sequence[int]]], max_words: int = 500_000, max_ids: int = 4 << 20
     ):
         self._encode, self._max_words, self._max_ids = encode, max_words, max_ids
         self._forget()
 
     def ids_of(self, words: pa.ListArray) -> pa.ListArray:
         """For each list of words, the ids of its words in a row."""
+        return joined_ids(words, self._look_up)
+
+    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
         if len(self._rows) > self._max_words or len(self._ids.values) > self._max_ids:
             self._forget()
-        coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if new := [word for word in distinct if word not in self._rows]:
-            self._rows.update(zip(new, range(len(self._ids), len(self._ids) + len(new))))
+        words = distinct.to_numpy(zero_copy_only=False)
+        rows = np.fromiter(map(self._rows.get, words, repeat(-1)), np.int64, len(words))
+        if new := words[is_new := rows < 0].tolist():
+            rows[is_new] = np.arange(len(new)) + len(self._ids)
+            self._rows.update(zip(new, rows[is_new].tolist()))
             self._ids = pa.concat_arrays([self._ids, pa.array(self._encode(new), self._ids.type)])
-        rows = np.fromiter(map(self._rows.__getitem__, distinct), np.int64, len(distinct))
-        ids = self._ids.take(rows[coded.indices.to_numpy()])
-        return pa.ListArray.from_arrays(ids.offsets.take(offsets_of(words.value_lengths().to_numpy())), ids.values)
+        return self._ids.take(rows)
 
     def _forget(self) -> None:
         self._rows: dict[str, int] = {}

@@ -12,16 +12,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
 
-from chandlery.llm.batches import WordCache, flat, offsets_of, slices, split_words
+from chandlery.llm.batches import flat, offsets_of, slices
 from chandlery.llm.corpus import doc_id, whole_text
 from chandlery.llm.packing_plan import plan_sequences
 from chandlery.llm.shuffles import store
+from chandlery.llm.text_encoder import TextEncoder
 from chandlery.operators.ranking import number_rows
 
 CAPACITY = 4_096
-_WORDS_PER_CALL = 256
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "alike", "first_offset")
 
 
@@ -35,7 +34,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition.value)
+        encoder = TextEncoder(definition.value)
         for batch in slices(batches, "text"):
             ids, offsets = flat(encoder.encode(batch["text"]))
             ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<i4"), np.diff(offsets) + 1
@@ -116,31 +115,3 @@ def _slot_table(histogram: Mapping[int, int], capacity: int) -> pa.Table:
             offset += alike * length
         sequence += repeats
     return pa.table(list(np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T), _SLOT_COLUMNS)
-
-
-class _Encoder:
-    """Encodes texts; word by word from a cache, if the tokenizer drops white space and so can't tell the difference."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._cache = None
-        probe = " a\tb\nc\vd\fe\rf  . \n"
-        if tokenizer.pre_tokenizer and [w for w, _ in tokenizer.pre_tokenizer.pre_tokenize_str(probe)] == probe.split():
-            # Many words go into one call, with a token between them that no word can contain.
-            tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-            self._cache = WordCache(self._encode_words)
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        return self._cache.ids_of(split_words(texts)) if self._cache else self._encode_whole(texts.to_pylist())
-
-    def _encode_whole(self, texts: list[str]) -> pa.ListArray:
-        ids = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
-        return pa.array(ids, pa.list_(pa.int32()))
-
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        lines = ["\n".join(words[i : i + _WORDS_PER_CALL]) + "\n" for i in range(0, len(words), _WORDS_PER_CALL)]
-        ids, _ = flat(self._encode_whole(lines))
-        is_end = ids == self._tokenizer.token_to_id("\n")
-        return pa.ListArray.from_arrays(np.append(0, np.flatnonzero(is_end) - np.arange(len(words))), ids[~is_end])

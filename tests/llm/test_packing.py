@@ -22,7 +22,9 @@ def plain_pieces(rows, name: str, capacity: int) -> list[tuple]:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         for start in range(0, len(ids), capacity):
             part = ids[start : start + capacity]
-            pieces.append((doc_id, start // capacity, start, len(part), zlib.crc32(struct.pack(f"<{len(part)}I", *part))))
+            pieces.append(
+                (doc_id, start // capacity, start, len(part), zlib.crc32(struct.pack(f"<{len(part)}I", *part)))
+            )
     return unordered(pieces)
 
 
@@ -61,7 +63,9 @@ def test_the_fit_meets_the_conditions_of_a_non_negative_least_squares_optimum():
 )
 def test_a_plan_holds_every_piece_in_few_sequences(histogram, most):
     plan = plan_sequences(histogram, 4096)
-    assert sum((Counter({n: k * repeats for n, k in pieces.items()}) for pieces, repeats in plan), Counter()) == histogram
+    assert sum(
+        (Counter({n: k * repeats for n, k in pieces.items()}) for pieces, repeats in plan), Counter()
+    ) == histogram
     assert all(sum(pieces.elements()) <= 4096 for pieces, _ in plan)
     assert sum(repeats for _, repeats in plan) <= most
 
@@ -78,7 +82,10 @@ def test_a_billion_pieces_are_planned_within_half_a_percent_of_the_lower_bound()
 def test_odd_rows_are_tokenized_whole_and_all_placed(spark, name):
     rng = random.Random(18)
     parts = [" ", "\n", "\xa0", "\x1c", "it", "'s", "É", "é", "́", "ΟΔΟΣ", "12", "?!", "<|endoftext|>"]
-    texts = [*ODD_TEXTS, "a " * 99, "a " * 100, prose(rng, 900), *["".join(rng.choices(parts, k=20)) for _ in range(200)]]
+    parts += [" ", ". ", ", ", ".", "Word", "J\u030c", "<|ENDOFTEXT|>"]
+    texts = [
+        *ODD_TEXTS, "a " * 99, "a " * 100, prose(rng, 900), *["".join(rng.choices(parts, k=20)) for _ in range(200)]
+    ]
     rows = [*enumerate(texts), (None, "no id"), (3, "x")]
     placed = place_pieces(cut_pieces(documents(spark, rows), tokenizer_file(name), 1, capacity=100), capacity=100)
     found = placed.collect()
