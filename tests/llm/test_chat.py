@@ -35,7 +35,9 @@ def test_the_best_branches_are_those_of_a_walk_from_every_leaf(spark):
             while parents[path[0]] is not None:
                 path.insert(0, parents[path[0]])
         ranked = sorted((-sum(scores[i] for i in path) / len(path), -len(path), path[-1], path) for path in paths)
-        expected += [(conv_id, n + 1, leaf, -score, list(map(str, path))) for n, (score, _, leaf, path) in enumerate(ranked)]
+        expected += [
+            (conv_id, n + 1, leaf, -score, list(map(str, path))) for n, (score, _, leaf, path) in enumerate(ranked)
+        ]
     found = best_paths(messages(spark, rows), branches=None).withColumn("turns", F.col("turns.text"))
     assert sorted(map(tuple, found.collect())) == expected
 

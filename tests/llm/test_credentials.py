@@ -33,7 +33,8 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def with_checksum(random_part: str) -> str:
-    alphabet, checksum = string.digits + string.ascii_uppercase + string.ascii_lowercase, zlib.crc32(random_part.encode())
+    alphabet = string.digits + string.ascii_uppercase + string.ascii_lowercase
+    checksum = zlib.crc32(random_part.encode())
     return random_part + "".join(alphabet[checksum // 62**place % 62] for place in reversed(range(6)))
 
 
@@ -43,8 +44,8 @@ def web_token(header: bytes) -> str:
 
 def test_the_prefilter_loses_no_match_of_the_plain_patterns():
     rng = random.Random(2)
-    parts = [*"=: \"'\né😀K", "Token", "secre", "secret", "PASSWD", "api_key", "apikey", "toKen", "AKIA", "akia", "XYZ9" * 2]
-    parts += ["abcdef012345", "0", "ab", "g"]
+    parts = [*"=: \"'\né😀K", "Token", "secre", "secret", "PASSWD", "api_key", "apikey", "toKen"]
+    parts += ["AKIA", "akia", "XYZ9" * 2, "abcdef012345", "0", "ab", "g"]
     for _ in range(20_000):
         text = "".join(rng.choices(parts, k=rng.randint(1, 25)))
         assert [span for span in SCANNER.spans(text) if span[0] in BASE_KINDS] == plain_spans(text), text
@@ -69,7 +70,9 @@ def test_a_token_counts_only_if_its_embedded_check_holds(secret, kind):
 
 
 def test_texts_full_of_keywords_take_linear_time():
-    texts = ["token" * 100_000, "eyJ" * 200_000, "AKIA" * 100_000, "f" * 500_000, "-----BEGIN PRIVATE KEY-----" * 20_000]
+    texts = [
+        "token" * 100_000, "eyJ" * 200_000, "AKIA" * 100_000, "f" * 500_000, "-----BEGIN PRIVATE KEY-----" * 20_000
+    ]
     assert [len(SCANNER.spans(text)) for text in texts] == [0, 0, 1, 1, 0]
 
 

@@ -42,8 +42,10 @@ def test_the_hash_is_minimal_and_perfect(count):
 @pytest.mark.parametrize("digest", [sha256, length_digest])
 def test_groups_are_those_of_equal_bytes_whatever_the_digest(spark, digest):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "a", "A", "a ", "é", "é", *[f"text {i % 40}" for i in range(100)], *["hot"] * 400]
-    rows = [*enumerate(texts), (None, "a"), (None, "nameless"), (3, "same id"), (900, "twice"), (900, "twice"), (-5, "low")]
-    assert unordered(find_exact_copies(documents(spark, rows), digest=digest).select(VERDICT).collect()) == plain_groups(rows)
+    rows = [*enumerate(texts), (None, "a"), (None, "nameless"), (3, "same id")]
+    rows += [(900, "twice"), (900, "twice"), (-5, "low")]
+    found = find_exact_copies(documents(spark, rows), digest=digest)
+    assert unordered(found.select(VERDICT).collect()) == plain_groups(rows)
 
 
 def test_a_stored_history_removes_its_repeats_and_leaves_the_rest_to_group(spark, tmp_path, monkeypatch):

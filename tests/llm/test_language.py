@@ -64,7 +64,8 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 
 def test_a_model_of_nothing_knows_no_language(spark):
-    assert predict_language(documents(spark, ["text"]), fit_language_model(labelled(spark, []))).first()[1:] == ("und", 0)
+    empty = fit_language_model(labelled(spark, []))
+    assert predict_language(documents(spark, ["text"]), empty).first()[1:] == ("und", 0)
 
 
 def test_a_model_too_large_to_broadcast_is_refused(spark):

@@ -33,7 +33,7 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
 
 
 def hard_corpus() -> list[str | None]:
-    """A loose group around the threshold, a chain, a shared passage, pairs at and just under the threshold, odd texts."""
+    """A loose group, a chain, a shared passage, pairs at and just under the threshold, and odd texts."""
     rng = random.Random(10)
     base, passage, long = prose(rng, 120), prose(rng, 60), prose(rng, 30_000)
     texts = [edited(rng, base, rng.randint(1, 5)) for _ in range(300)]
@@ -44,7 +44,8 @@ def hard_corpus() -> list[str | None]:
     for size in (33, 34):
         words = prose(rng, 44).split()
         texts += [" ".join(words), " ".join(words[:size])]
-    texts += [*ODD_TEXTS, *ODD_TEXTS, "Few  Words\there", "few words here", "few words", "É", "é", "a a a a a a a", "a a a a a"]
+    texts += [*ODD_TEXTS, *ODD_TEXTS, "Few  Words\there", "few words here", "few words"]
+    texts += ["É", "é", "a a a a a a a", "a a a a a"]
     rng.shuffle(texts)
     return texts
 

@@ -1,9 +1,9 @@
 import numpy as np
 import pytest
 
+from chandlery.llm.corpus import read_table
 from chandlery.llm.near_vectors import PivotIndex, find_near_vectors
 from chandlery.llm.queries import embedding_components
-from chandlery.llm.corpus import read_table
 from tests.llm.support import least_in_component, unordered, with_clashes
 
 
@@ -34,7 +34,9 @@ def test_links_right_at_the_threshold_are_recalled_and_none_below_it_is_made(spa
     rng = np.random.default_rng(12)
     above, below = (unit(rng.normal(size=(count, dimension))) for count in (1_500, 500))
     vectors = np.vstack([above, turned(rng, above, 0.9001), below, turned(rng, below, 0.8999)])
-    found = np.array([row.n_links for row in sorted(find_near_vectors(table(spark, enumerate(vectors.tolist()))).collect())])
+    found = np.array(
+        [row.n_links for row in sorted(find_near_vectors(table(spark, enumerate(vectors.tolist()))).collect())]
+    )
     true = np.array([row[1] for row in all_pairs_result(vectors)])
     assert (found <= true).all() and found.sum() >= 0.98 * true.sum()
 
@@ -53,7 +55,13 @@ def test_large_groups_in_many_tiles_count_each_link_once(spark):
 
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
-    rows = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (None, [1.0, 1.0]), (22, [1.0, 1.0, 0.0]), *[(23, [-1.0, 0.0])] * 2]
+    rows = [
+        (20, [1e300, 1e300]),
+        (21, [1e-300, 1e-300]),
+        (None, [1.0, 1.0]),
+        (22, [1.0, 1.0, 0.0]),
+        *[(23, [-1.0, 0.0])] * 2,
+    ]
     assert unordered(find_near_vectors(table(spark, [*enumerate(unusable), *rows])).collect()) == unordered(
         [
             *[(i, 0, i, True) for i in (*range(len(unusable)), 22)],

@@ -43,7 +43,8 @@ def spans_of(spark, texts) -> list[list]:
 
 def jumble(count: int) -> list[str]:
     rng = random.Random(1)
-    parts = [*"@.. --+()_é😀\n", "a", "b.c", "@x.org", "1", "25", "256", "007", "1.2.3.4", "4111111111111111", "+49 30 12"]
+    parts = [*"@.. --+()_é😀\n", "a", "b.c", "@x.org", "1", "25", "256", "007"]
+    parts += ["1.2.3.4", "4111111111111111", "+49 30 12"]
     return ["".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(count)]
 
 
@@ -106,7 +107,8 @@ def test_long_runs_and_many_matches_take_linear_time_and_no_stack(spark):
 
 def test_null_and_repeated_ids_and_an_empty_table(spark):
     docs = documents(spark, [(None, "a@b.c"), (1, None), (1, None)])
-    assert unordered(mask_personal_data(docs).select("doc_id", "text").collect()) == [(1, None), (1, None), (None, "[EMAIL]")]
+    masked = mask_personal_data(docs).select("doc_id", "text")
+    assert unordered(masked.collect()) == [(1, None), (1, None), (None, "[EMAIL]")]
     assert find_personal_data(documents(spark, [])).collect() == []
 
 

@@ -18,7 +18,8 @@ LIBRARY = SentencePieceProcessor(model_file=MODEL)
 
 def hard_texts(count: int) -> list[str]:
     rng = random.Random(4)
-    parts = [" ", "  ", " " * 19, "\n", "a", "aaaaaaaaa", "the", "inter", "nation", "al", "=" * 11, "é", "𒀀", "日本", "<s>", "42"]
+    parts = [" ", "  ", " " * 19, "\n", "a", "aaaaaaaaa", "the", "inter", "nation", "al"]
+    parts += ["=" * 11, "é", "𒀀", "日本", "<s>", "42"]
     return ["".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(count)]
 
 
@@ -33,7 +34,8 @@ def test_the_scan_gives_the_ids_of_whole_text_merging_wherever_it_cuts(chunk):
             for left in [min(start, margin)]
         ]
         states = boundary_states([model.transfer(*window) for window in windows])
-        assert [i for window, ends in zip(windows, states) for i in model.backtrace(*window, *ends)] == LIBRARY.encode(text)
+        ids = [i for window, ends in zip(windows, states) for i in model.backtrace(*window, *ends)]
+        assert ids == LIBRARY.encode(text)
 
 
 def test_with_unigram_scores_the_scan_finds_the_best_of_all_segmentations():
@@ -43,7 +45,9 @@ def test_with_unigram_scores_the_scan_finds_the_best_of_all_segmentations():
 
     @cache
     def best(text: str) -> float:
-        return max((score + best(text[len(piece) :]) for piece, score in scores.items() if text.startswith(piece)), default=0)
+        return max(
+            (score + best(text[len(piece) :]) for piece, score in scores.items() if text.startswith(piece)), default=0
+        )
 
     for text in ("".join(rng.choices("ab", k=35)) for _ in range(30)):
         paths = [

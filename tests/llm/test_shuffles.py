@@ -42,7 +42,9 @@ def test_components_that_reach_across_tasks_are_joined(spark):
     rng = random.Random(20)
     edges = [(rng.randrange(150), rng.randrange(150)) for _ in range(100)]
     roots = find_roots(spark.createDataFrame(edges, "a bigint, b bigint"), edges_per_task=30)
-    assert dict(roots.collect()) == {node: root for node, root in least_in_component(range(150), edges).items() if node != root}
+    assert dict(roots.collect()) == {
+        node: root for node, root in least_in_component(range(150), edges).items() if node != root
+    }
 
 
 def test_tiles_give_each_pair_once_in_bounded_parts():
@@ -57,5 +59,7 @@ def test_a_full_word_cache_starts_afresh():
     asked = []
     cache = WordCache(lambda words: asked.extend(words) or [list(word.encode()) for word in words], max_words=2)
     for texts in (["a bc a"], ["", "bc d"], ["a"]):
-        assert cache.ids_of(split_words(pa.array(texts))).to_pylist() == [list(t.replace(" ", "").encode()) for t in texts]
+        assert cache.ids_of(split_words(pa.array(texts))).to_pylist() == [
+            list(t.replace(" ", "").encode()) for t in texts
+        ]
     assert asked == ["a", "bc", "d", "a"]
