@@ -21,7 +21,8 @@ REGIME_COUNT = 4
 REGIME_FEATURES = ("log_return", "realized_vol_7d", "realized_vol_30d")
 FORECAST_FEATURES = ("realized_vol_7d", "realized_vol_30d")
 HELD_OUT = 21 * DAY
-PERSISTENCE_WEIGHT = 0.25
+# How much of the fit's error the mix with last week may add at worst.
+TOLERATED_LOSS = 0.1
 
 # Clustering is done when one more step would move no more than this share of the rows.
 _SETTLED_SHARE = 0.005
@@ -38,8 +39,8 @@ def volatility_forecast(spark: SparkSession, data_dir: str, scope: Scope = EVERY
     """Each market's forecast volatility for the coming week, on each of the last 21 days, beside the actual one.
 
     A linear model on the weekly and monthly volatility is fitted, for all markets together, on the weeks that had
-    ended before those 21 days. A few extreme weeks flatten such a fit, so the forecast is a mix of it and the guess
-    that the coming week will be like the last.
+    ended before those 21 days. A few extreme weeks flatten such a fit, so it is mixed with the guess that the coming
+    week will be like the last, by a weight that is learnt from those same earlier weeks.
     """
     history = open_history(spark, data_dir, scope)
     week_later = F.first("realized_vol_7d").over(by_day().rangeBetween(WEEK, WEEK))
@@ -49,9 +50,9 @@ def volatility_forecast(spark: SparkSession, data_dir: str, scope: Scope = EVERY
         .dropna(subset=FORECAST_FEATURES)
     )
     cut = history.now_ms - history.now_ms % DAY - HELD_OUT
-    fitted = least_squares(days.where(F.col("open_ms") + WEEK <= cut), FORECAST_FEATURES, "actual_vol")
+    fitted = least_squares(days.where(_ended_by(cut)), FORECAST_FEATURES, "actual_vol")
     last_week = F.col("realized_vol_7d")
-    forecast = last_week if fitted is None else fitted + PERSISTENCE_WEIGHT * (last_week - fitted)
+    forecast = last_week if fitted is None else fitted + _persistence_weight(days, cut, fitted) * (last_week - fitted)
     return days.where(F.col("open_ms") > cut).select(
         *MARKET,
         date_of("open_ms").alias("trade_date"),
@@ -110,6 +111,25 @@ def cluster_rows(rows: DataFrame, features: Sequence[str], count: int, number_by
     )
 
 
+def _ended_by(cut_ms: int) -> Column:
+    return (F.col("open_ms") + WEEK <= cut_ms) & F.isnotnull("actual_vol")
+
+
+def _persistence_weight(days: DataFrame, cut_ms: int, fitted: Column) -> float:
+    """The share of last week's volatility that would have served an earlier fit best on the 21 days before the cut.
+
+    It is capped so that, on all days before the cut, it moves the fit by no more than `TOLERATED_LOSS` of its error.
+    """
+    earlier = least_squares(days.where(_ended_by(cut_ms - HELD_OUT)), FORECAST_FEATURES, "actual_vol")
+    if earlier is None:
+        return 0.0
+    actual, last_week = F.col("actual_vol"), F.col("realized_vol_7d")
+    pull = F.when(F.col("open_ms") > cut_ms - HELD_OUT, last_week - earlier)
+    best = F.try_divide(F.sum((actual - earlier) * pull), F.sum(pull**2))
+    cap = TOLERATED_LOSS * F.sqrt(F.try_divide(F.sum((actual - fitted) ** 2), F.sum((last_week - fitted) ** 2)))
+    return max(0.0, min(1.0, *days.where(_ended_by(cut_ms)).agg(F.zeroifnull(best), F.zeroifnull(cap)).first()))
+
+
 def _settle(points: DataFrame, seeds: list[list[float]], count: int) -> tuple[list[list[float]], list[list[float]]]:
     """Take k-means steps until the clusters are complete and stable.
 

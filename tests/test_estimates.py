@@ -100,7 +100,8 @@ def test_clusters_of_few_distinct_points(spark, points):
     assert_is_clustering(rows, ["x", "constant"], "x")
 
 
-def test_the_forecast_holds_up_on_days_it_never_saw(spark, data_dir):
+def forecast_errors(spark, data_dir: str) -> tuple[float, float, float]:
+    """The held-out errors of the forecast, of plain least squares, and of repeating the last week."""
     features, key = ["realized_vol_7d", "realized_vol_30d"], ["exchange", "symbol", "window_start"]
     mart = pd.DataFrame(sql_rows(data_dir, definition("mart_volatility"))).dropna(subset=features)
     week = pd.Timedelta(days=7)
@@ -115,9 +116,27 @@ def test_the_forecast_holds_up_on_days_it_never_saw(spark, data_dir):
 
     forecast = pd.DataFrame(rows_of(volatility_forecast(spark, data_dir)))
     assert (len(forecast), forecast["actual_vol"].sum()) == (len(held_out), pytest.approx(held_out["actual_vol"].sum()))
+    plain, actual = held_out[[*features, "intercept"]] @ weights, held_out["actual_vol"]
     achieved = error(forecast["forecast_vol"], forecast["actual_vol"])
-    assert achieved <= 1.001 * error(held_out[[*features, "intercept"]] @ weights, held_out["actual_vol"])
-    assert achieved < error(held_out["realized_vol_7d"], held_out["actual_vol"])
+    return achieved, error(plain, actual), error(held_out["realized_vol_7d"], actual)
+
+
+def test_the_forecast_holds_up_on_days_it_never_saw(spark, data_dir):
+    achieved, plain, last_week = forecast_errors(spark, data_dir)
+    assert achieved <= 1.001 * plain
+    assert achieved < last_week
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize("pattern", ["alternating weeks", "lasting shift"])
+def test_the_forecast_stays_near_least_squares_where_last_week_misleads(spark, tmp_path, pattern):
+    day, landing = np.arange(98), Landing(tmp_path / pattern.split()[0])
+    is_wild = day // 7 % 2 if pattern == "alternating weeks" else day > 55
+    returns = np.random.default_rng(3).normal(0, np.where(is_wild, 0.08, 0.005), (10, len(day)))
+    for number, path in enumerate(np.exp(returns.cumsum(axis=1))):
+        landing.add("bronze_klines", daily_candles(path.tolist(), symbol=f"{number}/USDT"))
+    achieved, plain, _ = forecast_errors(spark, landing.path)
+    assert achieved <= 1.1 * plain
 
 
 def test_later_candles_never_change_a_forecast(spark, tmp_path):
