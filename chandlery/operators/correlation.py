@@ -24,9 +24,12 @@ def correlation_matrix(series: DataFrame, max_length: int, block_size: int = 250
     """The full matrix of each group of equally long, gapless series: `name_a`, `name_b`, `length`, `correlation`.
 
     Series are scaled to unit length first, which leaves one dot product per cell. It is written out term by term up
-    to `max_length`, as Spark compiles that and only interprets functions over arrays. A constant series gives null.
+    to `max_length`, as Spark compiles that and only interprets functions over arrays; a longer series is an error. A
+    constant series gives null.
     """
-    blocks = _with_blocks(_to_unit_length(series), block_size)
+    too_long = F.raise_error(f"a series is longer than {max_length} values")
+    checked = series.withColumn("values", F.when(F.size("values") > max_length, too_long).otherwise(F.col("values")))
+    blocks = _with_blocks(_to_unit_length(checked), block_size)
     rows = blocks.select("group", "block", "other_block", "name", "values").toDF(*_TILE, "name_a", "a")
     columns = blocks.select("group", "other_block", "block", "name", "values", "length")
     cells = _spread_tiles(rows).join(_spread_tiles(columns.toDF(*_TILE, "name_b", "b", "length")), _TILE)

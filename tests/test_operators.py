@@ -123,6 +123,12 @@ def test_tiled_matrix_equals_numpy(spark):
     assert set(found.values()) == {None}
 
 
+def test_a_series_longer_than_the_matrix_allows_is_an_error(spark):
+    series = spark.createDataFrame([("group", "long", [1.0, 2.0, 4.0], 1)], SERIES_COLUMNS)
+    with pytest.raises(Exception, match="longer than 2"):
+        correlation_matrix(series, max_length=2).collect()
+
+
 def test_tiled_clusters_equal_comparing_every_pair(spark):
     chance = np.random.default_rng(4)
     drifting = np.cumsum(chance.normal(scale=0.6, size=(12, 20)), axis=0) + chance.normal(size=20)
