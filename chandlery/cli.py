@@ -4,16 +4,19 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.models.regimes import LOOKBACK_DAYS
 from chandlery.plans import backfill, coins, converge, gold, refresh, regimes, replay, silver, upkeep, watchlists
+from chandlery.plans.catch_up import catch_up
+from chandlery.plans.serving import serving_catalog
 from chandlery.quality.gate import QualityError, enforce_quality
 from chandlery.reports import REPORTS
 from chandlery.session import build_session
+from chandlery.sources.catalog import register_datasets
 from chandlery.sources.database import Database
 from chandlery.sources.history import Scope, open_history
 from chandlery.sources.lake import Lake
@@ -21,6 +24,7 @@ from chandlery.sources.landing import stream_landed
 from chandlery.sources.pages import Selection
 from chandlery.sources.topics import KafkaTopic, Topic
 from chandlery.streaming import consumer, monitors, publisher, trades
+from chandlery.streaming.backlog import CLOSED_PER_FLUSH, start_drain
 
 log = logging.getLogger(__name__)
 
@@ -48,10 +52,11 @@ _OPTIONS = {
     "as_of": ("--as-of", {"type": _moment, "help": "the time to count back from: ISO-8601 in UTC, or 'now'"}),
     "lookback": ("--lookback-days", {"type": int, "default": LOOKBACK_DAYS, "help": "days of candles to read"}),
     "strict": ("--strict", {"action": "store_true", "help": "let a failed test stop the models after it"}),
-    "since": ("--since", {"type": date.fromisoformat, "help": "rebuild gold only from the month of this date on"}),
     "every": ("--every", {"help": "keep running, with a batch this often, such as '10 seconds'"}),
-    "batch_size": ("--batch-size", {"type": int, "help": "the most landed files, or Kafka records, in a batch"}),
-    "copies_within": ("--copies-within", {"help": "forget a trade after this long, such as '1 day'"}),
+    "batch_size": ("--batch-size", {"type": int, "help": "the most files, or Kafka records, in a batch"}),
+    "flush_size": ("--flush-size", {"type": int, "default": CLOSED_PER_FLUSH, "help": "closed candles to a flush"}),
+    "outputs": ("--outputs", {"type": _comma_list, "default": consumer.OUTPUTS, "help": "only these, comma-separated"}),
+    "database": ("--database", {"default": "default", "help": "the catalog's database for the datasets"}),
     "kafka": ("--kafka", {"help": "bootstrap servers of the candle topic; by default it is a folder of the lake"}),
     "records": ("--data", {"help": "take records from this landing folder instead of the topic"}),
     "url": ("--url", {"required": True, "help": "JDBC URL of the serving database"}),
@@ -61,11 +66,12 @@ _OPTIONS = {
     "output": ("--output", {"help": "write all rows as Parquet to this new folder instead of printing"}),
 }
 _SCOPE = ("data", "from_lake", "as_of", "exchange", "symbols")
+_RECORDS = ("lake", "records", "every", "batch_size")
 
 Command = Callable[[SparkSession, argparse.Namespace], object]
 
 
-def _plain_job(job: Callable[[SparkSession, str, str], DataFrame]) -> tuple[Command, tuple[str, ...]]:
+def _plain_job(job: Callable[[SparkSession, str, str], object]) -> tuple[Command, tuple[str, ...]]:
     def command(spark: SparkSession, args: argparse.Namespace) -> None:
         job(spark, args.data, args.lake)
 
@@ -73,11 +79,6 @@ def _plain_job(job: Callable[[SparkSession, str, str], DataFrame]) -> tuple[Comm
     return command, ("data", "lake")
 
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the last day's candles and the coin listings, then rebuild gold."""
-    refresh.scheduled_refresh(spark, args.data, args.lake, gold_since=args.since)
-
-
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load landed history pages into bronze and silver."""
     selection = Selection(args.exchange, args.symbols, args.timeframe, args.days)
@@ -86,8 +87,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build and test all gold models from silver."""
-    statuses = gold.build_gold(Lake(spark, args.lake), args.strict, args.since)
+    """Bring all gold models up to date with silver, and test them."""
+    statuses = gold.build_gold(Lake(spark, args.lake), args.strict)
     log.info("models: %s", statuses)
     if gold.FAILED in statuses.values():
         raise RunFailed("a model failed its tests")
@@ -95,8 +96,8 @@ def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _regimes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Label the days of the look-back and upsert them into the regime mart."""
-    lake = Lake(spark, args.lake)
-    regimes.update_regimes(lake, silver.candles_for(lake, args.data, args.as_of), args.lookback_days)
+    history = silver.candles_for(spark, args.data, args.lake, args.as_of)
+    regimes.update_regimes(Lake(spark, args.lake), history, args.lookback_days)
 
 
 def _sync_regimes(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,8 +112,19 @@ def _expire_signals(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fold the streams' small batches into few files. Pause the streams meanwhile."""
-    upkeep.compact_lake(Lake(spark, args.lake))
+    """Fold the streams' small batches into few files, and print the folders that are no longer read."""
+    for folder in upkeep.compact_lake(Lake(spark, args.lake)):
+        print(folder)
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the candles, open updates and signals that failed flushes have held back."""
+    consumer.recover_flushes(Lake(spark, args.lake))
+
+
+def _register(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Offer the lake's datasets by name in the catalog. Set up a metastore for them to outlast this command."""
+    register_datasets(Lake(spark, args.lake), args.database)
 
 
 def _quality(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -135,17 +147,25 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     publisher.start_publisher(messages, lake, _topic(lake, args), args.every).awaitTermination()
 
 
+def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stream candle records into the live, stored and signal tables."""
+    lake, source = Lake(spark, args.lake), "kafka" if args.kafka and not args.data else "consumer"
+    consumer.start_consumer(_records(lake, args), lake, args.outputs, args.every, source=source).awaitTermination()
+
+
+def _drain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Consume the lake's topic, or landed records, in logged flushes of a bounded number of closed candles."""
+    lake = Lake(spark, args.lake)
+    start_drain(_records(lake, args), lake, args.every, args.flush_size).awaitTermination()
+
+
 def _on_records(start: Callable, summary: str) -> tuple[Command, tuple[str, ...]]:
     def command(spark: SparkSession, args: argparse.Namespace) -> None:
         lake = Lake(spark, args.lake)
-        if args.data:
-            records = stream_landed(spark, args.data, "kline_records", args.batch_size)
-        else:
-            records = _topic(lake, args).subscribe(spark)
-        start(records, lake, every=args.every).awaitTermination()
+        start(_records(lake, args), lake, every=args.every).awaitTermination()
 
     command.__doc__ = summary
-    return command, ("lake", "records", "kafka", "every", "batch_size")
+    return command, (*_RECORDS, "kafka")
 
 
 def _watch_letters(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -157,7 +177,7 @@ def _watch_letters(spark: SparkSession, args: argparse.Namespace) -> None:
 def _trades(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream trades into storage, minute candles and signals."""
     lake, feed = Lake(spark, args.lake), stream_landed(spark, args.data, "bronze_trades", args.batch_size)
-    trades.start_trade_stream(feed, lake, every=args.every, copies_within=args.copies_within).awaitTermination()
+    trades.start_trade_stream(feed, lake, every=args.every).awaitTermination()
 
 
 def _scope(args: argparse.Namespace) -> Scope:
@@ -165,20 +185,26 @@ def _scope(args: argparse.Namespace) -> Scope:
 
 
 def _topic(lake: Lake, args: argparse.Namespace) -> Topic:
-    options = {"maxOffsetsPerTrigger": args.batch_size} if args.batch_size else {}
-    return KafkaTopic(args.kafka, options=options) if args.kafka else publisher.lake_topic(lake)
+    return KafkaTopic(args.kafka) if getattr(args, "kafka", None) else publisher.lake_topic(lake)
+
+
+def _records(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    if args.data:
+        return stream_landed(lake.spark, args.data, "kline_records", args.batch_size)
+    return _topic(lake, args).subscribe(lake.spark, args.batch_size)
 
 
 _COMMANDS = {
     "init": _plain_job(refresh.initial_load),
-    "refresh": (_refresh, ("data", "lake", "since")),
+    "refresh": _plain_job(refresh.scheduled_refresh),
+    "catch-up": _plain_job(catch_up),
     "backfill": (_backfill, ("data", "lake", "exchange", "symbols", "timeframe", "days")),
     "update": _plain_job(backfill.incremental_update),
     "coins": _plain_job(coins.coin_metadata_refresh),
     "converge": _plain_job(converge.batch_stream_converge),
     "rebuild-silver": _plain_job(silver.silver_rebuild),
     "archive": _plain_job(silver.bronze_archive),
-    "gold": (_gold, ("lake", "strict", "since")),
+    "gold": (_gold, ("lake", "strict")),
     "fact-candles": _plain_job(gold.fact_candles),
     "mart-volatility": _plain_job(gold.mart_volatility),
     "mart-volume-profile": _plain_job(gold.mart_volume_profile),
@@ -188,16 +214,20 @@ _COMMANDS = {
     "sync-regimes": (_sync_regimes, ("url", "properties", "lookback")),
     "watchlists": _plain_job(watchlists.research_watchlists),
     "replay": _plain_job(replay.dead_letter_replay),
+    "recover": (_recover, ("lake",)),
+    "serve": _plain_job(serving_catalog),
+    "register": (_register, ("lake", "database")),
     "expire-signals": (_expire_signals, ("lake", "as_of")),
     "compact": (_compact, ("lake",)),
     "quality": (_quality, _SCOPE),
     "report": (_report, ("report", *_SCOPE, "rows", "output")),
     "publish": (_publish, ("data", "lake", "kafka", "every", "batch_size")),
-    "consume": _on_records(consumer.start_consumer, "Stream candle records into the live, stored and signal tables."),
+    "consume": (_consume, (*_RECORDS, "kafka", "outputs")),
+    "drain": (_drain, (*_RECORDS, "flush_size")),
     "watch-divergence": _on_records(monitors.start_divergence_monitor, "Flag exchanges that close apart."),
     "watch-silence": _on_records(monitors.start_silence_monitor, "Alert on markets that fall silent."),
     "watch-letters": (_watch_letters, ("data", "lake", "every", "batch_size")),
-    "trades": (_trades, ("data", "lake", "every", "batch_size", "copies_within")),
+    "trades": (_trades, ("data", "lake", "every", "batch_size")),
 }
 
 

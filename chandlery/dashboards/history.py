@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chandlery.functions.candles import MARKET, MEASURES, move_pct
 from chandlery.functions.times import date_of
 from chandlery.models.candles import DAILY_NAMES, daily_bars
-from chandlery.models.regimes import recent_regimes
+from chandlery.models.regimes import current_regimes
 from chandlery.models.volatility import volatility_days
 from chandlery.operators.picking import top_rows
 from chandlery.operators.ranking import median_per_key, number_rows
@@ -47,7 +47,7 @@ def dash_volatility(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHIN
 def dash_regime_table(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The 50 newest market days with their regime."""
     history = open_history(spark, data_dir, scope)
-    days = history.gold("mart_market_regime", lambda: recent_regimes(history))
+    days = current_regimes(history)
     newest = top_rows(days, [F.desc("trade_date"), "symbol", "exchange"], REGIME_TABLE_ROWS)
     return newest.select(*MARKET, "trade_date", "place", "regime", "realized_vol_7d", "atr_14")
 

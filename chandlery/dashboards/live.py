@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from chandlery.functions.candles import MARKET
 from chandlery.functions.times import timestamp_literal
-from chandlery.models.candles import to_live
+from chandlery.models.candles import current_minutes, to_live
 from chandlery.models.signals import advancing_candles, closed_minutes, detect_signals, is_unexpired
-from chandlery.operators.picking import latest_per_key, newest_time, top_rows
+from chandlery.operators.picking import newest_time, top_rows
 from chandlery.session import materialize
 from chandlery.sources.history import EVERYTHING, Scope
 from chandlery.sources.lake import Lake
@@ -19,14 +19,17 @@ SIGNAL_FEED_ROWS = 100
 
 
 def dash_live_prices(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
-    """The current minute candle of the 20 most recently updated markets. A late update of an older one never shows."""
+    """The current minute candle of the 20 most recently updated markets.
+
+    A lake keeps that candle per market, so only a question about the past reads the updates of all its candles.
+    """
     if scope.lake_dir:
-        updates = Lake(spark, scope.lake_dir).live_klines.read_versions()
+        lake = Lake(spark, scope.lake_dir)
+        updates = (lake.live_klines if scope.as_of else lake.live_prices).read_versions()
     else:
         updates = to_live(valid_updates(read_landed(spark, data_dir, "kline_records")))
-    minutes = _in_scope(updates, "updated_at", scope).where(F.col("timeframe") == "1m")
     return (
-        latest_per_key(minutes, MARKET, ["open_time", "record_id"])
+        current_minutes(_in_scope(updates, "updated_at", scope))
         .orderBy(F.desc("updated_at"), *MARKET)
         .limit(LIVE_PRICE_ROWS)
         .select(*MARKET, "open_time", "close_price", "high_price", "low_price", "volume", "updated_at")

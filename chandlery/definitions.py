@@ -2,7 +2,8 @@
 
 They are written for reading, not for speed, and share no code with the Spark jobs; the tests hold the two against
 each other. Each package keeps its statements in its folder `sql`. A statement reads the landed inputs by name, and the
-statements that it lists in a line `-- uses: a, b`. There, `c as b` lets `c` stand in for `b` everywhere.
+statements that it lists in a line `-- uses: a, b`. There, `c as b` lets `c` stand in for `b` everywhere, and
+`c apart` keeps the stand-ins that `c` has from reaching the others.
 """
 
 import re
@@ -33,6 +34,8 @@ def _statements() -> dict[str, str]:
 def _gather(statement: str, used: dict[str, str]) -> None:
     for entry in (entry for line in _USES.findall(statement) for entry in line.split(", ")):
         source, _, stands_for = entry.partition(" as ")
-        if (stands_for or source) not in used:
+        if entry.endswith(" apart"):
+            used[entry.split()[0]] = definition(entry.split()[0])
+        elif (stands_for or source) not in used:
             _gather(_statements()[source], used)
             used[stands_for or source] = _statements()[source]

@@ -33,17 +33,20 @@ TIMEFRAME_MS = {
     "1d": DAY,
 }
 
+# Timestamps end some 292,000 years from 1970. This is a round figure a little inside.
+FARTHEST_MS = 9 * 10**15
+
 _ISO_WITH_OFFSET = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
 def timestamp_of(ms: ColumnOrName) -> Column:
-    """Epoch milliseconds as a UTC timestamp without zone."""
-    return F.timestamp_add("MILLISECOND", ms, timestamp_literal(EPOCH))
+    """Epoch milliseconds as a UTC timestamp without zone. A time beyond `FARTHEST_MS` counts as that."""
+    return F.timestamp_add("MILLISECOND", _within_reach(ms), timestamp_literal(EPOCH))
 
 
 def date_of(ms: ColumnOrName) -> Column:
     """The UTC date of epoch milliseconds."""
-    return F.date_from_unix_date(period_number(ms, DAY).cast("int"))
+    return F.date_from_unix_date(period_number(_within_reach(ms), DAY).cast("int"))
 
 
 def floor_to(ms: ColumnOrName, width: int | Column) -> Column:
@@ -87,9 +90,9 @@ def timestamp_literal(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{in_utc(moment).isoformat()}'")
 
 
-def is_calendar_time(ms: ColumnOrName) -> Column:
-    """Whether epoch milliseconds lie in the years 1 to 9999, and so can be stored as a timestamp."""
-    return as_column(ms).between(datetime_to_ms(datetime.min), datetime_to_ms(datetime.max))
+def is_among_dates(time: ColumnOrName, dates: list[str]) -> Column:
+    """Whether a date or timestamp lies on one of these ISO dates."""
+    return as_column(time).cast("date").cast("string").isin(dates)
 
 
 def timeframe_length(timeframe: ColumnOrName) -> Column:
@@ -107,3 +110,8 @@ def parse_iso(text: ColumnOrName) -> Column:
 def format_iso(timestamp: ColumnOrName) -> Column:
     """A UTC timestamp as ISO-8601 text with an offset."""
     return F.concat(F.translate(as_column(timestamp).cast("string"), " ", "T"), F.lit("+00:00"))
+
+
+def _within_reach(ms: ColumnOrName) -> Column:
+    ms = as_column(ms)
+    return F.when(ms > FARTHEST_MS, FARTHEST_MS).when(ms < -FARTHEST_MS, -FARTHEST_MS).otherwise(ms)

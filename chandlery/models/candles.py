@@ -1,11 +1,12 @@
 """Candle tables: silver, the live table, the fact table and daily bars."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions.candles import CANDLE_COLUMNS, candle_range, is_bullish, price_change_pct
+from chandlery.functions.candles import CANDLE_COLUMNS, MARKET, candle_range, is_bullish, price_change_pct
 from chandlery.functions.times import DAY, date_of, timestamp_of
 from chandlery.operators.bars import roll_up
+from chandlery.operators.picking import latest_per_key
 from chandlery.sources.history import type_bronze
 
 DAILY_NAMES = {
@@ -19,7 +20,7 @@ DAILY_NAMES = {
 }
 
 
-def to_silver(bronze: DataFrame, origin: str) -> DataFrame:
+def to_silver(bronze: DataFrame, origin: str | Column) -> DataFrame:
     """Bronze rows as silver rows, marked with the kind of load they come from."""
     return type_bronze(bronze).withColumn("origin", F.lit(origin))
 
@@ -30,7 +31,12 @@ def to_live(updates: DataFrame) -> DataFrame:
     return typed.withColumnRenamed("published_at", "updated_at")
 
 
-def candle_facts(candles: DataFrame) -> DataFrame:
+def current_minutes(live: DataFrame) -> DataFrame:
+    """Each market's last update of its newest minute candle. A late update of an older one never shows."""
+    return latest_per_key(live.where(F.col("timeframe") == "1m"), MARKET, ["open_time", "record_id"])
+
+
+def candle_facts(candles: DataFrame, *extra: str) -> DataFrame:
     """Each candle with its change, range and direction. Broken candles stay; the quality checks report them."""
     return candles.select(
         *CANDLE_COLUMNS,
@@ -39,6 +45,7 @@ def candle_facts(candles: DataFrame) -> DataFrame:
         candle_range().alias("candle_range"),
         is_bullish().cast("int").alias("is_bullish"),
         date_of("open_ms").alias("partition_date"),
+        *extra,
     )
 
 

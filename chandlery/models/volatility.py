@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from chandlery.functions.candles import MARKET, true_range
 from chandlery.functions.numbers import log_return, pct_change
-from chandlery.functions.times import DAY, timestamp_of
+from chandlery.functions.times import DAY, is_among_dates, timestamp_of
 from chandlery.models.candles import daily_bars
 from chandlery.sources.history import CandleHistory
 
 RANGE_AND_CLOSE = ("high_price", "low_price", "close_price")
 DAY_BAR = ("open_ms", "last_ms", *RANGE_AND_CLOSE)
+_LATEST_MEASURES = ("last_ms", "realized_vol_7d", "realized_vol_30d", "avg_true_range")
 
 # Coins trade on every day of the year.
 TRADING_DAYS = 365
@@ -68,23 +69,27 @@ def volatility_mart(minutes: DataFrame) -> DataFrame:
     )
 
 
-def bars_as_candles(mart: DataFrame) -> DataFrame:
-    """The mart's days as one candle each, from which `volatility_mart` gets the same rows as from their minutes."""
-    return mart.select(*MARKET, F.col("last_ms").alias("open_ms"), *RANGE_AND_CLOSE)
+def volatility_inputs(history: CandleHistory, measures: Sequence[str] = RANGE_AND_CLOSE) -> DataFrame:
+    """Candles that give the history's daily bars: its minutes, or one per day where the stored mart still holds."""
+    if (stale := history.stale_dates("mart_volatility")) is None:
+        return history.minutes(*measures)
+    unchanged = history.stored("mart_volatility").where(~is_among_dates("window_start", stale))
+    changed = history.where(is_among_dates("partition_date", stale)).minutes(*measures)
+    return changed.union(unchanged.select(*MARKET, "last_ms", *measures))
 
 
 def volatility_days(history: CandleHistory, measures: Sequence[str] = RANGE_AND_CLOSE) -> DataFrame:
-    """The `daily_volatility` of a history. If it has to be computed, only `measures` are read."""
-    return history.gold("mart_volatility", lambda: daily_volatility(history.minutes(*measures)))
+    """The `daily_volatility` of a history. Where it has to be computed, only `measures` are read."""
+    return history.gold("mart_volatility", lambda: daily_volatility(volatility_inputs(history, measures)))
 
 
 def latest_volatility(days: DataFrame, trend_from_ms: int | None = None) -> DataFrame:
-    """Reduce `daily_volatility` to each market's latest day, `last_day_ms`.
+    """Reduce `daily_volatility` to each market's latest day, `last_day_ms`, with its last candle at `last_ms`.
 
     With `trend_from_ms` it adds `trend_pct`, from the first to the last daily close since then, and `is_trading`,
     which says whether there was any.
     """
-    measures = [name for name in ("realized_vol_7d", "realized_vol_30d", "avg_true_range") if name in days.columns]
+    measures = [name for name in _LATEST_MEASURES if name in days.columns]
     latest = [F.max("open_ms").alias("last_day_ms"), *[F.max_by(name, "open_ms").alias(name) for name in measures]]
     if trend_from_ms is not None:
         recent_day = F.when(F.col("last_ms") >= trend_from_ms, F.col("open_ms"))

@@ -14,18 +14,18 @@ from chandlery.functions import ColumnOrName
 from chandlery.functions.times import EPOCH
 
 
-def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
+def top_per_key(rows: DataFrame, key: Sequence[ColumnOrName], order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """Keep the first `count` rows of each key, numbered from 1 in a column `place`."""
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+def first_per_key(rows: DataFrame, key: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> DataFrame:
     """Keep the first row of each key. It is fastest with the key's most selective column in front."""
     return top_per_key(rows, key, order, 1).drop("place")
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: Sequence[ColumnOrName], version: Sequence[ColumnOrName]) -> DataFrame:
     """Keep each key's row with the greatest `version` columns, null being least."""
     return first_per_key(rows, key, [F.desc_nulls_last(column) for column in version])
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from chandlery.functions.candles import CANDLE_COLUMNS, OHLCV, SERIES
 from chandlery.models.candles import to_silver
-from chandlery.plans.silver import seed_silver
+from chandlery.plans.silver import take_in_bronze
 from chandlery.session import materialize
+from chandlery.sources.intake import Intake
 from chandlery.sources.lake import Lake
 from chandlery.sources.landing import read_landed
-from chandlery.sources.pages import ALL_PAGES, Selection, fetched_candles, list_fetches, read_pages
+from chandlery.sources.pages import ALL_PAGES, Selection, fetched_candles, list_fetches, read_pages, whole_fetches
 from chandlery.steps import side_by_side
 
 log = logging.getLogger(__name__)
@@ -31,9 +32,13 @@ class Delivery:
     candles: DataFrame
 
 
-def read_delivery(spark: SparkSession, data_dir: str, selection: Selection = ALL_PAGES) -> Delivery:
-    """Unpack the selected pages, once for all the tables they go to."""
+def read_delivery(
+    spark: SparkSession, data_dir: str, selection: Selection = ALL_PAGES, new: Intake | None = None
+) -> Delivery:
+    """Unpack the selected pages, once for all the tables they go to; with `new`, only the fetches with a new page."""
     pages = read_pages(spark, data_dir)
+    if new is not None:
+        pages = whole_fetches(pages, new.read())
     fetches = materialize(list_fetches(pages, read_landed(spark, data_dir, "markets"), selection))
     return Delivery(fetches, materialize(fetched_candles(pages, fetches, selection.days)))
 
@@ -58,6 +63,13 @@ def load_history(lake: Lake, data_dir: str, selection: Selection = ALL_PAGES) ->
     return store_delivery(lake, read_delivery(lake.spark, data_dir, selection))
 
 
+def load_new_pages(lake: Lake, data_dir: str, selection: Selection = LAST_DAY) -> None:
+    """Load the fetches that have landed since the last time. `selection` must take in at least `LAST_DAY`."""
+    if new := Intake(lake, data_dir, "ohlcv_pages"):
+        store_delivery(lake, read_delivery(lake.spark, data_dir, selection, new))
+        new.record()
+
+
 def historical_backfill(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, selection: Selection = ALL_PAGES
 ) -> DataFrame:
@@ -68,16 +80,18 @@ def historical_backfill(
 
 
 def incremental_update(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Upsert each run's last day of minute candles, and return silver with each candle's `outcome`.
+    """Upsert each new run's last day of minute candles, and return silver with each candle's `outcome`.
 
     The outcome is 'inserted', 'replaced' or 'kept'. A stored candle is kept if it was ingested after the run began.
     """
     lake = Lake(spark, lake_dir)
+    new = Intake(lake, data_dir, "ohlcv_pages")
     _, delivery = side_by_side(
-        spark, lambda: seed_silver(lake, data_dir), lambda: read_delivery(spark, data_dir, LAST_DAY)
+        spark, lambda: take_in_bronze(lake, data_dir), lambda: read_delivery(spark, data_dir, LAST_DAY, new)
     )
     outcomes = materialize(_foresee_outcomes(lake, to_silver(delivery.candles, "backfill")))
     store_delivery(lake, delivery)
+    new.record()
     return (
         lake.silver_klines.read()
         .join(outcomes, _CANDLE, "left")
@@ -88,6 +102,6 @@ def incremental_update(spark: SparkSession, data_dir: str, lake_dir: str | None
 
 def _foresee_outcomes(lake: Lake, candles: DataFrame) -> DataFrame:
     fetched = candles.groupBy(*_CANDLE).agg(F.max("ingested_at").alias("run_at"))
-    stored = lake.silver_klines.read_partitions_of(candles)
+    stored = lake.silver_klines.read(partitions=lake.silver_klines.partitions_of(candles))
     outcome = F.when(F.isnull("ingested_at"), "inserted").when(F.col("run_at") >= F.col("ingested_at"), "replaced")
     return fetched.join(stored, _CANDLE, "left").select(*_CANDLE, outcome.alias("outcome"))

@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from chandlery.session import materialize
 from chandlery.sources.coins import decode_listings
+from chandlery.sources.intake import Intake
 from chandlery.sources.lake import Lake
-from chandlery.sources.landing import read_landed
 from chandlery.steps import side_by_side
 
 log = logging.getLogger(__name__)
 
 
 def load_coins(lake: Lake, data_dir: str) -> int:
-    """Upsert valid listings into bronze, whole, and into silver; keep invalid ones aside and return their number."""
-    listings = materialize(decode_listings(read_landed(lake.spark, data_dir, "coin_snapshots")))
+    """Upsert newly landed listings into bronze, whole, and silver; keep invalid ones aside and return their number."""
+    if not (new := Intake(lake, data_dir, "coin_snapshots")):
+        return 0
+    listings = materialize(decode_listings(new.read()))
     valid, invalid = listings.where(F.isnull("problem")), listings.where(F.isnotnull("problem"))
     *_, rejected = side_by_side(
         lake.spark,
@@ -25,6 +27,7 @@ def load_coins(lake: Lake, data_dir: str) -> int:
         lambda: lake.invalid_snapshots.upsert(invalid),
         invalid.count,
     )
+    new.record()
     if rejected:
         log.warning("%d coin payloads are invalid; they are kept in %s", rejected, lake.invalid_snapshots.path)
     return rejected

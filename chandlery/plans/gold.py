@@ -1,20 +1,22 @@
 """Building the gold tables: one at a time, or all together with their tests."""
 
 import logging
-from datetime import date
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chandlery.functions.times import date_of
 from chandlery.models.candles import candle_facts
 from chandlery.models.dimensions import coin_dimension, exchange_dimension
-from chandlery.models.volatility import DAY_BAR, RANGE_AND_CLOSE, bars_as_candles, volatility_mart
+from chandlery.models.volatility import DAY_BAR, RANGE_AND_CLOSE, volatility_inputs, volatility_mart
 from chandlery.models.volume import volume_profile
 from chandlery.plans.coins import load_coins
-from chandlery.plans.silver import STAGING_VIEW, candles_for, create_staging_view, seed_silver
+from chandlery.plans.silver import STAGING_VIEW, candles_for, create_staging_view, take_in_bronze
 from chandlery.quality.model_tests import MODEL_RULES, check_model, fails_a_test
 from chandlery.sources.coins import read_listings
+from chandlery.sources.history import SilverHistory
 from chandlery.sources.lake import Lake
 from chandlery.sources.landing import read_landed
 from chandlery.sources.layouts import month_key_sql
@@ -26,42 +28,27 @@ log = logging.getLogger(__name__)
 PASSED, WARNED, FAILED, SKIPPED = "passed", "warned", "failed", "skipped"
 
 
-def build_gold(lake: Lake, strict: bool = False, since: date | None = None) -> dict[str, str]:
-    """Build and test the models from silver, each after those it reads, and return each model's status.
+def build_gold(lake: Lake, strict: bool = False) -> dict[str, str]:
+    """Bring the models up to date with silver and test them, each after those it reads; return each model's status.
 
-    A model with a failed test is 'warned', and the build goes on. With `strict` it is 'failed', and the models that
-    read it are 'skipped': their earlier tables stay.
-
-    If no candle before `since` has changed since the last build, only the months from there on need be read,
-    written and tested; the result is that of a full build.
+    Every model notes which state of silver it was built from, so only what has changed since is read and written, and
+    the result is that of a full build. A model with a failed test is 'warned', and the build goes on. With `strict` it
+    is 'failed', and the models that read it are 'skipped': their earlier tables stay.
     """
-    staged, is_rebuilt = create_staging_view(lake), F.lit(True)
-    is_partial = since is not None and not (lake.fact_candles.is_empty() or lake.mart_volatility.is_empty())
-    if is_partial:
-        staged = staged.where(F.col("partition_date") >= since.replace(day=1))
-        is_rebuilt = F.col("month_key") >= f"{since:%Y%m}"
-
-    def write_facts() -> int:
-        # The fact table is silver row by row, so it keeps silver's arrangement and needs no shuffle.
-        write = lake.fact_candles.replace_partitions if is_partial else lake.fact_candles.replace
-        return write(candle_facts(staged), shuffle=False)
-
-    def write_volatility() -> int:
-        earlier = bars_as_candles(lake.mart_volatility.read(~is_rebuilt))
-        minutes = staged.where(F.col("timeframe") == "1m").select(*earlier.columns)
-        return lake.mart_volatility.replace(volatility_mart(minutes.union(earlier)))
-
-    statuses = {STAGING_VIEW: _test(STAGING_VIEW, staged, strict)}
-    writes = {"fact_candles": write_facts, "mart_volatility": write_volatility}
+    history = SilverHistory(lake)
+    statuses = {STAGING_VIEW: _test(STAGING_VIEW, create_staging_view(lake), strict)}
+    writes = {
+        "fact_candles": partial(_update_facts, lake, history),
+        "mart_volatility": partial(_update_volatility, lake, history),
+    }
     if statuses[STAGING_VIEW] == FAILED:
         statuses |= dict.fromkeys(writes, SKIPPED)
         writes = {}
-    writes["dim_coin"] = lambda: lake.dim_coin.replace(coin_dimension(lake.silver_coins.read()))
+    writes["dim_coin"] = partial(_update_coins, lake)
 
     def build(model: str) -> str:
-        row_count = writes[model]()
-        log.info("%s: %d rows written", model, row_count)
-        return _test(model, lake.tables[model].read(is_rebuilt), strict) if model in MODEL_RULES else PASSED
+        log.info("%s: %d rows written", model, writes[model]())
+        return _test(model, lake.tables[model].read(), strict) if model in MODEL_RULES else PASSED
 
     return statuses | dict(zip(writes, side_by_side(lake.spark, *[partial(build, model) for model in writes])))
 
@@ -69,7 +56,7 @@ def build_gold(lake: Lake, strict: bool = False, since: date | None = None) -> d
 def gold_build(spark: SparkSession, data_dir: str, lake_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Build all models, and report per model and month the rows stored, those failing a test, and a control total."""
     lake = Lake(spark, lake_dir)
-    side_by_side(spark, lambda: seed_silver(lake, data_dir), lambda: load_coins(lake, data_dir))
+    side_by_side(spark, lambda: take_in_bronze(lake, data_dir), lambda: load_coins(lake, data_dir))
     build_gold(lake, strict)
     figures = (
         _figures(STAGING_VIEW, lake.silver_klines.read(), "partition_date", "volume"),
@@ -82,21 +69,22 @@ def gold_build(spark: SparkSession, data_dir: str, lake_dir: str | None = None,
 
 def fact_candles(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Rebuild the gold candle table: every candle with its price change, range and direction."""
-    lake = Lake(spark, lake_dir)
-    return _rebuilt(lake.fact_candles, candle_facts(candles_for(lake, data_dir).candles()))
+    history = candles_for(spark, data_dir, lake_dir)
+    return _rebuilt(Lake(spark, lake_dir).fact_candles, candle_facts(history.candles()), history.revisions)
 
 
 def mart_volatility(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Rebuild the daily mart of annualised 7-day and 30-day volatility and 14-day average true range."""
-    lake = Lake(spark, lake_dir)
-    minutes = candles_for(lake, data_dir).minutes(*RANGE_AND_CLOSE)
-    return _rebuilt(lake.mart_volatility, volatility_mart(minutes)).drop(*DAY_BAR)
+    history = candles_for(spark, data_dir, lake_dir)
+    days = volatility_mart(history.minutes(*RANGE_AND_CLOSE))
+    return _rebuilt(Lake(spark, lake_dir).mart_volatility, days, history.revisions).drop(*DAY_BAR)
 
 
 def mart_volume_profile(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Rebuild the mart of hourly volume with its z-scores and spike flags."""
-    lake = Lake(spark, lake_dir)
-    return _rebuilt(lake.mart_volume_profile, volume_profile(candles_for(lake, data_dir).minutes("volume")))
+    history = candles_for(spark, data_dir, lake_dir)
+    hours = volume_profile(history.minutes("volume"))
+    return _rebuilt(Lake(spark, lake_dir).mart_volume_profile, hours, history.revisions)
 
 
 def dim_coin(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -112,13 +100,39 @@ def dim_exchange(spark: SparkSession, data_dir: str, lake_dir: str | None = None
     return _rebuilt(Lake(spark, lake_dir).dim_exchange, exchange_dimension(exchanges, markets))
 
 
-def _rebuilt(table: Table, rows: DataFrame) -> DataFrame:
-    table.replace(rows)
+def _update_facts(lake: Lake, history: SilverHistory) -> int:
+    """Write the months with a changed date. The table is silver row by row, so it needs no shuffle."""
+    write, candles = lake.fact_candles.replace, history
+    if (stale := history.stale_dates("fact_candles")) is not None:
+        months = F.array(*[F.trunc(F.lit(day), "month") for day in {day[:-2] + "01" for day in stale}])
+        in_stale_month = F.array_contains(months.cast("array<date>"), F.trunc("partition_date", "month"))
+        write, candles = lake.fact_candles.replace_partitions, history.where(in_stale_month)
+    return 0 if stale == [] else write(candle_facts(candles.candles()), shuffle=False, built_from=history.revisions)
+
+
+def _update_volatility(lake: Lake, history: SilverHistory) -> int:
+    """Write the months from the first changed date on: a late candle changes the windows of the days after it."""
+    write, days = lake.mart_volatility.replace, volatility_mart(volatility_inputs(history))
+    if stale := history.stale_dates("mart_volatility"):
+        first_month = F.trunc(F.array_min(F.lit(stale).cast("array<date>")), "month")
+        write, days = lake.mart_volatility.replace_partitions, days.where(date_of("open_ms") >= first_month)
+    return 0 if stale == [] else write(days, built_from=history.revisions)
+
+
+def _update_coins(lake: Lake) -> int:
+    if (revisions := lake.silver_coins.revisions()) == lake.dim_coin.head().built_from:
+        return 0
+    return lake.dim_coin.replace(coin_dimension(lake.silver_coins.read()), built_from=revisions)
+
+
+def _rebuilt(table: Table, rows: DataFrame, built_from: Mapping[str, str] | None = None) -> DataFrame:
+    table.replace(rows, built_from=built_from)
     return table.read().select(*rows.columns)
 
 
 def _test(model: str, rows: DataFrame, strict: bool) -> str:
-    failures = check_model(model, rows).where(~F.col("passed")).collect()
+    """Test a whole model. The filter reaches the scan, where statistics and dictionaries rule out most row groups."""
+    failures = check_model(model, rows.where(fails_a_test(model))).where(~F.col("passed")).collect()
     for failure in failures:
         log.warning("%s: %d rows fail %s on %s", model, failure.failed_rows, failure.test_name, failure.column_name)
     if not failures:

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Callable
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +9,14 @@ from pyspark.sql import functions as F
 from chandlery.functions.candles import MARKET
 from chandlery.functions.symbols import base_ticker
 from chandlery.operators.joins import join_salted
-from chandlery.plans.backfill import LAST_DAY, load_history
+from chandlery.plans.backfill import load_new_pages
 from chandlery.plans.coins import load_coins
 from chandlery.plans.gold import build_gold
 from chandlery.plans.regimes import update_regimes
-from chandlery.plans.silver import seed_silver
+from chandlery.plans.silver import take_in_bronze
 from chandlery.sources.history import SilverHistory
 from chandlery.sources.lake import Lake
+from chandlery.sources.pages import ALL_PAGES
 from chandlery.steps import THREE_TRIES, Retry, side_by_side
 
 log = logging.getLogger(__name__)
@@ -25,29 +25,25 @@ _VOLATILITY = ("realized_vol_7d", "realized_vol_30d", "avg_true_range")
 
 
 def scheduled_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    lake_dir: str | None = None,
-    retry: Retry = THREE_TRIES,
-    gold_since: date | None = None,
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, retry: Retry = THREE_TRIES
 ) -> DataFrame:
-    """Load the last day's candles and the coin listings and then, if both succeeded, rebuild gold.
+    """Load the newly landed candles and coin listings and then, if both succeeded, bring gold up to date.
 
-    Each step gets three tries. `gold_since` limits the rebuild to the months from that date on. Returns how every
-    market stands in the rebuilt tables.
+    Each step gets three tries, and touches only the dates and months that the new files affect. Returns how every
+    market stands in the gold tables.
     """
     lake = Lake(spark, lake_dir)
 
     def load_candles() -> None:
-        seed_silver(lake, data_dir)
-        load_history(lake, data_dir, LAST_DAY)
+        take_in_bronze(lake, data_dir)
+        load_new_pages(lake, data_dir)
 
     side_by_side(
         spark,
         lambda: retry.run("candle load", load_candles),
         lambda: retry.run("coin load", lambda: load_coins(lake, data_dir)),
     )
-    retry.run("gold build", lambda: build_gold(lake, since=gold_since))
+    retry.run("gold build", lambda: build_gold(lake))
     return market_standing(lake).select(
         *MARKET, "candle_count", "last_open_time", "last_close", *_VOLATILITY, "coin_count"
     )
@@ -63,7 +59,7 @@ def initial_load(spark: SparkSession, data_dir: str, lake_dir: str | None = None
     lake.create_tables()
     side_by_side(
         spark,
-        lambda: load_history(lake, data_dir),
+        lambda: load_new_pages(lake, data_dir, ALL_PAGES),
         lambda: _optional("coin load", lambda: load_coins(lake, data_dir)),
     )
     build_gold(lake)

@@ -14,6 +14,7 @@ from chandlery.sources.landing import has_landed, read_landed
 from chandlery.sources.letters import FLUSH_FAILED
 from chandlery.sources.records import decode_records, updates_to_bronze
 from chandlery.steps import side_by_side
+from chandlery.streaming.consumer import recover_flushes
 
 _CANDLE = ["open_time", *SERIES]
 
@@ -39,8 +40,12 @@ def replay_letters(lake: Lake, letters: DataFrame, stored: DataFrame) -> DataFra
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Replay the landed dead letters and the lake's own. Stored candles are never overwritten."""
+    """Restore the lake's failed flushes, then replay its dead letters and the landed ones.
+
+    A letter never overwrites a stored candle.
+    """
     lake = Lake(spark, lake_dir)
+    recover_flushes(lake)
     letters = lake.dead_letters.read().drop("month_key")
     if has_landed(spark, data_dir, "dead_letters"):
         letters = letters.unionByName(read_landed(spark, data_dir, "dead_letters"))

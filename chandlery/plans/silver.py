@@ -1,5 +1,6 @@
 """From the bronze log to the silver table and to the archive."""
 
+import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,29 +8,52 @@ from pyspark.sql import functions as F
 
 from chandlery.functions.candles import CANDLE_COLUMNS, SERIES
 from chandlery.functions.symbols import path_safe
-from chandlery.sources.history import CandleHistory, Scope, open_bronze_history, open_history
+from chandlery.models.candles import to_silver
+from chandlery.sources.history import CandleHistory, LandedHistory, Scope, SilverHistory
+from chandlery.sources.intake import Intake
 from chandlery.sources.lake import Lake
 from chandlery.sources.landing import has_landed, read_landed
 
+log = logging.getLogger(__name__)
+
 STAGING_VIEW = "stg_klines"
 
 
 def rebuild_silver(lake: Lake, data_dir: str) -> int:
-    """Replace silver with the newest version of every candle in bronze, and return the number of candles."""
-    candles = open_bronze_history(lake.spark, data_dir, Scope(lake_dir=lake.root)).candles()
-    return lake.silver_klines.replace(candles.withColumns({"origin": F.lit("archive"), "record_id": F.lit(None)}))
-
-
-def seed_silver(lake: Lake, data_dir: str) -> None:
-    """Fill an empty silver table from the landed bronze log, so that an update has its history to build on."""
-    if lake.silver_klines.is_empty() and has_landed(lake.spark, data_dir, "bronze_klines"):
-        rebuild_silver(lake, data_dir)
-
+    """Replace silver with the winning version of every candle in the landed log and in the lake's own bronze.
 
-def candles_for(lake: Lake, data_dir: str, as_of: datetime | None = None) -> CandleHistory:
-    """The candles that a job on `lake` builds on: its silver table, or the landed bronze log while that is empty."""
-    lake_dir = None if lake.silver_klines.is_empty() else lake.root
-    return open_history(lake.spark, data_dir, Scope(as_of, lake_dir=lake_dir))
+    Each row keeps its origin, so the same version wins as when it was first loaded. Returns the rows written.
+    """
+    silver = lake.silver_klines
+    origin = F.when(F.isnotnull("record_id"), "stream").when(F.isnotnull("source_file"), "backfill").otherwise("replay")
+    loaded = to_silver(lake.bronze_klines.read().drop("partition_date"), origin)
+    if not has_landed(lake.spark, data_dir, "bronze_klines") and not lake.bronze_klines.is_empty():
+        return silver.replace(loaded)
+    landed = Intake(lake, data_dir, "bronze_klines", all_files=True)
+    row_count = silver.replace(loaded.unionByName(_as_silver(landed)))
+    landed.record(silver.head().rebuilds)
+    return row_count
+
+
+def take_in_bronze(lake: Lake, data_dir: str) -> None:
+    """Upsert into silver the files of the landed bronze log, if there is one, that it doesn't have yet."""
+    silver = lake.silver_klines
+    if not has_landed(lake.spark, data_dir, "bronze_klines"):
+        log.info("%s has no bronze log; the lake's own candles are all there is", data_dir)
+    elif new := Intake(lake, data_dir, "bronze_klines", silver.head().rebuilds):
+        silver.upsert(_as_silver(new))
+        new.record(silver.head().rebuilds)
+
+
+def candles_for(
+    spark: SparkSession, data_dir: str, lake_dir: str | None, as_of: datetime | None = None
+) -> CandleHistory:
+    """The candles that a job builds on: the landed log, and with it whatever else the lake has been given."""
+    if lake_dir is None:
+        return LandedHistory(spark, data_dir, Scope(as_of))
+    lake = Lake(spark, lake_dir)
+    take_in_bronze(lake, data_dir)
+    return SilverHistory(lake, Scope(as_of))
 
 
 def create_staging_view(lake: Lake) -> DataFrame:
@@ -74,3 +98,7 @@ def bronze_archive(spark: SparkSession, data_dir: str, lake_dir: str | None = No
             F.max("open_time").alias("last_open_time"),
         )
     )
+
+
+def _as_silver(landed: Intake) -> DataFrame:
+    return to_silver(landed.read(), "archive").withColumn("record_id", F.lit(None))

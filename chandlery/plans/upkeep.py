@@ -1,4 +1,4 @@
-"""Keeping the streams' tables small. These jobs rewrite stream batches, so pause the streams while they run."""
+"""Keeping the streams' tables small. Streams may go on meanwhile, and a job that dies can simply be run again."""
 
 import logging
 from datetime import datetime
@@ -20,21 +20,23 @@ log = logging.getLogger(__name__)
 _SIGNAL_KIND = [*MARKET, "signal_type"]
 
 
-def compact_lake(lake: Lake) -> None:
-    """Fold the many small batches of every stream table into few sorted files with one version per row."""
+def compact_lake(lake: Lake) -> list[str]:
+    """Fold the small batches of every stream table into few sorted files; return the folders that are now unused."""
+    unused = []
     for name, table in lake.tables.items():
         if isinstance(table, StreamTable):
             log.info("%s: %d partitions compacted", name, table.compact())
+            unused += table.superseded()
+    return unused
 
 
 def silver_compaction(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Merge the consumer's batches into silver's base, and report per date the rows stored before and after.
 
-    A lake without silver candles first gets those of the landed records.
+    Landed records that the lake hasn't consumed yet come first.
     """
     lake = Lake(spark, lake_dir)
-    if lake.silver_klines.is_empty():
-        consume_landed(lake, data_dir, ["candles"])
+    consume_landed(lake, data_dir, ["candles"])
 
     def stored_rows(name: str) -> DataFrame:
         return lake.silver_klines.read_versions().groupBy("partition_date").agg(F.count("*").alias(name))
@@ -44,6 +46,11 @@ def silver_compaction(spark: SparkSession, data_dir: str, lake_dir: str | None =
     return before.join(stored_rows("rows_after"), "partition_date")
 
 
+def feed_time(spark: SparkSession, data_dir: str) -> datetime:
+    """When the last landed record was published."""
+    return newest_time(read_landed(spark, data_dir, "kline_records"), "published_at")
+
+
 def expire_signals(lake: Lake, now: datetime) -> DataFrame:
     """Rewrite the signal table without what has expired at `now`; return the `expired_count` per market and type."""
     signals = lake.signals.read()
@@ -51,19 +58,18 @@ def expire_signals(lake: Lake, now: datetime) -> DataFrame:
         signals.where(~is_unexpired(now)).groupBy(*_SIGNAL_KIND).agg(F.count("*").alias("expired_count"))
     )
     if not expired.isEmpty():
-        lake.signals.replace(signals.where(is_unexpired(now)))
+        lake.signals.retain(is_unexpired(now))
     return expired
 
 
 def signal_retention(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Expire signals seven days before the last landed record, and report what went and what stays.
 
-    A lake without signals first gets those of the landed records.
+    Landed records that the lake hasn't consumed yet come first.
     """
     lake = Lake(spark, lake_dir)
-    if lake.signals.is_empty():
-        consume_landed(lake, data_dir, ["signals"])
-    expired = expire_signals(lake, newest_time(read_landed(spark, data_dir, "kline_records"), "published_at"))
+    consume_landed(lake, data_dir, ["signals"])
+    expired = expire_signals(lake, feed_time(spark, data_dir))
     kept = lake.signals.read().groupBy(*_SIGNAL_KIND).agg(
         F.count("*").alias("kept_count"),
         F.min("detected_at").alias("oldest_kept"),

@@ -58,7 +58,7 @@ def refresh_watchlists(lake: Lake, history: CandleHistory, coins: DataFrame) ->
 def research_watchlists(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Bring the watchlists of majors, high-volatility markets and research candidates up to date, and return them."""
     lake = Lake(spark, lake_dir)
-    refresh_watchlists(lake, candles_for(lake, data_dir), coin_dimension(read_listings(spark, data_dir)))
+    refresh_watchlists(lake, candles_for(spark, data_dir, lake_dir), coin_dimension(read_listings(spark, data_dir)))
     return lake.watchlists.read().drop("edition")
 
 

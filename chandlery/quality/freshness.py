@@ -19,7 +19,7 @@ from chandlery.functions.times import (
     timestamp_of,
 )
 from chandlery.operators.gaps import minute_gaps
-from chandlery.sources.history import EVERYTHING, CandleHistory, Scope, open_bronze_history, open_history
+from chandlery.sources.history import EVERYTHING, Scope, open_bronze_history, open_history
 from chandlery.sources.landing import read_landed
 
 # Seconds after which a series counts as behind, and after which a symbol fails the gate.
@@ -41,35 +41,34 @@ def freshness_status(now_ms: int, last_ms: ColumnOrName) -> Column:
     return F.when(seconds_since(now_ms, last_ms) > LATE_SECONDS, "STALE").otherwise("OK")
 
 
-def stale_symbols(history: CandleHistory) -> DataFrame:
-    """Symbols for which no exchange has a recent minute candle."""
+def stale_symbols(minutes: DataFrame, now_ms: int) -> DataFrame:
+    """Symbols for which no exchange has a recent minute candle, from rows of `symbol` and `open_ms`."""
     last = F.max("open_ms")
     return (
-        history.versions("1m")
-        .groupBy("symbol")
-        .agg(timestamp_of(last).alias("last_open_time"), seconds_since(history.now_ms, last).alias("seconds_stale"))
+        minutes.groupBy("symbol")
+        .agg(timestamp_of(last).alias("last_open_time"), seconds_since(now_ms, last).alias("seconds_stale"))
         .where(F.col("seconds_stale") > GATE_STALE_SECONDS)
     )
 
 
-def thin_symbols(history: CandleHistory) -> DataFrame:
+def thin_symbols(rows: DataFrame, recent_minutes: ColumnOrName) -> DataFrame:
     """Symbols with some, but too few, minute candles in the last 24 hours. Those with none are stale."""
     return (
-        history.keys("1m", last=DAY)
-        .groupBy("symbol")
-        .agg(F.count("*").alias("candles_24h"))
-        .where(F.col("candles_24h") < MIN_DAILY_CANDLES)
+        rows.groupBy("symbol")
+        .agg(F.sum(recent_minutes).alias("candles_24h"))
+        .where(F.col("candles_24h").between(1, MIN_DAILY_CANDLES - 1))
     )
 
 
 def dq_freshness(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Symbols whose minute candles are more than two hours old. No rows means the check passes."""
-    return stale_symbols(open_history(spark, data_dir, scope))
+    history = open_history(spark, data_dir, scope)
+    return stale_symbols(history.versions("1m"), history.now_ms)
 
 
 def dq_row_count(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Symbols with fewer than 1000 minute candles in the last 24 hours. No rows means the check passes."""
-    return thin_symbols(open_history(spark, data_dir, scope))
+    return thin_symbols(open_history(spark, data_dir, scope).keys("1m", last=DAY), F.lit(1))
 
 
 def data_health(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chandlery.quality.freshness import stale_symbols, thin_symbols
-from chandlery.quality.model_tests import check_models
+from chandlery.quality.model_tests import check_models, tested_days
+from chandlery.session import materialize
 from chandlery.sources.history import EVERYTHING, CandleHistory, Scope, open_history
 
 log = logging.getLogger(__name__)
@@ -29,11 +30,12 @@ class Check(NamedTuple):
 
 
 def gate_checks(history: CandleHistory) -> list[Check]:
-    """The gate's checks in their order."""
+    """The gate's checks in their order. The candles are read once for all of them, and reduced to market days."""
+    days = materialize(tested_days(history))
     return [
-        Check("freshness", stale_symbols(history), F.lit(1)),
-        Check("model_tests", check_models(history).where(~F.col("passed")), F.col("failed_rows")),
-        Check("row_count", thin_symbols(history), F.lit(1)),
+        Check("freshness", stale_symbols(days, history.now_ms), F.lit(1)),
+        Check("model_tests", check_models(history, days).where(~F.col("passed")), F.col("failed_rows")),
+        Check("row_count", thin_symbols(days, "recent_minutes"), F.lit(1)),
     ]
 
 

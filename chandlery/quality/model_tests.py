@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chandlery.functions.candles import MARKET
+from chandlery.functions.times import DAY
 from chandlery.models.candles import candle_facts
-from chandlery.models.volatility import RANGE_AND_CLOSE, volatility_mart
 from chandlery.sources.history import EVERYTHING, CandleHistory, Scope, open_history
 
 # The timeframes that the models are meant for.
@@ -43,6 +44,7 @@ MODEL_RULES = {
     ),
     "mart_volatility": tuple(map(ColumnRule, ("window_start", "exchange", "symbol"))),
 }
+_CANDLE_MODELS = ("stg_klines", "fact_candles")
 
 
 def fails_a_test(model: str) -> Column:
@@ -52,32 +54,60 @@ def fails_a_test(model: str) -> Column:
 
 def check_model(model: str, rows: DataFrame) -> DataFrame:
     """One row per test of `model`, with the numbers of rows checked and failed."""
+    return _results(rows, [(model, rule, F.count("*"), F.count_if(rule.is_broken())) for rule in MODEL_RULES[model]])
+
+
+def tested_days(history: CandleHistory) -> DataFrame:
+    """Per market and day: its `candles`, their failures of each staging and fact test, and its minute candles.
+
+    `open_ms` is the last of those, and `recent_minutes` counts those of the last 24 hours.
+    """
+    minute_ms = F.when(F.col("timeframe") == "1m", F.col("open_ms"))
+    failures = [F.array(*[F.count_if(rule.is_broken()) for rule in MODEL_RULES[m]]).alias(m) for m in _CANDLE_MODELS]
+    return (
+        candle_facts(history.candles(), "open_ms")
+        .groupBy(*MARKET, F.col("partition_date").alias("window_start"))
+        .agg(
+            F.count("*").alias("candles"),
+            *failures,
+            F.max(minute_ms).alias("open_ms"),
+            F.count_if(minute_ms >= history.now_ms - DAY).alias("recent_minutes"),
+        )
+    )
+
+
+def check_models(history: CandleHistory, days: DataFrame) -> DataFrame:
+    """Test the models as they are stored if they are up to date, and else as they follow from the `tested_days`."""
+    stored = [model for model in ("fact_candles", "mart_volatility") if history.stale_dates(model) == []]
+    tests = [
+        (model, rule, F.sum("candles"), F.sum(F.col(model)[index]))
+        for model in _CANDLE_MODELS
+        for index, rule in enumerate(MODEL_RULES[model])
+    ] + [
+        ("mart_volatility", rule, F.count("open_ms"), F.count_if(F.isnotnull("open_ms") & rule.is_broken()))
+        for rule in MODEL_RULES["mart_volatility"]
+    ]
+    derived = _results(days, [test for test in tests if test[0] not in stored])
+    return reduce(DataFrame.union, [check_model(model, history.stored(model)) for model in stored], derived)
+
+
+def dq_model_tests(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+    """The results of all tests of the staging, fact and volatility models."""
+    history = open_history(spark, data_dir, scope)
+    return check_models(history, tested_days(history))
+
+
+def _results(rows: DataFrame, tests: list[tuple[str, ColumnRule, Column, Column]]) -> DataFrame:
+    """One row per test, each given as its model, its rule, and aggregates of the rows checked and failed."""
     results = [
         F.struct(
             F.lit(model).alias("model"),
             F.lit(rule.column).alias("column_name"),
             F.lit(rule.name).alias("test_name"),
-            F.count("*").alias("checked_rows"),
-            F.count_if(rule.is_broken()).alias("failed_rows"),
+            F.zeroifnull(checked).alias("checked_rows"),
+            F.zeroifnull(failed).alias("failed_rows"),
         )
-        for rule in MODEL_RULES[model]
+        for model, rule, checked, failed in tests
     ]
     counted = rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
     return counted.withColumn("passed", F.col("failed_rows") == 0)
-
-
-def check_models(history: CandleHistory) -> DataFrame:
-    """Test the models as they are stored or, where they aren't, as they follow from the candles."""
-    candles = history.candles()
-    facts = history.gold("fact_candles", lambda: candle_facts(candles))
-    volatility = history.gold("mart_volatility", lambda: volatility_mart(history.minutes(*RANGE_AND_CLOSE)))
-    return (
-        check_model("stg_klines", candles)
-        .union(check_model("fact_candles", facts))
-        .union(check_model("mart_volatility", volatility))
-    )
-
-
-def dq_model_tests(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
-    """The results of all tests of the staging, fact and volatility models."""
-    return check_models(open_history(spark, data_dir, scope))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chandlery.functions.candles import MARKET, PRICES, body, candle_range, is_bullish, lower_wick, upper_wick
+from chandlery.functions.candles import MARKET, OHLCV, PRICES, body, candle_range, is_bullish, lower_wick, upper_wick
 from chandlery.functions.numbers import deviation, zscore
 from chandlery.functions.times import DAY, timestamp_of
 from chandlery.models.volume import SPIKE_ZSCORE, scored_hours
@@ -51,7 +51,7 @@ def volume_spikes(history: CandleHistory) -> DataFrame:
 def intraday_range_anomalies(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The 50 minute candles of the last day whose range is most unusual for their market."""
     return _highest_scores(
-        wide_ranges(open_history(spark, data_dir, scope)),
+        wide_ranges(open_history(spark, data_dir, scope).settled(*PRICES, last=WEEK)),
         candle_range().alias("candle_range"),
         F.col("score").alias("range_zscore"),
         is_bullish().cast("int").alias("is_bullish"),
@@ -73,7 +73,7 @@ def long_wick_scan(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING
 
 def anomaly_feed(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """All volume, range and wick anomalies of the last day in one feed."""
-    history = open_history(spark, data_dir, scope)
+    history = open_history(spark, data_dir, scope).settled(*OHLCV, last=MONTH)
 
     def events(anomaly_type: str, anomalies: DataFrame) -> DataFrame:
         return anomalies.select(

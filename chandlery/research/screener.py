@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chandlery.functions.candles import MARKET, OHLCV, move_pct
 from chandlery.functions.times import DAY, HOUR, floor_to
 from chandlery.models.dimensions import coin_dimension, coin_per_ticker
-from chandlery.models.volatility import RANGE_AND_CLOSE, daily_volatility, latest_volatility
+from chandlery.models.volatility import RANGE_AND_CLOSE, latest_volatility, volatility_days
 from chandlery.operators.bars import bar_measures, overall_bar
 from chandlery.operators.joins import join_salted
 from chandlery.quality.freshness import freshness_status
@@ -23,24 +23,19 @@ from chandlery.sources.landing import read_landed
 def screen_markets(history: CandleHistory) -> DataFrame:
     """Join the scans on the market. A market that a scan doesn't cover, such as a silent one, has nulls there.
 
-    The minute candles are read once. They are reduced to hourly bars, cut again where a trailing window begins,
-    and every scan runs on those: a bar that lies inside one hour and one window gives the same figures as its candles.
+    The last 30 days of minute candles are reduced to hourly bars, cut again where the last day begins, and the scans
+    run on those: a bar inside one hour and one window gives the same figures as its candles. Volatility needs all
+    history, but only its daily bars, which a lake has stored.
     """
-    in_month, in_day = (F.col("open_ms") >= history.now_ms - span for span in (MONTH, DAY))
-    minutes = history.minutes(*OHLCV, "quote_volume")
-    bars = materialize(
-        minutes.groupBy(*MARKET, F.struct(floor_to("open_ms", HOUR), in_month, in_day).alias("cell"))
+    in_day = F.col("open_ms") >= history.now_ms - DAY
+    minutes = history.minutes(*OHLCV, "quote_volume", last=MONTH)
+    month = materialize(
+        minutes.groupBy(*MARKET, F.struct(floor_to("open_ms", HOUR), in_day).alias("cell"))
         .agg(*bar_measures(minutes), F.max("open_ms").alias("open_ms"))
         .drop("cell")
     )
-    month = bars.where(in_month)
-    screen = overall_bar(bars).select(*MARKET, freshness_status(history.now_ms, "last_ms").alias("freshness_status"))
-    scans = (
-        overall_bar(bars.where(in_day)),
-        last_hour_scores(month),
-        latest_volatility(daily_volatility(bars), history.now_ms - MONTH),
-        breakout_setups(month),
-    )
+    screen = latest_volatility(volatility_days(history), history.now_ms - MONTH)
+    scans = (overall_bar(month.where(in_day)).drop("last_ms"), last_hour_scores(month), breakout_setups(month))
     for scan in scans:
         screen = screen.join(scan, list(MARKET), "left")
     return screen.select(
@@ -52,7 +47,7 @@ def screen_markets(history: CandleHistory) -> DataFrame:
         F.col("trend_pct").alias("trend_30d_pct"),
         F.when(F.col("is_trading"), nine_way_regime()).alias("regime"),
         "setup",
-        "freshness_status",
+        freshness_status(history.now_ms, "last_ms").alias("freshness_status"),
     )
 
 

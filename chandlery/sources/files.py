@@ -1,5 +1,6 @@
 """Paths and small files on any file system that Spark can reach."""
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -10,10 +11,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """The number of files and folders that a glob pattern matches."""
-    file_system, location = _locate(spark, pattern)
-    return len(file_system.globStatus(location) or ())
+def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The files and folders that a glob pattern matches inside `folder`, relative to it and in order."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    depth = pattern.count("/") + 1
+    found = (status.getPath().toString() for status in file_system.globStatus(location) or ())
+    return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
@@ -43,7 +46,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file, which must not exist yet."""
+    """Create a small text file, which must not exist yet. It appears whole or not at all."""
     file_system, location = _locate(spark, path)
-    with closing(file_system.create(location, False)) as stream:
+    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
         stream.write(bytearray(text.encode()))
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(path)

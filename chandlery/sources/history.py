@@ -1,6 +1,6 @@
 """The candle history that reports and models read: each candle once, in its newest version."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -12,6 +12,7 @@ from chandlery.functions import ColumnOrName, as_column
 from chandlery.functions.candles import MARKET, OHLCV, SERIES
 from chandlery.functions.times import date_of, datetime_to_ms, timestamp_of
 from chandlery.operators.picking import latest_per_key
+from chandlery.session import materialize
 from chandlery.sources.lake import Lake
 from chandlery.sources.landing import greatest_landed, has_landed, read_landed
 
@@ -26,7 +27,7 @@ class Scope:
     `as_of` is the report's "now": later candles are left out and trailing windows count back from it. By default it
     is the time of the newest candle. `exchange` and `symbols` narrow the markets. With `lake_dir`, candles come from
     that lake's silver table instead of the landed bronze log, which saves picking their newest versions again, and
-    volatility and regimes from its marts as they were last built, unless `as_of` lies in the past.
+    its marts stand in for the dates that haven't changed since they were built.
     """
 
     as_of: datetime | None = None
@@ -70,6 +71,8 @@ def read_bronze(spark: SparkSession, data_dir: str, lake_dir: str | None = None)
 class CandleHistory:
     """Candles from a log of their `versions`. An argument `last` keeps that many milliseconds up to now, inclusive."""
 
+    revisions: Mapping[str, str] | None = None
+
     def __init__(self, versions: DataFrame, scope: Scope = EVERYTHING):
         self._versions = versions
         self._scope = scope
@@ -81,6 +84,11 @@ class CandleHistory:
             return datetime_to_ms(self._scope.as_of)
         return self._newest_ms()
 
+    @property
+    def ends_at_newest(self) -> bool:
+        """Whether now is the time of the newest candle."""
+        return self._scope.as_of is None or self.now_ms == self._newest_ms()
+
     def versions(self, timeframe: str | None = None, last: int | None = None) -> DataFrame:
         """Stored rows as they are, for readers to whom repeats don't matter."""
         rows = self._versions.where(self._in_window(last))
@@ -103,8 +111,19 @@ class CandleHistory:
         newest = latest_per_key(self.versions("1m", last), ("open_ms", *MARKET), order)
         return newest.select(*MARKET, "open_ms", *measures)
 
+    def settled(self, *measures: str, last: int) -> "CandleHistory":
+        """A history for reading `minutes` several times within these bounds, with versions picked only once."""
+        minutes = materialize(self.minutes(*measures, last=last)).withColumn("timeframe", F.lit("1m"))
+        history = SettledHistory(minutes, self._scope)
+        history.now_ms = self.now_ms
+        return history
+
+    def stale_dates(self, table: str) -> list[str] | None:
+        """The dates whose candles have changed since the gold `table` was built; None if nothing of it can be used."""
+        return None
+
     def gold(self, table: str, otherwise: Callable[[], DataFrame]) -> DataFrame:
-        """The stored gold `table` where there is one for this history, or else the rows that `otherwise` derives."""
+        """The stored gold `table` if it was built from just these candles, or else what `otherwise` derives."""
         return otherwise()
 
     def _newest_ms(self) -> int:
@@ -126,12 +145,8 @@ class LandedHistory(CandleHistory):
         return greatest_landed(self._versions.sparkSession, self._data_dir, "bronze_klines", "open_time") or 0
 
 
-class SilverHistory(CandleHistory):
-    """Candles from a lake's silver table, where versions are settled and a time filter prunes whole dates."""
-
-    def __init__(self, lake: Lake, scope: Scope = EVERYTHING):
-        super().__init__(lake.silver_klines.read(), scope)
-        self._lake = lake
+class SettledHistory(CandleHistory):
+    """Candles from rows that hold each of them once."""
 
     def keys(self, timeframe: str | None = None, last: int | None = None) -> DataFrame:
         return self.versions(timeframe, last).select(*SERIES, "open_ms")
@@ -142,10 +157,40 @@ class SilverHistory(CandleHistory):
     def minutes(self, *measures: str, last: int | None = None) -> DataFrame:
         return self.versions("1m", last).select(*MARKET, "open_ms", *measures)
 
+    def settled(self, *measures: str, last: int) -> CandleHistory:
+        return self
+
+
+class SilverHistory(SettledHistory):
+    """Candles from a lake's silver table, where a time filter prunes whole dates."""
+
+    def __init__(self, lake: Lake, scope: Scope = EVERYTHING):
+        # Taken before the rows, so that a batch that arrives in between counts as still to be built.
+        self.revisions = lake.silver_klines.revisions()
+        super().__init__(lake.silver_klines.read(), scope)
+        self._lake = lake
+
+    @cached_property
+    def is_current(self) -> bool:
+        """Whether no candle is left out for lying after the scope's time."""
+        return self._scope.as_of is None or self.now_ms >= self._newest_ms()
+
+    def where(self, dates: Column) -> CandleHistory:
+        """The candles of the dates that a condition on `partition_date` picks."""
+        return SettledHistory(self.versions().where(dates), self._scope)
+
+    def stale_dates(self, table: str) -> list[str] | None:
+        built = self._lake.tables[table].head().built_from
+        if built is None or not built.keys() <= self.revisions.keys() or not self.is_current:
+            return None
+        return sorted(name.partition("=")[2] for name, mark in self.revisions.items() if built.get(name) != mark)
+
+    def stored(self, table: str) -> DataFrame:
+        """The scope's markets in the gold `table` as it was last built."""
+        return self._lake.tables[table].read(self._scope.covers())
+
     def gold(self, table: str, otherwise: Callable[[], DataFrame]) -> DataFrame:
-        stored = self._lake.tables[table]
-        is_past = self._scope.as_of is not None and self.now_ms < self._newest_ms()
-        return otherwise() if is_past or stored.is_empty() else stored.read(self._scope.covers())
+        return self.stored(table) if self.stale_dates(table) == [] else otherwise()
 
     def _newest_ms(self) -> int:
         return self._lake.silver_klines.last_partition().agg(F.max("open_ms")).first()[0] or 0

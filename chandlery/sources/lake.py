@@ -16,6 +16,7 @@ class Lake:
 
         self.bronze_klines = StreamTable(spark, root, layouts.BRONZE_KLINES)
         self.kline_archive = Table(spark, root, layouts.KLINE_ARCHIVE)
+        self.trade_archive = Table(spark, root, layouts.TRADE_ARCHIVE)
         self.bronze_coins = Table(spark, root, layouts.BRONZE_COINS)
 
         self.silver_klines = StreamTable(spark, root, layouts.SILVER_KLINES)
@@ -31,6 +32,8 @@ class Lake:
         self.watchlists = Table(spark, root, layouts.WATCHLISTS)
 
         self.live_klines = StreamTable(spark, root, layouts.LIVE_KLINES)
+        self.live_prices = StreamTable(spark, root, layouts.LIVE_PRICES)
+        self.flush_log = StreamTable(spark, root, layouts.FLUSH_LOG)
         self.signals = StreamTable(spark, root, layouts.SIGNALS)
         self.exchange_closes = StreamTable(spark, root, layouts.EXCHANGE_CLOSES)
         self.divergences = StreamTable(spark, root, layouts.DIVERGENCES)
@@ -57,10 +60,14 @@ class Lake:
             table.create()
 
     def create_views(self) -> None:
-        """Offer every table to Spark SQL under its name."""
+        """Offer every table, as it is now, to this session's SQL under its name."""
         for name, table in self.tables.items():
             table.read().createOrReplaceTempView(name)
 
+    def held_for(self, table: StreamTable) -> StreamTable:
+        """Where the batches wait that couldn't be written to `table`."""
+        return StreamTable(self.spark, f"{self.root}/rejects/held", table.layout)
+
     def stream_folder(self, stream: str) -> str:
         """Where a stream keeps its progress and state."""
         return f"{self.root}/streams/{stream}"

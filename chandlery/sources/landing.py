@@ -46,10 +46,17 @@ def has_landed(spark: SparkSession, data_dir: str, name: str) -> bool:
     return any(exists(spark, f"{data_dir}/{name}.{file_format}") for file_format in _FORMATS)
 
 
-def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the whole input `name`."""
+def read_landed(spark: SparkSession, data_dir: str, name: str, files: list[str] | None = None) -> DataFrame:
+    """Read the whole input `name`, or some of its `files`."""
     file_format = _format_of(spark, data_dir, name)
-    return spark.read.load(f"{data_dir}/{name}.{file_format}", file_format, SCHEMAS[name])
+    return spark.read.load(f"{data_dir}/{name}.{file_format}" if files is None else files, file_format, SCHEMAS[name])
+
+
+def landed_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The `path`, `size` and `modified_ms` of each file of the input `name`. None is opened."""
+    path = f"{data_dir}/{name}.{_format_of(spark, data_dir, name)}"
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.select("path", F.col("length").alias("size"), F.unix_millis("modificationTime").alias("modified_ms"))
 
 
 def greatest_landed(spark: SparkSession, data_dir: str, name: str, column: str) -> int | None:

@@ -1,7 +1,7 @@
 """Columns, partitions and keys of every table in the lake."""
 
 from chandlery.functions.candles import MARKET, SERIES
-from chandlery.functions.times import DAY, HOUR
+from chandlery.functions.times import DAY, FARTHEST_MS, HOUR
 from chandlery.sources.landing import SCHEMAS
 from chandlery.sources.tables import Layout
 
@@ -26,7 +26,8 @@ def _by_date(time: str) -> dict[str, str]:
     return {"partition_date": f"CAST({time} AS date)"}
 
 
-_BY_EPOCH_DATE = {"partition_date": f"date_from_unix_date(CAST(floor(open_time / {DAY}) AS int))"}
+_EPOCH_DAY = f"floor(least(greatest(open_time, {-FARTHEST_MS}), {FARTHEST_MS}) / {DAY})"
+_BY_EPOCH_DATE = {"partition_date": f"date_from_unix_date(CAST({_EPOCH_DAY} AS int))"}
 _BY_PROVIDER_AND_DATE = {
     "provider_key": "regexp_replace(provider, '[^A-Za-z0-9_-]|^$', '-')",
     "snapshot_date": "snapshot_date",
@@ -46,6 +47,12 @@ BRONZE_KLINES = Layout(
 KLINE_ARCHIVE = Layout(
     "bronze/kline_archive", f"{SCHEMAS['bronze_klines']}, partition_date date", _BY_EPOCH_DATE, key=_CANDLE_KEY
 )
+TRADE_ARCHIVE = Layout(
+    "bronze/trade_archive",
+    f"{SCHEMAS['bronze_trades']}, partition_date date",
+    _by_date("ingested_at"),
+    key=(*MARKET, "trade_time", "trade_id"),
+)
 BRONZE_COINS = Layout(
     "bronze/coins",
     """snapshot_id bigint, provider string, coin_id string, symbol string, coin_name string, payload string,
@@ -56,14 +63,17 @@ BRONZE_COINS = Layout(
 
 # Silver: typed rows, one version each.
 
-# At equal ingestion times the origins rank as they sort: 'archive' < 'backfill' < 'replay' < 'stream'.
+# At equal ingestion times the origins rank as they sort: 'archive' < 'backfill' < 'replay' < 'stream'. Among
+# rows of the landed log the values decide, so it doesn't matter in which files or order they came.
+_LANDED_VALUES = """IF(origin = 'archive',
+    struct(open_price, high_price, low_price, close_price, volume, close_time, quote_volume, trade_count), NULL)"""
 SILVER_KLINES = Layout(
     "silver/klines",
     f"{_CANDLE}, ingested_at timestamp_ntz, open_ms bigint, origin string, record_id bigint, partition_date date",
     _by_date("open_time"),
     key=_CANDLE_KEY,
-    version=("ingested_at", "origin", "record_id"),
-    stream_version=("record_id",),
+    version=("ingested_at", "origin", _LANDED_VALUES),
+    sequence="record_id",
     clustered=True,
 )
 SILVER_COINS = Layout(
@@ -146,6 +156,20 @@ LIVE_KLINES = Layout(
     key=_CANDLE_KEY,
     version=("record_id",),
 )
+LIVE_PRICES = Layout(
+    "live/prices",
+    f"{_CANDLE}, is_closed int, updated_at timestamp_ntz, record_id bigint, edition string",
+    _WHOLE,
+    key=MARKET,
+    version=("open_time", "record_id"),
+)
+FLUSH_LOG = Layout(
+    "live/flush_log",
+    """batch_no bigint, flush_no bigint, first_record_id bigint, last_record_id bigint, last_published_at timestamp_ntz,
+    updates bigint, closed_candles bigint, signals bigint, is_stored boolean, month_key string""",
+    _by_month("last_published_at"),
+    key=("batch_no", "flush_no"),
+)
 SIGNALS = Layout(
     "live/signals",
     f"""{_MARKET}, open_time timestamp_ntz, signal_type string, signal_value double, threshold double,

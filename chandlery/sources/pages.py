@@ -6,12 +6,13 @@ unknown size and none of it is loaded.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chandlery.functions.candles import OHLCV, SERIES
-from chandlery.functions.times import DAY, epoch_ms_ceiling, timeframe_length
+from chandlery.functions.times import DAY, epoch_ms_ceiling, timeframe_length, timestamp_literal
 from chandlery.operators.joins import join_salted
 from chandlery.operators.picking import first_per_key
 from chandlery.sources.landing import read_landed
@@ -41,6 +42,13 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed(spark, data_dir, "ohlcv_pages").withColumn("source_file", F.col("_metadata.file_path"))
 
 
+def whole_fetches(pages: DataFrame, some: DataFrame) -> DataFrame:
+    """All `pages` of the fetches that `some` pages belong to. Files of earlier runs are skipped by their statistics."""
+    first_run = some.agg(F.min("run_at")).first()[0] or datetime.max
+    recent = pages.where(F.col("run_at") >= timestamp_literal(first_run))
+    return join_salted(recent, some.select(*FETCH).distinct(), FETCH, "page_id", "left_semi")
+
+
 def list_fetches(pages: DataFrame, markets: DataFrame, selection: Selection = ALL_PAGES) -> DataFrame:
     """One row per selected fetch, with its resolved `symbol`, `page_count`, `failed_pages` and first `error_text`."""
     for column, wanted in (("exchange", selection.exchange), ("timeframe", selection.timeframe)):

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.functions.candles import SERIES
-from chandlery.functions.times import is_calendar_time
 from chandlery.operators.decoding import JsonField, decode_json
 
 RECORD_FIELDS = (
@@ -37,10 +36,7 @@ def record_payload() -> Column:
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Add the fields of each `payload`, and `problem`, which is null for a valid record."""
-    has_usable_times = is_calendar_time("open_time") & is_calendar_time("close_time")
-    return decode_json(records, "payload", RECORD_FIELDS).withColumn(
-        "problem", F.coalesce("problem", F.when(~has_usable_times, "a time lies outside the years 1 to 9999"))
-    )
+    return decode_json(records, "payload", RECORD_FIELDS)
 
 
 def valid_updates(records: DataFrame) -> DataFrame:

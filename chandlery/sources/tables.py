@@ -1,25 +1,25 @@
-"""Partitioned Parquet tables whose writes are safe to repeat.
+"""Partitioned Parquet tables whose writes are safe to repeat, and leave the table as it was if they fail.
 
-Writes use Spark's dynamic partition overwrite: new files are staged and swapped in when the job commits. A job that
-fails leaves the table as it was, and a job may read the partitions that it replaces.
+A table's rows lie in folders `load_id=...`, and a small commit note says which of them count. A rebuild writes the
+idle one of two base folders and then commits it. Smaller changes use Spark's dynamic partition overwrite, which stages
+new files and swaps them in when the job has succeeded; such a job may read the partitions that it replaces.
 """
 
-import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
+import hashlib
+import json
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chandlery.operators.picking import latest_per_key
-from chandlery.session import scratch_folder
-from chandlery.sources.files import count_matches, exists, last_match, read_text, write_text
+from chandlery.sources.files import exists, last_match, matches, read_text, write_text
 
-log = logging.getLogger(__name__)
-
-_BASE_LOAD = "base"
+BASE = "base"
+_COMPLETE = "_complete.json"
 
 
 @dataclass(frozen=True)
@@ -28,8 +28,8 @@ class Layout:
 
     `partitions` maps each partition column to the SQL that derives it; its values must be safe in a path and, in a
     table that is upserted, follow from the `key`. Files are sorted by `key`. Among rows with one key the greatest
-    `version` wins; where `stream_version` is given, it first decides among the rows that streams wrote. In a
-    `clustered` table each file holds a narrow range of keys, which costs a write one more pass to find the ranges.
+    `version`, a list of SQL terms, wins. Rows that have a `sequence` number first compete by that among themselves. In
+    a `clustered` table each file holds a narrow range of keys, which costs a write one more pass to find the ranges.
     """
 
     folder: str
@@ -37,10 +37,26 @@ class Layout:
     partitions: Mapping[str, str]
     key: tuple[str, ...]
     version: tuple[str, ...] = ()
-    stream_version: tuple[str, ...] = ()
+    sequence: str | None = None
     clustered: bool = False
 
 
+@dataclass(frozen=True)
+class Commit:
+    """The state of a table after a batch job.
+
+    `loads` are the base folder and the folders of compacted rows. `folded` has each stream's last compacted batch,
+    `changed_in` each partition's last commit, and `built_from` the `revisions` of a derived table's source.
+    """
+
+    number: int = 0
+    rebuilds: int = 0
+    loads: Sequence[str] = (f"{BASE}0",)
+    folded: Mapping[str, str] = field(default_factory=dict)
+    changed_in: Mapping[str, int] = field(default_factory=dict)
+    built_from: Mapping[str, str] | None = None
+
+
 class Table:
     """A table written by batch jobs, one at a time."""
 
@@ -48,132 +64,163 @@ class Table:
         self.spark = spark
         self.layout = layout
         self.path = f"{root}/{layout.folder}"
-        self._columns = layout.columns
-        self._folder_columns = dict(layout.partitions)
+        self.commits_path = f"{root}/commits/{layout.folder}"
+        self._stored_columns = layout.columns
+        self._derived = dict(layout.partitions)
+
+    @cached_property
+    def schema(self) -> StructType:
+        """The declared columns."""
+        return StructType.fromDDL(self.layout.columns)
+
+    @cached_property
+    def stored_schema(self) -> StructType:
+        """The declared columns and the table's own."""
+        return StructType.fromDDL(self._stored_columns)
 
     def create(self) -> None:
         """Create the table, empty, with a note of its schema. If it is there, check that the schema still holds."""
-        note, declared = f"{self.path}/_schema.json", self._schema.json()
+        note, declared = f"{self.path}/_schema.json", self.stored_schema.json()
         if not exists(self.spark, note):
+            self.commit()
             write_text(self.spark, note, declared)
         elif read_text(self.spark, note) != declared:
             raise ValueError(f"{self.path} was created with other columns than are declared now")
 
+    def head(self) -> Commit:
+        """The last commit."""
+        last = last_match(self.spark, f"{self.commits_path}/*.json")
+        return Commit(**json.loads(read_text(self.spark, f"{self.commits_path}/{last}"))) if last else Commit()
+
+    def commit(self, changed: Collection[str] = (), **state) -> None:
+        """Note that the partitions `changed`, and whatever else of the state is new."""
+        head = replace(self.head(), **state)
+        number = head.number + 1
+        head = replace(head, number=number, changed_in={**head.changed_in, **dict.fromkeys(changed, number)})
+        write_text(self.spark, f"{self.commits_path}/{number:012d}.json", json.dumps(asdict(head)))
+
+    def revisions(self) -> dict[str, str]:
+        """For each partition, a mark that changes whenever its rows may have."""
+        return {partition: str(number) for partition, number in self.head().changed_in.items()}
+
     def is_empty(self) -> bool:
         """Whether no rows have been stored."""
-        return count_matches(self.spark, f"{self.path}/*=*") == 0
-
-    def last_partition(self) -> DataFrame:
-        """The stored rows of the partition whose name sorts last: the newest, in a table partitioned by time."""
-        last = last_match(self.spark, f"{self.path}/*=*")
-        return self._scan([last] if last else [])
+        return not self.revisions()
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The table's rows, with its declared columns. `where` may filter on key and partition columns."""
-        rows = self._scan()
-        return rows if where is None else rows.where(where)
+    def read(self, where: Column | None = None, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table's rows. `where` may filter on key and partition columns; other `partitions` aren't even listed."""
+        return self._scan(self.head().loads, partitions, where).select(*self.schema.names)
 
-    def replace_partitions(self, rows: DataFrame, shuffle: bool = True) -> int:
-        """Replace the partitions that `rows` fall into, leave the others, and return the number of rows written.
+    def last_partition(self) -> DataFrame:
+        """The rows of the partition whose name sorts last: the newest, in a table partitioned by time."""
+        return self.read(partitions=sorted(self.revisions())[-1:])
 
-        Rows that come straight from a table with the same or finer partitions need no `shuffle`.
-        """
-        return self._write(rows, shuffle)["row_count"]
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that `rows` fall into. There is one per period of time, so the list stays short."""
+        derived = rows.select(*[F.expr(sql).alias(name) for name, sql in self.layout.partitions.items()])
+        return sorted(name for (name,) in derived.distinct().select(self._partition_name()).collect())
 
-    def replace(self, rows: DataFrame, shuffle: bool = True) -> int:
-        """Like `replace_partitions`, but make `rows` the whole table.
+    def replace(self, rows: DataFrame, shuffle: bool = True, built_from: Mapping[str, str] | None = None) -> int:
+        """Make the winners of `rows` the whole table, but for the batches of streams; return the rows written.
 
-        The earlier table stays readable until the new rows are computed and stored. Only if it had partitions that
-        the new one lacks does a second, plain overwrite follow.
+        They are written once, and readers see the earlier table until all of them are stored. Rows that come straight
+        from a table with the same or finer partitions need no `shuffle`.
         """
-        written = self._write(rows, shuffle)
-        if count_matches(self.spark, self.path + "/*=*" * len(self._folder_columns)) > len(written["folders"]):
-            is_new = _folder_name(self._folder_columns).isin(written["folders"])
-            self._rewrite(self._scan().where(is_new), self.path, list(self._folder_columns))
-        return written["row_count"]
-
-    def upsert(self, rows: DataFrame) -> None:
+        rebuilds = self.head().rebuilds + 1
+        idle = f"{BASE}{rebuilds % 2}"
+        settled = self._ranked(self._arranged(self._contenders(self._conform(rows)), shuffle), self._file_order)
+        row_count, partitions = self._write(settled, idle, "static")
+        self.commit(partitions, rebuilds=rebuilds, loads=[idle], changed_in={}, built_from=built_from)
+        return row_count
+
+    def replace_partitions(
+        self, rows: DataFrame, shuffle: bool = True, built_from: Mapping[str, str] | None = None
+    ) -> int:
+        """Replace the partitions that `rows` fall into by just those rows, leave the others, and count the rows."""
+        row_count, partitions = self._write(self._arranged(self._conform(rows), shuffle), self.head().loads[0])
+        self.commit(partitions, built_from=built_from)
+        return row_count
+
+    def upsert(self, rows: DataFrame, built_from: Mapping[str, str] | None = None) -> None:
         """Merge `rows` in by key, rewriting only their partitions. A new row wins unless its version is older.
 
-        Only a table with a version takes several new rows of one key. The stored rows are shuffled once: the sort
-        that lays out the files also brings a key's old and new row together.
+        Only a table with a version takes several new rows of one key.
         """
-        new = self._conform(rows)
-        if self.layout.version:
-            new = self._latest(new, self.layout.version)
-        if self.is_empty():
-            self.replace_partitions(new)
-            return
-        stored = self._rewritable(self._scan(self._partitions_of(rows)))
-        both = new.withColumn("_is_new", F.lit(True)).unionByName(stored.withColumn("_is_new", F.lit(False)))
-        file_order = list(dict.fromkeys([*self._folder_columns, *self.layout.key]))
-        merged = latest_per_key(self._in_ranges(both), file_order, [*self.layout.version, "_is_new"])
-        self._save(merged.drop("_is_new"), self.path, list(self._folder_columns))
-
-    @cached_property
-    def _schema(self) -> StructType:
-        return StructType.fromDDL(self._columns)
-
-    def _scan(self, partitions: list[str] | None = None) -> DataFrame:
-        folders = [self.path] if partitions is None else [f"{self.path}/{partition}" for partition in partitions]
-        present = [folder for folder in folders if exists(self.spark, folder)]
-        if not present:
-            return _no_rows(self.spark, self._columns)
-        return self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*present)
-
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        """The folders that `rows` fall into. There is one per period of time, so the list stays short."""
-        derived = rows.select(*[F.expr(sql).alias(name) for name, sql in self.layout.partitions.items()])
-        return self._partition_names(derived)
+        if not self.head().changed_in:
+            self.replace(rows, built_from=built_from)
+        elif partitions := self.partitions_of(rows):
+            # Noted before as well: if the job dies right after its write, derived tables must still see the change.
+            self.commit(partitions, built_from=None)
+            self._merge(rows, partitions)
+            self.commit(partitions, built_from=built_from)
+
+    def _merge(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Stored rows are shuffled once: the sort that lays out the files also brings a key's rows together."""
+        base = self.head().loads[0]
+        new = self._contenders(self._conform(rows)).withColumn("_is_new", F.lit(True))
+        stored = self._scan([base], partitions).drop("load_id").withColumn("_is_new", F.lit(False))
+        merged = self._contenders(self._in_ranges(new.unionByName(stored)), self._file_order, "_is_new")
+        self._write(self._ranked(merged, self._file_order).drop("_is_new"), base)
+
+    def _arranged(self, rows: DataFrame, shuffle: bool = True) -> DataFrame:
+        if not shuffle:
+            return rows
+        # Either way, a large partition is split over many tasks and small ones share one.
+        return self._in_ranges(rows) if self.layout.clustered else rows.hint("rebalance", *self.layout.partitions)
+
+    def _contenders(self, rows: DataFrame, key: Sequence[str] = (), *ties: str) -> DataFrame:
+        """Each key's best row; in a table with a sequence, its best numbered row and its best other one."""
+        # Keys end in their most selective column, which sorts fastest in front.
+        key, order = list(key or self.layout.key[::-1]), [*map(F.expr, self.layout.version), *ties]
+        if self.layout.sequence:
+            key, order = [*key, F.isnull(self.layout.sequence)], [self.layout.sequence, *order]
+        return latest_per_key(rows, key, order) if order else rows
 
-    def _partition_names(self, rows: DataFrame) -> list[str]:
-        names = rows.select(*self.layout.partitions).distinct().select(_folder_name(self.layout.partitions))
-        return sorted(name for (name,) in names.collect())
+    def _ranked(self, contenders: DataFrame, key: Sequence[str]) -> DataFrame:
+        return contenders
 
-    def _rewritable(self, stored: DataFrame) -> DataFrame:
-        return stored
-
-    def _latest(self, rows: DataFrame, version: tuple[str, ...]) -> DataFrame:
-        # Keys end in their most selective column, which sorts fastest in front.
-        return latest_per_key(rows, self.layout.key[::-1], version)
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            *[
-                f"CAST({self._folder_columns.get(field.name, field.name)} AS {field.dataType.simpleString()})"
-                f" AS {field.name}"
-                for field in self._schema
-            ]
-        )
+    @property
+    def _file_order(self) -> list[str]:
+        return list(dict.fromkeys([*self.layout.partitions, *self.layout.key]))
 
     def _in_ranges(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionByRange(*self.layout.partitions, *self.layout.key)
-
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", *self.layout.partitions)
-
-    def _write(self, rows: DataFrame, shuffle: bool) -> dict:
-        """Replace the folders that `rows` fall into, and return those `folders` and the `row_count`."""
-        rows = self._conform(rows)
-        if shuffle:
-            # Either way, a large partition is split over many tasks and small ones share one.
-            rows = self._in_ranges(rows) if self.layout.clustered else self._balanced(rows)
-        written = Observation()
-        folders = F.collect_set(_folder_name(self._folder_columns))
-        observed = rows.observe(written, F.count("*").alias("row_count"), folders.alias("folders"))
-        self._save(observed, self.path, list(self._folder_columns))
-        return written.get
-
-    def _rewrite(self, rows: DataFrame, path: str, folders: list[str]) -> None:
-        """Make `rows` all that is under `path`. A plain overwrite isn't staged, so a complete copy is stored first."""
-        copy = scratch_folder(self.spark, "rewrite")
-        self._save(rows, copy, folders)
-        log.info("rewriting %s; should that be interrupted, restore it from %s", path, copy)
-        self._save(self.spark.read.schema(rows.schema).parquet(copy), path, folders, overwrite="static")
+        return rows.repartitionByRange(*self._file_order)
+
+    def _partition_name(self) -> Column:
+        parts = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.layout.partitions]
+        return F.concat_ws("/", *parts)
+
+    def _conform(self, rows: DataFrame, *others: str) -> DataFrame:
+        casts = [
+            f"CAST({self._derived.get(column.name, column.name)} AS {column.dataType.simpleString()}) AS {column.name}"
+            for column in self.stored_schema
+        ]
+        return rows.selectExpr(*casts, *others)
+
+    def _folder(self, load_id: str) -> str:
+        return f"{self.path}/load_id={load_id}"
+
+    def _scan(
+        self, loads: Collection[str], partitions: Collection[str] | None = None, where: Column | None = None
+    ) -> DataFrame:
+        folders, columns = list(map(self._folder, loads)), f"{self._stored_columns}, load_id string"
+        if partitions is not None:
+            folders = [f"{folder}/{partition}" for folder in folders for partition in partitions]
+        if not (present := [folder for folder in folders if exists(self.spark, folder)]):
+            return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{columns}>>)) LIMIT 0")
+        rows = self.spark.read.schema(columns).option("basePath", self.path).parquet(*present)
+        return rows if where is None else rows.where(where)
+
+    def _write(self, rows: DataFrame, load_id: str, overwrite: str = "dynamic") -> tuple[int, list[str]]:
+        """Write one load, and return its number of rows and their partitions."""
+        seen = Observation()
+        observed = rows.observe(seen, F.count("*").alias("rows"), F.collect_set(self._partition_name()).alias("in"))
+        self._save(observed, self._folder(load_id), list(self.layout.partitions), overwrite)
+        return seen.get["rows"], seen.get["in"]
 
     def _save(self, rows: DataFrame, path: str, folders: list[str], overwrite: str = "dynamic") -> None:
         (
-            rows.sortWithinPartitions(*folders, *self.layout.key)
+            rows.sortWithinPartitions(*dict.fromkeys([*folders, *self.layout.key]))
             .write.option("partitionOverwriteMode", overwrite)
             .parquet(path, mode="overwrite", partitionBy=folders, compression="snappy")
         )
@@ -182,73 +229,138 @@ class Table:
 class StreamTable(Table):
     """A table that streams write to as well.
 
-    A stream never rewrites stored rows. Each of its batches is a folder `load_id=...` inside the partition, which a
-    repeat of the batch replaces. Batch jobs own the folder `load_id=base`, so they can run while streams do.
+    A stream never rewrites stored rows or commits. Each of its batches is a load `<stream>-<number>`, which counts once
+    it is marked complete and which a repeat of the batch replaces. So batch jobs can run while streams do.
+
+    Readers skip the rows that are stored with `is_hidden`.
     """
 
     def __init__(self, spark: SparkSession, root: str, layout: Layout):
         super().__init__(spark, root, layout)
-        self._columns += ", load_id string"
-        self._folder_columns["load_id"] = f"'{_BASE_LOAD}'"
-
-    def append(self, rows: DataFrame, load_id: str) -> None:
-        """Store the rows of one stream batch."""
-        load = self._conform(rows).withColumn("load_id", F.lit(load_id))
-        self._save(self._balanced(load), self.path, list(self._folder_columns))
-
-    def read(self, where: Column | None = None) -> DataFrame:
+        self._stored_columns += ", is_hidden boolean"
+        self._derived["is_hidden"] = "false"
+
+    def append(self, rows: DataFrame, load_id: str, part: Column | None = None) -> None:
+        """Store the rows of one stream batch. With `part`, each `<load_id>.<part>` is a load; they appear in order."""
+        name = F.lit(load_id) if part is None else F.concat(F.lit(f"{load_id}."), part)
+        self._save_loads(self._conform(rows.withColumn("load_id", name), "load_id"))
+        loads: dict[str, list[str]] = {}
+        for folder in matches(self.spark, self.path, f"load_id={load_id}{'' if part is None else '.*'}{self._levels}"):
+            load, _, partition = folder.partition("/")
+            loads.setdefault(load, []).append(partition)
+        for load, partitions in loads.items():
+            if not exists(self.spark, marker := f"{self.path}/{load}/{_COMPLETE}"):
+                write_text(self.spark, marker, json.dumps(partitions))
+
+    def has_batch(self, load_id: str) -> bool:
+        """Whether rows of this batch were stored completely."""
+        return exists(self.spark, f"{self._folder(load_id)}/{_COMPLETE}")
+
+    def batches(self, head: Commit | None = None) -> dict[str, list[str]]:
+        """The complete batches that haven't been compacted, in order, each with its partitions."""
+        head = head or self.head()
+        waiting = [load for load in self._batch_folders() if load > head.folded.get(_stream_of(load), "")]
+        return {
+            load: json.loads(read_text(self.spark, f"{self._folder(load)}/{_COMPLETE}"))
+            for load in waiting
+            if self.has_batch(load)
+        }
+
+    def superseded(self) -> list[str]:
+        """The folders of compacted batches. Nothing reads them any more, so their owner may remove them."""
+        folded = self.head().folded
+        return [self._folder(load) for load in self._batch_folders() if load <= folded.get(_stream_of(load), "")]
+
+    def revisions(self) -> dict[str, str]:
+        batches, marks = self.batches(), super().revisions()
+        for load, partitions in batches.items():
+            for partition in partitions:
+                marks[partition] = hashlib.sha256(f"{marks.get(partition)} {load}".encode()).hexdigest()[:16]
+        return marks
+
+    def read(self, where: Column | None = None, partitions: Collection[str] | None = None) -> DataFrame:
         """The winning version of each row. Only partitions that hold stream batches pay for picking it."""
-        return self._winners(super().read(where))
-
-    def read_versions(self) -> DataFrame:
-        """All stored rows, superseded ones too, each with its `load_id`."""
-        return self._scan()
-
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The winning rows of the partitions that `rows` fall into. Other partitions aren't even listed."""
-        return self._winners(self._scan(self._partitions_of(rows)))
+        batches = self.batches(head := self.head())
+        rows = self._scan([*head.loads, *batches], partitions, where)
+        if batches and self.layout.version:
+            is_streamed = self._partition_name().isin(_partitions_in(batches))
+            rows = rows.where(~is_streamed).unionByName(self._settled(rows.where(is_streamed)))
+        return self._visible(rows)
+
+    def read_versions(self, loads: Collection[str] | None = None) -> DataFrame:
+        """The rows of some `loads`, by default all, without picking among versions; each with its `load_id`."""
+        head = self.head()
+        return self._visible(self._scan([*head.loads, *self.batches(head)] if loads is None else loads), "load_id")
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The winning rows that equal a row of `wanted` in all its columns."""
-        stored = self._scan(self._partitions_of(wanted))
-        return self._resolve(stored.join(wanted.distinct(), wanted.columns, "left_semi")).drop("load_id")
+        head = self.head()
+        stored = self._scan([*head.loads, *self.batches(head)], self.partitions_of(wanted))
+        return self._visible(self._settled(stored.join(wanted.distinct(), wanted.columns, "left_semi")))
 
-    def compact(self, where: Column | None = None) -> int:
-        """Fold stream batches into the base of their partitions, and return how many partitions had any.
+    def compact(self) -> int:
+        """Fold all complete batches into few sorted files with one write, and return how many partitions had any.
 
-        `where` picks partitions by their partition columns. Nothing else may write to those meanwhile.
+        Versioned rows are merged into the base, where a copy does no harm. Others become a load that counts from the
+        same commit on that retires their batches.
+        """
+        batches = self.batches(head := self.head())
+        if not batches:
+            return 0
+        rows, partitions, loads = self.read_versions(batches), _partitions_in(batches), head.loads
+        if self.layout.version:
+            self._merge(rows, partitions)
+        else:
+            loads = [*loads, f"{BASE}.{head.number}"]
+            self._write(self._arranged(self._conform(rows)), loads[-1], "static")
+        self.retire(batches, changed=partitions, loads=loads)
+        return len(partitions)
+
+    def retire(self, batches: Collection[str], **state) -> None:
+        """Commit that `batches`, and all before them in their streams, no longer count."""
+        self.commit(folded={**self.head().folded, **{_stream_of(load): load for load in sorted(batches)}}, **state)
+
+    def retain(self, kept: Column) -> None:
+        """Rewrite, in one staged job, every folder that has rows other than the `kept` ones, compacted batches too.
+
+        Rows stay in their folders, so none can be doubled. Spark rewrites only folders that get a row, so each gets a
+        hidden one of nulls.
         """
-        streamed = self._streamed_partitions(super().read(where))
-        for partition in streamed:
-            merged = self._resolve(self._scan([partition])).withColumn("load_id", F.lit(_BASE_LOAD))
-            ranged = merged.drop(*self.layout.partitions).repartitionByRange(*self.layout.key)
-            self._rewrite(ranged, f"{self.path}/{partition}", ["load_id"])
-        return len(streamed)
+        folders = ["load_id", *self.layout.partitions]
+        loads = [name.partition("=")[2] for name in matches(self.spark, self.path, "load_id=*")]
+        stored = self._scan(loads).where(~F.col("is_hidden"))
+        affected = stored.where(~kept).select(*folders).distinct()
+        rows = stored.where(kept).join(affected, folders, "left_semi")
+        self._save_loads(rows.unionByName(affected.withColumn("is_hidden", F.lit(True)), allowMissingColumns=True))
+
+    def _ranked(self, contenders: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Hide the lesser of a key's two contenders. It stays: a later number with an older version revives it."""
+        if not self.layout.sequence:
+            return contenders
+        by_version = Window.partitionBy(*key).orderBy(*[F.expr(term).desc() for term in self.layout.version])
+        return contenders.withColumn("is_hidden", F.row_number().over(by_version) > 1)
+
+    def _settled(self, rows: DataFrame) -> DataFrame:
+        return self._ranked(self._contenders(rows), self.layout.key[::-1])
 
-    def _winners(self, stored: DataFrame) -> DataFrame:
-        streamed = self._streamed_partitions(stored) if self.layout.version else []
-        if streamed:
-            is_streamed = _folder_name(self.layout.partitions).isin(streamed)
-            stored = stored.where(~is_streamed).unionByName(self._resolve(stored.where(is_streamed)))
-        return stored.drop("load_id")
+    def _visible(self, rows: DataFrame, *others: str) -> DataFrame:
+        return rows.where(~F.col("is_hidden")).select(*self.schema.names, *others)
 
-    def _streamed_partitions(self, stored: DataFrame) -> list[str]:
-        return self._partition_names(stored.where(F.col("load_id") != _BASE_LOAD))
+    @property
+    def _levels(self) -> str:
+        return "/*=*" * len(self.layout.partitions)
 
-    def _rewritable(self, stored: DataFrame) -> DataFrame:
-        return stored.where(F.col("load_id") == _BASE_LOAD)
+    def _batch_folders(self) -> list[str]:
+        return [name.partition("=")[2] for name in matches(self.spark, self.path, "load_id=*-*")]
 
-    def _resolve(self, stored: DataFrame) -> DataFrame:
-        if self.layout.stream_version:
-            streamed = self._latest(stored.where(F.col("load_id") != _BASE_LOAD), self.layout.stream_version)
-            stored = self._rewritable(stored).unionByName(streamed)
-        return self._latest(stored, self.layout.version) if self.layout.version else stored
+    def _save_loads(self, rows: DataFrame) -> None:
+        folders = ["load_id", *self.layout.partitions]
+        self._save(rows.hint("rebalance", *folders), self.path, folders)
 
 
-def _no_rows(spark: SparkSession, columns: str) -> DataFrame:
-    """An empty frame with the declared columns, which the optimizer knows to be empty."""
-    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{columns}>>)) LIMIT 0")
+def _stream_of(load_id: str) -> str:
+    return load_id.partition("-")[0]
 
 
-def _folder_name(columns: Mapping[str, str]) -> Column:
-    return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in columns])
+def _partitions_in(batches: Mapping[str, list[str]]) -> list[str]:
+    return sorted({partition for partitions in batches.values() for partition in partitions})

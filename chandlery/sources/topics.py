@@ -22,15 +22,20 @@ class FolderTopic:
     path: str
 
     def publish(self, records: DataFrame, load_id: str) -> None:
-        """Add a batch, unless it is there from before a restart: new file names would make readers take it twice."""
+        """Add a batch, unless it is there from before a restart: new file names would make readers take it twice.
+
+        A series' records share a file, so they stay in order for a reader that takes a few files at a time.
+        """
         if not exists(records.sparkSession, f"{self.path}/load_id={load_id}"):
-            writer = records.withColumn("load_id", F.lit(load_id)).write.option("partitionOverwriteMode", "dynamic")
+            by_series = records.repartition("record_key").withColumn("load_id", F.lit(load_id))
+            writer = by_series.write.option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.path, mode="overwrite", partitionBy="load_id")
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        """The stream of records, from the first."""
+    def subscribe(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
+        """The stream of records, from the first, in batches of `batch_size` files at most."""
         make_folder(spark, self.path)
-        return spark.readStream.schema(SCHEMAS["kline_records"]).parquet(self.path, recursiveFileLookup=True)
+        reader = spark.readStream.options(**{"maxFilesPerTrigger": batch_size} if batch_size else {})
+        return reader.schema(SCHEMAS["kline_records"]).parquet(self.path, recursiveFileLookup=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records published so far."""
@@ -50,9 +55,10 @@ class KafkaTopic:
         """Send a batch."""
         to_kafka(records).write.format("kafka").options(**self._settings(topic=self.name)).save()
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        """The stream of records, from the saved progress or else from now on."""
-        settings = self._settings(subscribe=self.name, startingOffsets="latest")
+    def subscribe(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
+        """The stream of records, from the saved progress or else from now on, `batch_size` at most to a batch."""
+        bound = {"maxOffsetsPerTrigger": str(batch_size)} if batch_size else {}
+        settings = self._settings(subscribe=self.name, startingOffsets="latest", **bound)
         return from_kafka(spark.readStream.format("kafka").options(**settings).load())
 
     def _settings(self, **defaults: str) -> dict[str, str]:

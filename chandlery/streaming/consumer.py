@@ -1,17 +1,19 @@
 """The consumer: from the candle topic to the live, bronze, silver and signal tables."""
 
 import logging
-from collections.abc import Collection
-from functools import partial
+from collections.abc import Collection, Iterator
+from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chandlery.functions.candles import CANDLE_COLUMNS, MARKET, SERIES
-from chandlery.models.candles import to_live, to_silver
+from chandlery.models.candles import current_minutes, to_live, to_silver
 from chandlery.models.signals import HISTORY_LENGTH, advancing_candles, closed_minutes, detect_signals
 from chandlery.operators.picking import latest_per_key, top_per_key
+from chandlery.sources.files import matches
 from chandlery.sources.lake import Lake
 from chandlery.sources.landing import stream_landed
 from chandlery.sources.letters import DECODE_ERROR, FLUSH_FAILED, to_letters
@@ -22,98 +24,144 @@ from chandlery.streaming.runtime import Batch, start_stream
 
 log = logging.getLogger(__name__)
 
+OUTPUTS = ("live", "candles", "signals", "letters")
 
-class WriteFailed(Exception):
-    """A table couldn't be written in all its tries."""
+
+class Write(NamedTuple):
+    """The rows of a batch for one table, and what to hold back for it if that is more."""
+
+    table: StreamTable
+    rows: DataFrame
+    in_full: DataFrame | None = None
 
 
 class Flush:
-    """The writes of one batch of records, which is decoded once for all of them."""
+    """The writes of one batch of records, which is decoded once for all of them. Every write gets its tries."""
 
     def __init__(self, batch: Batch, lake: Lake, retry: Retry):
-        self._batch, self._lake, self._retry = batch, lake, retry
+        self.batch, self._lake, self._retry = batch, lake, retry
         rejected_payload = F.when(F.isnotnull("problem"), F.col("payload"))
         self._decoded = batch.cached(decode_records(batch.rows).withColumn("payload", rejected_payload))
-        self._updates = self._decoded.where(F.isnull("problem"))
-        self._closed = self._updates.where("is_closed")
-
-    def live(self) -> None:
-        """Each candle's last update of the batch, open or closed."""
-        last = latest_per_key(self._updates, ("open_time", *SERIES), ["record_id"])
-        self._store(self._lake.live_klines, to_live(last))
-
-    def candles(self) -> None:
-        """Closed candles. A replay takes what bronze has for stored, so bronze is written last."""
-        bronze = updates_to_bronze(self._closed)
-        self._store(self._lake.silver_klines, to_silver(bronze, "stream"))
-        self._store(self._lake.bronze_klines, bronze)
-
-    def signals(self) -> None:
-        """The signals of the batch's candles. Each market's last candles are carried on as its history."""
-        closed = closed_minutes(self._updates)
-        candles = self._batch.cached(advancing_candles(self._batch.after_carried("candles", closed)))
-        history = top_per_key(candles, MARKET, [F.desc("open_ms")], HISTORY_LENGTH)
-        self._batch.carry("candles", history.select(*closed.columns))
-        self._store(self._lake.signals, detect_signals(candles).where("is_new"))
-
-    def letters(self) -> None:
-        """Invalid records, as dead letters."""
-        rejected = self._decoded.where(F.isnotnull("problem"))
-        letters = _letters(rejected, DECODE_ERROR, F.col("problem"), F.col("payload"))
-        self._retry.run("writing dead letters", lambda: self._batch.store(self._lake.dead_letters, letters))
+        self.updates = self._decoded.where(F.isnull("problem"))
+        self._closed = self.updates.where("is_closed")
 
-    def run(self, outputs: Collection[str]) -> None:
-        """Write `outputs`. If one can't be written, keep the closed candles as dead letters and go on.
+    @cached_property
+    def new_signals(self) -> DataFrame:
+        """The signals of the batch's candles."""
+        return detect_signals(self._judged_candles).where("is_new")
 
-        If dead letters can't be written either, the batch fails and is repeated after a restart.
+    def run(self, outputs: Collection[str]) -> bool:
+        """Write `outputs`, and return whether all tables took their rows.
+
+        If one doesn't, the closed candles become dead letters, its rows are held for `recover_flushes`, and the stream
+        goes on. If even those or the markets' history can't be written, the batch fails, to be repeated on a restart.
         """
-        attempts = [partial(self._failure_of, output) for output in outputs]
-        failures = [failure for failure in side_by_side(self._lake.spark, *attempts) if failure]
+        writes = list(self._writes(outputs))
+        steps = [partial(self._failure_of, write) for write in writes]
+        steps += [self._carry_history] if "signals" in outputs else []
+        steps += [self._keep_invalid] if "letters" in outputs else []
+        failures = [(write, error) for write, error in zip(writes, side_by_side(self._lake.spark, *steps)) if error]
         if failures:
-            log.error("batch %d goes to dead letters: %s", self._batch.number, failures[0])
-            letters = _letters(self._closed, FLUSH_FAILED, F.lit(failures[0]), record_payload())
-            load_id = f"{self._batch.load_id}-unflushed"
-            self._retry.run("writing dead letters", lambda: self._lake.dead_letters.append(letters, load_id))
-
-    def _failure_of(self, output: str) -> str | None:
+            self._hold_back([write for write, _ in failures], failures[0][1])
+        return not failures
+
+    def store(self, write: Write) -> None:
+        """One try of one write."""
+        self.batch.store(write.table, write.rows)
+
+    @cached_property
+    def _judged_candles(self) -> DataFrame:
+        return self.batch.cached(advancing_candles(self.batch.after_carried("candles", closed_minutes(self.updates))))
+
+    def _writes(self, outputs: Collection[str]) -> Iterator[Write]:
+        if "live" in outputs:
+            live = to_live(self.updates)
+            yield Write(self._lake.live_klines, latest_per_key(live, ("open_time", *SERIES), ["record_id"]), live)
+            yield Write(self._lake.live_prices, current_minutes(live))
+        if "candles" in outputs:
+            bronze = updates_to_bronze(self._closed)
+            yield Write(self._lake.silver_klines, to_silver(bronze, "stream"))
+            yield Write(self._lake.bronze_klines, bronze)
+        if "signals" in outputs:
+            yield Write(self._lake.signals, self.new_signals)
+
+    def _failure_of(self, write: Write) -> str | None:
+        step = f"writing {write.table.layout.folder}"
+        # What was stored or held before a restart stays so, or a recovery would store it a second time.
+        if write.table.has_batch(self.batch.load_id):
+            return None
+        if self._lake.held_for(write.table).has_batch(self.batch.load_id):
+            return f"{step} failed before the restart"
         try:
-            OUTPUTS[output](self)
-        except WriteFailed as failure:
-            return str(failure)
+            self._retry.run(step, lambda: self.store(write))
+        except Exception as error:
+            return f"{step} failed: {' '.join(str(error).splitlines()[:2])}"
         return None
 
-    def _store(self, table: StreamTable, rows: DataFrame) -> None:
-        step = f"writing {table.layout.folder}"
-        try:
-            self._retry.run(step, lambda: self._batch.store(table, rows))
-        except Exception as error:
-            headline = " ".join(str(error).splitlines()[:2])
-            raise WriteFailed(f"{step} failed: {headline}") from error
+    def _carry_history(self) -> None:
+        history = top_per_key(self._judged_candles, MARKET, [F.desc("open_ms")], HISTORY_LENGTH)
+        self._retry.run("writing the history", lambda: self.batch.carry("candles", history.drop("is_new", "place")))
 
+    def _keep_invalid(self) -> None:
+        rejected = self._decoded.where(F.isnotnull("problem"))
+        letters = _letters(rejected, DECODE_ERROR, F.col("problem"), F.col("payload"))
+        self._retry.run("writing dead letters", lambda: self.batch.store(self._lake.dead_letters, letters))
 
-OUTPUTS = {"live": Flush.live, "candles": Flush.candles, "signals": Flush.signals, "letters": Flush.letters}
+    def _hold_back(self, writes: list[Write], error: str) -> None:
+        log.error("batch %d is held back: %s", self.batch.number, error)
+        letters, load_id = _letters(self._closed, FLUSH_FAILED, F.lit(error), record_payload()), self.batch.load_id
+        self._retry.run("writing dead letters", lambda: self._lake.dead_letters.append(letters, f"unflushed.{load_id}"))
+        for table, rows, in_full in writes:
+            hold = partial(self._lake.held_for(table).append, rows if in_full is None else in_full, load_id)
+            self._retry.run(f"holding back {table.layout.folder}", hold)
+
+
+def recover_flushes(lake: Lake) -> None:
+    """Store what failed flushes have held back, with one write per table, without reading the topic again.
+
+    Rows keep their record ids, so they displace no later record. Each held batch becomes a load with a name that
+    follows from its own, so it is stored once however often this runs or dies.
+    """
+
+    def recover(table: StreamTable) -> None:
+        held = lake.held_for(table)
+        if batches := held.batches():
+            table.append(held.read_versions(batches), "recovered", F.col("load_id"))
+            held.retire(batches)
+            log.info("%s: %d held batches restored", table.layout.folder, len(batches))
+
+    tables = (lake.live_klines, lake.live_prices, lake.silver_klines, lake.bronze_klines, lake.signals)
+    side_by_side(lake.spark, *[partial(recover, table) for table in tables])
+
+
+def claim_outputs(lake: Lake, outputs: Collection[str], source: str = "consumer") -> str:
+    """The name of the stream that writes `outputs`. It is refused if another choice of outputs has some of them."""
+    if not set(outputs) <= set(OUTPUTS):
+        raise ValueError(f"outputs must be among {list(OUTPUTS)}")
+    for taken in _output_groups(lake, source):
+        if taken & set(outputs) and taken != set(outputs):
+            raise ValueError(f"another stream writes {sorted(taken)} to {lake.root}; consume just these outputs")
+    return "-".join([source, *sorted(outputs)])
 
 
 def start_consumer(
     records: DataFrame,
     lake: Lake,
-    outputs: Collection[str] = tuple(OUTPUTS),
+    outputs: Collection[str] = OUTPUTS,
     every: str | None = None,
     retry: Retry = THREE_TRIES,
+    source: str = "consumer",
 ) -> StreamingQuery:
-    """Consume records into `outputs`.
-
-    Each choice of outputs has its own progress and state; give an output to one stream only.
-    """
-    if not set(outputs) <= set(OUTPUTS):
-        raise ValueError(f"outputs must be among {list(OUTPUTS)}")
-    name = "-".join(["consumer", *sorted(outputs)])
+    """Consume records into `outputs`. Each `source` and choice of outputs has its own progress and state."""
+    name = claim_outputs(lake, outputs, source)
     return start_stream(records, lake, name, lambda batch: Flush(batch, lake, retry).run(outputs), every)
 
 
-def consume_landed(lake: Lake, data_dir: str, outputs: Collection[str] = tuple(OUTPUTS)) -> Lake:
-    """Consume the landed records that are new since the last run."""
-    start_consumer(stream_landed(lake.spark, data_dir, "kline_records"), lake, outputs).awaitTermination()
+def consume_landed(lake: Lake, data_dir: str, outputs: Collection[str] = OUTPUTS) -> Lake:
+    """Bring `outputs` up to date with the landed records, each through the stream that has written it so far."""
+    groups = [taken for taken in _output_groups(lake) if taken & set(outputs)]
+    for group in filter(None, [*groups, set(outputs).difference(*groups)]):
+        start_consumer(stream_landed(lake.spark, data_dir, "kline_records"), lake, group).awaitTermination()
     return lake
 
 
@@ -139,5 +187,10 @@ def stream_signals(spark: SparkSession, data_dir: str, lake_dir: str | None = No
     return consume_landed(Lake(spark, lake_dir), data_dir, ["signals"]).signals.read().drop("month_key")
 
 
+def _output_groups(lake: Lake, source: str = "consumer") -> list[set[str]]:
+    """The choices of outputs that streams of this source have been started with."""
+    return [set(name.split("-")[1:]) for name in matches(lake.spark, lake.stream_folder(""), f"{source}-*")]
+
+
 def _letters(records: DataFrame, reason: str, error: Column, raw: Column) -> DataFrame:
     return to_letters(records, letter_id="record_id", reason=F.lit(reason), error=error, raw=raw, time="published_at")

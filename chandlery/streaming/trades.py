@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chandlery.functions.candles import MARKET
-from chandlery.functions.times import HOUR, MINUTE, epoch_micros, epoch_ms_ceiling, floor_to, timestamp_of
+from chandlery.functions.times import HOUR, MINUTE, epoch_ms_ceiling, floor_to, timestamp_of
 from chandlery.models.signals import HISTORY_LENGTH
 from chandlery.models.trades import (
     ARRIVAL_ORDER,
@@ -33,34 +33,29 @@ from chandlery.streaming.runtime import ROCKSDB_STATE, Batch, start_stream
 ALLOWED_LATENESS = 10 * MINUTE
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """The stream of each trade's earliest delivery, however long afterwards a copy arrives.
+def with_first_sightings(feed: DataFrame) -> DataFrame:
+    """The feed, and beside it the key of each trade that no earlier batch had, marked `is_unseen`.
 
-    `dropDuplicates` would keep any of the copies within a batch. This aggregation keeps the earliest, merges copies
-    before the shuffle, and lets a trade through only in the batch that first saw it. Its state is keyed by trade, so
-    a busy market spreads over all tasks.
+    The state holds only each trade's key and the time of its first batch, so a copy is known however long afterwards
+    it arrives. Copies are merged before the shuffle, and a busy market spreads over all tasks.
     """
-    values = [name for name in feed.columns if name not in TRADE_KEY]
-    # In a stream the current time has one value per batch, so a trade with two of them was seen before.
-    return (
-        feed.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*TRADE_KEY)
-        .agg(
-            *[F.min_by(name, "ingested_at").alias(name) for name in values],
-            (F.min("batch_time") == F.max("batch_time")).alias("is_first"),
-        )
-        .where("is_first")
-        .select(*feed.columns)
+    # In a stream the current time has one value per batch, also when the batch is repeated.
+    keys = feed.select(*TRADE_KEY, F.current_timestamp().alias("batch_time"))
+    unseen = (
+        keys.groupBy(*TRADE_KEY)
+        .agg(F.min("batch_time").alias("first_seen"))
+        .where(F.col("first_seen") == F.current_timestamp())
+        .select(*TRADE_KEY, F.lit(True).alias("is_unseen"))
     )
+    return feed.unionByName(unseen, allowMissingColumns=True)
 
 
-def recent_first_deliveries(feed: DataFrame, copies_within: str) -> DataFrame:
-    """Each trade once, with state that stays bounded: a trade is forgotten `copies_within` after its ingestion.
-
-    A copy that comes later counts again, and of copies within one batch any may be the one that is kept.
-    """
-    timed = feed.withColumn("arrival", F.timestamp_micros(epoch_micros("ingested_at")))
-    return timed.withWatermark("arrival", copies_within).dropDuplicatesWithinWatermark(list(TRADE_KEY)).drop("arrival")
+def first_deliveries(sightings: DataFrame) -> DataFrame:
+    """The earliest delivery of each unseen trade in one batch of `with_first_sightings`."""
+    columns = sightings.drop("is_unseen").columns
+    earliest = [F.min_by(name, "ingested_at").alias(name) for name in columns if name not in TRADE_KEY]
+    trades = sightings.groupBy(*TRADE_KEY).agg(*earliest, F.max("is_unseen").alias("is_unseen"))
+    return trades.where("is_unseen").select(*columns)
 
 
 def _store_trades(batch: Batch, lake: Lake, deliveries: DataFrame) -> None:
@@ -71,7 +66,7 @@ def _store_trades(batch: Batch, lake: Lake, deliveries: DataFrame) -> None:
         letter_id=F.xxhash64(*TRADE_KEY),
         reason=F.lit(SCHEMA_VALIDATION_ERROR),
         error=F.lit("price and quantity must be positive"),
-        raw=F.to_json(F.struct(*batch.rows.columns)),
+        raw=F.to_json(F.struct(*deliveries.drop("ingested_ms").columns)),
         time="ingested_at",
         topic=TRADE_TOPIC,
     )
@@ -132,28 +127,23 @@ OUTPUTS = {"trades": _store_trades, "candles": _store_candles, "large": _store_l
 
 
 def start_trade_stream(
-    feed: DataFrame,
-    lake: Lake,
-    outputs: Collection[str] = tuple(OUTPUTS),
-    every: str | None = None,
-    copies_within: str | None = None,
+    feed: DataFrame, lake: Lake, outputs: Collection[str] = tuple(OUTPUTS), every: str | None = None
 ) -> StreamingQuery:
     """Feed `outputs` from trades that arrive, market by market, in the order of their ingestion.
 
-    Each choice of outputs has its own progress and state; give an output to one stream only. The stream remembers
-    every trade, unless `copies_within`, such as '1 day', says how soon the feed sends its copies.
+    Each choice of outputs has its own progress and state; give an output to one stream only.
     """
     writers = [OUTPUTS[output] for output in outputs]
 
     def write(batch: Batch) -> None:
-        deliveries = batch.cached(batch.rows.withColumn("ingested_ms", epoch_ms_ceiling("ingested_at")))
+        once = first_deliveries(batch.rows)
+        deliveries = batch.cached(once.withColumn("ingested_ms", epoch_ms_ceiling("ingested_at")))
         # One job updates the state and fills the cache before the writers read it.
         deliveries.count()
         side_by_side(lake.spark, *[partial(writer, batch, lake, deliveries) for writer in writers])
 
     name = "-".join(["trades", *sorted(outputs)])
-    once = recent_first_deliveries(feed, copies_within) if copies_within else first_deliveries(feed)
-    return start_stream(once, lake, name, write, every, ROCKSDB_STATE)
+    return start_stream(with_first_sightings(feed), lake, name, write, every, ROCKSDB_STATE)
 
 
 def stream_trade_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -29,14 +29,17 @@ def pytest_pyfunc_call(pyfuncitem):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone with a half-hour offset and daylight saving, so that any use of local time shows."""
     session = build_session(
         cores=min(os.cpu_count(), 8),
         settings={
             "spark.driver.memory": "4g",
+            # Tests run much code a few times each, which the optimising compiler never pays back.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -35,7 +35,9 @@ class Landing:
     def add(self, name: str, rows: list[dict]) -> str:
         """Deliver one more file of the input `name`, and return the landing folder."""
         table = pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
-        pq.write_table(table, f"{self.path}/{name}.parquet/{uuid.uuid4().hex}.parquet")
+        # A running stream must never see half a file.
+        pq.write_table(table, draft := Path(self.path, f"{uuid.uuid4().hex}.parquet"))
+        draft.rename(Path(self.path, f"{name}.parquet", draft.name))
         return self.path
 
 

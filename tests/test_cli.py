@@ -8,6 +8,8 @@ from chandlery import Lake
 from chandlery.cli import build_parser, main
 from chandlery.quality.gate import QualityError, require_no_rows
 from chandlery.session import shared_folder
+from chandlery.sources.landing import SCHEMAS
+from chandlery.streaming.publisher import lake_topic
 from tests.support import candle, daily_candles, market, page, record, values
 
 
@@ -27,7 +29,8 @@ def test_every_command_and_report_is_listed(run, capsys):
     "command",
     [
         "init --data DATA",
-        "refresh --data DATA --since 2025-03-01",
+        "refresh --data DATA",
+        "catch-up --data DATA",
         "backfill --data DATA",
         "update --data DATA",
         "coins --data DATA",
@@ -45,9 +48,12 @@ def test_every_command_and_report_is_listed(run, capsys):
         "replay --data DATA",
         "expire-signals",
         "compact",
+        "recover",
+        "register --database command_line",
+        "drain --flush-size 5",
         "publish --data DATA --batch-size 1",
         "consume",
-        "consume --data DATA",
+        "consume --data DATA --outputs live,signals",
         "watch-divergence --data DATA",
         "watch-silence --data DATA",
         "watch-letters --data DATA",
@@ -77,6 +83,14 @@ def test_consume_then_build_then_label(run, landing, lake):
     assert values(lake.mart_market_regime.read(), "regime") == ["ranging"]
 
 
+def test_a_backlog_on_the_topic_is_consumed_in_batches_of_the_given_size(spark, run, lake):
+    for number in range(3):
+        records = spark.createDataFrame([record(number, number)], SCHEMAS["kline_records"])
+        lake_topic(lake).publish(records, f"feed-{number}")
+    assert run(["consume", "--lake", lake.root, "--batch-size", "2", "--outputs", "candles"]) == 0
+    assert values(lake.bronze_klines.read_versions().groupBy("load_id").count(), "count") == [1, 2]
+
+
 def test_the_gate_stops_at_its_first_failed_check(run, landing, caplog):
     gate = ["quality", "--data", landing.add("bronze_klines", map(candle, range(1_000)))]
     assert run(gate) == 0

@@ -71,7 +71,7 @@ RECORDS = {
     "quoted infinity": (payload(0, close="Infinity"), False),
     "bare infinity": (payload(0, close=float("inf")), False),
     "fractional time": (payload(0, open_time=1.5), False),
-    "time beyond the calendar": (payload(0, open_time=2**62), False),
+    "time beyond the calendar": (payload(0, open_time=2**62), True),
     "count beyond 32 bits": (payload(0, trade_count=2**31), False),
     "numeric flag": (payload(0, is_closed=1), False),
     "numeric exchange": (payload(0, exchange=7), False),

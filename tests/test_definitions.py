@@ -4,7 +4,9 @@ import pytest
 
 from chandlery import Lake, Scope
 from chandlery.plans import backfill, coins, converge, gold, refresh, regimes, replay, silver, upkeep, watchlists
+from chandlery.plans.serving import serving_catalog
 from chandlery.reports import REPORTS
+from chandlery.streaming.backlog import stream_backlog_drain
 from tests.support import assert_as_defined
 
 pytestmark = pytest.mark.concurrent
@@ -34,6 +36,8 @@ JOBS = (
     regimes.mart_market_regime,
     regimes.regime_mart_upsert,
     replay.dead_letter_replay,
+    serving_catalog,
+    stream_backlog_drain,
     silver.bronze_archive,
     silver.silver_rebuild,
     upkeep.signal_retention,

@@ -152,12 +152,12 @@ def test_a_strict_build_skips_the_models_after_a_failed_test(landing, lake):
 
 def test_a_build_of_the_last_months_equals_a_full_one(landing, lake):
     candles = daily_candles([100.0 + day % 7 for day in range(70)], high_price=120.0)
-    silver.rebuild_silver(lake, landing.add("bronze_klines", [*candles[:50], candle(5, 90.0)]))
-    gold.build_gold(lake, since=date(2025, 4, 20))
-    march = sorted(Path(lake.fact_candles.path, "month_key=202503").iterdir())
-    silver.rebuild_silver(lake, landing.add("bronze_klines", candles[50:]))
-    gold.build_gold(lake, since=date(2025, 4, 20))
-    assert sorted(Path(lake.fact_candles.path, "month_key=202503").iterdir()) == march
+    silver.take_in_bronze(lake, landing.add("bronze_klines", [*candles[:50], candle(5, 90.0)]))
+    gold.build_gold(lake)
+    march = sorted(Path(lake.fact_candles.path).glob("*/month_key=202503/*"))
+    silver.take_in_bronze(lake, landing.add("bronze_klines", candles[50:]))
+    gold.build_gold(lake)
+    assert sorted(Path(lake.fact_candles.path).glob("*/month_key=202503/*")) == march != []
     assert_as_defined(lake.fact_candles.read().drop("month_key"), landing.path, "fact_candles")
     assert_as_defined(lake.mart_volatility.read().drop("month_key", *DAY_BAR), landing.path, "mart_volatility")
 
@@ -240,8 +240,7 @@ def test_expired_signals_leave_storage_and_the_others_stay(spark, landing, lake)
     data = landing.add("kline_records", [*calm, *wide, {**record(9, 7 * DAY), "payload": None}])
     counts = ("expired_count", "kept_count", "oldest_kept")
     assert values(upkeep.signal_retention(spark, data, lake.root), *counts) == [(2, 1, at(1))]
-    assert [folder.name for folder in Path(lake.signals.path).glob("month_key=*")] == ["month_key=202503"]
-    assert spark.read.parquet(lake.signals.path).count() == 1
+    assert values(spark.read.parquet(lake.signals.path).dropna(subset="signal_type"), "month_key") == [202503]
     assert values(upkeep.signal_retention(spark, data, lake.root), *counts) == [(0, 1, at(1))]
 
 

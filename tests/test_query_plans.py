@@ -5,12 +5,16 @@ import re
 import pytest
 
 from chandlery import Scope
+from chandlery.dashboards.live import dash_live_prices
+from chandlery.plans.gold import gold_build
 from chandlery.plans.silver import rebuild_silver
 from chandlery.reports import REPORTS
 from chandlery.research.anomalies import long_wick_scan
 from chandlery.research.distributions import bull_bear_ratio
+from chandlery.research.screener import daily_market_scan
 from chandlery.research.signals import signal_history
-from tests.support import daily_candles
+from chandlery.streaming.consumer import consume_landed
+from tests.support import daily_candles, record
 
 # These end in one aggregate over all rows, whose partial results meet in a single task.
 GRAND_TOTALS = {"data_quality_run", "dq_model_tests"}
@@ -36,6 +40,15 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def whole_plan(spark, monkeypatch):
+    """Gives the plan of a frame together with those of all that was checkpointed on the way to it."""
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    return lambda compute: plans.clear() or "\n".join([plan_of(compute()), *plans])
+
+
 @pytest.mark.concurrent
 @pytest.mark.parametrize("name", sorted(REPORTS))
 def test_no_report_forces_a_broadcast_a_product_or_a_single_task(spark, two_days, name):
@@ -65,3 +78,22 @@ def test_a_report_on_silver_prunes_dates_and_shuffles_only_aggregates(spark, two
     plan = plan_of(bull_bear_ratio(spark, two_days, Scope(lake_dir=lake.root)))
     assert re.search(r"PartitionFilters: \[.*partition_date#\d+ >= 2025-01-31", plan)
     assert plan.count("Exchange") == 1 and "Window" not in plan
+
+
+@pytest.mark.parametrize("name", ["anomaly_feed", "intraday_range_anomalies", "data_quality_run", "dq_model_tests"])
+def test_the_log_is_scanned_and_settled_once(spark, two_days, whole_plan, name):
+    plan = whole_plan(lambda: REPORTS[name].compute(spark, two_days))
+    assert plan.count("FileScan") == 1 and len(re.findall("WindowGroupLimit.*Final", plan)) == 1
+
+
+def test_the_screener_reads_thirty_days_of_silver_and_the_rest_from_the_mart(spark, two_days, lake, whole_plan):
+    gold_build(spark, two_days, lake.root)
+    plan = whole_plan(lambda: daily_market_scan(spark, two_days, Scope(lake_dir=lake.root)))
+    mart, silver = re.findall("FileScan.*", plan)
+    assert "gold/mart_volatility" in mart
+    assert re.search(r"silver/klines.*PartitionFilters: \[.*partition_date#\d+ >= 2025-01-31", silver)
+
+
+def test_live_prices_read_one_row_per_market_and_batch(spark, landing, lake):
+    consume_landed(lake, landing.add("kline_records", [record(n, n) for n in range(9)]), ["live"])
+    assert spark.read.parquet(*dash_live_prices(spark, "", Scope(lake_dir=lake.root)).inputFiles()).count() == 1

@@ -10,14 +10,17 @@ from pyspark.errors import StreamingQueryException
 
 from chandlery import Lake, Scope
 from chandlery.dashboards.live import dash_live_prices, dash_signal_feed
+from chandlery.plans.gold import build_gold
 from chandlery.plans.replay import dead_letter_replay
+from chandlery.plans.silver import rebuild_silver
 from chandlery.plans.upkeep import compact_lake
 from chandlery.sources.landing import stream_landed
 from chandlery.steps import Retry
 from chandlery.streaming import consumer, monitors, publisher, trades
+from chandlery.streaming.backlog import start_drain
 from chandlery.streaming.live_feed import run_live_feed, series_totals
 from chandlery.streaming.runtime import Batch
-from tests.support import Landing, assert_as_defined, at, lookup, record, trade, values
+from tests.support import START_MS, Landing, assert_as_defined, at, candle, lookup, record, trade, values
 
 ARRIVAL = {
     "ws_messages": ["message_id"],
@@ -159,15 +162,100 @@ def test_the_consumer_rides_out_outages_and_a_replay_closes_the_gap(spark, landi
     assert values(lake.silver_klines.read(), "open_time") == [at(0), at(1), at(2)]
 
 
-def test_the_last_record_wins_whatever_its_times(spark, landing, lake):
-    consumer.consume_landed(lake, landing.add("kline_records", [record(1, 0, published=9, close=1.0)]))
+def test_every_output_of_a_failed_flush_is_recovered_once_and_displaces_nothing(spark, landing, lake, outage, crash):
+    def consume(*records):
+        stream = stream_landed(spark, landing.add("kline_records", records), "kline_records")
+        consumer.start_consumer(stream, lake, retry=Retry(waits=(0, 0))).awaitTermination()
+
+    for table in (lake.live_klines, lake.live_prices, lake.silver_klines, lake.bronze_klines, lake.signals):
+        outage(table, failures=3)
+    crash(
+        lake, lambda: consume(*[record(n, n) for n in range(5)], record(5, 5, high=1e3), record(6, 7, is_closed=False))
+    )
+    consume(record(7, 5, published=0, close=7.0), record(8, 6, high=1e5))
+    assert values(lake.signals.read(), "open_time") == [at(6)]
+    compact_lake(lake)
+    for _ in range(2):
+        consumer.recover_flushes(lake)
+        assert values(lake.signals.read(), "open_time") == [at(5), at(6)]
+        assert values(lake.bronze_klines.read(), "record_id") == [0, 1, 2, 3, 4, 5, 7, 8]
+    assert values(lake.live_klines.read(), "record_id") == [0, 1, 2, 3, 4, 6, 7, 8]
+    assert values(lake.silver_klines.read(), "record_id") == [0, 1, 2, 3, 4, 7, 8]
+    assert values(lake.live_prices.read(), "record_id") == [6]
+
+
+def test_the_write_of_the_history_gets_three_tries(spark, landing, lake, monkeypatch):
+    carry, waits = Batch.carry, []
+
+    def flaky_carry(*arguments):
+        if len(waits) < 2:
+            raise OSError("storage is away")
+        carry(*arguments)
+
+    monkeypatch.setattr(Batch, "carry", flaky_carry)
+    stream = stream_landed(spark, landing.add("kline_records", [record(n, n) for n in range(5)]), "kline_records")
+    consumer.start_consumer(stream, lake, ["signals"], retry=Retry(sleep=waits.append)).awaitTermination()
+    assert waits == [1, 2]
+    data = landing.add("kline_records", [record(5, 5, high=1e3)])
+    assert consumer.stream_signals(spark, data, lake.root).count() == 1
+
+
+def test_a_backlog_is_stored_in_bounded_flushes_and_a_trickle_by_the_clock(spark, landing, lake):
+    backlog = [record(n, n, is_closed=n % 4 != 3, high=105.0 + 99 * (n == 8)) for n in range(10)]
+    stream = stream_landed(spark, landing.add("kline_records", backlog), "kline_records")
+    query = start_drain(stream, lake, every="1 second", closed_per_flush=3)
+    try:
+        query.processAllAvailable()
+        landing.add("kline_records", [record(10, 10)])
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    log = values(lake.flush_log.read(), "batch_no", "flush_no", "updates", "closed_candles", "signals")
+    assert log == [(0, 0, 3, 3, 0), (0, 1, 4, 3, 0), (0, 2, 3, 2, 1), (1, 0, 1, 1, 0)]
+    assert values(lake.bronze_klines.read_versions().groupBy("load_id").count(), "count") == [1, 2, 3, 3]
+    with pytest.raises(ValueError, match="another stream"):
+        consumer.start_consumer(stream, lake, ["signals"])
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize("upkeep", [False, True], ids=["as streamed", "with upkeep"])
+def test_the_last_record_wins_whatever_its_times(spark, tmp_path, upkeep):
+    landing, lake = Landing(tmp_path / str(upkeep)), Lake(spark)
+    consumer.consume_landed(lake, landing.add("kline_records", [record(1, 0, published=9, close=9.0)]))
+    if upkeep:
+        compact_lake(lake)
     later = [record(2, 0, published=5, close=2.0), record(3, 0, published=4, close=3.0, is_closed=False)]
     consumer.consume_landed(lake, landing.add("kline_records", [*later, {**record(4, 0), "payload": None}]))
     assert values(lake.silver_klines.read(), "close_price") == [2.0]
+    if upkeep:
+        compact_lake(lake)
+        rebuild_silver(lake, landing.path)
+    assert values(lake.silver_klines.read(), "close_price") == [2.0]
     assert values(lake.live_klines.read(), "close_price", "is_closed") == [(3.0, 0)]
     assert values(lake.dead_letters.read(), "letter_id", "reason", "raw_b64") == [(4, "decode_error", "")]
 
 
+def test_a_landed_candle_wins_again_when_the_last_record_is_older_than_it(landing, lake):
+    rebuild_silver(lake, landing.add("bronze_klines", [candle(0, 7.0, ingested_at=at(7))]))
+    for number, published, close in [(1, 9, 100.0), (2, 5, 7.0)]:
+        consumer.consume_landed(lake, landing.add("kline_records", [record(number, 0, published)]), ["candles"])
+        lake.silver_klines.compact()
+        assert values(lake.silver_klines.read(), "close_price") == [close]
+
+
+def test_times_far_outside_the_calendar_are_valid_and_stop_no_stream(spark, landing, lake):
+    odd = [record(2, 4, close_time=(START_MS + 299_999) * 1_000), record(3, 8, open_time=2**62, close_time=-(2**62))]
+    data = landing.add("kline_records", [record(1, 0), *odd, record(4, 12)])
+    assert monitors.stream_freshness_lag(spark, data).isEmpty()
+    assert monitors.stream_exchange_divergence(spark, data).isEmpty()
+    assert consumer.stream_kline_consume(spark, data, lake.root).count() == 4
+    assert lake.live_klines.read().count() == 4 and lake.dead_letters.is_empty()
+    compact_lake(lake)
+    build_gold(lake)
+    assert lake.fact_candles.read().count() == 4
+
+
 def test_a_correction_withdraws_a_divergence(spark, landing, lake):
     def signals(*records):
         data = landing.add("kline_records", records)
@@ -202,13 +290,8 @@ def test_the_trade_stream_sorts_out_copies_unsound_and_late_trades(spark, landin
     assert values(lake.dead_letters.read(), "topic") == ["trades.raw"]
 
 
-def test_a_bounded_trade_stream_forgets_old_trades(spark, landing, lake):
-    def stream(*rows):
-        feed = stream_landed(spark, landing.add("bronze_trades", rows), "bronze_trades")
-        query = trades.start_trade_stream(feed, lake, ["trades"], copies_within="1 hour")
-        query.awaitTermination()
-        return query.lastProgress.stateOperators[0].numRowsTotal
-
-    assert stream(trade(1, 0), trade(1, 0), trade(2, 1)) == 2
-    assert stream(trade(1, 0, delay=30), trade(3, -999, delay=1_500)) == 1
-    assert values(lake.silver_trades.read(), "trade_id") == ["1", "2", "3"]
+def test_the_trade_stream_remembers_nothing_of_a_trade_but_its_key_and_first_batch(spark, landing, lake):
+    trades.stream_trade_ingest(spark, landing.add("bronze_trades", [trade(1, 0), trade(1, 0), trade(2, 1)]), lake.root)
+    state = spark.read.format("statestore").load(f"{lake.stream_folder('trades-trades')}/progress")
+    assert state.select("key.*").columns == ["trade_id", "exchange", "symbol"] and state.count() == 2
+    assert [kind for _, kind in state.select("value.*").dtypes] == ["timestamp"]

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from chandlery.session import scratch_folder
 from chandlery.sources.tables import Layout, StreamTable, Table
 from tests.support import lookup, values
 
@@ -30,7 +31,7 @@ def notes(table):
 
 
 def files(table, partition):
-    return sorted(Path(table.path, partition).rglob("*.parquet"))
+    return sorted(Path(table.path).glob(f"*/{partition}/*.parquet"))
 
 
 def test_a_table_without_rows_has_its_declared_columns(table):
@@ -74,7 +75,7 @@ def test_upsert_keeps_the_newest_version_and_touches_only_its_partitions(table,
     untouched = files(table, "tens=2")
     table.upsert(things((1, 4, "older"), (2, 5, "tie"), (3, 6, "newer"), (3, 7, "newest"), (11, 1, "added")))
     assert notes(table) == [(1, "old"), (2, "tie"), (3, "newest"), (4, "old"), (11, "added"), (25, "old")]
-    assert files(table, "tens=2") == untouched
+    assert files(table, "tens=2") == untouched != []
 
 
 def test_a_repeated_batch_adds_no_stored_rows(spark, stream_table, things):
@@ -92,13 +93,84 @@ def test_readers_see_one_version_before_and_after_compaction(spark, stream_table
     wanted = spark.createDataFrame([(11,), (11,), (99,)], "id int")
     assert lookup(stream_table.read_matching(wanted), "id", "note") == {11: "second"}
 
-    assert stream_table.compact(F.col("tens") == 0) == 1
-    assert notes(stream_table) == expected
-    assert stream_table.compact() == 1
-    assert values(spark.read.parquet(stream_table.path), "id", "note") == expected
+    untouched = files(stream_table, "tens=2")
+    assert stream_table.compact() == 2
+    assert notes(stream_table) == values(stream_table.read_versions(), "id", "note") == expected
+    assert files(stream_table, "tens=2") == untouched
+    assert [Path(folder).name for folder in stream_table.superseded()] == ["load_id=feed-0", "load_id=feed-1"]
     assert stream_table.compact() == 0
 
 
+def test_a_batch_that_is_still_being_written_is_neither_read_nor_compacted(stream_table, things):
+    stream_table.append(things((1, 1, "whole")), "feed-0")
+    things((11, 1, "half")).write.parquet(f"{stream_table.path}/load_id=feed-1/tens=1")
+    assert stream_table.compact() == 1 and notes(stream_table) == [(1, "whole")]
+    stream_table.append(things((11, 1, "half"), (21, 1, "other half")), "feed-1")
+    assert len(notes(stream_table)) == 3
+
+
+def test_a_rebuild_keeps_the_batches_of_a_running_stream(stream_table, things):
+    stream_table.replace(things((1, 1, "old"), (25, 1, "old")))
+    stream_table.append(things((11, 1, "streamed")), "feed-0")
+    stream_table.replace(things((1, 1, "new")))
+    assert notes(stream_table) == [(1, "new"), (11, "streamed")]
+
+
+def test_compaction_takes_as_many_jobs_for_many_partitions_as_for_few(spark, tmp_path, things):
+    jobs = []
+    for partitions in (2, 20):
+        table = StreamTable(spark, str(tmp_path / str(partitions)), LAYOUT)
+        table.append(things(*[(10 * tens, 1, "a") for tens in range(partitions)]), "feed-0")
+        spark.sparkContext.setJobGroup(table.path, "compaction")
+        assert table.compact() == partitions
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(table.path)))
+    assert jobs[0] == jobs[1] > 0
+
+
+OLD = [(1, "base"), (2, "streamed"), (11, "streamed"), (25, "base")]
+UPKEEP = {
+    "replace": (lambda table: table.replace(table.read("id = 1")), OLD[:3]),
+    "compact": (lambda table: table.compact(), OLD),
+    "retain": (lambda table: table.retain(F.col("id").isin(2, 25)), OLD[1::2]),
+}
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize("version", [("version",), ()], ids=["versioned", "appended"])
+@pytest.mark.parametrize("dies", ["writing", "after writing"])
+@pytest.mark.parametrize("job", UPKEEP)
+def test_upkeep_writes_once_and_leaves_the_old_or_the_new_table_wherever_it_dies(spark, things, job, dies, version):
+    table = StreamTable(spark, scratch_folder(spark, "upkeep"), replace(LAYOUT, version=version))
+    table.replace(things((1, 1, "base"), (25, 1, "base")))
+    table.append(things((2, 1, "streamed"), (11, 1, "streamed")), "feed-0")
+    (run, new), save, writes = UPKEEP[job], table._save, []
+
+    def dying_save(rows, *arguments):
+        save(
+            rows.withColumn("note", F.raise_error("power cut").cast("string")) if dies == "writing" else rows,
+            *arguments,
+        )
+        raise OSError("power cut")
+
+    table._save = dying_save
+    with pytest.raises(Exception, match="power cut"):
+        run(table)
+    assert notes(table) in (OLD, new)
+    table._save = lambda *arguments: writes.append(save(*arguments))
+    run(table)
+    assert notes(table) == new and len(writes) == 1
+
+
+def test_retention_also_empties_the_batches_that_were_compacted(spark, tmp_path, things):
+    table = StreamTable(spark, str(tmp_path), replace(LAYOUT, version=()))
+    table.append(things((1, 1, "expired"), (11, 1, "kept")), "feed-0")
+    table.compact()
+    table.retain(F.col("id") > 1)
+    assert notes(table) == [(11, "kept")] and "expired" not in values(spark.read.parquet(table.path), "note")
+
+
 def test_every_table_of_a_new_lake_can_be_queried(spark, lake):
     lake.create_tables()
     lake.create_views()
