@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chandlery.llm.corpus import whole_text
-from chandlery.llm.expressions import running
+from chandlery.llm.expressions import let, running
 from chandlery.llm.shuffles import attach, checkpoint, store
+from chandlery.operators.ranking import number_rows
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -20,13 +21,12 @@ _NODE = ["tree", "node"]
 def thread_turns(turns: DataFrame) -> DataFrame:
     """Read a log of `conv_id`, `turn`, `role` and `text` as messages, each the only reply to the row before it.
 
-    Every row counts, repeated ones too. Rows go by turn, a null turn last, and then by role and text.
+    Every row counts, repeated ones too. Rows go by turn, a null turn last, and then by role and text. They are numbered
+    by one distributed sort, so a conversation's first row has a parent outside it, which makes it the root.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), F.asc_nulls_last("role"), "text")
     rows = turns.select("conv_id", "turn", "role", whole_text())
-    numbered = rows.withColumn("message_id", F.row_number().over(in_order))
-    parent = F.nullif(F.col("message_id") - 1, F.lit(0)).alias("parent_id")
-    return numbered.select("conv_id", "message_id", parent, "role", "text", F.lit(0.0).alias("score"))
+    numbered = number_rows(rows, ["conv_id", F.asc_nulls_last("turn"), F.asc_nulls_last("role"), "text"], "message_id")
+    return numbered.withColumns({"parent_id": F.col("message_id") - 1, "score": F.lit(0.0)}).drop("turn")
 
 
 def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
@@ -112,8 +112,17 @@ def read_turns(formatted: Column) -> Column:
 
 
 def trained_texts(formatted: Column, loss_mask: Column) -> Column:
-    """The texts under the loss mask, unescaped."""
-    return F.transform(loss_mask, lambda at: unescape(F.substr(formatted, at["start"] + 1, at["end"] - at["start"])))
+    """The texts under the loss mask, unescaped.
+
+    They are cut from a copy with four bytes to a code point, where no place has to be searched for. Each cut starts one
+    early, as the decoder would swallow a byte order mark at its very start.
+    """
+
+    def cut(wide: Column, span: Column) -> Column:
+        part = F.substr(wide, 4 * span["start"] - 3, 4 * (span["end"] - span["start"] + 1))
+        return unescape(F.substr(F.decode(part, "UTF-32"), F.lit(2)))
+
+    return let(F.encode(formatted, "UTF-32"), lambda wide: F.transform(loss_mask, lambda span: cut(wide, span)))
 
 
 def _distinct_messages(messages: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def test_a_log_of_turns_reads_back_from_its_formatted_text(spark):
         (1, 1, "assistant", "<\\|é😀\n"),
         (1, 1, "assistant", "<\\|é😀\n"),
         (1, 2, "odd\nrole <|", None),
-        (1, None, "assistant", "last"),
+        (1, None, "assistant", "\ufefflast"),
         (None, 0, None, ""),
         *[(2, turn * 3, ["user", "assistant"][turn % 2], f"{turn} " * 2_000) for turn in range(17)],
     ]

@@ -38,7 +38,6 @@ def test_the_hash_is_minimal_and_perfect(count):
     assert 8 * len(function.bits) <= 3 * count + 512
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("digest", [sha256, length_digest])
 def test_groups_are_those_of_equal_bytes_whatever_the_digest(spark, digest):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "a", "A", "a ", "é", "é", *[f"text {i % 40}" for i in range(100)], *["hot"] * 400]

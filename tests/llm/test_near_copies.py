@@ -50,7 +50,6 @@ def hard_corpus() -> list[str | None]:
     return texts
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(block_size=24, block_shingles=1 << 16)])
 def test_components_are_those_of_comparing_all_pairs(spark, similarity):
     texts = hard_corpus()

@@ -28,7 +28,6 @@ def all_pairs_result(vectors: np.ndarray) -> list[tuple]:
     return [(i, linked[i].sum(), least, i == least) for i, least in components.items()]
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("dimension", [64, 256])
 def test_links_right_at_the_threshold_are_recalled_and_none_below_it_is_made(spark, dimension):
     rng = np.random.default_rng(12)

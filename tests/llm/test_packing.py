@@ -77,7 +77,6 @@ def test_a_billion_pieces_are_planned_within_half_a_percent_of_the_lower_bound()
     assert sum(len(pieces) for pieces, _ in plan) < 100_000
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_odd_rows_are_tokenized_whole_and_all_placed(spark, name):
     rng = random.Random(18)

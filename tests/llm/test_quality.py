@@ -53,7 +53,6 @@ def test_odd_rows_and_ratings(spark):
     assert [by_id[blank][1:4] for blank in (200, 201, 202)] == [(0, 0, False)] * 3
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize(
     ("rated", "bounds", "grade"),
     [([], {}, 2), ([(0, 1)], {}, 1), ([(0, 1)], {"sample_features": 3}, 2), ([(0, 1)], {"sample_rows": 0}, 2)],
