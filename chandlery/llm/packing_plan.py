@@ -31,18 +31,16 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int, classes: int = L
     """
     width = -(-capacity // classes)
     left = Counter(histogram)
-    fitted = list(_fill([[capacity]], left[capacity], left))
+    fitted = list(_fill([capacity], 1, left[capacity], left))
     for length in range(1, capacity // 2 + 1):
-        fitted += _fill([[length], [capacity - length]], left[length], left)
-    lengths_of: list[list[int]] = [[] for _ in range(capacity // width + 2)]
-    for length in sorted(+left):
-        lengths_of[-(-length // width)].append(length)
+        fitted += _fill([length, capacity - length], 1, left[length], left)
 
-    wanted = np.array([sum(left[length] for length in lengths) for lengths in lengths_of[:-1]], float)
-    members, amounts = enumerate_patterns(np.flatnonzero(wanted), capacity // width)
+    size = capacity // width
+    wanted = np.bincount([0, *(-(-length // width) for length in left)], [0, *left.values()], size + 1)[: size + 1]
+    members, amounts = enumerate_patterns(np.flatnonzero(wanted), size)
     for index, repeats in sorted(fit_repeats(members, amounts, wanted).items(), key=lambda item: -item[1]):
-        slots = [lengths_of[member] for member in np.repeat(members[:, index], amounts[:, index])]
-        fitted += _fill(slots, int(repeats + 1e-6), left)
+        slots = sorted((width * np.repeat(members[:, index], amounts[:, index])).tolist(), reverse=True)
+        fitted += _fill(slots, width, int(repeats + 1e-6), left)
     return pack_best_fit(+left, capacity, fitted)
 
 
@@ -116,14 +114,19 @@ def pack_best_fit(histogram: Mapping[int, int], capacity: int, begun: list[Patte
     return [pattern for pattern in patterns if pattern.pieces and pattern.repeats]
 
 
-def _fill(slots: list[list[int]], repeats: int, left: Counter) -> Iterator[Pattern]:
-    """Give each slot of a fitted pattern exact lengths of its class, for as long as `left` has them."""
+def _fill(slots: list[int], width: int, repeats: int, left: Counter) -> Iterator[Pattern]:
+    """Give the slots of a fitted pattern exact lengths, for as long as `left` has them.
+
+    Each slot takes the longest piece that fits it together with the room that the slots before it left unused.
+    """
     while repeats:
-        pieces: Counter = Counter()
-        for lengths in slots:
-            if (length := next((length for length in lengths if left[length] > pieces[length]), None)) is None:
+        pieces, unused = Counter(), 0
+        for slot in slots:
+            fitting = (length for length in range(slot + unused, slot - width, -1) if left[length] > pieces[length])
+            if (length := next(fitting, None)) is None:
                 return
             pieces[length] += 1
+            unused += slot - length
         alike = min(repeats, *[left[length] // amount for length, amount in pieces.items()])
         left.subtract({length: amount * alike for length, amount in pieces.items()})
         repeats -= alike

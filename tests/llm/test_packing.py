@@ -70,10 +70,10 @@ def test_a_plan_holds_every_piece_in_few_sequences(histogram, most):
     assert sum(repeats for _, repeats in plan) <= most
 
 
-def test_a_billion_pieces_are_planned_within_half_a_percent_of_the_lower_bound():
+def test_a_billion_pieces_are_planned_within_a_thousandth_of_the_lower_bound():
     lengths = np.random.default_rng(17).lognormal(6.5, 1, 200_000).astype(int) % 4096 + 1
     plan = plan_sequences({length: 5_000 * count for length, count in Counter(lengths.tolist()).items()}, 4096)
-    assert sum(repeats for _, repeats in plan) <= 1.005 * 5_000 * lengths.sum() / 4096
+    assert sum(repeats for _, repeats in plan) <= 1.001 * 5_000 * lengths.sum() / 4096
     assert sum(len(pieces) for pieces, _ in plan) < 100_000
 
 
