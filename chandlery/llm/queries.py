@@ -20,6 +20,14 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 JUNK, TOXIC, CLEAN = GRADES = range(3)
 
+# What `exact_copy_groups` returns, in DuckDB's dialect.
+EXACT_COPY_GROUPS_SQL = """
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = max(doc_id) OVER same AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW same AS (PARTITION BY coalesce(text, ''))
+"""
+
 
 def sentencepiece_round_trip(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's piece `ids`, and whether decoding them gives its text again."""

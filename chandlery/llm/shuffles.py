@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chandlery.session import materialize, scratch_folder
 
 ROWS_PER_TASK = 50_000
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 250_000
 HOT_KEYS = 1_024
 ROWS_PER_SALT = 128
 MAX_SALTS = 1_024

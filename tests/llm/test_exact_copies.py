@@ -2,6 +2,7 @@ import hashlib
 from collections import defaultdict
 from dataclasses import replace
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from chandlery.llm import exact_copies
 from chandlery.llm.corpus import read_table
 from chandlery.llm.exact_copies import find_exact_copies, index_history, sha256
 from chandlery.llm.perfect_hash import PerfectHash
-from chandlery.llm.queries import exact_copy_groups
+from chandlery.llm.queries import EXACT_COPY_GROUPS_SQL, exact_copy_groups
 from tests.llm.support import ODD_TEXTS, documents, unordered
 
 VERDICT = ["doc_id", "keep_id", "group_size", "kept"]
@@ -72,3 +73,6 @@ def test_the_sample_documents_are_grouped_by_text(spark, data_dir):
     rows = exact_copy_groups(spark, data_dir).collect()
     assert unordered(row[:4] for row in rows) == plain_groups(texts.items())
     assert all(row.text_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest() for row in rows)
+    with duckdb.connect() as connection:
+        connection.sql(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+        assert unordered(rows) == unordered(connection.sql(EXACT_COPY_GROUPS_SQL).fetchall())
