@@ -14,7 +14,7 @@ from chandlery.models.volatility import DAY_BAR, RANGE_AND_CLOSE, volatility_inp
 from chandlery.models.volume import volume_profile
 from chandlery.plans.coins import load_coins
 from chandlery.plans.silver import STAGING_VIEW, candles_for, create_staging_view, take_in_bronze
-from chandlery.quality.model_tests import MODEL_RULES, check_model, fails_a_test
+from chandlery.quality.model_tests import MODEL_RULES, fails_a_test, stored_failures
 from chandlery.sources.coins import read_listings
 from chandlery.sources.history import SilverHistory
 from chandlery.sources.lake import Lake
@@ -36,7 +36,8 @@ def build_gold(lake: Lake, strict: bool = False) -> dict[str, str]:
     is 'failed', and the models that read it are 'skipped': their earlier tables stay.
     """
     history = SilverHistory(lake)
-    statuses = {STAGING_VIEW: _test(STAGING_VIEW, create_staging_view(lake), strict)}
+    create_staging_view(lake)
+    statuses = {STAGING_VIEW: _test(lake, STAGING_VIEW, lake.silver_klines, strict)}
     writes = {
         "fact_candles": partial(_update_facts, lake, history),
         "mart_volatility": partial(_update_volatility, lake, history),
@@ -48,7 +49,7 @@ def build_gold(lake: Lake, strict: bool = False) -> dict[str, str]:
 
     def build(model: str) -> str:
         log.info("%s: %d rows written", model, writes[model]())
-        return _test(model, lake.tables[model].read(), strict) if model in MODEL_RULES else PASSED
+        return _test(lake, model, lake.tables[model], strict) if model in MODEL_RULES else PASSED
 
     return statuses | dict(zip(writes, side_by_side(lake.spark, *[partial(build, model) for model in writes])))
 
@@ -130,11 +131,10 @@ def _rebuilt(table: Table, rows: DataFrame, built_from: Mapping[str, str] | None
     return table.read().select(*rows.columns)
 
 
-def _test(model: str, rows: DataFrame, strict: bool) -> str:
-    """Test a whole model. The filter reaches the scan, where statistics and dictionaries rule out most row groups."""
-    failures = check_model(model, rows.where(fails_a_test(model))).where(~F.col("passed")).collect()
-    for failure in failures:
-        log.warning("%s: %d rows fail %s on %s", model, failure.failed_rows, failure.test_name, failure.column_name)
+def _test(lake: Lake, model: str, table: Table, strict: bool) -> str:
+    failures = stored_failures(model, table, f"{lake.root}/commits/tests/{model}")
+    for test, failed_rows in failures.items():
+        log.warning("%s: %d rows fail %s", model, failed_rows, test)
     if not failures:
         return PASSED
     return FAILED if strict else WARNED

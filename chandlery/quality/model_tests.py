@@ -1,5 +1,6 @@
 """Not-null and accepted-value tests of the models. All tests of a model share one pass over it."""
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import reduce
 
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from chandlery.functions.candles import MARKET
 from chandlery.functions.times import DAY
 from chandlery.models.candles import candle_facts
+from chandlery.sources.files import add_note, last_note
 from chandlery.sources.history import EVERYTHING, CandleHistory, Scope, open_history
+from chandlery.sources.tables import Table
 
 # The timeframes that the models are meant for.
 ACCEPTED_TIMEFRAMES = ("1m", "3m", "5m", "15m", "30m", "1h", "2h", "4h", "6h", "12h", "1d")
@@ -57,6 +60,25 @@ def check_model(model: str, rows: DataFrame) -> DataFrame:
     return _results(rows, [(model, rule, F.count("*"), F.count_if(rule.is_broken())) for rule in MODEL_RULES[model]])
 
 
+def stored_failures(model: str, table: Table, notes_folder: str) -> Counter:
+    """How many rows of a whole stored model fail each of its tests, for the tests that any do.
+
+    The counts are noted per partition, so only partitions that have changed since, or whose rules have, are read.
+    """
+    rules = {f"{rule.name} on {rule.column}": rule for rule in MODEL_RULES[model]}
+    revisions, note = table.revisions(), last_note(table.spark, notes_folder)
+    tested = note["revisions"] if note.get("rules") == repr(rules) else {}
+    unchanged = {partition for partition, mark in revisions.items() if tested.get(partition) == mark}
+    failures = {partition: counts for partition, counts in note.get("failures", {}).items() if partition in unchanged}
+    if changed := revisions.keys() - unchanged:
+        failing = table.read(partitions=changed if unchanged else None).where(fails_a_test(model))
+        counted = failing.groupBy(table.partition_name()).agg(*[F.count_if(r.is_broken()) for r in rules.values()])
+        failures |= {partition: +Counter(dict(zip(rules, counts))) for partition, *counts in counted.collect()}
+        state = {"rules": repr(rules), "revisions": revisions, "failures": failures}
+        add_note(table.spark, notes_folder, {"number": note.get("number", 0) + 1, **state})
+    return sum(map(Counter, failures.values()), Counter())
+
+
 def tested_days(history: CandleHistory) -> DataFrame:
     """Per market and day: its `candles`, their failures of each staging and fact test, and its minute candles.
 

@@ -1,5 +1,6 @@
 """Paths and small files on any file system that Spark can reach."""
 
+import json
 import uuid
 from contextlib import closing
 
@@ -14,16 +15,19 @@ def _locate(spark: SparkSession, path: str):
 def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The files and folders that a glob pattern matches inside `folder`, relative to it and in order."""
     file_system, location = _locate(spark, f"{folder}/{pattern}")
-    depth = pattern.count("/") + 1
-    found = (status.getPath().toString() for status in file_system.globStatus(location) or ())
-    return sorted("/".join(path.split("/")[-depth:]) for path in found)
+    if not (found := file_system.globStatus(location)):
+        return []
+    # Joined in the JVM: asking for each name would take longer than the listing.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    as_list = getattr(spark._jvm, "java.util.Arrays").asList(paths)
+    lines = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").join("\n\n", as_list).split("\n\n")
+    return sorted("/".join(line.split("/")[-1 - pattern.count("/") :]) for line in lines)
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The name that sorts last among the files and folders that a glob pattern matches."""
-    file_system, location = _locate(spark, pattern)
-    in_order = file_system.globStatus(location)
-    return in_order[-1].getPath().getName() if in_order else None
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -53,3 +57,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(path)
+
+
+def last_note(spark: SparkSession, folder: str) -> dict:
+    """The newest of the numbered JSON notes in `folder`; empty if there is none."""
+    names = matches(spark, folder, "*.json")
+    return json.loads(read_text(spark, f"{folder}/{names[-1]}")) if names else {}
+
+
+def add_note(spark: SparkSession, folder: str, note: dict) -> None:
+    """Store `note` under its `number`. Of two jobs that try the same number, one fails."""
+    write_text(spark, f"{folder}/{note['number']:012d}.json", json.dumps(note))

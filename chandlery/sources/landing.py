@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chandlery.sources.files import exists
+from chandlery.sources.files import exists, is_folder
 
 log = logging.getLogger(__name__)
 
@@ -49,13 +49,16 @@ def has_landed(spark: SparkSession, data_dir: str, name: str) -> bool:
 def read_landed(spark: SparkSession, data_dir: str, name: str, files: list[str] | None = None) -> DataFrame:
     """Read the whole input `name`, or some of its `files`."""
     file_format = _format_of(spark, data_dir, name)
-    return spark.read.load(f"{data_dir}/{name}.{file_format}" if files is None else files, file_format, SCHEMAS[name])
+    path = f"{data_dir}/{name}.{file_format}"
+    # Columns that only the names of subfolders hold are found from the input's own folder.
+    options = {"basePath": path} if files and is_folder(spark, path) else {}
+    return spark.read.load(path if files is None else files, file_format, SCHEMAS[name], **options)
 
 
 def landed_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The `path`, `size` and `modified_ms` of each file of the input `name`. None is opened."""
     path = f"{data_dir}/{name}.{_format_of(spark, data_dir, name)}"
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    files = spark.read.load(path, "binaryFile")
     return files.select("path", F.col("length").alias("size"), F.unix_millis("modificationTime").alias("modified_ms"))
 
 

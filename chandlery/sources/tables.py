@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chandlery.operators.picking import latest_per_key
-from chandlery.sources.files import exists, last_match, matches, read_text, write_text
+from chandlery.sources.files import add_note, exists, last_note, matches, read_text, write_text
 
 BASE = "base"
 _COMPLETE = "_complete.json"
@@ -89,15 +89,14 @@ class Table:
 
     def head(self) -> Commit:
         """The last commit."""
-        last = last_match(self.spark, f"{self.commits_path}/*.json")
-        return Commit(**json.loads(read_text(self.spark, f"{self.commits_path}/{last}"))) if last else Commit()
+        return Commit(**last_note(self.spark, self.commits_path))
 
     def commit(self, changed: Collection[str] = (), **state) -> None:
         """Note that the partitions `changed`, and whatever else of the state is new."""
         head = replace(self.head(), **state)
         number = head.number + 1
         head = replace(head, number=number, changed_in={**head.changed_in, **dict.fromkeys(changed, number)})
-        write_text(self.spark, f"{self.commits_path}/{number:012d}.json", json.dumps(asdict(head)))
+        add_note(self.spark, self.commits_path, asdict(head))
 
     def revisions(self) -> dict[str, str]:
         """For each partition, a mark that changes whenever its rows may have."""
@@ -115,10 +114,15 @@ class Table:
         """The rows of the partition whose name sorts last: the newest, in a table partitioned by time."""
         return self.read(partitions=sorted(self.revisions())[-1:])
 
+    def partition_name(self) -> Column:
+        """The name of a row's partition, as in `month_key=202503`."""
+        parts = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.layout.partitions]
+        return F.concat_ws("/", *parts)
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` fall into. There is one per period of time, so the list stays short."""
         derived = rows.select(*[F.expr(sql).alias(name) for name, sql in self.layout.partitions.items()])
-        return sorted(name for (name,) in derived.distinct().select(self._partition_name()).collect())
+        return sorted(name for (name,) in derived.distinct().select(self.partition_name()).collect())
 
     def replace(self, rows: DataFrame, shuffle: bool = True, built_from: Mapping[str, str] | None = None) -> int:
         """Make the winners of `rows` the whole table, but for the batches of streams; return the rows written.
@@ -186,10 +190,6 @@ class Table:
     def _in_ranges(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionByRange(*self._file_order)
 
-    def _partition_name(self) -> Column:
-        parts = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.layout.partitions]
-        return F.concat_ws("/", *parts)
-
     def _conform(self, rows: DataFrame, *others: str) -> DataFrame:
         casts = [
             f"CAST({self._derived.get(column.name, column.name)} AS {column.dataType.simpleString()}) AS {column.name}"
@@ -214,7 +214,7 @@ class Table:
     def _write(self, rows: DataFrame, load_id: str, overwrite: str = "dynamic") -> tuple[int, list[str]]:
         """Write one load, and return its number of rows and their partitions."""
         seen = Observation()
-        observed = rows.observe(seen, F.count("*").alias("rows"), F.collect_set(self._partition_name()).alias("in"))
+        observed = rows.observe(seen, F.count("*").alias("rows"), F.collect_set(self.partition_name()).alias("in"))
         self._save(observed, self._folder(load_id), list(self.layout.partitions), overwrite)
         return seen.get["rows"], seen.get["in"]
 
@@ -239,6 +239,7 @@ class StreamTable(Table):
         super().__init__(spark, root, layout)
         self._stored_columns += ", is_hidden boolean"
         self._derived["is_hidden"] = "false"
+        self._complete: dict[str, list[str]] = {}
 
     def append(self, rows: DataFrame, load_id: str, part: Column | None = None) -> None:
         """Store the rows of one stream batch. With `part`, each `<load_id>.<part>` is a load; they appear in order."""
@@ -256,15 +257,17 @@ class StreamTable(Table):
         """Whether rows of this batch were stored completely."""
         return exists(self.spark, f"{self._folder(load_id)}/{_COMPLETE}")
 
-    def batches(self, head: Commit | None = None) -> dict[str, list[str]]:
-        """The complete batches that haven't been compacted, in order, each with its partitions."""
+    def batches(self, head: Commit | None = None, among: Collection[str] | None = None) -> dict[str, list[str]]:
+        """The complete batches not yet compacted, in order, with their partitions; `among` some partitions, or all."""
         head = head or self.head()
         waiting = [load for load in self._batch_folders() if load > head.folded.get(_stream_of(load), "")]
-        return {
-            load: json.loads(read_text(self.spark, f"{self._folder(load)}/{_COMPLETE}"))
+        known = self._complete
+        self._complete = {
+            load: known.get(load) or json.loads(read_text(self.spark, f"{self._folder(load)}/{_COMPLETE}"))
             for load in waiting
-            if self.has_batch(load)
+            if load in known or self.has_batch(load)
         }
+        return {load: own for load, own in self._complete.items() if among is None or not set(own).isdisjoint(among)}
 
     def superseded(self) -> list[str]:
         """The folders of compacted batches. Nothing reads them any more, so their owner may remove them."""
@@ -280,10 +283,10 @@ class StreamTable(Table):
 
     def read(self, where: Column | None = None, partitions: Collection[str] | None = None) -> DataFrame:
         """The winning version of each row. Only partitions that hold stream batches pay for picking it."""
-        batches = self.batches(head := self.head())
+        batches = self.batches(head := self.head(), partitions)
         rows = self._scan([*head.loads, *batches], partitions, where)
         if batches and self.layout.version:
-            is_streamed = self._partition_name().isin(_partitions_in(batches))
+            is_streamed = self.partition_name().isin(_partitions_in(batches))
             rows = rows.where(~is_streamed).unionByName(self._settled(rows.where(is_streamed)))
         return self._visible(rows)
 
@@ -294,8 +297,8 @@ class StreamTable(Table):
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The winning rows that equal a row of `wanted` in all its columns."""
-        head = self.head()
-        stored = self._scan([*head.loads, *self.batches(head)], self.partitions_of(wanted))
+        head, partitions = self.head(), self.partitions_of(wanted)
+        stored = self._scan([*head.loads, *self.batches(head, partitions)], partitions)
         return self._visible(self._settled(stored.join(wanted.distinct(), wanted.columns, "left_semi")))
 
     def compact(self) -> int:
