@@ -1,6 +1,7 @@
 """Paths and small files on any file system that Spark can reach."""
 
 import json
+import time
 import uuid
 from contextlib import closing
 
@@ -19,8 +20,7 @@ def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
         return []
     # Joined in the JVM: asking for each name would take longer than the listing.
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
-    as_list = getattr(spark._jvm, "java.util.Arrays").asList(paths)
-    lines = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").join("\n\n", as_list).split("\n\n")
+    lines = getattr(spark._jvm, "scala.collection.mutable.ArraySeq").make(paths).mkString("\0").split("\0")
     return sorted("/".join(line.split("/")[-1 - pattern.count("/") :]) for line in lines)
 
 
@@ -51,14 +51,26 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file, which must not exist yet. It appears whole or not at all."""
-    file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
-    with closing(file_system.create(draft, False)) as stream:
+    file_system, location = _locate(spark, draft := f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    with closing(file_system.create(location, False)) as stream:
         stream.write(bytearray(text.encode()))
-    if file_system.exists(location) or not file_system.rename(draft, location):
+    put_in_place(spark, draft, path)
+
+
+def put_in_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a file or folder that was just written its final name, which must be free."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
         raise FileExistsError(path)
 
 
+def date_in_order(spark: SparkSession, folder: str, pattern: str) -> None:
+    """Date the matching files a millisecond apart from now on, in the order of their names."""
+    for moment, name in enumerate(matches(spark, folder, pattern), start=time.time_ns() // 1_000_000):
+        file_system, location = _locate(spark, f"{folder}/{name}")
+        file_system.setTimes(location, moment, -1)
+
+
 def last_note(spark: SparkSession, folder: str) -> dict:
     """The newest of the numbered JSON notes in `folder`; empty if there is none."""
     names = matches(spark, folder, "*.json")

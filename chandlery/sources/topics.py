@@ -3,6 +3,7 @@
 Either kind carries rows of `record_id`, `record_key`, `published_at` and `payload`.
 """
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chandlery.functions.times import timestamp_of
-from chandlery.sources.files import exists, make_folder
+from chandlery.sources.files import date_in_order, exists, make_folder, put_in_place
 from chandlery.sources.landing import SCHEMAS
 from chandlery.sources.letters import KLINE_TOPIC
 
@@ -20,16 +21,19 @@ class FolderTopic:
     """A topic of Parquet files. Each published batch appears at once as a folder, and only once."""
 
     path: str
+    records_per_file: int = 1_000_000
 
     def publish(self, records: DataFrame, load_id: str) -> None:
         """Add a batch, unless it is there from before a restart: new file names would make readers take it twice.
 
-        A series' records share a file, so they stay in order for a reader that takes a few files at a time.
+        Its files hold ranges of records and are dated in that order, which is how a reader takes a few at a time.
         """
-        if not exists(records.sparkSession, f"{self.path}/load_id={load_id}"):
-            by_series = records.repartition("record_key").withColumn("load_id", F.lit(load_id))
-            writer = by_series.write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.path, mode="overwrite", partitionBy="load_id")
+        spark, folder = records.sparkSession, f"{self.path}/load_id={load_id}"
+        if not exists(spark, folder):
+            draft = f"{self.path}/.draft-{uuid.uuid4().hex}"
+            records.orderBy("record_id").write.option("maxRecordsPerFile", self.records_per_file).parquet(draft)
+            date_in_order(spark, draft, "*.parquet")
+            put_in_place(spark, draft, folder)
 
     def subscribe(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
         """The stream of records, from the first, in batches of `batch_size` files at most."""

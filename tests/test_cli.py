@@ -3,12 +3,14 @@ from functools import partial
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from chandlery import Lake
 from chandlery.cli import build_parser, main
 from chandlery.quality.gate import QualityError, require_no_rows
 from chandlery.session import shared_folder
 from chandlery.sources.landing import SCHEMAS
+from chandlery.sources.topics import FolderTopic
 from chandlery.streaming.publisher import lake_topic
 from tests.support import candle, daily_candles, market, page, record, values
 
@@ -84,11 +86,12 @@ def test_consume_then_build_then_label(run, landing, lake):
 
 
 def test_a_backlog_on_the_topic_is_consumed_in_batches_of_the_given_size(spark, run, lake):
-    for number in range(3):
-        records = spark.createDataFrame([record(number, number)], SCHEMAS["kline_records"])
-        lake_topic(lake).publish(records, f"feed-{number}")
+    topic = FolderTopic(lake_topic(lake).path, records_per_file=2)
+    for load, numbers in enumerate([[4, 0, 5, 2, 1, 3], [8, 7, 6]]):
+        topic.publish(spark.createDataFrame([record(n, n) for n in numbers], SCHEMAS["kline_records"]), f"feed-{load}")
     assert run(["consume", "--lake", lake.root, "--batch-size", "2", "--outputs", "candles"]) == 0
-    assert values(lake.bronze_klines.read_versions().groupBy("load_id").count(), "count") == [1, 2]
+    batches = lake.bronze_klines.read_versions().groupBy("load_id").agg(F.sort_array(F.collect_list("record_id")))
+    assert [ids for _, ids in sorted(batches.collect())] == [[0, 1, 2, 3], [4, 5, 6, 7], [8]]
 
 
 def test_the_gate_stops_at_its_first_failed_check(run, landing, caplog):
