@@ -112,7 +112,11 @@ class Table:
 
     def last_partition(self) -> DataFrame:
         """The rows of the partition whose name sorts last: the newest, in a table partitioned by time."""
-        return self.read(partitions=sorted(self.revisions())[-1:])
+        # An upsert that is under way has noted partitions that have no files yet.
+        for name in sorted(self.revisions(), reverse=True):
+            if (rows := self.read(partitions=[name])).inputFiles():
+                return rows
+        return self.read(partitions=[])
 
     def partition_name(self) -> Column:
         """The name of a row's partition, as in `month_key=202503`."""

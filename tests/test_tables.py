@@ -78,6 +78,13 @@ def test_upsert_keeps_the_newest_version_and_touches_only_its_partitions(table,
     assert files(table, "tens=2") == untouched != []
 
 
+def test_an_upsert_that_dies_leaves_the_last_partition_as_it_was(table, things):
+    table.upsert(things((1, 1, "old")))
+    with pytest.raises(Exception, match="out of order"):
+        table.upsert(things((25, 1, "new")).withColumn("note", F.raise_error("out of order").cast("string")))
+    assert values(table.last_partition(), "note") == ["old"]
+
+
 def test_a_repeated_batch_adds_no_stored_rows(spark, stream_table, things):
     for _ in range(2):
         stream_table.append(things((1, 1, "a"), (25, 1, "b")), "feed-0")
