@@ -65,7 +65,7 @@ def format_conversations(messages: DataFrame, branches: int | None = 1) -> DataF
 
     A turn is `<|im_start|>`, the role, a line feed, the text, `<|im_end|>` and a line feed. Texts are escaped and
     roles percent-encoded, so neither can pose as a turn. The mask lists `start` and `end` of each assistant text in
-    code points, the end exclusive.
+    code points, the end exclusive; an empty text has an empty span. No text or conversation is shortened.
     """
     turns = F.transform(
         "turns",

@@ -52,6 +52,7 @@ def find_exact_copies(docs: DataFrame, history: History | None = None, digest: D
 
     Null text counts as empty, and a null id loses against any other. Of a repeated row only one is `kept`. Other
     columns are ignored, and no rows give no rows. `digest` must give 32 bytes; its collisions merge nothing.
+    Texts of any length are hashed and compared whole.
     """
     texts = docs.select(doc_id(), text_key(), whole_text())
     prints = checkpoint(texts.select("doc_id", TEXT_KEY, digest(F.col("text")).alias("digest")))

@@ -159,6 +159,7 @@ def find_personal_data(
     """`doc_id` and the `spans` of `personal_spans`, for every row of `docs`, repeated ones too.
 
     A null or empty text has no spans, a null id stays null, other columns are ignored, and no rows give no rows.
+    Texts of any length are searched whole, and a score equal to `min_score` counts.
     """
     return docs.select(doc_id(), personal_spans(whole_text(), min_score, recognizers).alias("spans"))
 
@@ -168,7 +169,8 @@ def mask_personal_data(
 ) -> DataFrame:
     """`docs` with each span of `text` replaced by its kind, as in `[EMAIL]`; overlapping spans share one mark.
 
-    All rows and other columns stay as they are, and so do null texts and texts without personal data.
+    The mark is that of the first span, and among those the longest. All rows and other columns stay as they are,
+    repeated ones too, and so do null texts and texts without personal data.
     """
     text = F.col("text").cast("string")
     spans = personal_spans(whole_text(), min_score, recognizers)

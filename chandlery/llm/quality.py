@@ -89,7 +89,8 @@ def grade_documents(
 
     The tail probability is that of `min_grade` or better, by default of the top grade, and a row is kept if it is at
     least `min_probability`. A text that is null, empty or blank has grade 0 for certain. Null and repeated ids stay
-    as they are, other columns are ignored, and no rows give no rows. Nothing is shuffled.
+    as they are, other columns are ignored, and no rows give no rows. Texts of any length are read whole, and nothing
+    is shuffled.
     """
     weights = docs.sparkSession.sparkContext.broadcast(model.weights.astype(np.float32))
     cuts = np.concatenate([[-np.inf], model.thresholds, [np.inf]])
