@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences: quality filter, exact and near deduplication, masking, packing.
 
 Each stage takes a session, the documents that the stage before kept, and the corpus folder. All but the last return
-the columns that they were given, extra ones too, and an empty table passes through all of them.
+the columns that they were given, extra ones too, and an empty table passes through all of them. Texts of any length
+are read whole. A row with a null id is judged by its text like any other, and loses to any copy that has an id; nulls
+in other columns don't matter. A row whose id and text repeat leaves each of the first three stages once at most, and
+the last two treat each repeat as a row of its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
