@@ -74,22 +74,17 @@ def joined_ids(words: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray])
 
 
 class WordCache:
-    """Encodes texts word by word, calling `encode` only for words that it hasn't met lately.
+    """Encodes texts word by word. It starts afresh once it holds `max_words` words or `max_ids` ids."""
 
-    It starts afresh once it holds `max_words` words or `max_ids` ids.
-    """
-
-    def __init__(
-        self, encode: Callable[[list[str]], Iterable[Sequence[int]]], max_words: int = 500_000, max_ids: int = 4 << 20
-    ):
-        self._encode, self._max_words, self._max_ids = encode, max_words, max_ids
+    def __init__(self, max_words: int = 500_000, max_ids: int = 4 << 20):
+        self._max_words, self._max_ids = max_words, max_ids
         self._forget()
 
-    def ids_of(self, words: pa.ListArray) -> pa.ListArray:
-        """For each list of words, the ids of its words in a row."""
-        return joined_ids(words, self._look_up)
+    def ids_of(self, words: pa.ListArray, encode: Callable[[list[str]], Iterable[Sequence[int]]]) -> pa.ListArray:
+        """For each list of words, the ids of its words in a row. `encode` gets only words that weren't met lately."""
+        return joined_ids(words, lambda distinct: self._look_up(distinct, encode))
 
-    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
+    def _look_up(self, distinct: pa.Array, encode: Callable) -> pa.ListArray:
         if len(self._rows) > self._max_words or len(self._ids.values) > self._max_ids:
             self._forget()
         words = distinct.to_numpy(zero_copy_only=False)
@@ -97,7 +92,7 @@ class WordCache:
         if new := words[is_new := rows < 0].tolist():
             rows[is_new] = np.arange(len(new)) + len(self._ids)
             self._rows.update(zip(new, rows[is_new].tolist()))
-            self._ids = pa.concat_arrays([self._ids, pa.array(self._encode(new), self._ids.type)])
+            self._ids = pa.concat_arrays([self._ids, pa.array(encode(new), self._ids.type)])
         return self._ids.take(rows)
 
     def _forget(self) -> None:

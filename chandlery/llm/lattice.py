@@ -60,14 +60,11 @@ class Lattice:
 
         return {
             (end - len(piece) - right, end - right): (score, backtrace(end, piece))
-            for end in range(right, len(text) + 1)
-            for piece, (score, _) in best[end].items()
+            for end, ending_here in best.items()
+            if end >= right
+            for piece, (score, _) in ending_here.items()
         }
 
-    def segment(self, text: str) -> list[str]:
-        """The pieces of the best path through a whole text."""
-        return max(self.best_paths(text, 0, START, len(text)).values())[1]
-
     def _pieces_at(self, text: str, start: int) -> Iterator[str]:
         yield text[start]
         for end in range(start + 2, len(text) + 1):

@@ -6,7 +6,8 @@ other steps weigh minus infinity, so the one path that is left gives the same id
 """
 
 import re
-from functools import lru_cache
+from collections.abc import Callable
+from functools import lru_cache, partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,6 +18,7 @@ from chandlery.llm.lattice import START, Lattice, State, Transfer
 
 SPACE = "▁"
 _WORD_START = re.compile(f"(?<=[^{SPACE}]){SPACE}")
+_CACHED = 1 << 17
 
 
 class PieceModel:
@@ -32,20 +34,20 @@ class PieceModel:
         normalizer.add_dummy_prefix = normalizer.remove_extra_whitespaces = False
         self._verbatim = SentencePieceProcessor(model_proto=model.SerializeToString())
 
-        self._ids = {piece.piece: index for index, piece in enumerate(model.pieces) if piece.type == piece.NORMAL}
-        self._byte_ids = [self._verbatim.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        self._splits_at_words = not any(map(_WORD_START.search, self._ids))
-        self.longest_piece = max(map(len, self._ids))
+        ids = {piece.piece: index for index, piece in enumerate(model.pieces) if piece.type == piece.NORMAL}
+        self._ids_of = partial(_ids_of, ids, [self._verbatim.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
+        self._splits_at_words = not any(map(_WORD_START.search, ids))
+        self.longest_piece = max(map(len, ids))
+        stay_apart = lru_cache(_CACHED)(partial(_stay_apart, self._verbatim, self._ids_of))
         self._lattice = Lattice(
-            {piece: model.pieces[index].score for piece, index in self._ids.items()},
-            lru_cache(1 << 18)(self._stay_apart) if trainer.model_type == trainer.BPE else lambda first, second: True,
+            {piece: model.pieces[index].score for piece, index in ids.items()},
+            stay_apart if trainer.model_type == trainer.BPE else lambda first, second: True,
         )
-        self._encoded_words = WordCache(lambda words: self._verbatim.encode(words, num_threads=1))
-        self._traced_words = WordCache(lambda words: [self._ids_of(self._lattice.segment(word)) for word in words])
+        self._cache = WordCache(_CACHED)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of whole texts."""
-        return self._encoded_words.ids_of(self._words([self.normalise(text) for text in texts]))
+        return self._encode_words([self.normalise(text) for text in texts])
 
     def transfer(self, window: str, left: int, right: int) -> Transfer:
         """The transfer matrix of the normalised text `window[left:right]`, up to a constant.
@@ -60,31 +62,37 @@ class PieceModel:
         return {(a, b): score for a in entries for b, (score, _) in paths(window, left, a, right).items()}
 
     def backtrace(self, window: str, left: int, right: int, entry: State, last: State) -> list[int]:
-        """The ids of the pieces that start in `window[left:right]`, on the best path between two given states."""
+        """The ids of the pieces that start in `window[left:right]`, on the best path between two given states.
+
+        The whole words in the middle are the same on every path, and come from the cache.
+        """
         paths = self._lattice.best_paths
         if inner := self._inner_words(window, left, right):
             _, head = max(paths(window, left, entry, inner[0]).values())
-            middle = self._traced_words.ids_of(self._words([window[inner[0] : inner[1]]]))
+            middle = self._encode_words([window[inner[0] : inner[1]]])
             _, tail = paths(window, inner[1], START, right)[last]
             return [*self._ids_of(head), *middle.values.to_numpy().tolist(), *self._ids_of(tail)]
         return self._ids_of(paths(window, left, entry, right)[last][1])
 
-    def _words(self, normalised: list[str]) -> pa.ListArray:
-        """Cut texts where no piece can reach across: before each space that follows something else."""
+    def _encode_words(self, normalised: list[str]) -> pa.ListArray:
+        """Encode texts cut where no piece can reach across: before each space that follows something else."""
         if self._splits_at_words:
             normalised = [text.replace(SPACE, f" {SPACE}").replace(f"{SPACE} ", SPACE) for text in normalised]
-        return pc.split_pattern(pa.array(normalised, pa.string()), " ")
+        words = pc.split_pattern(pa.array(normalised, pa.string()), " ")
+        return self._cache.ids_of(words, partial(self._verbatim.encode, num_threads=1))
 
     def _inner_words(self, window: str, left: int, right: int) -> tuple[int, int] | None:
         starts = [match.start() for match in _WORD_START.finditer(window, left, right)]
         return (starts[0], starts[-1]) if starts and self._splits_at_words else None
 
-    def _stay_apart(self, first: str, second: str) -> bool:
-        return self._verbatim.encode(first + second) == self._ids_of([first, second])
 
-    def _ids_of(self, pieces: list[str]) -> list[int]:
-        """The ids of pieces; a character that has none is spelt in bytes."""
-        ids = []
-        for piece in pieces:
-            ids += [self._ids[piece]] if piece in self._ids else [self._byte_ids[byte] for byte in piece.encode()]
-        return ids
+def _stay_apart(processor: SentencePieceProcessor, ids_of: Callable, first: str, second: str) -> bool:
+    return processor.encode(first + second) == ids_of([first, second])
+
+
+def _ids_of(piece_ids: dict[str, int], byte_ids: list[int], pieces: list[str]) -> list[int]:
+    """The ids of pieces; a character that has none is spelt in bytes."""
+    ids = []
+    for piece in pieces:
+        ids += [piece_ids[piece]] if piece in piece_ids else [byte_ids[byte] for byte in piece.encode()]
+    return ids

@@ -22,7 +22,8 @@ from chandlery.llm.piece_model import PieceModel
 from chandlery.llm.shuffles import store
 
 CHUNK_CHARS = 32_768
-_IDS_PER_SLICE = 1 << 19
+_TEXT_PER_SLICE = 1 << 19
+_IDS_PER_SLICE = 1 << 18
 _CHUNK = ["document", "chunk"]
 _CHUNK_SCHEMA = f"doc_id bigint, {TEXT_KEY} bigint, document bigint, chunk bigint"
 _WINDOW = ["window", "left", "right"]
@@ -71,7 +72,7 @@ def _broadcast_model(rows: DataFrame, model_path: str) -> Broadcast:
 def _encode_in_place(texts: DataFrame, model: Broadcast) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = PieceModel(model.value)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _TEXT_PER_SLICE):
             yield batch.drop_columns("text").append_column("ids", pieces.encode(batch["text"].to_pylist()))
 
     return texts.mapInArrow(encode, f"doc_id bigint, {TEXT_KEY} bigint, ids array<int>")

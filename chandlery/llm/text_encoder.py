@@ -32,7 +32,7 @@ class TextEncoder:
             if [part for part, _ in parts] == _PROBE_PARTS:
                 # Many words go into one call, with a token between them that no word can contain.
                 tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-                self._cache = WordCache(self._encode_words)
+                self._cache = WordCache()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of whole texts, without special tokens around them."""
@@ -46,7 +46,8 @@ class TextEncoder:
         stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, ".,")), words)
         marks = pc.if_else(pc.and_not(is_plain, pc.utf8_is_alpha(last)), last, "")
         in_turn = pa.concat_arrays([stems, marks]).take(np.arange(2 * len(words)).reshape(2, -1).T.ravel())
-        return self._cache.ids_of(pa.ListArray.from_arrays(np.arange(0, len(in_turn) + 1, 2), in_turn))
+        pairs = pa.ListArray.from_arrays(np.arange(0, len(in_turn) + 1, 2), in_turn)
+        return self._cache.ids_of(pairs, self._encode_words)
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         """Words of the letters a to z need neither normalising nor splitting, and go straight to the model."""

@@ -3,7 +3,7 @@ from functools import cache
 from pathlib import Path
 
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from chandlery.llm.corpus import read_table, tokenizer_file
 from chandlery.llm.lattice import Lattice, boundary_states, product
@@ -23,19 +23,35 @@ def hard_texts(count: int) -> list[str]:
     return ["".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(count)]
 
 
+def scanned_ids(model: PieceModel, text: str, chunk: int) -> list[int]:
+    normal, margin = model.normalise(text), model.longest_piece
+    windows = [
+        (normal[max(start - margin, 0) : start + chunk + margin], left, left + min(chunk, len(normal) - start))
+        for start in range(0, len(normal), chunk)
+        for left in [min(start, margin)]
+    ]
+    states = boundary_states([model.transfer(*window) for window in windows])
+    return [i for window, ends in zip(windows, states) for i in model.backtrace(*window, *ends)]
+
+
 @pytest.mark.parametrize("chunk", [1, 3, 17, 40])
 def test_the_scan_gives_the_ids_of_whole_text_merging_wherever_it_cuts(chunk):
     model = PieceModel(Path(MODEL).read_bytes())
     for text in hard_texts(40):
-        normal, margin = model.normalise(text), model.longest_piece
-        windows = [
-            (normal[max(start - margin, 0) : start + chunk + margin], left, left + min(chunk, len(normal) - start))
-            for start in range(0, len(normal), chunk)
-            for left in [min(start, margin)]
-        ]
-        states = boundary_states([model.transfer(*window) for window in windows])
-        ids = [i for window, ends in zip(windows, states) for i in model.backtrace(*window, *ends)]
-        assert ids == LIBRARY.encode(text)
+        assert scanned_ids(model, text, chunk) == LIBRARY.encode(text)
+
+
+def test_the_scan_scores_as_high_as_the_library_on_a_unigram_model():
+    """The model is the sample vocabulary with made-up scores."""
+    rng, unigram = random.Random(21), sentencepiece_model_pb2.ModelProto.FromString(Path(MODEL).read_bytes())
+    unigram.trainer_spec.model_type = unigram.trainer_spec.UNIGRAM
+    for piece in unigram.pieces:
+        piece.score = -rng.randint(1, 20)
+    model, library = PieceModel(content := unigram.SerializeToString()), SentencePieceProcessor(model_proto=content)
+    for text in hard_texts(40):
+        ids = scanned_ids(model, text, 17)
+        assert library.decode(ids) == text
+        assert sum(map(library.get_score, ids)) == sum(map(library.get_score, library.encode(text)))
 
 
 def test_with_unigram_scores_the_scan_finds_the_best_of_all_segmentations():

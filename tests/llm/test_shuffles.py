@@ -56,10 +56,14 @@ def test_tiles_give_each_pair_once_in_bounded_parts():
 
 
 def test_a_full_word_cache_starts_afresh():
-    asked = []
-    cache = WordCache(lambda words: asked.extend(words) or [list(word.encode()) for word in words], max_words=2)
+    cache, asked = WordCache(max_words=2), []
+
+    def encode(words: list[str]) -> list[list[int]]:
+        asked.extend(words)
+        return [list(word.encode()) for word in words]
+
     for texts in (["a bc a"], ["", "bc d"], ["a"]):
-        assert cache.ids_of(split_words(pa.array(texts))).to_pylist() == [
+        assert cache.ids_of(split_words(pa.array(texts)), encode).to_pylist() == [
             list(t.replace(" ", "").encode()) for t in texts
         ]
     assert asked == ["a", "bc", "d", "a"]
