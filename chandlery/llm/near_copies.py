@@ -25,7 +25,7 @@ from chandlery.llm.batches import flat, list_array, matrix, offsets_of, slices
 from chandlery.llm.corpus import TEXT_KEY, doc_id, text_key, whole_text
 from chandlery.llm.shingles import shingle_sets, signatures
 from chandlery.llm.shuffles import among, attach, checkpoint, store
-from chandlery.llm.tiles import TILE, find_roots, into_tiles, label_classes, tile_pairs
+from chandlery.llm.tiles import TILE, find_roots, into_tiles, label_classes, plan_blocks, tile_pairs
 
 _LIST = ["coordinate", "value"]
 _LISTS_PER_MERGE = 16
@@ -169,37 +169,21 @@ def _links_to_heads(prefixes: DataFrame, sets: DataFrame, similarity: Similarity
 def _open_tiles(prefixes: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
     """The tiles of the prefix lists that hold more than one component.
 
-    The members of a list's largest component get the last blocks, which never meet each other. Most tiles are tiny,
-    so they are hashed into bundles, and a task works on a `bundle` at a time.
+    Most tiles are tiny, so they are hashed into bundles, and a task works on a `bundle` at a time.
     """
     labelled = prefixes.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node"))
     postings = checkpoint(labelled.select("node", "component", "n_shingles", "prefix")).select(
         "node", "component", "n_shingles", F.inline("prefix")
     )
     weight = F.greatest(F.lit(1 / similarity.block_size), F.col("n_shingles") / similarity.block_shingles)
-    lists = checkpoint(
-        postings.groupBy(*_LIST, "component")
-        .agg(F.sum(weight).alias("weight"), F.count("*").alias("size"))
-        .groupBy(*_LIST)
-        .agg(
-            F.max_by("component", "weight").alias("largest"),
-            F.ceil(F.max("weight")).alias("inner_blocks"),
-            F.ceil(F.sum("weight") - F.max("weight")).alias("outer_blocks"),
-            *[F.sum(name).alias(name) for name in ("weight", "size")],
-        )
-        .where(F.col("outer_blocks") > 0)
-    )
+    lists = plan_blocks(postings, _LIST, "component", weight)
     blocks = lists.agg(F.zeroifnull(F.sum(F.col("weight") * F.col("outer_blocks")))).first()[0]
     bundle = F.pmod(F.xxhash64(*_LIST, *TILE), F.lit(int(blocks) // _BLOCKS_PER_BUNDLE + 1)).alias("bundle")
     members = attach(postings.drop("size", "head"), lists, _LIST, "node", size="size").join(
         prefixes.select("node", "signature", F.col("prefix.coordinate").alias("order")), "node"
     )
-    is_inner = F.col("component") == F.col("largest")
-    inner_block = F.col("outer_blocks") + F.pmod(F.hash("node"), "inner_blocks")
-    block = F.when(is_inner, inner_block).otherwise(F.pmod(F.hash("node"), "outer_blocks"))
-    last_partner = F.col("outer_blocks") + F.when(is_inner, 0).otherwise(F.col("inner_blocks")) - 1
     earlier = F.slice("order", 1, F.array_position("order", F.col("coordinate")).cast("int") - 1).alias("earlier")
-    return into_tiles(members, block, last_partner).select(
+    return into_tiles(members, "component").select(
         bundle, *_LIST, *TILE, "block", "node", "component", "n_shingles", "signature", earlier
     )
 

@@ -4,6 +4,9 @@ Each vector is described by its nearest pivots in order, and posted in the inver
 list, vectors whose descriptions share enough pivots are candidates, and their cosine decides. A pair belongs to the
 least pivot under which both are posted, so it is counted once. Equal vectors are indexed once, long lists are cut
 into tiles, and a tile returns counts and spanning edges: no group of copies ever becomes a list of its pairs.
+
+The vectors within half the angle of a link from a pivot are its core. By the triangle inequality they all link with
+each other, so they are counted rather than compared. A large, tight group usually gives a pivot of its own.
 """
 
 import math
@@ -17,10 +20,12 @@ from pyspark.sql import functions as F
 
 from chandlery.llm.batches import flat, list_array, matrix
 from chandlery.llm.shuffles import attach, checkpoint, store
-from chandlery.llm.tiles import TILE, find_roots, into_tiles, label_classes, least_reachable, tile_sides
+from chandlery.llm.tiles import TILE, find_roots, into_tiles, label_classes, least_reachable, plan_blocks, tile_sides
 
 _LIST = ["dimension", "pivot"]
 _SCORES_PER_STEP = 1 << 21
+# More than a cosine in single precision can be off by.
+_ROUNDING = 1e-3
 
 
 @dataclass(frozen=True)
@@ -62,8 +67,8 @@ def find_near_vectors(vectors: DataFrame, threshold: float = 0.9, index: PivotIn
         ),
         "distinct-vectors",
     )
-    described = store(_describe(classes, choose_pivots(classes, threshold, index), index), "permutations")
-    found = checkpoint(_link_tiles(_tiles(described, index), threshold, index))
+    described = store(_describe(classes, choose_pivots(classes, threshold, index), threshold, index), "permutations")
+    found = checkpoint(_link_tiles(_tiles(described, index), threshold, index).union(_link_cores(described)))
 
     edges = found.where(F.col("node") != F.col("anchor")).select("node", "anchor").toDF("a", "b")
     counted = classes.drop("vector").join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -126,8 +131,9 @@ def _unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return (padded / np.linalg.norm(padded, axis=1, keepdims=True)).astype(np.float32)
 
 
-def _describe(classes: DataFrame, pivots: np.ndarray, index: PivotIndex) -> DataFrame:
-    """Add `nearest`: the numbers of each vector's nearest pivots, the nearest first."""
+def _describe(classes: DataFrame, pivots: np.ndarray, threshold: float, index: PivotIndex) -> DataFrame:
+    """Add the numbers of each vector's `nearest` pivots, the nearest first, and that one again if it is its `core`."""
+    core_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING
     shared = classes.sparkSession.sparkContext.broadcast(pivots)
     depth, step = min(index.described_by, len(pivots)), max(1, _SCORES_PER_STEP // max(pivots.shape))
 
@@ -136,19 +142,30 @@ def _describe(classes: DataFrame, pivots: np.ndarray, index: PivotIndex) -> Data
             distances = -_unit_rows(part["vector"], shared.value.shape[1]) @ shared.value.T
             nearest = np.argpartition(distances, depth - 1, axis=1)[:, :depth]
             order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
-            yield part.append_column("nearest", list_array(np.take_along_axis(nearest, order, axis=1), np.int32))
+            nearest = np.take_along_axis(nearest, order, axis=1)
+            core = pa.array(nearest[:, 0], mask=-distances.min(axis=1) < core_cosine)
+            yield part.append_column("nearest", list_array(nearest, np.int32)).append_column("core", core)
 
     vectors = classes.select("node", "copies", "vector")
-    return vectors.mapInArrow(describe, vectors.withColumn("nearest", F.lit(None).cast("array<int>")).schema)
+    added = {"nearest": F.lit(None).cast("array<int>"), "core": F.lit(None).cast("bigint")}
+    return vectors.mapInArrow(describe, vectors.withColumns(added).schema)
 
 
 def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
     postings = described.select(
         "*", F.size("vector").alias("dimension"), F.explode(F.slice("nearest", 1, index.posted_under)).alias("pivot")
     )
-    lists = checkpoint(postings.groupBy(*_LIST).agg(F.count("*").alias("size")))
-    blocks = F.ceil(F.col("size") / index.block_size)
-    return into_tiles(attach(postings, lists, _LIST, "node", size="size"), F.pmod(F.hash("node"), blocks), blocks - 1)
+    lists = plan_blocks(postings, _LIST, "core", F.lit(1 / index.block_size), min_inner=0.5)
+    return into_tiles(attach(postings, lists, _LIST, "node", size="size"), "core")
+
+
+def _link_cores(described: DataFrame) -> DataFrame:
+    """What `_link_tiles` returns, for the links within cores: those follow from the cores' sizes."""
+    key = ["dimension", "core"]
+    members = described.where(F.isnotnull("core")).select("node", "copies", "core", F.size("vector").alias("dimension"))
+    cores = members.groupBy(*key).agg(F.min("node").alias("anchor"), F.sum("copies").alias("rows"))
+    joined = attach(members, checkpoint(cores), key, "node", size="rows")
+    return joined.select("node", "anchor", (F.col("rows") - F.col("copies")).alias("links"))
 
 
 def _link_tiles(tiles: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
@@ -157,6 +174,8 @@ def _link_tiles(tiles: DataFrame, threshold: float, index: PivotIndex) -> DataFr
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
         rows, columns, linked = tile_sides(tile)
+        core = tile["core"].fill_null(-1).to_numpy()
+        linked &= (core[rows, None] != core[columns]) | (core[columns] < 0)
         linked &= _candidates(matrix(tile["nearest"]), rows, columns, tile["pivot"][0].as_py(), index)
         busy_rows, busy_columns = linked.any(axis=1), linked.any(axis=0)
         rows, columns, linked = rows[busy_rows], columns[busy_columns], linked[busy_rows][:, busy_columns]

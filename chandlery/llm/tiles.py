@@ -14,11 +14,36 @@ from chandlery.operators.components import component_roots
 TILE = ["row_block", "column_block"]
 
 
-def into_tiles(members: DataFrame, block: Column, last_partner: Column) -> DataFrame:
-    """Copy each member of a list into the tiles where its `block` meets the blocks 0 to `last_partner`."""
+def plan_blocks(
+    postings: DataFrame, list_key: Sequence[str], group: str, weight: Column, min_inner: float = 0.0
+) -> DataFrame:
+    """How to cut each list that has something to compare into blocks of `weight` 1; also its `size` and `weight`.
+
+    Members of one non-null `group` need no comparing. So the list's `largest` group, if it weighs over `min_inner`,
+    gets `inner_blocks` that never meet each other, and all other members share the `outer_blocks`.
+    """
+    inner = F.when(F.isnotnull(group) & (F.col("weight") > min_inner), F.col("weight"))
+    return checkpoint(
+        postings.groupBy(*list_key, group)
+        .agg(F.sum(weight).alias("weight"), F.count("*").alias("size"))
+        .groupBy(*list_key)
+        .agg(
+            F.max_by(group, inner).alias("largest"),
+            F.ceil(F.zeroifnull(F.max(inner))).alias("inner_blocks"),
+            F.ceil(F.sum("weight") - F.zeroifnull(F.max(inner))).alias("outer_blocks"),
+            *[F.sum(name).alias(name) for name in ("weight", "size")],
+        )
+        .where(F.col("outer_blocks") > 0)
+    )
+
+
+def into_tiles(members: DataFrame, group: str) -> DataFrame:
+    """Copy each `node` of a list, which comes with the list's `plan_blocks`, into all tiles of its `block`."""
+    is_inner, outer, inner = F.col(group) == F.col("largest"), F.col("outer_blocks"), F.col("inner_blocks")
+    block = F.when(is_inner, outer + F.pmod(F.hash("node"), inner)).otherwise(F.pmod(F.hash("node"), outer))
     return (
         members.withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)))
         .withColumns({"row_block": F.least("block", "partner"), "column_block": F.greatest("block", "partner")})
         .drop("partner")
     )
@@ -77,7 +102,7 @@ def find_roots(edges: DataFrame, edges_per_task: int = 1 << 20) -> DataFrame:
         if held:
             yield stars(held)
 
-    tasks = edges.count() // edges_per_task + 1
+    tasks = edges.count() // edges_per_task + 2
     return component_roots(edges.coalesce(tasks).mapInArrow(contract, "a bigint, b bigint")).coalesce(tasks)
 
 

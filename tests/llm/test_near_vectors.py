@@ -46,8 +46,9 @@ def test_large_groups_in_many_tiles_count_each_link_once(spark):
     chain = [centres[2:3]]
     while len(chain) < 20:
         chain.append(turned(rng, chain[-1], 0.94))
-    near, equal = turned(rng, centres[[0] * 300], 0.99), centres[[1] * 200]
-    vectors = rng.permutation(np.vstack([centres, near, near[:20], equal, 3 * equal[:5], *chain]))
+    tight, near = turned(rng, centres[[3] * 300], 0.999), turned(rng, centres[[0] * 300], 0.985)
+    equal = centres[[1] * 200]
+    vectors = rng.permutation(np.vstack([centres, tight, near, near[:20], equal, 3 * equal[:5], *chain]))
     found = find_near_vectors(table(spark, enumerate(vectors.tolist())), index=PivotIndex(block_size=64))
     assert sorted(map(tuple, found.collect())) == all_pairs_result(vectors)
 
