@@ -68,7 +68,8 @@ def find_near_vectors(vectors: DataFrame, threshold: float = 0.9, index: PivotIn
         "distinct-vectors",
     )
     described = store(_describe(classes, choose_pivots(classes, threshold, index), threshold, index), "permutations")
-    found = checkpoint(_link_tiles(_tiles(described, index), threshold, index).union(_link_cores(described)))
+    compared = checkpoint(_link_tiles(_tiles(described, index), threshold, index))
+    found = compared.union(checkpoint(_link_cores(described)))
 
     edges = found.where(F.col("node") != F.col("anchor")).select("node", "anchor").toDF("a", "b")
     counted = classes.drop("vector").join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
