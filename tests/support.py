@@ -161,9 +161,8 @@ def lookup(frame: DataFrame, key: str, column: str) -> dict:
 def sql_rows(data_dir: str, statement: str) -> list[dict]:
     """Run a statement in DuckDB over a landing folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(statement).to_arrow_table().to_pylist()
 
 
