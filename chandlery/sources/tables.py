@@ -19,6 +19,7 @@ from chandlery.operators.picking import latest_per_key
 from chandlery.sources.files import add_note, exists, last_note, matches, read_text, write_text
 
 BASE = "base"
+SECTION = "load_section"
 _COMPLETE = "_complete.json"
 
 
@@ -166,7 +167,7 @@ class Table:
         """Stored rows are shuffled once: the sort that lays out the files also brings a key's rows together."""
         base = self.head().loads[0]
         new = self._contenders(self._conform(rows)).withColumn("_is_new", F.lit(True))
-        stored = self._scan([base], partitions).drop("load_id").withColumn("_is_new", F.lit(False))
+        stored = self._scan([base], partitions).drop("load_id", SECTION).withColumn("_is_new", F.lit(False))
         merged = self._contenders(self._in_ranges(new.unionByName(stored)), self._file_order, "_is_new")
         self._write(self._ranked(merged, self._file_order).drop("_is_new"), base)
 
@@ -207,7 +208,7 @@ class Table:
     def _scan(
         self, loads: Collection[str], partitions: Collection[str] | None = None, where: Column | None = None
     ) -> DataFrame:
-        folders, columns = list(map(self._folder, loads)), f"{self._stored_columns}, load_id string"
+        folders, columns = list(map(self._folder, loads)), f"{self._stored_columns}, {SECTION} string, load_id string"
         if partitions is not None:
             folders = [f"{folder}/{partition}" for folder in folders for partition in partitions]
         if not (present := [folder for folder in folders if exists(self.spark, folder)]):
@@ -236,7 +237,8 @@ class StreamTable(Table):
     A stream never rewrites stored rows or commits. Each of its batches is a load `<stream>-<number>`, which counts once
     it is marked complete and which a repeat of the batch replaces. So batch jobs can run while streams do.
 
-    Readers skip the rows that are stored with `is_hidden`.
+    Loads too small for files of their own are stored together, as one whose rows name their `SECTION`. Readers skip
+    the rows that are stored with `is_hidden`.
     """
 
     def __init__(self, spark: SparkSession, root: str, layout: Layout):
@@ -246,9 +248,13 @@ class StreamTable(Table):
         self._complete: dict[str, list[str]] = {}
 
     def append(self, rows: DataFrame, load_id: str, part: Column | None = None) -> None:
-        """Store the rows of one stream batch. With `part`, each `<load_id>.<part>` is a load; they appear in order."""
+        """Store the rows of one stream batch. With `part`, each `<load_id>.<part>` is a load; they appear in order.
+
+        Every part costs a folder. A column `SECTION` divides a load at no such cost: sections share files and marker.
+        """
         name = F.lit(load_id) if part is None else F.concat(F.lit(f"{load_id}."), part)
-        self._save_loads(self._conform(rows.withColumn("load_id", name), "load_id"))
+        sections = [SECTION] if SECTION in rows.columns else []
+        self._save_loads(self._conform(rows.withColumn("load_id", name), "load_id", *sections))
         loads: dict[str, list[str]] = {}
         for folder in matches(self.spark, self.path, f"load_id={load_id}{'' if part is None else '.*'}{self._levels}"):
             load, _, partition = folder.partition("/")
@@ -295,9 +301,13 @@ class StreamTable(Table):
         return self._visible(rows)
 
     def read_versions(self, loads: Collection[str] | None = None) -> DataFrame:
-        """The rows of some `loads`, by default all, without picking among versions; each with its `load_id`."""
+        """The rows of some `loads`, by default all, without picking among versions.
+
+        Each has its `load_id`, which for a row of a section is `<load>.<section>`.
+        """
         head = self.head()
-        return self._visible(self._scan([*head.loads, *self.batches(head)] if loads is None else loads), "load_id")
+        rows = self._scan([*head.loads, *self.batches(head)] if loads is None else loads)
+        return self._visible(rows.withColumn("load_id", F.concat_ws(".", "load_id", SECTION)), "load_id")
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The winning rows that equal a row of `wanted` in all its columns."""

@@ -1,8 +1,8 @@
 """Working off a backlog of records in bounded flushes, with a log of each.
 
-A batch is cut, in the order of its records, into flushes of a fixed number of closed candles. Each flush is a load of
-its own in every table, and they appear in order. One job per table writes all flushes of a batch, so a longer backlog
-takes more tasks but no more jobs.
+A batch is cut, in the order of its records, into flushes of a fixed number of closed candles. In every table each
+flush has a load id of its own, as a section of the batch's load. One job per table writes all flushes of a batch into
+shared files, where they appear together. So the numbers of jobs and folders don't grow with the number of flushes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chandlery.operators.ranking import number_rows
 from chandlery.sources.lake import Lake
 from chandlery.sources.landing import stream_landed
+from chandlery.sources.tables import SECTION
 from chandlery.steps import THREE_TRIES, Retry
 from chandlery.streaming.consumer import OUTPUTS, Flush, Write, claim_outputs
 from chandlery.streaming.runtime import Batch, start_stream
@@ -26,10 +27,12 @@ class BoundedFlushes(Flush):
     def __init__(self, batch: Batch, lake: Lake, retry: Retry, closed_per_flush: int):
         super().__init__(batch, lake, retry)
         self._flushes = number_flushes(self.updates.select("record_id", "is_closed", "published_at"), closed_per_flush)
+        # Both the signal table and the summary read them.
+        batch.cached(self.new_signals)
 
     def store(self, write: Write) -> None:
         rows = write.rows.join(self._flushes.select("record_id", "flush_no"), "record_id")
-        write.table.append(rows, self.batch.load_id, F.format_string("%010d", "flush_no"))
+        self.batch.store(write.table, rows.withColumn(SECTION, F.format_string("%010d", "flush_no")))
 
     def summary(self) -> DataFrame:
         """One row per flush."""

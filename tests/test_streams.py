@@ -17,7 +17,7 @@ from chandlery.plans.upkeep import compact_lake
 from chandlery.sources.landing import stream_landed
 from chandlery.steps import Retry
 from chandlery.streaming import consumer, monitors, publisher, trades
-from chandlery.streaming.backlog import start_drain
+from chandlery.streaming.backlog import start_drain, stream_backlog_drain
 from chandlery.streaming.live_feed import run_live_feed, series_totals
 from chandlery.streaming.runtime import Batch
 from tests.support import START_MS, Landing, assert_as_defined, at, candle, lookup, record, trade, values
@@ -218,6 +218,15 @@ def test_a_backlog_is_stored_in_bounded_flushes_and_a_trickle_by_the_clock(spark
         consumer.start_consumer(stream, lake, ["signals"])
 
 
+def test_the_flushes_of_a_batch_share_their_files(spark, landing, lake):
+    backlog = landing.add("kline_records", [record(n, n) for n in range(40)])
+    assert values(stream_backlog_drain(spark, backlog, lake.root, closed_per_flush=2), "closed_candles") == [2] * 20
+    for table in (lake.bronze_klines, lake.silver_klines, lake.live_klines):
+        flushes = table.read_versions().selectExpr("record_id", "int(substring_index(load_id, '.', -1)) AS flush_no")
+        assert values(flushes, "record_id", "flush_no") == [(n, n // 2) for n in range(40)]
+        assert len(table.batches()) == len(table.read().inputFiles()) == 1
+
+
 @pytest.mark.concurrent
 @pytest.mark.parametrize("upkeep", [False, True], ids=["as streamed", "with upkeep"])
 def test_the_last_record_wins_whatever_its_times(spark, tmp_path, upkeep):
