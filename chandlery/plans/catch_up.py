@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chandlery.functions.candles import MARKET
 from chandlery.plans.gold import build_gold
 from chandlery.plans.silver import take_in_bronze
-from chandlery.session import materialize
+from chandlery.session import materialize, scratch_folder
 from chandlery.sources.lake import Lake
 from chandlery.sources.landing import has_landed
 from chandlery.steps import side_by_side
@@ -16,35 +16,46 @@ _DAY = [*MARKET, "trade_date"]
 
 
 def catch_up(spark: SparkSession, data_dir: str, lake_dir: str) -> dict[str, str]:
-    """Take in the landed bronze files and records that are new, and redo the gold that they or a stream affect."""
+    """Take in the landed bronze files and records that are new, and redo the gold that they or a stream affect.
+
+    Streamed candles are merged along with the landed ones, so that no model or test has to pick among versions again.
+    """
     lake = Lake(spark, lake_dir)
-    loads = [lambda: take_in_bronze(lake, data_dir)]
     if has_landed(spark, data_dir, "kline_records"):
-        loads.append(lambda: consume_landed(lake, data_dir))
-    side_by_side(spark, *loads)
+        consume_landed(lake, data_dir)
+    take_in_bronze(lake, data_dir, compact=True)
     return build_gold(lake)
 
 
 def audited_catch_up(spark: SparkSession, data_dir: str, lake_dir: str) -> DataFrame:
     """Catch up, and return each market's days with the candles added and replaced, and volatility before and after.
 
-    For the comparison it first copies the times of all minute candles, which `catch_up` alone doesn't read.
+    For the comparison it first copies the times of all minute candles, which `catch_up` alone doesn't read. Only the
+    dates that have changed are then compared candle by candle.
     """
     lake = Lake(spark, lake_dir)
+    silver = lake.silver_klines
     is_minute = F.col("timeframe") == "1m"
     trade_date = F.col("partition_date").alias("trade_date")
 
     def volatility() -> DataFrame:
         return lake.mart_volatility.read().withColumn("trade_date", F.col("window_start").cast("date"))
 
-    earlier_times = lake.silver_klines.read(is_minute).select(*MARKET, "open_ms", F.col("ingested_at").alias("before"))
+    earlier_revisions, copy = silver.revisions(), scratch_folder(spark, "times")
+    times = silver.read(is_minute).select(*MARKET, "open_ms", "partition_date", F.col("ingested_at").alias("before"))
     earlier_days = volatility().select(*_DAY, F.col("realized_vol_30d").alias("earlier_vol_30d"))
-    earlier_times, earlier_days = materialize(earlier_times), materialize(earlier_days)
+    _, earlier_days = side_by_side(spark, lambda: times.write.parquet(copy), lambda: materialize(earlier_days))
     catch_up(spark, data_dir, lake_dir)
 
+    revisions = silver.revisions()
+    changed = [name for name, mark in revisions.items() if earlier_revisions.get(name) != mark]
+    dates = [F.lit(name.partition("=")[2]).cast("date") for name in changed]
+    earlier_times = spark.read.schema(times.schema).parquet(copy).where(F.col("partition_date").isin(dates))
+    untouched = silver.read(is_minute, revisions.keys() - changed).withColumn("before", F.col("ingested_at"))
     changes = (
-        lake.silver_klines.read(is_minute)
-        .join(earlier_times, ["open_ms", *MARKET], "left")
+        silver.read(is_minute, changed)
+        .join(earlier_times.drop("partition_date"), ["open_ms", *MARKET], "left")
+        .unionByName(untouched)
         .groupBy(*MARKET, trade_date)
         .agg(
             F.count("*").alias("candle_count"),

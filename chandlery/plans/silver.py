@@ -35,13 +35,17 @@ def rebuild_silver(lake: Lake, data_dir: str) -> int:
     return row_count
 
 
-def take_in_bronze(lake: Lake, data_dir: str) -> None:
-    """Upsert into silver the files of the landed bronze log, if there is one, that it doesn't have yet."""
+def take_in_bronze(lake: Lake, data_dir: str, compact: bool = False) -> None:
+    """Upsert into silver the files of the landed bronze log, if there is one, that it doesn't have yet.
+
+    With `compact`, the same write folds silver's stream batches in.
+    """
     silver = lake.silver_klines
+    upsert = silver.upsert_and_compact if compact else silver.upsert
     if not has_landed(lake.spark, data_dir, "bronze_klines"):
         log.info("%s has no bronze log; the lake's own candles are all there is", data_dir)
     elif new := Intake(lake, data_dir, "bronze_klines", silver.head().rebuilds):
-        silver.upsert(_as_silver(new))
+        upsert(_as_silver(new))
         new.record(silver.head().rebuilds)
 
 

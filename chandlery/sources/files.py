@@ -5,7 +5,7 @@ import time
 import uuid
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -42,6 +42,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that stores doubles plainly. Prices and volumes repeat too rarely to pay for a dictionary."""
+    doubles = [name for name, sql_type in rows.dtypes if sql_type == "double"]
+    return rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in doubles})
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, location = _locate(spark, path)

@@ -7,21 +7,27 @@ new files and swaps them in when the job has succeeded; such a job may read the
 
 import hashlib
 import json
+import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NullType, StructType
 
 from chandlery.operators.picking import latest_per_key
-from chandlery.sources.files import add_note, exists, last_note, matches, read_text, write_text
+from chandlery.sources.files import add_note, exists, last_note, matches, parquet_writer, read_text, write_text
 
 BASE = "base"
 SECTION = "load_section"
 _COMPLETE = "_complete.json"
 
+# A range of keys is sorted by one task. Ranges are cut smaller while cores would idle, but not into tiny files.
+ROWS_PER_RANGE = 250_000
+_FEWEST_ROWS_PER_RANGE = 10_000
+_SAMPLE_SHARE = 0.002
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -30,7 +36,7 @@ class Layout:
     `partitions` maps each partition column to the SQL that derives it; its values must be safe in a path and, in a
     table that is upserted, follow from the `key`. Files are sorted by `key`. Among rows with one key the greatest
     `version`, a list of SQL terms, wins. Rows that have a `sequence` number first compete by that among themselves. In
-    a `clustered` table each file holds a narrow range of keys, which costs a write one more pass to find the ranges.
+    a `clustered` table each file holds a narrow range of keys, which costs a write two samples to find the ranges.
     """
 
     folder: str
@@ -121,8 +127,7 @@ class Table:
 
     def partition_name(self) -> Column:
         """The name of a row's partition, as in `month_key=202503`."""
-        parts = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.layout.partitions]
-        return F.concat_ws("/", *parts)
+        return self._name_of(F.struct(*self.layout.partitions))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` fall into. There is one per period of time, so the list stays short."""
@@ -137,7 +142,12 @@ class Table:
         """
         rebuilds = self.head().rebuilds + 1
         idle = f"{BASE}{rebuilds % 2}"
-        settled = self._ranked(self._arranged(self._contenders(self._conform(rows)), shuffle), self._file_order)
+        if shuffle and self.layout.clustered and self.layout.version:
+            contenders = self._contenders_in_ranges(self._conform(rows))
+        else:
+            contenders = self._arranged(self._contenders(self._conform(rows)), shuffle)
+        has_numbers = self.layout.sequence and rows.schema[self.layout.sequence].dataType != NullType()
+        settled = self._ranked(contenders, self._file_order) if has_numbers else contenders
         row_count, partitions = self._write(settled, idle, "static")
         self.commit(partitions, rebuilds=rebuilds, loads=[idle], changed_in={}, built_from=built_from)
         return row_count
@@ -166,9 +176,13 @@ class Table:
     def _merge(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Stored rows are shuffled once: the sort that lays out the files also brings a key's rows together."""
         base = self.head().loads[0]
-        new = self._contenders(self._conform(rows)).withColumn("_is_new", F.lit(True))
+        new = self._conform(rows).withColumn("_is_new", F.lit(True))
         stored = self._scan([base], partitions).drop("load_id", SECTION).withColumn("_is_new", F.lit(False))
-        merged = self._contenders(self._in_ranges(new.unionByName(stored)), self._file_order, "_is_new")
+        if self.layout.clustered:
+            merged = self._contenders_in_ranges(new.unionByName(stored), "_is_new")
+        else:
+            in_ranges = self._in_ranges(self._contenders(new).unionByName(stored))
+            merged = self._contenders(in_ranges, self._file_order, "_is_new")
         self._write(self._ranked(merged, self._file_order).drop("_is_new"), base)
 
     def _arranged(self, rows: DataFrame, shuffle: bool = True) -> DataFrame:
@@ -185,6 +199,20 @@ class Table:
             key, order = [*key, F.isnull(self.layout.sequence)], [self.layout.sequence, *order]
         return latest_per_key(rows, key, order) if order else rows
 
+    def _contenders_in_ranges(self, rows: DataFrame, *ties: str) -> DataFrame:
+        """The contenders, picked in the shuffle that lays out the files.
+
+        A sample gives the number of ranges. If it shows a key with a large part of a range's rows, versions are
+        first reduced where they lie, which takes a shuffle of its own. The result is the same either way.
+        """
+        copies = rows.sample(_SAMPLE_SHARE, seed=0).groupBy(*self.layout.key).count()
+        total, most = ((count or 0) / _SAMPLE_SHARE for count in copies.agg(F.sum("count"), F.max("count")).first())
+        if most > ROWS_PER_RANGE / 10:
+            return self._in_ranges(self._contenders(rows, (), *ties))
+        busy = min(self.spark.sparkContext.defaultParallelism, total / _FEWEST_ROWS_PER_RANGE)
+        ranges = math.ceil(max(total / ROWS_PER_RANGE, busy, 1))
+        return self._contenders(rows.repartitionByRange(ranges, *self._file_order), self._file_order, *ties)
+
     def _ranked(self, contenders: DataFrame, key: Sequence[str]) -> DataFrame:
         return contenders
 
@@ -202,6 +230,10 @@ class Table:
         ]
         return rows.selectExpr(*casts, *others)
 
+    def _name_of(self, partition: Column) -> Column:
+        parts = [F.concat(F.lit(f"{name}="), partition[name].cast("string")) for name in self.layout.partitions]
+        return F.concat_ws("/", *parts)
+
     def _folder(self, load_id: str) -> str:
         return f"{self.path}/load_id={load_id}"
 
@@ -219,14 +251,15 @@ class Table:
     def _write(self, rows: DataFrame, load_id: str, overwrite: str = "dynamic") -> tuple[int, list[str]]:
         """Write one load, and return its number of rows and their partitions."""
         seen = Observation()
-        observed = rows.observe(seen, F.count("*").alias("rows"), F.collect_set(self.partition_name()).alias("in"))
+        names = F.transform(F.collect_set(F.struct(*self.layout.partitions)), self._name_of)
+        observed = rows.observe(seen, F.count("*").alias("rows"), names.alias("in"))
         self._save(observed, self._folder(load_id), list(self.layout.partitions), overwrite)
         return seen.get["rows"], seen.get["in"]
 
     def _save(self, rows: DataFrame, path: str, folders: list[str], overwrite: str = "dynamic") -> None:
         (
-            rows.sortWithinPartitions(*dict.fromkeys([*folders, *self.layout.key]))
-            .write.option("partitionOverwriteMode", overwrite)
+            parquet_writer(rows.sortWithinPartitions(*dict.fromkeys([*folders, *self.layout.key])))
+            .option("partitionOverwriteMode", overwrite)
             .parquet(path, mode="overwrite", partitionBy=folders, compression="snappy")
         )
 
@@ -333,6 +366,14 @@ class StreamTable(Table):
         self.retire(batches, changed=partitions, loads=loads)
         return len(partitions)
 
+    def upsert_and_compact(self, rows: DataFrame) -> None:
+        """Merge `rows` and all complete batches into a versioned table, rewriting each of their partitions once."""
+        if batches := self.batches():
+            self.upsert(self._conform(rows).union(self._conform(self.read_versions(batches))))
+            self.retire(batches)
+        else:
+            self.upsert(rows)
+
     def retire(self, batches: Collection[str], **state) -> None:
         """Commit that `batches`, and all before them in their streams, no longer count."""
         self.commit(folded={**self.head().folded, **{_stream_of(load): load for load in sorted(batches)}}, **state)

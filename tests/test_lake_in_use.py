@@ -144,6 +144,18 @@ def test_a_catch_up_shows_what_it_added_and_replaced(spark, landing, lake):
     assert values(days, *columns) == [(2, 1, 0, 100, 101, 0), (3, 0, 1, 7, 102, None)]
 
 
+def test_a_catch_up_merges_landed_and_streamed_candles_in_one_write(spark, landing, lake):
+    catch_up(spark, landing.add("bronze_klines", daily_candles([1.0, 2.0, 3.0])), lake.root)
+    before = files(lake.silver_klines)
+    landing.add("kline_records", [record(1, DAY, published=9 * DAY, close=7.0)])
+    landing.add("bronze_klines", [candle(2 * DAY, 8.0, ingested_at=at(9 * DAY))])
+    for replaced in (1, 0):
+        days = audited_catch_up(spark, landing.path, lake.root)
+        assert values(days, "day_close", "replaced_count") == [(1, 0), (7, replaced), (8, replaced)]
+    assert values(lake.silver_klines.read_versions(), "close_price") == [1, 7, 8]
+    assert rewritten(before, lake.silver_klines) == ["2025-03-02", "2025-03-03"]
+
+
 def test_retention_goes_on_with_the_stream_that_has_written_the_signals(spark, landing, lake):
     consume_landed(lake, landing.add("kline_records", [*[record(n, n) for n in range(5)], record(5, 5, high=1e3)]))
     retained = upkeep.signal_retention(spark, landing.add("kline_records", [record(6, 6, high=1e5)]), lake.root)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chandlery.session import scratch_folder
+from chandlery.sources import tables
 from chandlery.sources.tables import Layout, StreamTable, Table
 from tests.support import lookup, values
 
@@ -78,6 +79,22 @@ def test_upsert_keeps_the_newest_version_and_touches_only_its_partitions(table,
     assert files(table, "tens=2") == untouched != []
 
 
+@pytest.mark.parametrize(("key", "winners", "shuffles"), [("id div 2", 90_000, 1), ("least(id, 99)", 100, 2)])
+def test_a_clustered_table_shuffles_twice_only_for_a_crowded_key(spark, tmp_path, monkeypatch, key, winners, shuffles):
+    monkeypatch.setattr(tables, "ROWS_PER_RANGE", 50_000)
+    table = Table(spark, str(tmp_path), replace(LAYOUT, partitions={"tens": "id div 1000000"}, clustered=True))
+    save, plans = table._save, []
+
+    def watched_save(rows, *arguments):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        save(rows, *arguments)
+
+    table._save = watched_save
+    assert table.replace(spark.range(180_000).selectExpr(f"{key} AS id", "id AS version", "'a' AS note")) == winners
+    assert plans[0].count("Exchange") == shuffles
+    assert values(table.read(F.col("id") == winners - 1), "version") == [179_999]
+
+
 def test_an_upsert_that_dies_leaves_the_last_partition_as_it_was(table, things):
     table.upsert(things((1, 1, "old")))
     with pytest.raises(Exception, match="out of order"):
