@@ -15,6 +15,7 @@ from chandlery.models.volume import volume_profile
 from chandlery.plans.coins import load_coins
 from chandlery.plans.silver import STAGING_VIEW, candles_for, create_staging_view, take_in_bronze
 from chandlery.quality.model_tests import MODEL_RULES, fails_a_test, stored_failures
+from chandlery.session import with_small_splits
 from chandlery.sources.coins import read_listings
 from chandlery.sources.history import SilverHistory
 from chandlery.sources.lake import Lake
@@ -35,7 +36,8 @@ def build_gold(lake: Lake, strict: bool = False) -> dict[str, str]:
     the result is that of a full build. A model with a failed test is 'warned', and the build goes on. With `strict` it
     is 'failed', and the models that read it are 'skipped': their earlier tables stay.
     """
-    history = SilverHistory(lake)
+    # The facts are sorted by the tasks that read silver, so the size of a split decides the memory of a task.
+    history = SilverHistory(Lake(with_small_splits(lake.spark), lake.root))
     create_staging_view(lake)
     statuses = {STAGING_VIEW: _test(lake, STAGING_VIEW, lake.silver_klines, strict)}
     writes = {

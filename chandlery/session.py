@@ -30,6 +30,9 @@ LOCAL_SETTINGS = {
     ),
 }
 
+# Rows take about seven times as much memory in a sort as they do in Parquet.
+SORTED_SPLIT_BYTES = 24 * 2**20
+
 
 def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session set up for the library: on `cores` of this machine, or else wherever spark-submit says."""
@@ -39,6 +42,20 @@ def build_session(cores: int | None = None, settings: Mapping[str, str] | None =
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def with_small_splits(spark: SparkSession) -> SparkSession:
+    """Return a session with the settings of `spark`, whose tasks read at most `SORTED_SPLIT_BYTES` of files each.
+
+    The size of a split is a setting of the whole session, so jobs that run side by side can't change it in their own.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    key = "spark.sql.files.maxPartitionBytes"
+    given = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(spark.conf.get(key))
+    session.conf.set(key, min(given, SORTED_SPLIT_BYTES))
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, named by `spark.checkpoint.dir`.
 

@@ -61,10 +61,11 @@ def _rows_sql(table: Table) -> str:
     is_batch = f"contains(load_id, '-') AND load_id > coalesce({folded}, '')"
     rows = f"SELECT * FROM {files} WHERE ({is_committed} OR {is_batch})"
     if table.layout.version:
-        partition = ", ".join(table.layout.partitions)
-        streamed = f"(SELECT DISTINCT {partition} FROM {files} WHERE {is_batch}) USING ({partition})"
-        settled = _winners_sql(table, f"SELECT * FROM ({rows}) SEMI JOIN {streamed}")
-        return f"""SELECT {columns} FROM ({rows}) ANTI JOIN {streamed} WHERE NOT is_hidden
+        # The partitions are a short list to filter by. A join on them would send each one's rows to a single task.
+        partition = f"struct({', '.join(table.layout.partitions)})"
+        is_streamed = f"array_contains((SELECT collect_set({partition}) FROM {files} WHERE {is_batch}), {partition})"
+        settled = _winners_sql(table, f"{rows} AND {is_streamed}")
+        return f"""SELECT {columns} FROM ({rows} AND NOT {is_streamed}) WHERE NOT is_hidden
             UNION ALL SELECT {columns} FROM ({settled})"""
     return f"SELECT {columns} FROM ({rows}) WHERE NOT is_hidden"
 

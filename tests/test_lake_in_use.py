@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from chandlery import Lake, Scope
+from chandlery import Lake, Scope, session
 from chandlery.dashboards.history import dash_regime_table
 from chandlery.models.volatility import DAY_BAR
 from chandlery.plans import backfill, gold, refresh, regimes, silver, upkeep
@@ -101,6 +101,18 @@ def test_a_refresh_touches_only_what_is_new_and_equals_a_full_build(spark, landi
     assert_same_rows(facts, rows_of(gold.fact_candles(spark, "", lake.root)))
 
 
+def test_facts_are_sorted_in_small_splits_whatever_the_session_reads_at_once(spark, landing, lake, monkeypatch):
+    silver.take_in_bronze(lake, landing.add("bronze_klines", daily_candles([1.0, 2.0, 3.0, 4.0])))
+    monkeypatch.setattr(session, "SORTED_SPLIT_BYTES", max(file.stat().st_size for file in files(lake.silver_klines)))
+    greedy = spark.newSession()
+    greedy.conf.set("spark.sql.files.minPartitionNum", 1)
+    greedy.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    gold.build_gold(Lake(greedy, lake.root))
+    assert len(files(lake.fact_candles)) == 4 and values(lake.fact_candles.read(), "close_price") == [1, 2, 3, 4]
+    assert greedy.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+    assert session.with_small_splits(greedy).conf.get("spark.sql.files.minPartitionNum") == "1"
+
+
 def test_a_page_that_lands_late_is_judged_with_the_rest_of_its_fetch(landing, lake):
     failed = page(1, 9, {}, raw_symbol="BBB", candles=None, error_text="timeout")
     backfill.load_new_pages(lake, landing.add("ohlcv_pages", [failed, page(2, 9, {0: 1.0})]))
@@ -181,3 +193,14 @@ def test_other_sessions_read_the_datasets_by_name_through_every_kind_of_load(spa
     silver.rebuild_silver(lake, landing.add("bronze_klines", [candle(2 * DAY, 5.0)]))
     assert day_closes() == [1, 4, 5]
     assert register_datasets(lake, "served") == kinds and reader.table("served.stg_klines").count() == 3
+
+
+def test_reading_a_dataset_never_gathers_a_date_in_one_task(spark, landing, lake):
+    silver.take_in_bronze(lake, landing.add("bronze_klines", daily_candles([1.0, 2.0])))
+    register_datasets(lake, "spread")
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for name in ("silver_klines", "rt_latest_kline"):
+        plan = reader.table(f"spread.{name}")._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(partition_date" not in plan and "Join" not in plan
+    assert values(reader.table("spread.silver_klines"), "close_price") == [1, 2]
