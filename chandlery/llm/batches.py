@@ -1,6 +1,8 @@
 """Arrow helpers for code that runs inside tasks."""
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 from itertools import pairwise, repeat
 
 import numpy as np
@@ -8,7 +10,28 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 SLICE_BYTES = 2 << 20
+_WORDS_PER_STEP = 4_096
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system: that of Arrow's pool and, with glibc, that of the C heap."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(ctypes.c_size_t(0))
+
+
+def releasing_memory(function: BatchFunction) -> BatchFunction:
+    """Release memory when a task ends. Python workers outlive their tasks, and each idle one would keep its peak."""
+
+    @wraps(function)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    return run
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -74,7 +97,10 @@ def joined_ids(words: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray])
 
 
 class WordCache:
-    """Encodes texts word by word. It starts afresh once it holds `max_words` words or `max_ids` ids."""
+    """Encodes texts word by word. It starts afresh once it holds `max_words` words or `max_ids` ids.
+
+    The words are held in one Arrow array, where they take a fraction of the memory of a dictionary.
+    """
 
     def __init__(self, max_words: int = 500_000, max_ids: int = 4 << 20):
         self._max_words, self._max_ids = max_words, max_ids
@@ -85,16 +111,19 @@ class WordCache:
         return joined_ids(words, lambda distinct: self._look_up(distinct, encode))
 
     def _look_up(self, distinct: pa.Array, encode: Callable) -> pa.ListArray:
-        if len(self._rows) > self._max_words or len(self._ids.values) > self._max_ids:
+        if len(self._words) > self._max_words or len(self._ids.values) > self._max_ids:
             self._forget()
-        words = distinct.to_numpy(zero_copy_only=False)
-        rows = np.fromiter(map(self._rows.get, words, repeat(-1)), np.int64, len(words))
-        if new := words[is_new := rows < 0].tolist():
+        distinct = distinct.cast(self._words.type)
+        places = pc.index_in(self._words, distinct)
+        rows = np.full(len(distinct), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        if len(new := distinct.filter(is_new := rows < 0)):
             rows[is_new] = np.arange(len(new)) + len(self._ids)
-            self._rows.update(zip(new, rows[is_new].tolist()))
-            self._ids = pa.concat_arrays([self._ids, pa.array(encode(new), self._ids.type)])
+            parts = (new[start : start + _WORDS_PER_STEP].to_pylist() for start in range(0, len(new), _WORDS_PER_STEP))
+            self._ids = pa.concat_arrays([self._ids, *[pa.array(encode(part), self._ids.type) for part in parts]])
+            self._words = pa.concat_arrays([self._words, new])
         return self._ids.take(rows)
 
     def _forget(self) -> None:
-        self._rows: dict[str, int] = {}
+        self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.llm.batches import flat, list_array, matrix, offsets_of, slices
+from chandlery.llm.batches import flat, list_array, matrix, offsets_of, releasing_memory, slices
 from chandlery.llm.corpus import TEXT_KEY, doc_id, text_key, whole_text
 from chandlery.llm.shingles import shingle_sets, signatures
 from chandlery.llm.shuffles import among, attach, checkpoint, store
@@ -91,6 +91,7 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Replace each text by the size, the 128-bit digest and the signature of its set."""
 
+    @releasing_memory
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = shingle_sets(batch["text"], similarity.shingle_words)
@@ -137,6 +138,7 @@ def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The `shingles` of some nodes, made again from their texts: kept for all, they would outweigh the corpus."""
 
+    @releasing_memory
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = shingle_sets(batch["text"], similarity.shingle_words)

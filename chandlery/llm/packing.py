@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.llm.batches import flat, offsets_of, slices
+from chandlery.llm.batches import flat, offsets_of, releasing_memory, slices
 from chandlery.llm.corpus import doc_id, whole_text
 from chandlery.llm.packing_plan import plan_sequences
 from chandlery.llm.shuffles import store
@@ -33,6 +33,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
+    @releasing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(definition.value)
         for batch in slices(batches, "text"):

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chandlery.llm.batches import flat, hash_words, offsets_of, slices
+from chandlery.llm.batches import hash_words, offsets_of, release_memory, releasing_memory, slices
 from chandlery.llm.corpus import TEXT_KEY, doc_id, text_key, whole_text
 from chandlery.llm.ordinal import SparseRows, fit_cumulative_link, sigmoid
 from chandlery.llm.shuffles import among, checkpoint
@@ -23,6 +23,7 @@ FEATURE_BITS = 20
 SAMPLE_ROWS = 20_000
 SAMPLE_FEATURES = 6_000_000
 
+_SAMPLE_PARTS = 16
 # Shares are taken as if each text were this much longer, so that no single word decides on a very short one.
 _PADDING_TOKENS = 30
 # The first features describe a text's shape: how often its words repeat, and how much of it is in capitals.
@@ -65,21 +66,27 @@ def fit_quality_model(
     )
     sample = checkpoint(rated.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
 
+    @releasing_memory
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             rows = text_features(batch["text"])
-            columns, values = (pa.ListArray.from_arrays(rows.offsets, part) for part in (rows.columns, rows.values))
-            yield batch.drop_columns("text").append_column("columns", columns).append_column("values", values)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    TEXT_KEY: batch[TEXT_KEY],
+                    "size": np.diff(rows.offsets),
+                    "columns": [row.tobytes() for row in np.split(rows.columns, rows.offsets[1:-1])],
+                    "values": [row.tobytes() for row in np.split(rows.values, rows.offsets[1:-1])],
+                }
+            )
 
     texts = among(docs.select(doc_id(), whole_text()), sample, {"doc_id": F.col("doc_id")}).select("*", text_key())
-    schema = f"doc_id bigint, {TEXT_KEY} bigint, columns array<int>, values array<float>"
+    schema = f"doc_id bigint, {TEXT_KEY} bigint, size bigint, columns binary, values binary"
     described = checkpoint(texts.mapInArrow(describe, schema).dropDuplicates(["doc_id", TEXT_KEY]))
-    examples = described.join(F.broadcast(_within_budget(described, sample, sample_features)), ["doc_id", TEXT_KEY])
-    table = examples.orderBy("doc_id").toArrow()
-
-    (columns, offsets), (values, _), labels = flat(table["columns"]), flat(table["values"]), table["grade"].to_numpy()
-    del table
-    return QualityModel(*fit_cumulative_link(SparseRows(offsets, columns, values, 1 << FEATURE_BITS), labels, grades))
+    chosen = checkpoint(_within_budget(described, sample, sample_features))
+    model = QualityModel(*fit_cumulative_link(*_fetch_examples(described, chosen), grades))
+    release_memory()
+    return model
 
 
 def grade_documents(
@@ -96,6 +103,7 @@ def grade_documents(
     cuts = np.concatenate([[-np.inf], model.thresholds, [np.inf]])
     min_grade = len(model.thresholds) if min_grade is None else min_grade
 
+    @releasing_memory
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             rows = text_features(batch["text"])
@@ -147,10 +155,27 @@ def text_features(texts: pa.Array) -> SparseRows:
 
 def _within_budget(described: DataFrame, sample: DataFrame, budget: int) -> DataFrame:
     """One text for each sampled id, in the sample's order for as long as their features fit the budget."""
-    first = described.groupBy("doc_id").agg(F.min(F.struct(TEXT_KEY, F.size("columns").alias("size"))).alias("text"))
+    first = described.groupBy("doc_id").agg(F.min(F.struct(TEXT_KEY, "size")).alias("text"))
     used = F.sum("text.size").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
     taken = sample.join(first, "doc_id").withColumn("used", used).where(F.col("used") <= budget)
-    return taken.where(F.col("text.size") > 0).select("doc_id", f"text.{TEXT_KEY}", "grade")
+    return taken.where(F.col("text.size") > 0).select("doc_id", f"text.{TEXT_KEY}", "text.size", "grade")
+
+
+def _fetch_examples(described: DataFrame, chosen: DataFrame) -> tuple[SparseRows, np.ndarray]:
+    """The features and the grades of the chosen texts, in the order of their ids.
+
+    The features arrive a part at a time and go straight to their places. Collected at once, they would be held several
+    times over, in buffers that the JVM and Arrow keep for the rest of the job.
+    """
+    index = chosen.toArrow().sort_by("doc_id")
+    ids, offsets = index["doc_id"].to_numpy(), offsets_of(index["size"].to_numpy())
+    columns, values = np.empty(offsets[-1], np.int32), np.empty(offsets[-1], np.float32)
+    examples = described.join(F.broadcast(chosen), ["doc_id", TEXT_KEY], "left_semi")
+    for row in examples.repartition(_SAMPLE_PARTS).toLocalIterator():
+        start = offsets[np.searchsorted(ids, row["doc_id"])]
+        columns[start : start + row["size"]] = np.frombuffer(row["columns"], np.int32)
+        values[start : start + row["size"]] = np.frombuffer(row["values"], np.float32)
+    return SparseRows(offsets, columns, values, 1 << FEATURE_BITS), index["grade"].to_numpy()
 
 
 def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -33,6 +33,9 @@ class TextEncoder:
                 # Many words go into one call, with a token between them that no word can contain.
                 tokenizer.add_tokens([AddedToken("\n", normalized=False)])
                 self._cache = WordCache()
+                # The model's own cache would add nothing, and its memory stays with the worker after each task.
+                if hasattr(tokenizer.model, "_resize_cache"):
+                    tokenizer.model._resize_cache(0)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of whole texts, without special tokens around them."""

@@ -103,7 +103,8 @@ def find_roots(edges: DataFrame, edges_per_task: int = 1 << 20) -> DataFrame:
             yield stars(held)
 
     tasks = edges.count() // edges_per_task + 2
-    return component_roots(edges.coalesce(tasks).mapInArrow(contract, "a bigint, b bigint")).coalesce(tasks)
+    contracted = edges.coalesce(tasks).mapInArrow(contract, "a bigint, b bigint")
+    return component_roots(contracted, checkpoint).coalesce(tasks)
 
 
 def label_classes(classes: DataFrame, roots: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ The method is from Kiveris et al., "Connected Components in MapReduce and Beyond
 edges, and long chains collapse in a number of steps that grows with the logarithm of their length.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,18 +13,18 @@ from chandlery.operators.joins import join_salted
 from chandlery.session import materialize
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
+def component_roots(edges: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """From undirected edges (`a`, `b`), map each `node` to `root`, the least node of its component.
 
-    Roots themselves, and so all nodes without an edge, get no row.
+    Roots themselves, and so all nodes without an edge, get no row. `store` computes each step's result once.
     """
-    pointers = materialize(
+    pointers = store(
         edges.where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
         .distinct()
     )
     while not _is_star_forest(pointers):
-        pointers = materialize(_small_star(_large_star(pointers)))
+        pointers = store(_small_star(_large_star(pointers)))
     return pointers
 
 

@@ -1,12 +1,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from chandlery.llm.corpus import read_table
 from chandlery.llm.ordinal import SparseRows, fit_cumulative_link
-from chandlery.llm.quality import fit_quality_model, grade_documents
+from chandlery.llm.quality import fit_quality_model, grade_documents, text_features
 from chandlery.llm.queries import document_grades
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
 
@@ -66,3 +67,22 @@ def test_with_one_grade_or_none_in_the_sample_all_texts_are_graded_alike(spark,
 def test_no_rows_give_no_rows(spark):
     docs = documents(spark, [])
     assert grade_documents(docs, fit_quality_model(docs, ratings(spark, [(1, 0)]), 3)).collect() == []
+
+
+def test_the_whole_sample_is_fitted_without_collecting_its_features_at_once(spark, monkeypatch):
+    rng = random.Random(21)
+    grades = [rng.randrange(3) for _ in range(60)]
+    texts = [("$$$ ", "meh ", "")[grade] * 10 + prose(rng, rng.randint(100, 600)) for grade in grades]
+    docs, collected = documents(spark, list(enumerate(texts))[::-1]), []
+    to_arrow = type(docs).toArrow
+
+    def recorded(rows) -> pa.Table:
+        collected.append(to_arrow(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(type(docs), "toArrow", recorded)
+    model = fit_quality_model(docs, ratings(spark, enumerate(grades)), 3)
+    features = text_features(pa.array(texts))
+    weights, thresholds = fit_cumulative_link(features, np.array(grades), 3)
+    assert np.array_equal(model.weights, weights) and np.array_equal(model.thresholds, thresholds)
+    assert sum(table.nbytes for table in collected) < features.values.nbytes / 10
